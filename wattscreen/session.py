@@ -1,0 +1,41 @@
+"""Creating a Spark session, and running independent Spark actions side by side in one."""
+
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session set up for these jobs; without ``master``, the one from ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("wattscreen").config(map={**SESSION_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run independent actions at once and return their results in order.
+
+    One small report or one model fold rarely fills a cluster. The threads inherit the caller's job
+    group and tags, so cancelling the caller cancels them too.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
+def map_together(spark: SparkSession, action: Callable[[Any], Any], items: Iterable) -> list:
+    """``run_together`` for one action applied to each item."""
+    return run_together(spark, *(partial(action, item) for item in items))

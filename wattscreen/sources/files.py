@@ -1,0 +1,88 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+import json
+from collections.abc import Iterator
+from typing import Any, NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder in a listing."""
+
+    path: str
+    name: str
+    is_folder: bool
+    size: int
+    modified: int
+
+
+class Location:
+    """A path on the file system that the session's Hadoop settings give for it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        """Whether there is a file or folder here."""
+        return self._system.exists(self._path)
+
+    def file_size(self) -> int:
+        """The size in bytes of the file here; 0 for a folder."""
+        status = self._system.getFileStatus(self._path)
+        return 0 if status.isDirectory() else status.getLen()
+
+    def entries(self) -> list[Entry]:
+        """What this folder holds, by name; a file lists itself and an absent path nothing."""
+        if not self.exists():
+            return []
+        found = []
+        for status in self._system.listStatus(self._path):
+            path = status.getPath().toString()
+            name = path.rpartition("/")[2]
+            found.append(Entry(path, name, status.isDirectory(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
+    def walk(self, suffix: str) -> Iterator[Entry]:
+        """Entries at any depth whose name ends in ``suffix``. Such a folder counts as one file."""
+        for entry in self.entries():
+            if entry.name.endswith(suffix):
+                yield entry
+            elif entry.is_folder:
+                yield from Location(self.spark, entry.path).walk(suffix)
+
+    def read_json(self) -> Any:
+        """The content of a small JSON file."""
+        stream = self._system.open(self._path)
+        try:
+            return json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def create_json(self, content: Any) -> None:
+        """Write a new small JSON file, which appears whole or not at all."""
+        draft = self._path.suffix(".draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(json.dumps(content, indent=1).encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(f"Could not create {self.path}")
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that is removed again when the application ends."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove a folder that the caller made itself earlier in this run."""
+        self._system.delete(self._path, True)
