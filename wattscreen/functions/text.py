@@ -1,7 +1,7 @@
 """Tidying text and reading numbers out of it.
 
 These expressions run on every raw cell, and nearly all cells are tidy already. So each first tries a
-cheap pattern for the tidy case and leaves the general rule to the few cells that need it.
+cheap test for the tidy case and leaves the general rule to the few cells that need it.
 """
 
 from pyspark.sql import Column
@@ -15,19 +15,13 @@ WHITE_SPACE = "".join(map(chr, WHITE_SPACE_CODE_POINTS))
 
 _SPACE = r"\p{IsWhite_Space}"
 _DECIMAL = rf"\A{_SPACE}*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+){_SPACE}*+\z"
-_TIDY_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?+\z"
 _TIDY_INTEGER = r"\A[0-9]++\z"
 _TIDY_CODE = r"\A[0-Z]++\z"
 
 
-def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
-
-def strip_to_null(text: Column | str) -> Column:
-    """``strip``, with null for a text that was blank."""
-    return F.nullif(strip(text), F.lit(""))
+def strip_to_null(text: Column) -> Column:
+    """Remove Unicode white space from both ends; a blank text becomes null."""
+    return F.when(_has_ends(text, ("!", "~"), ("!", "~")), text).otherwise(_stripped(text))
 
 
 def squeeze(text: Column | str) -> Column:
@@ -42,7 +36,7 @@ def remove_white_space(text: Column | str) -> Column:
 
 def to_code(text: Column) -> Column:
     """An area code: stripped and upper-cased, null if blank."""
-    return F.when(text.rlike(_TIDY_CODE), text).otherwise(F.upper(strip_to_null(text)))
+    return F.when(text.rlike(_TIDY_CODE), text).otherwise(F.upper(_stripped(text)))
 
 
 def to_number(text: Column) -> Column:
@@ -50,13 +44,16 @@ def to_number(text: Column) -> Column:
 
     A bare cast would also accept ``NaN``, ``inf`` and ``12d``, and NaN then passes ``> 0``.
     """
-    value = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    return F.when(text.rlike(_TIDY_DECIMAL), text.cast("double")).when(F.abs(value) < float("inf"), value)
+    # Between a first digit of 1-9 and a last digit, the cast accepts nothing but a decimal.
+    is_tidy = _has_ends(text, ("1", "9"), ("0", "9"))
+    value = F.when(is_tidy, text).otherwise(_decimal_in(text)).try_cast("double")
+    # The remainder is the value itself, or NaN if an exponent overflowed.
+    return F.nanvl(value % float("inf"), F.lit(None))
 
 
 def to_whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Like ``to_number``, but null unless the value is whole and fits ``data_type``."""
-    digits = F.regexp_extract(text, _DECIMAL, 1)
+    digits = _decimal_in(text)
     is_whole = digits.try_cast("double") % 1 == 0
     exact = digits.try_cast("decimal(20,0)").try_cast(data_type)
     return F.when(text.rlike(_TIDY_INTEGER), text.try_cast(data_type)).when(is_whole, exact)
@@ -74,3 +71,17 @@ def evaluated_once(value: Column) -> Column:
     condition, which for a cleaned join key multiplies the text work. It never copies a generator.
     """
     return F.explode(F.array(value))
+
+
+def _has_ends(text: Column, first: tuple[str, str], last: tuple[str, str]) -> Column:
+    """Whether the first and the last character lie in these ranges; several times cheaper than a pattern."""
+    lowest, highest = first
+    return (text >= lowest) & (text < chr(ord(highest) + 1)) & F.substring(text, -1, 1).between(*last)
+
+
+def _stripped(text: Column) -> Column:
+    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+
+
+def _decimal_in(text: Column) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(_DECIMAL), 1), 0)

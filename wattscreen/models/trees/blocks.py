@@ -10,6 +10,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -48,8 +49,8 @@ def combine(packed: DataFrame, by: Sequence[str], function: Callable[[int, list]
 
 def collect(packed: DataFrame) -> dict[int, list]:
     """The values of each key, for results whose size the model's settings bound."""
-    rows = sorted(packed.collect(), key=lambda row: (row.key, row.source))
-    return {key: [pickle.loads(row.payload) for row in same] for key, same in groupby(rows, lambda row: row.key)}
+    rows = sorted(_unpacked(packed.toArrow().to_batches()), key=itemgetter(0, 1))
+    return {key: [value for *_, value in same] for key, same in groupby(rows, itemgetter(0))}
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ import numpy as np
 NODE = np.dtype([("id", "i8"), ("column", "i4"), ("low", "f4"), ("high", "f4"), ("rows", "f8"), ("value", "f8")])
 _TREE_SHIFT = 32
 _POSITION_MASK = (1 << _TREE_SHIFT) - 1
+_SMALL_TREE_NODES = 63
 
 
 def leaves(ids: np.ndarray) -> np.ndarray:
@@ -63,22 +64,40 @@ def uniform(keys: np.ndarray, salts: np.ndarray | int) -> np.ndarray:
     return ((state ^ (state >> 31)) >> 11) * 2.0**-53
 
 
+def pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Take valid indices along the last axis; ``clip`` skips the slower of NumPy's bounds checks."""
+    return values.take(indices, axis=-1, mode="clip")
+
+
 def goes_right(nodes: np.ndarray, inputs: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each row of ``inputs`` (columns by rows), whether node number ``at`` sends it right."""
     count = inputs.shape[1]
-    values = inputs.ravel().take((nodes["column"] * np.intp(count)).take(at) + np.arange(count))
-    return (values > nodes["low"].take(at)) & (values <= nodes["high"].take(at))
+    values = pick(inputs.ravel(), pick(nodes["column"] * np.intp(count), at) + np.arange(count))
+    return (values > pick(nodes["low"], at)) & (values <= pick(nodes["high"], at))
 
 
 def route(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """For each row, the index of the leaf that it reaches in one tree's sorted nodes."""
     below = np.where(is_leaf(tree), np.arange(len(tree)), 2 * np.cumsum(~is_leaf(tree)) - 1)
+    if len(tree) <= _SMALL_TREE_NODES:
+        return _route_split_by_split(tree, below, inputs)
     at = np.zeros(inputs.shape[1], np.intp)
     for _ in range(depth(tree["id"][-1])):
-        at = below.take(at) + goes_right(tree, inputs, at)
+        at = pick(below, at) + goes_right(tree, inputs, at)
     return at
 
 
+def _route_split_by_split(tree: np.ndarray, below: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """With few splits, testing whole columns beats looking up each row's own split."""
+    at = np.zeros(inputs.shape[1], np.uint8)
+    for index, (column, low, high) in enumerate(tree[["column", "low", "high"]].tolist()):
+        if low < np.inf:
+            here = at == index
+            at += here * np.uint8(below[index] - index)
+            at += here & (inputs[column] == int(high) if high < np.inf else inputs[column] > inputs.dtype.type(low))
+    return at.astype(np.intp)
+
+
 def add_leaf_values(trees: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """For each row, the sum over the trees of the value of its leaf."""
-    return sum((tree["value"].take(route(tree, inputs)) for tree in trees), np.zeros(inputs.shape[1]))
+    return sum((pick(tree["value"], route(tree, inputs)) for tree in trees), np.zeros(inputs.shape[1]))

@@ -7,17 +7,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.functions import postcodes
 from wattscreen.functions.geography import ENGLAND
-from wattscreen.functions.text import evaluated_once, strip, strip_to_null, to_code, to_number, to_whole_number
-
-
-def typed_measures(raw: DataFrame) -> list[Column]:
-    """The panel's four measures, read from the raw consumption columns."""
-    return [
-        to_whole_number(raw["num_meters"]).alias("meters"),
-        to_number(raw["total_cons_kwh"]).alias("total_kwh"),
-        to_number(raw["mean_cons_kwh"]).alias("mean_kwh"),
-        to_number(raw["median_cons_kwh"]).alias("median_kwh"),
-    ]
+from wattscreen.functions.text import evaluated_once, strip_to_null, to_code, to_number, to_whole_number
 
 
 def standardise_consumption(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +17,7 @@ def standardise_consumption(raw: DataFrame, keep: Sequence[str] = ()) -> DataFra
         raw["file_year"].cast("int").alias("year"),
         to_code(raw["outcode"]).alias("outward"),
         postcodes.collapsed_sector("postcode").alias("sector"),
-        *typed_measures(raw),
+        *_typed_measures(raw),
         *keep,
     )
 
@@ -37,18 +27,31 @@ def clean_consumption(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return standardise_consumption(raw, keep).where(postcodes.names_a_postcode(F.col("postcode")))
 
 
+def clean_respaced_consumption(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The panel of files whose spacing cannot be trusted: area levels come from the respaced postcode.
+
+    Subtotals are recognised first, because respacing would garble their label.
+    """
+    kept = raw.where(postcodes.names_a_postcode(postcodes.collapse(raw["postcode"])))
+    return kept.withColumn("postcode", evaluated_once(postcodes.respace("postcode"))).select(
+        *keep,
+        "postcode",
+        raw["file_year"].alias("year"),
+        postcodes.respaced_outward("postcode").alias("outward"),
+        postcodes.respaced_sector("postcode").alias("sector"),
+        *_typed_measures(raw),
+    )
+
+
 def clean_directory(raw: DataFrame) -> DataFrame:
     """The slim postcode lookup. ``in_england`` marks rows whose country and small area both say so."""
-    is_english = (strip("ctry") == ENGLAND) & strip("lsoa11").startswith("E")
-    return raw.select(
+    codes = {"lsoa11": "lsoa11cd", "ctry": "ctrycd", "oslaua": "ladcd", "rgn": "rgncd", "doterm": "termination_date"}
+    slim = raw.select(
         evaluated_once(postcodes.collapse(raw["pcds"])).alias("postcode"),
-        strip_to_null("lsoa11").alias("lsoa11cd"),
-        strip_to_null("ctry").alias("ctrycd"),
-        strip_to_null("oslaua").alias("ladcd"),
-        strip_to_null("rgn").alias("rgncd"),
-        strip_to_null("doterm").alias("termination_date"),
-        F.coalesce(is_english, F.lit(False)).alias("in_england"),
-    ).where("postcode != ''")
+        *(strip_to_null(raw[source]).alias(name) for source, name in codes.items()),
+    )
+    in_england = F.expr(f"coalesce(ctrycd = '{ENGLAND}' AND startswith(lsoa11cd, 'E'), false)")
+    return slim.where("postcode != ''").withColumn("in_england", in_england)
 
 
 def clean_deprivation(raw: DataFrame) -> DataFrame:
@@ -56,18 +59,20 @@ def clean_deprivation(raw: DataFrame) -> DataFrame:
     return raw.select(
         to_code(raw["lsoa_code"]).alias("lsoa11cd"),
         to_code(raw["lad_code"]).alias("ladcd"),
-        strip_to_null("lad_name").alias("local_authority_name"),
-        *typed_deprivation(raw),
+        strip_to_null(raw["lad_name"]).alias("local_authority_name"),
+        *_typed_deprivation(raw),
     )
 
 
-def typed_deprivation(raw: DataFrame) -> list[Column]:
-    """Deprivation score, rank and decile, read from raw columns of the same names."""
-    return [
-        to_number(raw["imd_score"]).alias("imd_score"),
-        to_whole_number(raw["imd_rank"], "int").alias("imd_rank"),
-        to_whole_number(raw["imd_decile"], "int").alias("imd_decile"),
-    ]
+def clean_directory_extract(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Just the respaced postcode and the small area of a directory."""
+    postcode = evaluated_once(postcodes.respace("pcds"))
+    return raw.select(*keep, postcode.alias("postcode"), to_code(raw["lsoa11"]).alias("lsoa11cd"))
+
+
+def clean_deprivation_extract(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Just the small area, score, rank and decile of a deprivation file."""
+    return raw.select(*keep, to_code(raw["lsoa_code"]).alias("lsoa11cd"), *_typed_deprivation(raw))
 
 
 def postcode_spellings(raw: DataFrame) -> DataFrame:
@@ -85,3 +90,22 @@ def postcode_spellings(raw: DataFrame) -> DataFrame:
         postcodes.respaced_sector("respaced").alias("respaced_sector"),
         (F.col("collapsed") == F.col("respaced")).alias("forms_agree"),
     )
+
+
+def _typed_measures(raw: DataFrame) -> list[Column]:
+    """The panel's four measures, read from the raw consumption columns."""
+    return [
+        to_whole_number(raw["num_meters"]).alias("meters"),
+        to_number(raw["total_cons_kwh"]).alias("total_kwh"),
+        to_number(raw["mean_cons_kwh"]).alias("mean_kwh"),
+        to_number(raw["median_cons_kwh"]).alias("median_kwh"),
+    ]
+
+
+def _typed_deprivation(raw: DataFrame) -> list[Column]:
+    """Deprivation score, rank and decile, read from raw columns of the same names."""
+    return [
+        to_number(raw["imd_score"]).alias("imd_score"),
+        to_whole_number(raw["imd_rank"], "int").alias("imd_rank"),
+        to_whole_number(raw["imd_decile"], "int").alias("imd_decile"),
+    ]

@@ -8,9 +8,12 @@ the three tables has a key, and the link comes in three forms:
 * as *postcode-years*, where each side is reduced to its key first and the join is one to one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattscreen.functions.postcodes import collapsed_sector
 from wattscreen.operators.grouping import count_copies, one_row_per_key
 from wattscreen.schema import ENGLAND_COLUMNS, IMD_COLUMNS, PANEL_COLUMNS, PANEL_KEY
 
@@ -33,10 +36,22 @@ def link_england_counted(panel: DataFrame, directory: DataFrame, deprivation: Da
     return panel.join(areas, "postcode").select(*ENGLAND_COLUMNS, copies.alias("copies"))
 
 
-def link_all_countries(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
-    """Every panel row with its small area and deprivation, which are null where unknown."""
-    areas = directory.select("postcode", "lsoa11cd").join(deprivation, "lsoa11cd", "left")
-    return panel.join(areas, "postcode", "left").select(*PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
+def link_all_countries(
+    panel: DataFrame, directory: DataFrame, deprivation: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Every panel row with its small area and deprivation, which are null where unknown.
+
+    Rows match only if they also agree in the columns ``within``.
+    """
+    areas = directory.select(*within, "postcode", "lsoa11cd").join(deprivation, [*within, "lsoa11cd"], "left")
+    return panel.join(areas, [*within, "postcode"], "left").select(*within, *PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
+
+
+def unlinked(panel: DataFrame) -> DataFrame:
+    """The columns of ``link_all_countries`` for a panel that has no lookups."""
+    return panel.selectExpr(
+        *PANEL_COLUMNS, "string(NULL) lsoa11cd", "double(NULL) imd_score", "int(NULL) imd_rank", "int(NULL) imd_decile"
+    )
 
 
 def england_postcode_years(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
@@ -54,10 +69,10 @@ def _postcode_years(panel: DataFrame, entries: DataFrame, deprivation: DataFrame
     """Linked rows of a postcode-year agree exactly when its panel rows agree and its areas do.
 
     Both sides of the last join grow with the postcodes, so it is a sort-merge join, and the lag
-    windows that follow reuse its partitioning.
+    windows that follow reuse its partitioning. The sector follows from the postcode and skips the shuffles.
     """
     areas = entries.join(one_row_per_key(deprivation, ["lsoa11cd"]), "lsoa11cd", how)
     areas = one_row_per_key(areas, ["postcode"]).withColumnRenamed("conflicting", "several_areas")
-    linked = one_row_per_key(panel, PANEL_KEY).join(areas.hint("merge"), "postcode", how)
-    conflicting = F.col("conflicting") | F.coalesce("several_areas", F.lit(False))
-    return linked.withColumn("conflicting", conflicting).drop("several_areas")
+    linked = one_row_per_key(panel.drop("sector"), PANEL_KEY).join(areas.hint("merge"), "postcode", how)
+    derived = {"sector": collapsed_sector("postcode"), "conflicting": F.expr("conflicting OR several_areas IS TRUE")}
+    return linked.withColumns(derived).drop("several_areas")

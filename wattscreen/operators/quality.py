@@ -70,14 +70,14 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts repeated keys, and those among them whose rows disagree.
+    """One row that counts repeated keys and, if there are other columns, the keys whose rows disagree.
 
     If ``df`` has a ``copies`` column, each row stands for that many.
     """
-    values = F.struct(*(name for name in df.columns if name not in (*key, "copies")))
-    keys = aggregate(df, key, size=F.expr(f"sum({_copies(df)})"), conflicting=varies(values))
+    values = [name for name in df.columns if name not in (*key, "copies")]
+    keys = aggregate(df, key, size=F.expr(f"sum({_copies(df)})"), conflicting=varies(F.struct(*values)))
     size, whole = F.col("size"), ~any_null(key)
-    return aggregate(
+    counts = aggregate(
         keys,
         [],
         row_count=total(size),
@@ -87,6 +87,7 @@ def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
         surplus_rows=total(F.when(whole, size - 1)),
         conflicting_keys=F.count_if(whole & F.col("conflicting")),
     )
+    return counts if values else counts.drop("conflicting_keys")
 
 
 def missing_values(df: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattscreen.operators import deliveries, reconciliation
+from wattscreen.operators import deliveries
+from wattscreen.plans.stages import publish_linked_panel
 from wattscreen.session import run_together
 from wattscreen.sources.raw import DELIVERED_FILES
 from wattscreen.sources.scratch import materialise
@@ -40,9 +41,5 @@ def link_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | N
     panel, lookups = run_together(
         spark, lambda: deliveries.delivered_panel(files), lambda: materialise(deliveries.choose_lookups(files))
     )
-    stored = warehouse.table("delivered_linked_panel").publish(deliveries.link_deliveries(panel, lookups))
-    warehouse.publish_reports(
-        unusable_lookups=deliveries.unusable_lookups(lookups),
-        delivered_panel_coverage=reconciliation.decile_coverage(stored),
-    )
-    return stored
+    warehouse.report("unusable_lookups").publish(deliveries.unusable_lookups(lookups))
+    return publish_linked_panel(warehouse, deliveries.link_deliveries(panel, lookups), "delivered_linked_panel")

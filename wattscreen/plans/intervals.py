@@ -46,7 +46,7 @@ def approx_conformal_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     calibration = intervals.calibrate_approximately(forecasts.where(f"target_year < {SCORING_YEAR}"))
     flagged = CalibratedForecasts(forecasts, SCORING_YEAR, calibration).flagged
     outcome = aggregate(flagged, [], test_rows=F.count("*"), coverage=share("inside_90_interval"))
-    fitted = literal_table(spark, [calibration], intervals.CALIBRATION_SCHEMA)
+    fitted = literal_table(spark, [calibration], intervals.CALIBRATION_SCHEMA).drop("confidence")
     return attach(outcome, fitted, []).select(*fitted.columns, *outcome.columns)
 
 

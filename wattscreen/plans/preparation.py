@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattscreen.operators import cleaning, linking, reconciliation
+from wattscreen.operators import cleaning, linking
 from wattscreen.plans import stages
 from wattscreen.plans.views import Views
 from wattscreen.sources.warehouse import Warehouse
@@ -30,11 +30,8 @@ def build_england_panel(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def attach_deprivation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole panel with deprivation where it is known, and report how often that is."""
-    warehouse = Warehouse(spark, output_dir)
     linked = linking.link_all_countries(*Views(spark, data_dir).panel_and_lookups())
-    stored = warehouse.table("linked_panel").publish(linked, "year")
-    warehouse.report("linked_panel_coverage").publish(reconciliation.decile_coverage(stored))
-    return stored
+    return stages.publish_linked_panel(Warehouse(spark, output_dir), linked)
 
 
 def build_forecast_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from wattscreen.operators import quality, reconciliation
 from wattscreen.operators.grouping import stack_named
 from wattscreen.plans.views import Views
 from wattscreen.schema import FEATURE_KEY, PANEL_KEY
+from wattscreen.sources.scratch import materialise
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def missing_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def total_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each reported total equals meters times mean consumption."""
-    return quality.total_consistency(Views(spark, data_dir).panel)
+    measures = Views(spark, data_dir).panel.select("meters", "total_kwh", "mean_kwh")
+    return quality.total_consistency(materialise(measures))
 
 
 def directory_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,7 +53,16 @@ def backtest_same_year_model(spark: SparkSession, data_dir: str, output_dir: str
 
     Those figures give the target away, so this shows what such a leak does to a backtest.
     """
-    lags = materialise(Views(spark, data_dir).positional_lags().drop("outward", "sector"))
+    return publish_same_year_backtest(Warehouse(spark, output_dir), _lags(spark, data_dir))
+
+
+def residual_risk_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank all postcode-years by the residuals of one boosted model; report the top 50 and all drops."""
+    return publish_residual_screen(Warehouse(spark, output_dir), _lags(spark, data_dir))
+
+
+def publish_same_year_backtest(warehouse: Warehouse, lags: DataFrame) -> DataFrame:
+    """Backtest the same-year model on stored positional lags, and report its errors and the baseline's."""
     boosted = backtest(SAME_YEAR_TREES, rolling_folds(lags, SAME_YEAR_INPUTS)).forecasts()
     forecasts = {
         "baseline": lags.selectExpr("year AS test_year", "total_kwh AS actual_kwh", f"lag1_total AS {RAW_PREDICTION}"),
@@ -62,26 +71,28 @@ def backtest_same_year_model(spark: SparkSession, data_dir: str, output_dir: str
     tested = stack_named(forecasts, "model").where(F.col("test_year").isin(list(TEST_YEARS)))
     errors = aggregate(tested, ["test_year", "model"], **error_metrics(forecast=RAW_PREDICTION))
     report = errors.select("test_year", "model", "test_rows", "mae", "rmse").orderBy("test_year", "model")
-    return Warehouse(spark, output_dir).report("same_year_metrics").publish(report)
+    return warehouse.report("same_year_metrics").publish(report)
 
 
-def residual_risk_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rank all postcode-years by the residuals of one boosted model; report the top 50 and all drops."""
-    rows = _comparable_rows(spark, data_dir)
+def publish_residual_screen(warehouse: Warehouse, lags: DataFrame) -> DataFrame:
+    """Fit one boosted model on stored positional lags, and publish the ranking that its residuals give."""
+    rows = RESIDUAL_SCREEN_INPUTS.complete_rows(lags)
     fitted = SAME_YEAR_TREES.fit(rows, RESIDUAL_SCREEN_INPUTS).predict(rows)
-    forecasts = materialise(fitted.withColumnRenamed(RAW_PREDICTION, "prediction_kwh").select(*residuals.SCREENED_COLUMNS))
-    ranked = materialise(residuals.with_percentile_risk(residuals.flag_low_residuals(forecasts)))
-    reports = Warehouse(spark, output_dir).publish_reports(
+    forecasts = fitted.withColumnRenamed(RAW_PREDICTION, "prediction_kwh").select(*residuals.SCREENED_COLUMNS)
+    flagged = residuals.flag_low_residuals(materialise(forecasts))
+    ranked = warehouse.table("residual_risk").publish(residuals.with_percentile_risk(flagged))
+    reports = warehouse.publish_reports(
         top_risk_latest_year=lambda: residuals.top_of_latest_year(ranked), drop_register=residuals.drop_register(ranked)
     )
     listed = pin(reports["top_risk_latest_year"].select(*PANEL_KEY, F.lit(True).alias("in_top_50")))
     return attach(ranked, listed, PANEL_KEY).fillna({"in_top_50": False})
 
 
-def _comparable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(RESIDUAL_SCREEN_INPUTS.complete_rows(Views(spark, data_dir).positional_lags()).drop("sector", "lag2_total"))
+def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialise(Views(spark, data_dir).positional_lags().drop("sector"))
 
 
 def _flagged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    forecasts = _comparable_rows(spark, data_dir).withColumnRenamed("lag1_total", "prediction_kwh")
-    return residuals.flag_low_residuals(forecasts.select(*residuals.SCREENED_COLUMNS))
+    rows = RESIDUAL_SCREEN_INPUTS.complete_rows(Views(spark, data_dir).positional_lags())
+    forecasts = rows.withColumnRenamed("lag1_total", "prediction_kwh").select(*residuals.SCREENED_COLUMNS)
+    return residuals.flag_low_residuals(materialise(forecasts))

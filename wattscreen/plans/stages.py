@@ -12,7 +12,7 @@ from wattscreen.operators.features import forecast_features
 from wattscreen.operators.grouping import aggregate, stack_named
 from wattscreen.operators.risk import audit_scores
 from wattscreen.schema import FEATURE_KEY, PANEL_KEY
-from wattscreen.session import run_together
+from wattscreen.sources.scratch import cached
 from wattscreen.sources.warehouse import Warehouse
 
 PANEL = "panel"
@@ -70,12 +70,12 @@ def publish_england_panel(
     stored = warehouse.table(ENGLAND_PANEL).publish(linking.link_england(panel, directory, deprivation), "year")
 
     def repeated_keys() -> DataFrame:
-        tables = {
-            ENGLAND_LOOKUP: quality.repeated_keys(linking.england_lookup(directory), ["postcode"]),
-            DEPRIVATION: quality.repeated_keys(deprivation, ["lsoa11cd"]),
-            ENGLAND_PANEL: quality.repeated_keys(stored, PANEL_KEY),
+        keys = {
+            ENGLAND_LOOKUP: linking.england_lookup(directory).select("postcode"),
+            DEPRIVATION: deprivation.select("lsoa11cd"),
+            ENGLAND_PANEL: stored.select(*PANEL_KEY),
         }
-        return stack_named(tables, "table_name")
+        return stack_named({name: quality.repeated_keys(key, key.columns) for name, key in keys.items()}, "table_name")
 
     warehouse.publish_reports(
         england_panel_keys=repeated_keys,
@@ -85,6 +85,13 @@ def publish_england_panel(
     return stored
 
 
+def publish_linked_panel(warehouse: Warehouse, linked: DataFrame, name: str = "linked_panel") -> DataFrame:
+    """Store a panel with deprivation where it is known, and report how often that is."""
+    stored = warehouse.table(name).publish(linked)
+    warehouse.report(f"{name}_coverage").publish(reconciliation.decile_coverage(stored))
+    return stored
+
+
 def require_unique_features(features: DataFrame) -> None:
     """Fail if a postcode and target year come twice."""
     require_unique(features, FEATURE_KEY, "The feature table")
@@ -92,20 +99,14 @@ def require_unique_features(features: DataFrame) -> None:
 
 def publish_features(warehouse: Warehouse, postcode_years: DataFrame) -> DataFrame:
     """Store the features by target year, and report their size, their nulls and the conflicts left out."""
-
-    def publish() -> DataFrame:
-        features = forecast_features(postcode_years)
-        stored = warehouse.table(FEATURES).publish(features, "target_year", check=require_unique_features)
+    with cached(postcode_years) as known:
+        stored = warehouse.table(FEATURES).publish(forecast_features(known), "target_year", require_unique_features)
         warehouse.publish_reports(
+            conflicting_postcode_years=known.where("conflicting").select(*PANEL_KEY),
             feature_rows=lambda: aggregate(stored, ["target_year"], feature_rows=F.count("*")),
             feature_missing_values=lambda: quality.missing_values(stored),
         )
-        return stored
-
-    def report_conflicts() -> None:
-        warehouse.report("conflicting_postcode_years").publish(postcode_years.where("conflicting").select(*PANEL_KEY))
-
-    return run_together(warehouse.spark, publish, report_conflicts)[0]
+    return stored
 
 
 def publish_scores(warehouse: Warehouse, name: str, scored: DataFrame, fatal: Iterable[str] = SCORING_FAULTS) -> DataFrame:

@@ -1,6 +1,9 @@
 """A folder of raw CSV files: one consumption file per year, the directory and the deprivation file."""
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,58 +30,66 @@ CONSUMPTION_NAME_WORD = "electricity"
 DIRECTORY_NAME_WORDS = ("onspd",)
 DEPRIVATION_NAME_WORDS = ("file", "7")
 
+_GLOB_CHARACTERS = re.compile(r"[\[\]{}*?\\]")
 
-def read_csv_fields(
-    spark: SparkSession, path: str, rules: HeaderRules, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read the fields that the rules name, as text, wherever the file has them among its columns.
+
+@dataclass(frozen=True)
+class CsvFolder:
+    """CSV files at any depth of a folder, found by their names and read by their headers.
 
     ``options`` go to Spark's CSV reader: ``sep``, ``encoding``, or ``multiLine`` for files with line
     breaks inside values, at the price that such files cannot be split among tasks.
     """
-    settings = {**CSV_DIALECT, **(options or {})}
-    headers = spark.read.options(**settings).csv(path).columns
-    header_table = literal_table(spark, [(headers,)], "headers array<string>")
-    positions = header_table.withColumns(rules.positions(F.col("headers"))).drop("headers").first().asDict()
-    absent = [field for field, position in positions.items() if position is None]
-    if absent:
-        raise MissingInputError(f"{path} lacks required columns: {', '.join(absent)}")
-    schema = ", ".join(f"field_{position} string" for position in range(1, len(headers) + 1))
-    rows = spark.read.options(**settings).schema(schema).csv(path)
-    return rows.select(*(F.col(f"field_{position}").alias(field) for field, position in positions.items()))
-
-
-def read_raw_folder(
-    spark: SparkSession, folder: str, years: Sequence[int] = PANEL_YEARS, options: Mapping[str, str] | None = None
-) -> RawInputs:
-    """Find the files at any depth and open them, reading no more than their header lines.
-
-    Each file is opened on its own because headers differ between years. Every absent file and column
-    is named in one error, so that a folder can be put right in one go.
-    """
-    files = sorted(Location(spark, folder).walk(".csv"))
-    wanted = [((CONSUMPTION_NAME_WORD, str(year)), CONSUMPTION_HEADERS) for year in years]
-    wanted += [(DIRECTORY_NAME_WORDS, DIRECTORY_HEADERS), (DEPRIVATION_NAME_WORDS, DEPRIVATION_HEADERS)]
-
-    def try_open(kind: tuple[Sequence[str], HeaderRules]) -> tuple[Entry, DataFrame] | MissingInputError:
-        words, rules = kind
-        try:
-            file = _first_named(files, words)
-            return file, read_csv_fields(spark, file.path, rules, options)
-        except MissingInputError as problem:
-            return problem
-
-    opened = map_together(spark, try_open, wanted)
-    problems = [str(result) for result in opened if isinstance(result, MissingInputError)]
-    if problems:
-        raise MissingInputError(f"{folder} is incomplete: {'; '.join(problems)}")
-    *yearly, directory, deprivation = (rows for _, rows in opened)
-    electricity = stack(rows.withColumn("file_year", F.lit(year)) for year, rows in zip(years, yearly))
-    return RawInputs(electricity, directory, deprivation, [file for file, _ in opened])
-
-
-def _first_named(files: Sequence[Entry], words: Sequence[str]) -> Entry:
-    for file in files:
-        if all(word in file.name.lower() for word in words):
-            return file
-    raise MissingInputError(f"no CSV file has {' and '.join(map(repr, words))} in its name")
+
+    spark: SparkSession
+    path: str
+    options: Mapping[str, str] | None = None
+
+    @cached_property
+    def files(self) -> list[Entry]:
+        """All CSV files, by path."""
+        return sorted(Location(self.spark, self.path).walk(".csv"))
+
+    def read(self, name_words: Sequence[str], rules: HeaderRules, required: Collection[str] | None = None) -> DataFrame:
+        """The rules' fields, as text, from the first file whose name has all the words.
+
+        Only the header line is read now. By default every field is required; others are null if absent.
+        """
+        path = next((file.path for file in self.files if all(word in file.name.lower() for word in name_words)), None)
+        if path is None:
+            raise MissingInputError(f"no CSV file has {' and '.join(map(repr, name_words))} in its name")
+        options = {**CSV_DIALECT, **(self.options or {})}
+        pattern = _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
+        headers = self.spark.read.options(**options).csv(pattern).columns
+        header_table = literal_table(self.spark, [(headers,)], "headers array<string>")
+        positions = header_table.withColumns(rules.positions(F.col("headers"))).drop("headers").first().asDict()
+        if absent := [field for field in required or positions if positions[field] is None]:
+            raise MissingInputError(f"{path} lacks required columns: {', '.join(absent)}")
+        schema = ", ".join(f"field_{position} string" for position in range(1, len(headers) + 1))
+        fields = (f"{f'field_{at}' if at else 'string(NULL)'} AS {field}" for field, at in positions.items())
+        return self.spark.read.options(**options).schema(schema).csv(pattern).selectExpr(*fields)
+
+    def consumption(self, year: int, required: Collection[str] | None = None) -> DataFrame:
+        """One year's consumption file in the raw table's columns. Headers differ between years."""
+        rows = self.read([CONSUMPTION_NAME_WORD, str(year)], CONSUMPTION_HEADERS, required)
+        return rows.withColumn("file_year", F.lit(year))
+
+    def raw_inputs(self, years: Sequence[int] = PANEL_YEARS) -> RawInputs:
+        """All inputs of a screening run. One error names every absent file and column."""
+
+        def attempt(read: Callable[[], DataFrame]) -> DataFrame | MissingInputError:
+            try:
+                return read()
+            except MissingInputError as problem:
+                return problem
+
+        reads = [
+            partial(self.read, DIRECTORY_NAME_WORDS, DIRECTORY_HEADERS),
+            partial(self.read, DEPRIVATION_NAME_WORDS, DEPRIVATION_HEADERS),
+            *(partial(self.consumption, year) for year in years),
+        ]
+        results = map_together(self.spark, attempt, reads)
+        if problems := [str(result) for result in results if isinstance(result, MissingInputError)]:
+            raise MissingInputError(f"{self.path} is incomplete: {'; '.join(problems)}")
+        directory, deprivation, *yearly = results
+        return RawInputs(stack(yearly), directory, deprivation, self.files)
