@@ -54,9 +54,12 @@ def to_number(text: Column) -> Column:
 def to_whole_number(text: Column, data_type: str = "bigint") -> Column:
     """Like ``to_number``, but null unless the value is whole and fits ``data_type``."""
     digits = _decimal_in(text)
-    is_whole = digits.try_cast("double") % 1 == 0
-    exact = digits.try_cast("decimal(20,0)").try_cast(data_type)
-    return F.when(text.rlike(_TIDY_INTEGER), text.try_cast(data_type)).when(is_whole, exact)
+    value = digits.cast("double")
+    return (
+        F.when(text.rlike(_TIDY_INTEGER), text.try_cast(data_type))
+        .when(value == 0, 0)
+        .when(value % 1 == 0, digits.try_cast("decimal(20,0)").try_cast(data_type))
+    )
 
 
 def stable_hash(text: Column | str) -> Column:

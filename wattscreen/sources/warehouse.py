@@ -29,6 +29,10 @@ MANIFEST = "_manifest.json"
 RECEIPT = "_receipt.json"
 _VERSION_NAME = re.compile(r"v[0-9]{6,}")
 
+_WRITE_OPTIONS = {"parquet": {}, "csv": {**CSV_DIALECT, "lineSep": "\n"}}
+# Only with a null marker other than "" does the reader tell a quoted empty text from an empty field.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_WRITE_OPTIONS["csv"], "multiLine": "true", "nullValue": "\0"}}
+
 Check = Callable[[DataFrame], None]
 
 
@@ -50,7 +54,6 @@ class StoredTable:
         self.folder = folder
         self._spark = folder.spark
         self._format = file_format
-        self._options = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n"} if file_format == "csv" else {}
         self._written_here: set[str] = set()
 
     def manifest(self) -> Manifest | None:
@@ -149,7 +152,7 @@ class StoredTable:
     ) -> DataFrame:
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:06d}"
         target = self.folder / version
-        rows.write.save(target.path, self._format, "errorifexists", column, **self._options)
+        rows.write.save(target.path, self._format, "errorifexists", column, **_WRITE_OPTIONS[self._format])
         self._written_here.add(version)
         entries = target.entries() if column else []
         written = {entry.name: version for entry in entries if entry.name.startswith(f"{column}=")}
@@ -166,7 +169,7 @@ class StoredTable:
     def _scan(self, schema: StructType, version: str, folders: Sequence[str]) -> DataFrame:
         base = f"{self.folder.path}/{version}"
         paths = [f"{base}/{name}" for name in folders]
-        return self._spark.read.load(paths, self._format, schema, basePath=base, **self._options)
+        return self._spark.read.load(paths, self._format, schema, basePath=base, **_READ_OPTIONS[self._format])
 
 
 class Warehouse:
