@@ -10,7 +10,7 @@ TEST_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.ui.showConsoleProgress": "false",
     # The test tables are too small to repay the JVM's optimising compiler.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms3g",
 }
 
 

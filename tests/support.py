@@ -1,10 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,17 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def started_early(request, test: Callable, work: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``work(name)`` for every selected case of a test, several at a time.
+
+    On small tables a job mostly waits for Spark to plan and schedule, so one at a time leaves the cores idle.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(work, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:
@@ -56,3 +69,9 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
 def plan_of(df: DataFrame) -> str:
     """The physical plan; after ``df.collect()``, the one that adaptive execution settled on."""
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def conformal_margin(rows: pd.DataFrame) -> float:
+    """The 90% margin of a forecast table, by NumPy."""
+    errors = np.sort((rows["actual_kwh"] - rows["prediction_kwh"]).abs() / rows["prediction_kwh"].clip(lower=1))
+    return np.quantile(errors, min(1, np.ceil((len(errors) + 1) * 9 / 10) / len(errors)), method="higher")

@@ -1,51 +1,71 @@
 """Every job with an exact result against its SQL statement, and the shape of its plan."""
 
+from functools import partial
 from importlib.resources import files
 
 import pytest
 
 from tests.raw_data import write_raw_tables
-from tests.support import assert_same_rows, data_dir, plan_of, run_sql
+from tests.support import assert_same_rows, data_dir, plan_of, run_sql, started_early
 from wattscreen.plans.catalogue import jobs
 from wattscreen.plans.statements import statement
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if (files("wattscreen.plans") / "sql" / f"{name}.sql").is_file()]
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "percentile(")
+LONGEST_CHAINS = ["risk_scores", "link_delivered_files", "percentile_risk", "rescore_after_revisions"]
+DEFINED_WITHOUT_ROWS = [
+    "build_panel",
+    "build_forecast_features",
+    "panel_profile_report",
+    "total_consistency",
+    "consumption_histograms",
+    "reconcile_stage_counts",
+    "baseline_backtest_metrics",
+    "percentile_risk",
+    "merge_revisions",
+]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
-    expected = run_sql(statement(name), odd_dir)
-    assert expected.num_rows > 0
+def check_job(spark, folder, name):
+    """Run a job, hold it against its SQL, and return its number of rows."""
+    result = JOBS[name](spark, folder)
+    expected = run_sql(statement(name), folder)
     assert_same_rows(result, expected)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(result)]
+    return expected.num_rows
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir):
+    yield from started_early(request, test_job_matches_its_sql_on_odd_rows, partial(check_job, spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def on_shared_tables(request, spark):
+    check = partial(check_job, spark, data_dir("sf0.01"))
+    yield from started_early(request, test_job_matches_its_sql_on_the_shared_tables, check)
+
+
+@pytest.fixture(scope="module")
+def without_rows(request, spark, tmp_path_factory):
+    check = partial(check_job, spark, write_raw_tables(tmp_path_factory.mktemp("empty"), electricity=[]))
+    yield from started_early(request, test_job_matches_its_sql_without_consumption_rows, check)
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_job_matches_its_sql_on_odd_rows(on_odd_rows, name):
+    assert on_odd_rows[name].result() > 0
+
+
+@pytest.mark.parametrize("name", LONGEST_CHAINS)
+def test_job_matches_its_sql_on_the_shared_tables(on_shared_tables, name):
+    assert on_shared_tables[name].result() > 0
 
 
-@pytest.mark.parametrize("name", ["risk_scores", "link_delivered_files", "percentile_risk", "rescore_after_revisions"])
-def test_longest_chains_match_their_sql_on_the_shared_tables(spark, name):
-    folder = data_dir("sf0.01")
-    assert_same_rows(JOBS[name](spark, folder), run_sql(statement(name), folder))
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "build_panel",
-        "build_forecast_features",
-        "panel_profile_report",
-        "total_consistency",
-        "consumption_histograms",
-        "reconcile_stage_counts",
-        "baseline_backtest_metrics",
-        "percentile_risk",
-        "merge_revisions",
-    ],
-)
-def test_job_copes_without_consumption_rows(spark, tmp_path, name):
-    folder = write_raw_tables(tmp_path, electricity=[])
-    assert_same_rows(JOBS[name](spark, folder), run_sql(statement(name), folder))
+@pytest.mark.parametrize("name", DEFINED_WITHOUT_ROWS)
+def test_job_matches_its_sql_without_consumption_rows(without_rows, name):
+    assert without_rows[name].result() <= 1
 
 
 @pytest.mark.parametrize("name", ["risk_scores", "link_delivered_files", "schema_drift"])

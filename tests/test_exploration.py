@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_dir, rows_of, run_sql, table
 from wattscreen.functions.text import stable_hash

@@ -6,8 +6,7 @@ import numpy as np
 import pytest
 
 from tests.raw_data import write_raw_csv_folder
-from tests.support import assert_same_rows, plan_of, rows_of, run_sql
-from tests.test_model_jobs import conformal_margin
+from tests.support import assert_same_rows, conformal_margin, plan_of, rows_of, run_sql
 from wattscreen import cli
 from wattscreen.models.bundle import Bundle
 from wattscreen.plans import deployment, forecasting, risk, screening, stages

@@ -6,7 +6,6 @@ import pytest
 
 from tests.raw_data import as_arrow, consumption, electricity_rows, revision_rows
 from tests.support import assert_same_rows, rows_of, run_sql
-from wattscreen.operators.linking import england_postcode_years
 from wattscreen.plans.statements import statement
 from wattscreen.plans.views import Views
 from wattscreen.sources.raw import ELECTRICITY, REVISIONS
@@ -59,7 +58,7 @@ def test_arriving_rows_get_the_scores_of_the_batch_job(spark, warehouse, tmp_pat
     batch = run_sql(statement("score_years_frozen") + " WHERE target_year = 2024", odd_dir).drop_columns("target_year")
     rows = [consumption(row["postcode"].lower(), 2024, row["actual_kwh"]) for row in batch.to_pylist()]
     unscored = [consumption("ZZ1 1ZZ", 2024, 5), consumption(rows[0][1], 2023, 5), consumption(rows[0][1], 2024, 0)]
-    scoring.publish_history(warehouse, england_postcode_years(*Views(spark, odd_dir).panel_and_lookups()))
+    scoring.publish_history(warehouse, Views(spark, odd_dir).england_postcode_years())
     Feed(warehouse, tmp_path, ELECTRICITY, scoring.start_scoring).deliver_with_a_crash(rows * 2 + unscored)
     assert_same_rows(scoring.read_streamed_scores(warehouse), pyarrow.concat_tables([batch, batch]))
 

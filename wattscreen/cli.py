@@ -1,7 +1,6 @@
 """The command line: ``python -m wattscreen --help``."""
 
 import argparse
-import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -12,7 +11,7 @@ from wattscreen.errors import ScreeningError
 from wattscreen.operators.grouping import one_row_per_key
 from wattscreen.operators.profiling import feature_years
 from wattscreen.plans import deployment, exploration, screening, sensitivity, stages, updates
-from wattscreen.plans.catalogue import jobs
+from wattscreen.plans.catalogue import jobs, run_job
 from wattscreen.schema import PANEL_KEY
 from wattscreen.session import create_session
 from wattscreen.sources.csv_files import CsvFolder
@@ -60,11 +59,8 @@ def follow_up(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
 
 
 def job(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
-    """Run one job on raw Parquet tables; the result of one that publishes nothing is stored as a table."""
-    run = jobs()[arguments.name]
-    if "output_dir" in inspect.signature(run).parameters:
-        return run(warehouse.spark, arguments.data_dir, arguments.output_dir)
-    return warehouse.table(arguments.name).publish(run(warehouse.spark, arguments.data_dir))
+    """Run one job on raw Parquet tables."""
+    return run_job(arguments.name, arguments.data_dir, warehouse)
 
 
 def prepare_stream_scores(warehouse: Warehouse, arguments: argparse.Namespace) -> None:

@@ -79,7 +79,7 @@ def _bin_edges(train: DataFrame, names: Sequence[str], bins: int) -> dict[int, n
 
     They come from exact counts of rounded values: a sketch would differ from run to run.
     """
-    unit = f"pow(2, coalesce(ceil(log2(abs(value))), 0) - {EDGE_DIGITS})"
+    unit = f"pow(2, ceil(log2(greatest(abs(value), 1e-30))) - {EDGE_DIGITS})"
     counts = (
         train.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in names)})) AS (input, value)")
         .selectExpr("input", f"float(ceil(value / {unit}) * {unit}) AS edge")

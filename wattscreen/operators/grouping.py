@@ -10,6 +10,7 @@ from wattscreen.errors import DataCheckError
 from wattscreen.functions.arithmetic import percent
 
 MAX_YEARS = 1000
+MAX_SKETCH_TASKS = 10_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -33,24 +34,29 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
 
 
 def one_row_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Reduce every key to one row, with ``conflicting`` saying whether its rows disagree.
+    """Reduce every key to one row, with its number of ``copies`` and whether they are ``conflicting``.
 
     Rows agree when the smallest equals the largest, null equalling null. Both are found before the
-    shuffle, so a key sends one record per task however many rows it has. A ``conflicting`` column in
-    the input is carried forward.
+    shuffle, so a key sends one record per task however many rows it has. If the input has the two
+    columns already, they are carried forward.
     """
-    values = [name for name in df.columns if name not in (*key, "conflicting")]
+    values = [name for name in df.columns if name not in (*key, "copies", "conflicting")]
     row = F.struct(*values)
-    conflicting = F.min(row) != F.max(row)
+    copies, conflicting = F.count("*"), F.min(row) != F.max(row)
     if "conflicting" in df.columns:
-        conflicting |= F.count_if("conflicting") > 0
-    reduced = df.groupBy(*key).agg(F.min(row).alias("smallest"), conflicting.alias("conflicting"))
-    return reduced.select(*key, "smallest.*", "conflicting")
+        copies, conflicting = F.expr("sum(coalesce(copies, 1))"), conflicting | (F.count_if("conflicting") > 0)
+    reduced = aggregate(df, key, smallest=F.min(row), copies=copies, conflicting=conflicting)
+    return reduced.select(*key, "smallest.*", "copies", "conflicting")
 
 
 def without_conflicts(df: DataFrame) -> DataFrame:
     """The keys of ``one_row_per_key`` whose rows agree; the others count as absent."""
-    return df.where(~F.col("conflicting")).drop("conflicting")
+    return df.where("NOT conflicting").drop("copies", "conflicting")
+
+
+def for_sketching(df: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, since one task must merge the sketches of them all."""
+    return df.coalesce(MAX_SKETCH_TASKS)
 
 
 def with_empty_groups(df: DataFrame, **labels: Sequence) -> DataFrame:

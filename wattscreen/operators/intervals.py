@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.errors import NotEnoughDataError
 from wattscreen.functions.arithmetic import at_least, percent, share
-from wattscreen.operators.grouping import aggregate, with_percent_of_total
+from wattscreen.operators.grouping import aggregate, for_sketching, with_percent_of_total
 from wattscreen.operators.quantiles import OrderStatistic, median, summarise
 
 CONFIDENCE = 0.9
@@ -66,7 +66,7 @@ def calibrate_approximately(forecasts: DataFrame, confidence: float = CONFIDENCE
     rows = errors.count()
     rank = threshold_rank(rows, confidence)
     estimate = F.percentile_approx("relative_error", min(1.0, rank / rows + ESTIMATE_MARGIN), ESTIMATE_ACCURACY)
-    return Calibration(confidence, rows, rank, errors.agg(estimate).first()[0])
+    return Calibration(confidence, rows, rank, for_sketching(errors).agg(estimate).first()[0])
 
 
 def _exact(confidence: float) -> Fraction:

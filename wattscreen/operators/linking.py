@@ -72,7 +72,11 @@ def _postcode_years(panel: DataFrame, entries: DataFrame, deprivation: DataFrame
     windows that follow reuse its partitioning. The sector follows from the postcode and skips the shuffles.
     """
     areas = entries.join(one_row_per_key(deprivation, ["lsoa11cd"]), "lsoa11cd", how)
-    areas = one_row_per_key(areas, ["postcode"]).withColumnRenamed("conflicting", "several_areas")
+    areas = one_row_per_key(areas, ["postcode"]).withColumnsRenamed({"copies": "links", "conflicting": "several_areas"})
     linked = one_row_per_key(panel.drop("sector"), PANEL_KEY).join(areas.hint("merge"), "postcode", how)
-    derived = {"sector": collapsed_sector("postcode"), "conflicting": F.expr("conflicting OR several_areas IS TRUE")}
-    return linked.withColumns(derived).drop("several_areas")
+    derived = {
+        "sector": collapsed_sector("postcode"),
+        "copies": F.expr("copies * coalesce(links, 1)"),
+        "conflicting": F.expr("conflicting OR several_areas IS TRUE"),
+    }
+    return linked.withColumns(derived).drop("links", "several_areas")

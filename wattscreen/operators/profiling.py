@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattscreen.functions.arithmetic import percent_change, share, total
 from wattscreen.operators.grouping import (
     aggregate,
+    for_sketching,
     in_latest_period,
     with_empty_groups,
     with_percent_of_total,
@@ -216,7 +217,7 @@ def estimate_distinct_areas(counted_panel: DataFrame) -> DataFrame:
     """
     codes = {"postcodes": "postcode", "sectors": "sector", "outward_codes": "outward", "lsoas": "lsoa11cd"}
     yearly = aggregate(
-        counted_panel.withColumnRenamed("year", "period"),
+        for_sketching(counted_panel).withColumnRenamed("year", "period"),
         ["period"],
         row_count=F.sum("copies"),
         **{name: F.theta_sketch_agg(code, DISTINCT_SKETCH_BITS) for name, code in codes.items()},
@@ -235,7 +236,7 @@ def estimate_percentiles(
     """Sketched percentiles with the exact count and range, in one pass, for any number of groups."""
     estimates = F.percentile_approx(value, [percentile / 100 for percentile in percentiles], QUANTILE_SKETCH_ACCURACY)
     return aggregate(
-        df,
+        for_sketching(df),
         by,
         value_count=F.count(value),
         minimum=F.min(value),

@@ -15,12 +15,11 @@ from wattscreen.functions.arithmetic import (
     percent,
     share,
     total,
-    varies,
 )
 from wattscreen.functions.geography import ENGLAND_LOOKUP
 from wattscreen.functions.postcodes import SUBTOTAL_LABEL, names_a_postcode
 from wattscreen.operators.cleaning import standardise_consumption
-from wattscreen.operators.grouping import aggregate, with_empty_groups
+from wattscreen.operators.grouping import aggregate, one_row_per_key, with_empty_groups
 from wattscreen.operators.quantiles import median, quantile, summarise
 from wattscreen.schema import KWH_MEASURES, MEASURES
 
@@ -69,25 +68,24 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     return finish_cleaning_audit(counts)
 
 
-def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row that counts repeated keys and, if there are other columns, the keys whose rows disagree.
-
-    If ``df`` has a ``copies`` column, each row stands for that many.
-    """
-    values = [name for name in df.columns if name not in (*key, "copies")]
-    keys = aggregate(df, key, size=F.expr(f"sum({_copies(df)})"), conflicting=varies(F.struct(*values)))
-    size, whole = F.col("size"), ~any_null(key)
-    counts = aggregate(
-        keys,
+def repeated_keys(reduced: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that counts repeated keys and those whose rows disagree, from ``one_row_per_key`` rows."""
+    copies, whole = F.col("copies"), ~any_null(key)
+    return aggregate(
+        reduced,
         [],
-        row_count=total(size),
-        null_key_rows=total(F.when(~whole, size)),
+        row_count=total(copies),
+        null_key_rows=total(F.when(~whole, copies)),
         distinct_keys=F.count_if(whole),
-        repeated_keys=F.count_if(whole & (size > 1)),
-        surplus_rows=total(F.when(whole, size - 1)),
+        repeated_keys=F.count_if(whole & (copies > 1)),
+        surplus_rows=total(F.when(whole, copies - 1)),
         conflicting_keys=F.count_if(whole & F.col("conflicting")),
     )
-    return counts if values else counts.drop("conflicting_keys")
+
+
+def key_audit(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``repeated_keys`` of a table that has not been reduced yet."""
+    return repeated_keys(one_row_per_key(df, key), key)
 
 
 def missing_values(df: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def missing_values(df: DataFrame) -> DataFrame:
 
     If ``df`` has a ``copies`` column, each row stands for that many.
     """
-    copies = _copies(df)
+    copies = "copies" if "copies" in df.columns else "1"
     nulls = {name: total(F.expr(f"if(`{name}` IS NULL, {copies}, 0)")) for name in df.columns if name != "copies"}
     counts = aggregate(df, [], row_count=total(F.expr(copies)), **nulls)
     return counts.unpivot("row_count", list(nulls), "column_name", "missing_values").select(
@@ -103,10 +101,6 @@ def missing_values(df: DataFrame) -> DataFrame:
     )
 
 
-def _copies(df: DataFrame) -> str:
-    return "copies" if "copies" in df.columns else "1"
-
-
 def total_consistency(panel: DataFrame, limit_percent: float = CONSISTENCY_LIMIT_PERCENT) -> DataFrame:
     """One row on how closely reported totals equal meters times mean consumption."""
     gaps = (

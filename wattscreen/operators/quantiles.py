@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattscreen.operators.grouping import aggregate
+from wattscreen.operators.grouping import aggregate, for_sketching
 from wattscreen.operators.joins import attach, pin
 
 MAX_BRACKET_VALUES = 500_000
@@ -76,7 +76,7 @@ def _find_brackets(df: DataFrame, by: Sequence[str], searches: Sequence["_Search
     too_wide = " OR ".join(search.may_stay_too_wide() for search in searches)
     bracketed = df.withColumns(open_brackets)
     while True:
-        sketches = aggregate(bracketed, by, **_merged(search.sketch_tallies() for search in searches))
+        sketches = aggregate(for_sketching(bracketed), by, **_merged(search.sketch_tallies() for search in searches))
         narrowed = sketches.withColumns(_merged(search.narrowed_bracket() for search in searches))
         brackets = pin(narrowed.select(*by, *open_brackets, F.expr(too_wide).alias("too_wide")))
         if not brackets.where("too_wide").take(1):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import varies
-from wattscreen.operators.grouping import aggregate
+from wattscreen.operators.grouping import aggregate, for_sketching
 from wattscreen.operators.joins import attach, pin
 from wattscreen.operators.quantiles import sketch_grid
 from wattscreen.sources.scratch import materialise
@@ -75,7 +75,7 @@ def with_approximate_rank(df: DataFrame, value: str) -> DataFrame:
 
 def _sliced_by_value(df: DataFrame, value: str, steps: int) -> DataFrame:
     """Number slices in value order: one for each estimated quantile, one for the values between two."""
-    grid = df.agg(sketch_grid(f"double({value})", steps, 4 * steps)).first()[0] or []
+    grid = for_sketching(df).agg(sketch_grid(f"double({value})", steps, 4 * steps)).first()[0] or []
     edges = {-math.inf, 0.0, math.inf, *grid, *(math.nextafter(cut, math.inf) for cut in grid)}
     slicer = Bucketizer(splits=sorted(edges), inputCol="sliced_value", outputCol="slice")
     # Adding 0 turns -0.0 into 0.0, which the bucketizer would otherwise tell apart.

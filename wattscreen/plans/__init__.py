@@ -2,5 +2,5 @@
 
 Most take ``(spark, data_dir)``, where ``data_dir`` holds the raw tables as Parquet, and return
 their main result. Those that publish tables or reports also take ``output_dir``; without it they
-write to a new folder under ``spark.checkpoint.dir``.
+write to a new folder under ``spark.checkpoint.dir``, which lasts until the application ends.
 """

@@ -20,6 +20,7 @@ from wattscreen.plans import (
     sensitivity,
     updates,
 )
+from wattscreen.sources.warehouse import Warehouse
 
 JOB_MODULES = (
     preparation,
@@ -49,3 +50,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }
+
+
+def run_job(name: str, data_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Run a job into a warehouse; the result of one that publishes nothing is stored under its name."""
+    job = jobs()[name]
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(warehouse.spark, data_dir, warehouse.root.path)
+    return warehouse.table(name).publish(job(warehouse.spark, data_dir))

@@ -36,8 +36,7 @@ def attach_deprivation(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def build_forecast_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each English postcode-year with its target and two consecutive years of history."""
-    postcode_years = linking.england_postcode_years(*Views(spark, data_dir).panel_and_lookups())
-    return stages.publish_features(Warehouse(spark, output_dir), postcode_years)
+    return stages.publish_features(Warehouse(spark, output_dir), Views(spark, data_dir).england_postcode_years())
 
 
 def positional_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

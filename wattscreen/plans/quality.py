@@ -20,11 +20,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     panel, directory, deprivation = views.panel_and_lookups()
     reports = {
-        "build_panel": quality.repeated_keys(panel, PANEL_KEY),
-        "prepare_directory": quality.repeated_keys(directory, ["postcode"]),
-        "prepare_deprivation": quality.repeated_keys(deprivation, ["lsoa11cd"]),
-        "build_england_panel": quality.repeated_keys(views.counted_england_panel(), PANEL_KEY),
-        "build_forecast_features": quality.repeated_keys(views.features(), FEATURE_KEY),
+        "build_panel": quality.key_audit(panel, PANEL_KEY),
+        "prepare_directory": quality.key_audit(directory, ["postcode"]),
+        "prepare_deprivation": quality.key_audit(deprivation, ["lsoa11cd"]),
+        "build_england_panel": quality.repeated_keys(views.england_postcode_years(), PANEL_KEY),
+        "build_forecast_features": quality.key_audit(views.features(), FEATURE_KEY),
     }
     return stack_named(reports, "table_name")
 

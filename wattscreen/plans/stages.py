@@ -56,7 +56,7 @@ def publish_deprivation(warehouse: Warehouse, deprivation: DataFrame) -> DataFra
     """Store the deprivation lookup, and report its repeated areas, nulls and deciles."""
     stored = warehouse.table(DEPRIVATION).publish(deprivation)
     warehouse.publish_reports(
-        deprivation_keys=lambda: quality.repeated_keys(stored, ["lsoa11cd"]),
+        deprivation_keys=lambda: quality.key_audit(stored, ["lsoa11cd"]),
         deprivation_missing_values=lambda: quality.missing_values(stored),
         deprivation_profile=lambda: quality.deprivation_profile(stored),
     )
@@ -70,12 +70,13 @@ def publish_england_panel(
     stored = warehouse.table(ENGLAND_PANEL).publish(linking.link_england(panel, directory, deprivation), "year")
 
     def repeated_keys() -> DataFrame:
-        keys = {
-            ENGLAND_LOOKUP: linking.england_lookup(directory).select("postcode"),
-            DEPRIVATION: deprivation.select("lsoa11cd"),
-            ENGLAND_PANEL: stored.select(*PANEL_KEY),
+        audits = {
+            ENGLAND_LOOKUP: quality.key_audit(linking.england_lookup(directory), ["postcode"]),
+            DEPRIVATION: quality.key_audit(deprivation, ["lsoa11cd"]),
+            ENGLAND_PANEL: quality.key_audit(stored, PANEL_KEY),
         }
-        return stack_named({name: quality.repeated_keys(key, key.columns) for name, key in keys.items()}, "table_name")
+        # Without the count of conflicts, only the key columns are read.
+        return stack_named(audits, "table_name").drop("conflicting_keys")
 
     warehouse.publish_reports(
         england_panel_keys=repeated_keys,

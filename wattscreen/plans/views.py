@@ -50,9 +50,13 @@ class Views:
         """The England panel with a ``copies`` column in place of multiplied rows."""
         return linking.link_england_counted(*self.panel_and_lookups())
 
+    def england_postcode_years(self) -> DataFrame:
+        """The England panel reduced to one row per postcode and year."""
+        return linking.england_postcode_years(*self.panel_and_lookups())
+
     def features(self, target_years: Sequence[int] = TARGET_YEARS) -> DataFrame:
         """The feature table; years that these target years do not need are not read."""
-        return forecast_features(linking.england_postcode_years(*self.panel_and_lookups()), target_years)
+        return forecast_features(self.england_postcode_years(), target_years)
 
     def positional_lags(self) -> DataFrame:
         """The simpler lag features of all countries."""

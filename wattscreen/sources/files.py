@@ -85,4 +85,5 @@ class Location:
 
     def remove(self) -> None:
         """Remove a folder that the caller made itself earlier in this run."""
+        self._system.cancelDeleteOnExit(self._path)
         self._system.delete(self._path, True)

@@ -28,14 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/wattscreen-{purpose}-{uuid.uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application ends."""
-    folder = Location(spark, new_shared_path(spark, "scratch"))
+    folder = Location(spark, shared_folder(spark)) / f"wattscreen-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
     return folder.path
 
@@ -45,9 +40,22 @@ def materialise(df: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy lets each later pass read only the columns it needs.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored_in(df, scratch_folder(df.sparkSession))
+
+
+@contextmanager
+def materialised(df: DataFrame) -> Iterator[DataFrame]:
+    """``materialise`` for the duration of a block, for applications that keep running."""
+    folder = scratch_folder(df.sparkSession)
+    try:
+        yield _stored_in(df, folder)
+    finally:
+        Location(df.sparkSession, folder).remove()
+
+
+def _stored_in(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

@@ -21,7 +21,7 @@ from wattscreen.operators.grouping import stack
 from wattscreen.session import map_together
 from wattscreen.sources.csv_files import CSV_DIALECT
 from wattscreen.sources.files import Location
-from wattscreen.sources.scratch import literal_table, new_shared_path
+from wattscreen.sources.scratch import literal_table, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -176,9 +176,9 @@ class Warehouse:
     """The tables, reports, models and stream positions under one output folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
-        """Without ``root``, use a new folder under ``spark.checkpoint.dir``."""
+        """Without ``root``, use a new folder under ``spark.checkpoint.dir`` until the application ends."""
         self.spark = spark
-        self.root = Location(spark, root or new_shared_path(spark, "output"))
+        self.root = Location(spark, root or scratch_folder(spark))
 
     def table(self, name: str) -> StoredTable:
         """The Parquet table of that name, stored yet or not."""

@@ -12,7 +12,7 @@ from wattscreen.operators.revisions import replace_rows
 from wattscreen.operators.risk import FROZEN_RULES
 from wattscreen.schema import PANEL_KEY
 from wattscreen.sources.raw import ELECTRICITY
-from wattscreen.sources.scratch import cached
+from wattscreen.sources.scratch import materialised
 from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming.landing import Landing
 
@@ -46,7 +46,7 @@ def start_drop_alerts(
     register = warehouse.table(DROP_ALERTS)
 
     def update(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
+        with materialised(batch) as changed:
             raised = changed.where("NOT conflicting").drop("conflicting")
             if register.manifest() is None:
                 register.publish(raised, "year")
