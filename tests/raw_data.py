@@ -14,7 +14,22 @@ from wattscreen.sources.raw import DELIVERED_FILES, DEPRIVATION, DIRECTORY, ELEC
 
 POSTCODES, AREAS = 400, 40
 BOM, EM_SPACE = "\N{ZERO WIDTH NO-BREAK SPACE}", "\N{EM SPACE}"
-ODD_NUMBERS = (None, "", "n/a", "NaN", "inf", "12d", "1,234.5", "6.1E+04", "+12", "\xa012\t", "0", "-3", "12.5", "1e999")
+ODD_NUMBERS = (
+    None,
+    "",
+    "n/a",
+    "NaN",
+    "inf",
+    "12d",
+    "1,234.5",
+    "6.1E+04",
+    "+12",
+    "\xa012\t",
+    "0",
+    "-3",
+    "12.5",
+    "1e999",
+)
 ODD_POSTCODES = (None, "", " \t", "???", "Unallocated", "All postcodes", " all\xa0 Postcodes ", "Note: résumé " * 300)
 DISTRICT_NAMES = ("Ashby, City of", 'The "Old" Vale', "Dŵr O'Hara", "Two\nLines")
 
@@ -39,7 +54,12 @@ def revision(number: int, day: int, row: tuple, change: str = "upsert") -> tuple
 
 def electricity_rows() -> list[tuple]:
     draw, rows = random.Random(1), []
-    spellings = (str.lower, " {} ".format, lambda code: code.replace(" ", f"\t{EM_SPACE}"), lambda code: code.replace(" ", ""))
+    spellings = (
+        str.lower,
+        " {} ".format,
+        lambda code: code.replace(" ", f"\t{EM_SPACE}"),
+        lambda code: code.replace(" ", ""),
+    )
     for number in range(POSTCODES):
         meters, level = draw.randint(5, 40), draw.uniform(2000, 5000)
         for year in PANEL_YEARS:
@@ -55,7 +75,12 @@ def electricity_rows() -> list[tuple]:
             rows += [tuple(row)] * draw.choices((0, 1, 2, 3), (2, 94, 3, 1))[0]
             if draw.random() < 0.01:
                 rows.append(consumption(postcode(number), year, 777))
-    return rows + [("QA1", *consumption(code, year, total)[1:]) for code in ODD_POSTCODES for year in PANEL_YEARS for total in (0.5, 9e6)]
+    return rows + [
+        ("QA1", *consumption(code, year, total)[1:])
+        for code in ODD_POSTCODES
+        for year in PANEL_YEARS
+        for total in (0.5, 9e6)
+    ]
 
 
 def directory_rows() -> list[tuple]:
@@ -80,7 +105,14 @@ def directory_rows() -> list[tuple]:
 
 def deprivation_rows() -> list[tuple]:
     rows = [
-        (area(number), f"E0699000{number % 4}", DISTRICT_NAMES[number % 4], f"{60 - number}.5", str(number + 1), f"{number // 4 + 1}")
+        (
+            area(number),
+            f"E0699000{number % 4}",
+            DISTRICT_NAMES[number % 4],
+            f"{60 - number}.5",
+            str(number + 1),
+            f"{number // 4 + 1}",
+        )
         for number in range(AREAS - 3)
     ]
     return rows + rows[:2] + [
@@ -99,7 +131,9 @@ def revision_rows() -> list[tuple]:
         revision(
             number,
             draw.randint(0, 3),
-            consumption(postcode(draw.randint(30, 60)), draw.randint(2018, 2024), draw.choice((None, 9000, 60000, 99000))),
+            consumption(
+                postcode(draw.randint(30, 60)), draw.randint(2018, 2024), draw.choice((None, 9000, 60000, 99000))
+            ),
             draw.choice(("upsert", "upsert", "delete")),
         )
         for number in range(150)
@@ -109,11 +143,17 @@ def revision_rows() -> list[tuple]:
 
 def delivered_rows() -> list[tuple]:
     plain = "Outcode,Postcode,Num_meters,Total_cons_kwh,Mean_cons_kwh,Median_cons_kwh\n"
-    body = "Q1,All postcodes,9,90,10,9\nQ1,q11ae,2,20,10,9\n\nQ1,Q1 1AF,3\nQ1,Q1 1AF,3\nQ1, ,1,1,1,1\nQ1,Q1,1.5,n/a,1e1,+2"
-    quoted = f'{BOM}"Notes, ""if"" any",, Full  postcode ,METERS,Total (kW h)\r\n"a, ""b""",,"Q1\xa01AE","4","1,234"\r\n'
+    body = (
+        "Q1,All postcodes,9,90,10,9\nQ1,q11ae,2,20,10,9\n\nQ1,Q1 1AF,3\nQ1,Q1 1AF,3\n"
+        "Q1, ,1,1,1,1\nQ1,Q1,1.5,n/a,1e1,+2"
+    )
+    quoted = (
+        f'{BOM}"Notes, ""if"" any",, Full  postcode ,METERS,Total (kW h)\r\n'
+        '"a, ""b""",,"Q1\xa01AE","4","1,234"\r\n'
+    )
     directory = "PCD,pcds,LSOA11CD\nQ1  1AE,none, e01990001 \nQ11AF,none,\nQ11AE,none,E01990002\n"
-    index = "Index of Multiple Deprivation (IMD)"
-    scores = f"{BOM}LSOA code,Housing Score,{index} Score,{index} Rank,{index} Decile\nE01990001,1,30.5,7,2.0\n,1,1,1,1\n"
+    index = ",".join(f"Index of Multiple Deprivation (IMD) {word}" for word in ("Score", "Rank", "Decile"))
+    scores = f"{BOM}LSOA code,Housing Score,{index}\nE01990001,1,30.5,7,2.0\n,1,1,1,1\n"
     folders = [
         {
             "electricity_2019.csv": plain + body,
@@ -157,7 +197,10 @@ def write_raw_tables(folder: Path, **replacements: list[tuple]) -> str:
 def write_raw_csv_folder(folder: Path) -> str:
     """Write the three main tables as the CSV files that a screening run starts from."""
     folder.mkdir(exist_ok=True)
-    files = {"onspd.csv": as_arrow(DIRECTORY, directory_rows()), "imd_file_7.csv": as_arrow(DEPRIVATION, deprivation_rows())}
+    files = {
+        "onspd.csv": as_arrow(DIRECTORY, directory_rows()),
+        "imd_file_7.csv": as_arrow(DEPRIVATION, deprivation_rows()),
+    }
     for year in PANEL_YEARS:
         rows = [row for row in electricity_rows() if row[-1] == year]
         files[f"electricity_{year}.csv"] = as_arrow(ELECTRICITY, rows).drop_columns("file_year")

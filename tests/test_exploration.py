@@ -20,15 +20,21 @@ def md5_number(text):
 def test_unfit_model_inputs_are_counted(spark):
     rows = table(
         spark,
-        "postcode string, target_year int, target_total_kwh double, baseline_prediction_kwh double, x double, kind string",
+        "postcode string, target_year int, target_total_kwh double, baseline_prediction_kwh double, "
+        "x double, kind string",
         [("A", 1, 1, 1, 1, "k"), ("A", 2, 0, 1, math.inf, "k"), ("A", 2, 1, math.nan, None, None)],
     )
-    assert rows_of(quality.model_input_faults(rows, ["x", "kind"])) == [(1, 1, 0, 0, 0, 0, 0, True), (2, 2, 2, 1, 2, 1, 1, False)]
+    assert rows_of(quality.model_input_faults(rows, ["x", "kind"])) == [
+        (1, 1, 0, 0, 0, 0, 0, True),
+        (2, 2, 2, 1, 2, 1, 1, False),
+    ]
 
 
 def test_a_round_trip_counts_lost_and_altered_rows(spark):
     written = table(spark, "name string", [("a",), ("a",), (None,), ("b",)])
-    assert rows_of(reconciliation.round_trip(written, table(spark, "name string", [("a",), (None,), ("B",)]))) == [(3, 1, 2)]
+    assert rows_of(
+        reconciliation.round_trip(written, table(spark, "name string", [("a",), (None,), ("B",)]))
+    ) == [(3, 1, 2)]
 
 
 def test_histograms_keep_empty_bins_and_give_a_constant_one_bin(spark):
@@ -86,9 +92,14 @@ def test_distinct_estimates_ignore_repeats_and_partitioning(spark):
 def test_outward_percentiles_are_estimated_within_half_a_percent_of_rank(spark):
     folder = data_dir("sf0.1")
     sql = """-- uses: build_panel
-        SELECT year, outward, list(mean_kwh ORDER BY mean_kwh) AS sorted FROM build_panel WHERE mean_kwh > 0 GROUP BY ALL"""
-    groups = {(row["year"], row["outward"]): row["sorted"] for row in run_sql(with_definitions(sql), folder).to_pylist()}
-    for year, outward, size, lowest, *estimates, highest in exploration.approx_outward_quantiles(spark, folder).collect():
+        SELECT year, outward, list(mean_kwh ORDER BY mean_kwh) AS sorted
+        FROM build_panel WHERE mean_kwh > 0 GROUP BY ALL"""
+    groups = {
+        (row["year"], row["outward"]): row["sorted"] for row in run_sql(with_definitions(sql), folder).to_pylist()
+    }
+    for year, outward, size, lowest, *estimates, highest in exploration.approx_outward_quantiles(
+        spark, folder
+    ).collect():
         values = groups.pop((year, outward))
         assert (size, lowest, highest) == (len(values), values[0], values[-1])
         for percentile, estimate in zip(profiling.PERCENTILES, estimates):
@@ -106,7 +117,9 @@ def test_the_estimated_threshold_covers_at_least_as_much_as_the_exact_one(spark,
 
 
 def test_the_estimated_risk_percentile_is_within_half_a_point(spark, odd_dir):
-    estimate = residuals.approx_percentile_risk(spark, odd_dir).toArrow().sort_by([("postcode", "ascending"), ("year", "ascending")])
+    estimate = residuals.approx_percentile_risk(spark, odd_dir).toArrow().sort_by(
+        [("postcode", "ascending"), ("year", "ascending")]
+    )
     exact = run_sql(statement("percentile_risk") + " ORDER BY postcode, year", odd_dir).drop_columns("outward")
     assert_same_rows(estimate.drop_columns("risk_percentile"), exact.drop_columns("risk_percentile"))
     np.testing.assert_allclose(estimate["risk_percentile"].to_numpy(), exact["risk_percentile"].to_numpy(), atol=0.5)

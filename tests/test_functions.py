@@ -25,7 +25,18 @@ def spelt_number(value):
 
 def test_numbers_agree_with_a_plain_parser_on_every_short_text(spark):
     texts = ["".join(chars) for size in range(5) for chars in itertools.product("019.e-+dxp \xa0\x01", repeat=size)]
-    texts += ["NaN", "inf", "Infinity", "1e999", "-1e999", "0x1p3", "1,234", "1_0", "\N{ARABIC-INDIC DIGIT ONE}", "9" * 400]
+    texts += [
+        "NaN",
+        "inf",
+        "Infinity",
+        "1e999",
+        "-1e999",
+        "0x1p3",
+        "1,234",
+        "1_0",
+        "\N{ARABIC-INDIC DIGIT ONE}",
+        "9" * 400,
+    ]
     numbers = [spelt_number(value) for value in texts]
     assert apply(spark, text.to_number, texts) == [None if number is None else float(number) for number in numbers]
     fits = [number is not None and abs(number) < 2**63 and number == int(number) for number in numbers]

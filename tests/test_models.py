@@ -31,12 +31,17 @@ def latest(features):
 
 def test_ridge_equals_the_closed_form_solution(spark, odd_dir, warehouse):
     sql = """-- uses: encode_design_matrix, build_forecast_features
-        SELECT e.*, target_total_kwh FROM encode_design_matrix e JOIN build_forecast_features USING (postcode, target_year)"""
+        SELECT e.*, target_total_kwh
+        FROM encode_design_matrix e JOIN build_forecast_features USING (postcode, target_year)"""
     design = run_sql(with_definitions(sql), odd_dir).to_pandas().sort_values("postcode")
     forecasts = forecasting.backtest_ridge(spark, odd_dir, warehouse.root.path).toPandas().sort_values("postcode")
     for year, fold in design.groupby("test_year"):
-        indicators = [fold[[slot]].to_numpy() == np.arange(fold[slot].max() + 1) for slot in ("region_slot", "district_slot")]
-        x, y, train = np.hstack([fold.filter(like="z_"), *indicators]), fold["target_total_kwh"].to_numpy(), fold["role"] == "train"
+        indicators = [
+            fold[[slot]].to_numpy() == np.arange(fold[slot].max() + 1) for slot in ("region_slot", "district_slot")
+        ]
+        x, y, train = np.hstack(
+            [fold.filter(like="z_"), *indicators]
+        ), fold["target_total_kwh"].to_numpy(), fold["role"] == "train"
         x = x - x[train].mean(axis=0)
         weights = np.linalg.solve(x[train].T @ x[train] + 10 * np.eye(x.shape[1]), x[train].T @ y[train])
         expected = np.maximum(x[~train] @ weights + y[train].mean(), 0)
@@ -91,12 +96,22 @@ def test_each_repeat_is_another_true_permutation(latest):
 
 def test_only_the_inputs_that_a_model_uses_matter(latest):
     def ranking(rows):
-        rises = importance.error_rises(ColumnModel("lag1_total_kwh"), rows, FORECAST_INPUTS, INPUT_GROUPS, 2, floored=True)
-        return rows_of(importance.rank_importance(rises, F.stddev_samp), "importance_rank", "shuffled", "mae_increase_kwh", "positive_share_percent")
+        rises = importance.error_rises(
+            ColumnModel("lag1_total_kwh"), rows, FORECAST_INPUTS, INPUT_GROUPS, 2, floored=True
+        )
+        return rows_of(
+            importance.rank_importance(rises, F.stddev_samp),
+            "importance_rank",
+            "shuffled",
+            "mae_increase_kwh",
+            "positive_share_percent",
+        )
 
     used, *unused = ranked = ranking(latest)
     paired = importance.with_donors(latest, FORECAST_INPUTS, 2).toPandas()
-    errors = [(paired["target_total_kwh"] - paired[name]).abs().mean() for name in ("donor_lag1_total_kwh", "lag1_total_kwh")]
+    errors = [
+        (paired["target_total_kwh"] - paired[name]).abs().mean() for name in ("donor_lag1_total_kwh", "lag1_total_kwh")
+    ]
     assert used == (1, "Previous-year total consumption", pytest.approx(errors[0] - errors[1]), 100)
     assert [group[1:] for group in unused] == [(name, 0, 0) for name in sorted(INPUT_GROUPS) if name != used[1]]
     assert ranking(latest.repartition(5)) == ranked

@@ -26,7 +26,9 @@ def groups():
 def assert_matches_numpy(spark, groups):
     rows = [(name, value) for name, values in groups.items() for value in [*values.tolist(), None]]
     wanted = {f"q{index}": quantile("value", fraction) for index, fraction in enumerate(FRACTIONS)}
-    result = summarise(table(spark, "name string, value double", rows), ["name"], size=F.count("value"), **wanted).collect()
+    result = summarise(
+        table(spark, "name string, value double", rows), ["name"], size=F.count("value"), **wanted
+    ).collect()
     assert len(result) == len(groups)
     for name, size, *found in result:
         assert size == len(groups[name])

@@ -12,7 +12,12 @@ def frame():
     """A third of the rows share one value; others tie in small groups, differ by one bit, or are null."""
     draw = np.random.default_rng(5)
     values = np.concatenate(
-        [np.full(4000, 0.25), np.full(900, np.nextafter(0.25, 1)), draw.normal(size=3000).round(1), draw.normal(size=4000)]
+        [
+            np.full(4000, 0.25),
+            np.full(900, np.nextafter(0.25, 1)),
+            draw.normal(size=3000).round(1),
+            draw.normal(size=4000),
+        ]
     )
     values = draw.permutation(np.append(values, [np.nan] * 98 + [np.inf, -np.inf]))
     return pd.DataFrame({"id": np.arange(len(values)), "side": draw.choice(["a", "b"], len(values)), "value": values})
@@ -41,7 +46,9 @@ def test_approximate_ranks_are_close_and_keep_the_order(rows, frame):
     ranked = ranking.with_approximate_rank(rows, "value").toPandas().set_index("id").sort_index()
     assert (ranked["rank"].isna() == frame["value"].isna()).all()
     known, slack = ranked.dropna(), 0.002 * len(frame)
-    assert known["rank"].between(known["value"].rank(method="min") - slack, known["value"].rank(method="max") + slack).all()
+    assert known["rank"].between(
+        known["value"].rank(method="min") - slack, known["value"].rank(method="max") + slack
+    ).all()
     assert known.sort_values("value")["rank"].is_monotonic_increasing
     assert known.groupby("value")["rank"].nunique().max() == 1
 

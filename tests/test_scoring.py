@@ -10,7 +10,10 @@ from wattscreen.operators import intervals, joins, metrics, reports, residuals,
 from wattscreen.operators.grouping import aggregate
 from wattscreen.plans.stages import publish_scores
 
-FORECASTS = "postcode string, target_year int, prediction_kwh double, actual_kwh double, imd_decile int, prior_total_change_percent double"
+FORECASTS = (
+    "postcode string, target_year int, prediction_kwh double, "
+    "actual_kwh double, imd_decile int, prior_total_change_percent double"
+)
 EXAMPLES = [
     ((6000, 1, -20), ("Drop anomaly", 71.5697, "High", True, "Deprivation vulnerability")),
     ((1000, 1, -50), ("Drop anomaly", 100, "Critical", True, "Multiple equal drivers")),
@@ -34,12 +37,16 @@ def scored(spark):
 
 def test_worked_scores(scored):
     shown = scored.withColumn("risk_score", F.round("risk_score", 4))
-    verdicts = rows_of(shown, "postcode", "anomaly_type", "risk_score", "risk_band", "high_priority_warning", "primary_risk_driver")
+    verdicts = rows_of(
+        shown, "postcode", "anomaly_type", "risk_score", "risk_band", "high_priority_warning", "primary_risk_driver"
+    )
     assert [verdict[1:] for verdict in verdicts] == [expected for _, expected in EXAMPLES]
 
 
 def test_loose_ties_also_count_a_row_without_points(spark):
-    loose = risk.score_forecasts(forecasts(spark, [(10000, 10, 5), (10000, 1, -29.7755)]), risk.FROZEN_RULES, risk.LOOSE_TIES)
+    loose = risk.score_forecasts(
+        forecasts(spark, [(10000, 10, 5), (10000, 1, -29.7755)]), risk.FROZEN_RULES, risk.LOOSE_TIES
+    )
     assert rows_of(loose, "primary_risk_driver") == [(risk.EQUAL_DRIVERS,)] * 2
 
 
@@ -65,7 +72,9 @@ def test_the_threshold_is_an_observed_error(spark, size, rank):
 def test_the_estimated_threshold_errs_only_upwards(spark, size):
     rows = spark.range(1, size + 1).repartition(7).selectExpr("0D AS prediction_kwh", "double(id) AS actual_kwh")
     estimate = intervals.calibrate_approximately(rows)
-    assert estimate.threshold_rank <= estimate.threshold <= min(size, estimate.threshold_rank + np.ceil(0.002 * size) + 1)
+    assert estimate.threshold_rank <= estimate.threshold <= min(
+        size, estimate.threshold_rank + np.ceil(0.002 * size) + 1
+    )
 
 
 def test_nothing_stands_in_for_a_threshold_or_scale_that_cannot_be_fitted(spark):
@@ -105,13 +114,20 @@ def test_a_faulty_scored_table_is_reported_and_not_published(scored, warehouse,
 
 def test_reports_keep_empty_bands(scored):
     low = scored.where("risk_band = 'Low' OR risk_band IS NULL")
-    assert rows_of(reports.band_summary(low), "position", "records", "records_percent") == [(1, 2, 50), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert rows_of(reports.band_summary(low), "position", "records", "records_percent") == [
+        (1, 2, 50),
+        (2, 0, 0),
+        (3, 0, 0),
+        (4, 0, 0),
+    ]
     assert sensitivity.band_counts(sensitivity.scenario_scores(low)).count() == 16
 
 
 def test_error_metrics_of_a_worked_example(spark):
     rows = table(spark, "actual_kwh double, prediction_kwh double", [(100, 110), (200, 180)])
-    assert tuple(aggregate(rows, [], **metrics.error_metrics()).first()) == pytest.approx((2, 15, 15.8114, 10, 10.0251, 0.9), abs=1e-4)
+    assert tuple(aggregate(rows, [], **metrics.error_metrics()).first()) == pytest.approx(
+        (2, 15, 15.8114, 10, 10.0251, 0.9), abs=1e-4
+    )
     assert aggregate(rows.where("actual_kwh = 100"), [], **metrics.error_metrics()).first().r2 is None
 
 
@@ -119,9 +135,18 @@ def test_tied_methods_share_the_lowest_rank(spark):
     comparison = table(
         spark,
         "model string, test_year string, test_rows bigint, mae double, rmse double, mape_percent double",
-        [("a", "Overall", 9, 2, 1, 1), ("b", "Overall", 9, 1, 2, 1), ("c", "Overall", 9, 3, 3, 3), ("c", "2024", 3, 0, 0, 0)],
+        [
+            ("a", "Overall", 9, 2, 1, 1),
+            ("b", "Overall", 9, 1, 2, 1),
+            ("c", "Overall", 9, 3, 3, 3),
+            ("c", "2024", 3, 0, 0, 0),
+        ],
     )
-    assert rows_of(metrics.rank_models(comparison), "final_position", "model", "mape_rank") == [(1, "b", 1), (2, "a", 1), (3, "c", 3)]
+    assert rows_of(metrics.rank_models(comparison), "final_position", "model", "mape_rank") == [
+        (1, "b", 1),
+        (2, "a", 1),
+        (3, "c", 3),
+    ]
 
 
 def test_residuals_are_standardised_within_their_area(spark):
@@ -141,7 +166,9 @@ def test_a_hot_area_is_split_when_there_are_too_many_areas_to_broadcast(spark, m
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         }
     )
-    rows = spark.range(30_000, numPartitions=6).selectExpr("string(least(id, 50)) AS outward", "sin(id) AS total_kwh", "0D AS prediction_kwh")
+    rows = spark.range(30_000, numPartitions=6).selectExpr(
+        "string(least(id, 50)) AS outward", "sin(id) AS total_kwh", "0D AS prediction_kwh"
+    )
     flagged = residuals.flag_low_residuals(rows)
     assert len(flagged.collect()) == 30_000
     assert "skew=true" in plan_of(flagged)

@@ -31,7 +31,11 @@ def finished(spark, raw_dir, tmp_path_factory):
 
 @pytest.mark.parametrize(
     ("name", "job"),
-    [(stages.PANEL, "build_panel"), (stages.ENGLAND_PANEL, "build_england_panel"), (stages.FEATURES, "build_forecast_features")],
+    [
+        (stages.PANEL, "build_panel"),
+        (stages.ENGLAND_PANEL, "build_england_panel"),
+        (stages.FEATURES, "build_forecast_features"),
+    ],
 )
 def test_stored_stages_equal_the_single_jobs(finished, odd_dir, name, job):
     assert_same_rows(finished.table(name).read(), run_sql(statement(job), odd_dir))
@@ -44,7 +48,9 @@ def test_the_bundle_holds_what_the_backtest_gives(finished, odd_dir):
     bounds = run_sql(statement("fold_clip_bounds"), odd_dir).to_pandas().query("test_year == 2024").set_index("feature")
     total = bounds.loc["prior_total_change_percent"]
     assert settings[:5] == (total["train_rows"], 2021, 2023, 2024, 21) and len(scored) == total["test_rows"]
-    assert (settings.total_change_lower, settings.total_change_upper) == pytest.approx(tuple(total[["lower_bound", "upper_bound"]]))
+    assert (settings.total_change_lower, settings.total_change_upper) == pytest.approx(
+        tuple(total[["lower_bound", "upper_bound"]])
+    )
     assert settings.interval_threshold == conformal_margin(forecasts.query("test_year < 2024"))
     for scale, indicator in (("drop_scale", "drop_severity_raw"), ("decline_scale", "previous_decline_raw")):
         assert settings[scale] == pytest.approx(scored[indicator][scored[indicator] > 0].quantile(0.95))
@@ -104,7 +110,9 @@ def test_a_run_stopped_in_its_fifth_stage_goes_on_from_there(spark, odd_dir, war
 
 
 def test_changed_inputs_or_a_replaced_table_void_all_later_stages(spark, warehouse):
-    steps = [screening.Stage(name, name, lambda name=name: warehouse.table(name).publish(spark.range(1))) for name in "abc"]
+    steps = [
+        screening.Stage(name, name, lambda name=name: warehouse.table(name).publish(spark.range(1))) for name in "abc"
+    ]
     file = Entry("raw/a.csv", "a.csv", False, 10, 1)
     assert screening.run_stages(warehouse, steps, [file]) == [False, False, False]
     assert screening.run_stages(warehouse, steps, [file]) == [True, True, True]

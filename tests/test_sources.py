@@ -57,7 +57,9 @@ def test_only_versions_written_by_the_same_object_are_ever_removed(spark, wareho
 
 def test_reports_read_back_unchanged(spark, warehouse):
     names = ["a, b", 'say "hi"', " padded ", "two\nlines", "cr\r\nlf", "Dŵr", "back\\slash", "#1", "null", "", None]
-    rows = table(spark, YEARLY, [(name, None, 0.1 + 0.2 * number) for number, name in enumerate(names)] + [(None, None, None)])
+    rows = table(
+        spark, YEARLY, [(name, None, 0.1 + 0.2 * number) for number, name in enumerate(names)] + [(None, None, None)]
+    )
     assert rows_of(warehouse.report("r").publish(rows)) == rows_of(rows)
 
 

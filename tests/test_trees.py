@@ -25,7 +25,14 @@ def planted(rows, seed):
     size, steps = draw.lognormal(2, 0.5, rows).round(), draw.integers(-5, 5, rows).astype(float)
     kind = draw.choice(list("abcd"), rows, p=[0.5, 0.3, 0.19, 0.01])
     y = 3 * size + 10 * (steps > 0) + 25 * (kind == "b") + draw.normal(0, 2, rows)
-    columns = {"year": 2021, "size": size, "steps": steps, "noise": draw.integers(0, 30, rows) / 8, "kind": kind, "y": y}
+    columns = {
+        "year": 2021,
+        "size": size,
+        "steps": steps,
+        "noise": draw.integers(0, 30, rows) / 8,
+        "kind": kind,
+        "y": y,
+    }
     return pd.DataFrame({"postcode": [f"P{number}" for number in range(rows)], **columns})
 
 
@@ -114,13 +121,19 @@ def test_draws_and_tried_inputs_have_their_set_shares():
 
 
 @pytest.mark.parametrize(
-    "method", [SELECTED_FOREST, replace(EXTRA_TREES, trees=10), BoostedTrees(0.3, 20, 31, 20)], ids=["forest", "extra", "boosted"]
+    "method", [
+        SELECTED_FOREST,
+        replace(EXTRA_TREES, trees=10),
+        BoostedTrees(0.3, 20, 31, 20),
+    ], ids=["forest", "extra", "boosted"]
 )
 def test_held_out_rows_are_forecast_well_and_unseen_categories_stay(spark, train, method):
     unseen = planted(1000, seed=2).replace({"kind": {"d": "new"}})
     predicted = method.fit(train, INPUTS).predict(as_table(spark, unseen)).toPandas()
     assert len(predicted) == 1000 and predicted[RAW_PREDICTION].notna().all()
-    assert (predicted["y"] - predicted[RAW_PREDICTION]).abs().mean() < 0.2 * (unseen["y"] - unseen["y"].mean()).abs().mean()
+    assert (
+        predicted["y"] - predicted[RAW_PREDICTION]
+    ).abs().mean() < 0.2 * (unseen["y"] - unseen["y"].mean()).abs().mean()
 
 
 def test_boosting_replayed_by_brute_force_gives_the_same_leaves_and_losses(train, frame):

@@ -77,12 +77,16 @@ def stream(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per function above; each ends with the output folder."""
-    parser = argparse.ArgumentParser(prog="wattscreen", description="Screen postcodes for early signs of energy poverty.")
+    parser = argparse.ArgumentParser(
+        prog="wattscreen", description="Screen postcodes for early signs of energy poverty."
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, **positionals: dict) -> argparse.ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
-        sub = commands.add_parser(name, help=summary, description=summary, formatter_class=argparse.RawTextHelpFormatter)
+        sub = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=argparse.RawTextHelpFormatter
+        )
         for positional, settings in {**positionals, "output_dir": {}}.items():
             sub.add_argument(positional, **settings)
         if "raw_dir" in positionals:

@@ -66,7 +66,9 @@ def rolling_folds(df: DataFrame, inputs: ModelInputs, test_years: Sequence[int]
     rows = inputs.complete_rows(df)
     period = inputs.period
     members = rows.withColumn("test_year", F.explode(F.lit(list(test_years)))).where(f"{period} <= test_year")
-    training_values = members.withColumns({name: F.expr(f"if({period} < test_year, {name}, NULL)") for name in inputs.clipped})
+    training_values = members.withColumns(
+        {name: F.expr(f"if({period} < test_year, {name}, NULL)") for name in inputs.clipped}
+    )
     figures = summarise(
         training_values,
         ["test_year"],
@@ -95,7 +97,11 @@ def clipping_report(folds: Sequence[Fold]) -> DataFrame:
     rows, inputs = folds[0].rows, folds[0].inputs
     bounds = literal_table(
         rows.sparkSession,
-        [(fold.test_year, name, fold.train_rows, fold.test_rows, *ends) for fold in folds for name, ends in fold.bounds.items()],
+        [
+            (fold.test_year, name, fold.train_rows, fold.test_rows, *ends)
+            for fold in folds
+            for name, ends in fold.bounds.items()
+        ],
         "test_year int, feature string, train_rows bigint, test_rows bigint, lower_bound double, upper_bound double",
     )
     values = rows.unpivot(F.col(inputs.period).alias("test_year"), list(inputs.clipped), "feature", "value")

@@ -101,7 +101,9 @@ class Blocks:
         """New blocks, each made from one of these."""
         return Blocks(self.flat_map(lambda block: [(0, function(block))]), self.partitions)
 
-    def summarise(self, function: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable[[list], Any]) -> DataFrame:
+    def summarise(
+        self, function: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable[[list], Any]
+    ) -> DataFrame:
         """``flat_map``, then merge in a tree of shuffles until each key has ``MERGE_FAN_IN`` values at most."""
         partial, sources = self.flat_map(function), self.partitions
         while sources > MERGE_FAN_IN:

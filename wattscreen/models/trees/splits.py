@@ -63,7 +63,8 @@ def merge_tallies(parts: Sequence[tuple]) -> tuple:
     order = np.argsort(cells, kind="stable")
     is_new = np.diff(cells[order], prepend=-1) > 0
     cell = np.cumsum(is_new) - 1
-    return sum(node_rows), sum(node_sums), cells[order[is_new]], np.bincount(cell, rows[order]), np.bincount(cell, sums[order])
+    rows, sums = np.bincount(cell, rows[order]), np.bincount(cell, sums[order])
+    return sum(node_rows), sum(node_sums), cells[order[is_new]], rows, sums
 
 
 def split_nodes(

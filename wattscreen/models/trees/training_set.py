@@ -14,6 +14,7 @@ from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.trees.blocks import Blocks
 from wattscreen.models.trees.nodes import is_leaf
 from wattscreen.models.trees.splits import Layout
+from wattscreen.operators.grouping import aggregate
 from wattscreen.session import run_together
 
 # Bin edges are chosen among values rounded to this many binary digits, which bounds the candidates.
@@ -59,7 +60,8 @@ class TrainingSet:
             f"rint({target} / {step!r}D) * {step!r}D AS target",
             f"xxhash64({seed}, postcode, {inputs.period}) AS row_hash",
         )
-        return cls(design, rows, (lowest, highest), step, categories, Layout(len(inputs.numeric), categories.sizes), edges)
+        layout = Layout(len(inputs.numeric), categories.sizes)
+        return cls(design, rows, (lowest, highest), step, categories, layout, edges)
 
     def blocks(self) -> Blocks:
         """The rows packed for repeated passes."""
@@ -89,6 +91,6 @@ def _bin_edges(train: DataFrame, names: Sequence[str], bins: int) -> dict[int, n
     column = Window.partitionBy("input")
     rows_before = F.sum("count").over(column.orderBy("edge")) - F.col("count")
     middle = (rows_before + F.col("count") / 2) / F.sum("count").over(column)
-    upper_ends = counts.withColumn("bin", F.floor(middle * bins)).groupBy("input", "bin").agg(F.max("edge").alias("edge"))
+    upper_ends = aggregate(counts.withColumn("bin", F.floor(middle * bins)), ["input", "bin"], edge=F.max("edge"))
     edges = upper_ends.groupBy("input").agg(F.sort_array(F.collect_list("edge"))).take(len(names))
     return {column: np.array(ends[:-1], np.float32) for column, ends in edges}

@@ -28,7 +28,9 @@ def forecast_features(postcode_years: DataFrame, target_years: Sequence[int] = T
     A row's own measures appear only as its target, so a model cannot see what it is to forecast.
     """
     known = without_conflicts(postcode_years).where(F.col("year").isin(history_years(target_years)))
-    lagged = known.withColumns({f"lag{lag}_{name}": _earlier(name, lag) for lag in LAGS for name in ("year", *MEASURES)})
+    lagged = known.withColumns(
+        {f"lag{lag}_{name}": _earlier(name, lag) for lag in LAGS for name in ("year", *MEASURES)}
+    )
     eligible = lagged.where(
         F.col("year").isin(list(target_years))
         & (F.col("lag2_year") == F.col("year") - 2)

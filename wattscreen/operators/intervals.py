@@ -55,7 +55,9 @@ def threshold_rank(rows: int, confidence: float = CONFIDENCE) -> int:
 def calibrate(forecasts: DataFrame, confidence: float = CONFIDENCE) -> Calibration:
     """The exact margin, from out-of-sample forecasts."""
     above, below = _exact(confidence).as_integer_ratio()
-    margin = OrderStatistic("relative_error", lambda n: f"least({n} - 1, ({above} * ({n} + 1) + {below - 1}) div {below})")
+    margin = OrderStatistic(
+        "relative_error", lambda n: f"least({n} - 1, ({above} * ({n} + 1) + {below - 1}) div {below})"
+    )
     rows, threshold = summarise(with_errors(forecasts), [], errors=F.count("relative_error"), threshold=margin).first()
     return Calibration(confidence, rows, threshold_rank(rows, confidence), threshold)
 
@@ -87,7 +89,10 @@ def flag_anomalies(forecasts: DataFrame, threshold: float) -> DataFrame:
     Both ends count as inside. A row without an actual value or a forecast gets nulls, not a verdict.
     """
     bounded = forecasts.withColumns(
-        {"lower_90_kwh": lower_bound(threshold), "upper_90_kwh": F.col("prediction_kwh") + threshold * F.expr(ERROR_SCALE)}
+        {
+            "lower_90_kwh": lower_bound(threshold),
+            "upper_90_kwh": F.col("prediction_kwh") + threshold * F.expr(ERROR_SCALE),
+        }
     )
     below, above = F.expr("actual_kwh < lower_90_kwh"), F.expr("actual_kwh > upper_90_kwh")
     inside = F.expr("actual_kwh BETWEEN lower_90_kwh AND upper_90_kwh")
@@ -138,4 +143,6 @@ def intervals_by_group(flagged: DataFrame, group: str) -> DataFrame:
         drop_anomalies=count_of(DROP),
         spike_anomalies=count_of(SPIKE),
     )
-    return figures.withColumns({f"{kind}_percent": percent(f"{kind}_anomalies", "records") for kind in ("drop", "spike")})
+    return figures.withColumns(
+        {f"{kind}_percent": percent(f"{kind}_anomalies", "records") for kind in ("drop", "spike")}
+    )

@@ -61,7 +61,8 @@ def with_average_rank(df: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     mixed = F.col("mixed")
     salt = F.when(mixed, 0).otherwise(F.pmod(F.xxhash64(*df.columns), F.lit(steps)))
     window = Window.partitionBy(*by, "slice", "salt").orderBy(value)
-    first_plus_last = F.when(mixed, F.rank().over(window) + F.count("*").over(window)).otherwise(F.col("slice_rows") + 1)
+    among_others = F.rank().over(window) + F.count("*").over(window)
+    first_plus_last = F.when(mixed, among_others).otherwise(F.col("slice_rows") + 1)
     rank = F.when(F.isnotnull(value), F.col("rows_before") + first_plus_last / 2)
     return counted.withColumn("salt", salt).select(*df.columns, rank.alias("rank"), "ranked_rows")
 

@@ -147,9 +147,8 @@ def subtotal_gaps(raw: DataFrame) -> DataFrame:
     """
     rows = standardise_consumption(raw).where("postcode != '' AND outward IS NOT NULL")
     is_subtotal = F.col("postcode") == SUBTOTAL_LABEL
-    subtotal_meters, postcode_meters, subtotal_kwh, postcode_kwh = (
-        F.sum(F.when(side, F.col(measure))) for measure in ("meters", "total_kwh") for side in (is_subtotal, ~is_subtotal)
-    )
+    subtotal_meters, postcode_meters = (F.sum(F.when(side, rows["meters"])) for side in (is_subtotal, ~is_subtotal))
+    subtotal_kwh, postcode_kwh = (F.sum(F.when(side, rows["total_kwh"])) for side in (is_subtotal, ~is_subtotal))
     return aggregate(
         rows,
         ["year", "outward"],

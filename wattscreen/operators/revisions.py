@@ -43,7 +43,8 @@ def replace_rows(table: DataFrame, outdated: DataFrame, replacements: DataFrame,
 
 def apply_revisions(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """The panel with each revised postcode-year replaced or deleted; ``revision_id`` marks new rows."""
-    return replace_rows(panel, winners, winners.where("NOT is_deleted").select(*PANEL_COLUMNS, "revision_id"), PANEL_KEY)
+    upserts = winners.where("NOT is_deleted").select(*PANEL_COLUMNS, "revision_id")
+    return replace_rows(panel, winners, upserts, PANEL_KEY)
 
 
 def revision_effects(panel: DataFrame, winners: DataFrame) -> DataFrame:

@@ -66,7 +66,9 @@ def band_counts(scores: DataFrame, scenarios: Sequence[str] = tuple(SCENARIOS))
         ["scenario", "scenario_band"],
         records=F.count("postcode"),
     )
-    return counts.withColumn("records_percent", percent("records", F.sum("records").over(Window.partitionBy("scenario"))))
+    return counts.withColumn(
+        "records_percent", percent("records", F.sum("records").over(Window.partitionBy("scenario")))
+    )
 
 
 def rank_correlation(scores: DataFrame, scenarios: Sequence[str] = tuple(SCENARIOS)) -> DataFrame:
@@ -81,7 +83,9 @@ def rank_correlation(scores: DataFrame, scenarios: Sequence[str] = tuple(SCENARI
         frozenset((a, b)): correlation(columns[a], columns[b]) for a, b in combinations_with_replacement(scenarios, 2)
     }
     cells = (
-        F.struct(F.lit(a).alias("scenario_a"), F.lit(b).alias("scenario_b"), spearman[frozenset((a, b))].alias("spearman"))
+        F.struct(
+            F.lit(a).alias("scenario_a"), F.lit(b).alias("scenario_b"), spearman[frozenset((a, b))].alias("spearman")
+        )
         for a, b in product(scenarios, repeat=2)
     )
     matrix = aggregate(ranks, [], postcodes=F.count("*"), cells=F.array(*cells))

@@ -68,7 +68,8 @@ def encode_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the forecast "same as last year", per test year and overall."""
-    return metrics.metrics_by_fold(Views(spark, data_dir).baseline_forecasts().withColumnRenamed("target_year", "test_year"))
+    forecasts = Views(spark, data_dir).baseline_forecasts()
+    return metrics.metrics_by_fold(forecasts.withColumnRenamed("target_year", "test_year"))
 
 
 def backtest_random_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,7 +110,8 @@ def improvement_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_forecast_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the errors of all five methods on the same folds."""
-    return _publish_comparison(Warehouse(spark, output_dir), data_dir).select("model", "test_year", *metrics.METRIC_COLUMNS)
+    comparison = _publish_comparison(Warehouse(spark, output_dir), data_dir)
+    return comparison.select("model", "test_year", *metrics.METRIC_COLUMNS)
 
 
 def rank_forecast_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,7 +122,9 @@ def rank_forecast_models(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     features = Views(spark, data_dir).features()
-    return materialise(features.select("postcode", FORECAST_INPUTS.target, "baseline_prediction_kwh", *FORECAST_INPUTS.names))
+    return materialise(
+        features.select("postcode", FORECAST_INPUTS.target, "baseline_prediction_kwh", *FORECAST_INPUTS.names)
+    )
 
 
 def _reported_backtest(warehouse: Warehouse, data_dir: str, name: str, method: Forecaster) -> DataFrame:

@@ -124,4 +124,5 @@ def publish_intervals(warehouse: Warehouse, name: str, calibrated: CalibratedFor
 
 
 def _calibration_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(Views(spark, data_dir).baseline_forecasts(CALIBRATION_YEARS).select("actual_kwh", "prediction_kwh"))
+    forecasts = Views(spark, data_dir).baseline_forecasts(CALIBRATION_YEARS)
+    return materialise(forecasts.select("actual_kwh", "prediction_kwh"))

@@ -36,16 +36,18 @@ def publish_national_reports(warehouse: Warehouse, table: str) -> DataFrame:
         ordered = report.orderBy("position") if "position" in report.columns else report
         return round_trip(report, warehouse.report(name).publish(ordered))
 
-    proofs = stack_named(dict(zip(NATIONAL_REPORTS, map_together(warehouse.spark, publish, NATIONAL_REPORTS))), "report")
-    return warehouse.report("report_round_trips").publish(
-        proofs, check=lambda stored: require_none(stored, F.col("changed_rows") > 0, "A report did not read back intact")
-    )
+    def require_intact(stored: DataFrame) -> None:
+        require_none(stored, F.col("changed_rows") > 0, "A report did not read back intact")
+
+    proofs = dict(zip(NATIONAL_REPORTS, map_together(warehouse.spark, publish, NATIONAL_REPORTS)))
+    return warehouse.report("report_round_trips").publish(stack_named(proofs, "report"), check=require_intact)
 
 
 def risk_scales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report the size of drop and of earlier decline that earns full points."""
     scales = risk.fit_scales(Views(spark, data_dir).calibrated_baseline().flagged)
-    return Warehouse(spark, output_dir).report("risk_scales").publish(literal_table(spark, [scales], risk.SCALES_SCHEMA))
+    report = literal_table(spark, [scales], risk.SCALES_SCHEMA)
+    return Warehouse(spark, output_dir).report("risk_scales").publish(report)
 
 
 def risk_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

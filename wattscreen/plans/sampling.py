@@ -19,7 +19,9 @@ def postcode_sample(spark: SparkSession, data_dir: str, output_dir: str | None =
     features = Views(spark, data_dir).features()
     sample = warehouse.table("features_five_percent").publish(features.where(in_sample(FIVE_PERCENT)))
     warehouse.table("features_one_percent").publish(sample.where(in_sample(ONE_PERCENT)))
-    return sample.select(*FEATURE_KEY, "rgncd", "ladcd", "imd_decile", *_SHOWN, in_sample(ONE_PERCENT).alias("in_one_percent"))
+    return sample.select(
+        *FEATURE_KEY, "rgncd", "ladcd", "imd_decile", *_SHOWN, in_sample(ONE_PERCENT).alias("in_one_percent")
+    )
 
 
 def capped_plot_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +38,9 @@ def balanced_decile_sample(spark: SparkSession, data_dir: str, output_dir: str |
     stored = warehouse.table("balanced_sample").publish(
         drawn.select("postcode", "imd_decile", "draw", *_SHOWN, "available_rows", "is_short")
     )
-    warehouse.report("short_deciles").publish(stored.where("is_short AND draw = 1").select("imd_decile", "available_rows"))
+    warehouse.report("short_deciles").publish(
+        stored.where("is_short AND draw = 1").select("imd_decile", "available_rows")
+    )
     return stored
 
 

@@ -110,7 +110,9 @@ def publish_features(warehouse: Warehouse, postcode_years: DataFrame) -> DataFra
     return stored
 
 
-def publish_scores(warehouse: Warehouse, name: str, scored: DataFrame, fatal: Iterable[str] = SCORING_FAULTS) -> DataFrame:
+def publish_scores(
+    warehouse: Warehouse, name: str, scored: DataFrame, fatal: Iterable[str] = SCORING_FAULTS
+) -> DataFrame:
     """Store a scored table and report its audit; any ``fatal`` fault keeps the earlier table in place."""
 
     def audit(stored: DataFrame) -> None:

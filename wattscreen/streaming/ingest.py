@@ -38,9 +38,10 @@ def start_cleaning_audit(warehouse: Warehouse, landing: Landing) -> StreamingQue
     ``dropDuplicates``, the aggregation reduces a hot postcode's rows before the shuffle.
     """
     counts = cleaning_counts()
-    named = F.when(names_a_postcode(F.col("postcode")), F.array("postcode", F.lit(None))).otherwise(F.array(F.lit(None)))
+    year_entry = F.lit(None)
+    own_entries = F.when(names_a_postcode(F.col("postcode")), F.array(year_entry, "postcode"))
     rows = standardise_consumption(landing.read(warehouse, ELECTRICITY)).withColumns(
-        {"entry": F.explode(named), "batch_time": F.current_timestamp()}
+        {"entry": F.explode(own_entries.otherwise(F.array(year_entry))), "batch_time": F.current_timestamp()}
     )
     entries = aggregate(rows, ["year", "entry"], **counts, is_new=F.min("batch_time") == F.max("batch_time"))
     table = warehouse.table(RUNNING_AUDIT)

@@ -33,7 +33,8 @@ class Landing:
     def start(self, warehouse: Warehouse, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume the stream of that name."""
         trigger = {"processingTime": self.poll_interval} if self.poll_interval else {"availableNow": True}
-        return writer.option("checkpointLocation", (warehouse.root / f"streams/{name}/state").path).trigger(**trigger).start()
+        state = warehouse.root / f"streams/{name}/state"
+        return writer.option("checkpointLocation", state.path).trigger(**trigger).start()
 
     def append(self, warehouse: Warehouse, name: str, rows: DataFrame, *partition_by: str) -> StreamingQuery:
         """Append the rows to a Parquet table, exactly once: Spark's file sink logs each batch's files."""

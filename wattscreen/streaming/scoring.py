@@ -30,7 +30,8 @@ def start_scoring(warehouse: Warehouse, landing: Landing, rules: ScoringRules =
     year = history.required_manifest().notes["year"]
     arrivals = clean_consumption(landing.read(warehouse, ELECTRICITY)).where(f"year = {year} AND total_kwh > 0")
     forecasts = arrivals.selectExpr("postcode", "total_kwh AS actual_kwh").join(history.read(), "postcode")
-    return landing.append(warehouse, STREAMED_SCORES, score_forecasts(forecasts, rules).select("postcode", *VERDICT_COLUMNS))
+    scores = score_forecasts(forecasts, rules).select("postcode", *VERDICT_COLUMNS)
+    return landing.append(warehouse, STREAMED_SCORES, scores)
 
 
 def read_streamed_scores(warehouse: Warehouse) -> DataFrame:
