@@ -42,7 +42,7 @@ def test_quantiles_are_exact(spark, groups):
 def test_wide_brackets_are_narrowed_in_further_passes(spark, groups, monkeypatch):
     passes = []
     monkeypatch.setattr(quantiles, "MAX_BRACKET_VALUES", 0.5)
-    monkeypatch.setattr(quantiles, "pin", lambda figures: passes.append(figures) or joins.pin(figures))
+    monkeypatch.setattr(quantiles, "for_sketching", lambda rows: passes.append(rows) or rows)
     assert_matches_numpy(spark, groups)
     assert len(passes) >= 2
 
@@ -56,7 +56,7 @@ def test_too_many_groups_to_broadcast_are_joined_by_shuffle(spark, groups, monke
 def test_a_bracket_holds_no_more_than_its_promised_share(spark):
     values = spark.range(400_000, numPartitions=16).selectExpr("double(xxhash64(id)) AS value")
     searches = [quantiles._Search(f"q{index}", quantile("value", fraction)) for index, fraction in enumerate(FRACTIONS)]
-    bracketed = joins.attach(values, quantiles._find_brackets(values, [], searches), [])
+    bracketed = quantiles._with_brackets(values, [], searches)
     inside = bracketed.selectExpr(*(f"count({search.value_if_inside})" for search in searches)).first()
     assert max(inside) <= 400_000 * quantiles._MAX_SHARE_LEFT_INSIDE
 

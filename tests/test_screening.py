@@ -1,5 +1,6 @@
 """Whole runs from a CSV folder, what they store, and starting them again."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,6 @@ from wattscreen import cli
 from wattscreen.models.bundle import Bundle
 from wattscreen.plans import deployment, forecasting, risk, screening, stages
 from wattscreen.plans.statements import statement
-from wattscreen.sources.files import Entry
 from wattscreen.sources.warehouse import Warehouse
 
 MULTILINE = {"multiLine": "true"}
@@ -71,7 +71,7 @@ def test_a_bundle_refitted_without_its_backtest_is_the_same(finished):
     copy = Warehouse(finished.spark)
     for name in (stages.FEATURES, forecasting.FOREST_FORECASTS):
         copy.table(name).publish(finished.table(name).read())
-    after = deployment.publish_bundle(copy)
+    after = deployment.publish_bundle(copy, copy.table(stages.FEATURES).read())
     assert after.rules == before.rules and np.array_equal(np.sort(after.model.nodes), np.sort(before.model.nodes))
 
 
@@ -96,6 +96,19 @@ def test_a_second_run_reuses_every_table_and_writes_every_report(finished, raw_d
     assert (summary["high_priority_warnings"] == summary["drop_anomalies"].where(summary["imd_decile"] <= 3, 0)).all()
 
 
+def test_training_on_a_sample_redoes_only_the_model_and_still_scores_everyone(finished, raw_dir, tmp_path):
+    copy = Warehouse(finished.spark, shutil.copytree(finished.root.path, str(tmp_path / "copy")))
+    summary = screening.screen_areas(copy.spark, raw_dir, copy.root.path, MULTILINE, train_one_in=2).toPandas()
+    assert [
+        copy.table(name).manifest().version for name in (stages.FEATURES, deployment.BUNDLE)
+    ] == ["v000001", "v000002"]
+    sampled, whole = (run.report("bundle_settings").read().first().training_rows for run in (copy, finished))
+    assert sampled == pytest.approx(whole / 2, rel=0.2)
+    assert summary["records"].sum() == finished.table(deployment.FOREST_SCORES).read().count()
+    explained = deployment.publish_input_importance(copy, repeats=1, per_decile=5)
+    assert explained.first().evaluated_rows == summary["records"].clip(upper=5).sum()
+
+
 def test_a_run_stopped_in_its_fifth_stage_goes_on_from_there(spark, odd_dir, warehouse, monkeypatch):
     def stop(_):
         raise KeyboardInterrupt
@@ -113,13 +126,12 @@ def test_changed_inputs_or_a_replaced_table_void_all_later_stages(spark, warehou
     steps = [
         screening.Stage(name, name, lambda name=name: warehouse.table(name).publish(spark.range(1))) for name in "abc"
     ]
-    file = Entry("raw/a.csv", "a.csv", False, 10, 1)
-    assert screening.run_stages(warehouse, steps, [file]) == [False, False, False]
-    assert screening.run_stages(warehouse, steps, [file]) == [True, True, True]
+    assert screening.run_stages(warehouse, steps, ["input"]) == [False, False, False]
+    assert screening.run_stages(warehouse, steps, ["input"]) == [True, True, True]
     steps[1].build()
-    assert screening.run_stages(warehouse, steps[:2], [file]) == [True, False]
-    assert screening.run_stages(warehouse, steps, [file]) == [True, True, False]
-    assert screening.run_stages(warehouse, steps, [file._replace(size=11)]) == [False, False, False]
+    assert screening.run_stages(warehouse, steps[:2], ["input"]) == [True, False]
+    assert screening.run_stages(warehouse, steps, ["input"]) == [True, True, False]
+    assert screening.run_stages(warehouse, steps, ["other input"]) == [False, False, False]
 
 
 def test_the_simpler_screen_flags_drops_even_without_lookups(spark, raw_dir, tmp_path, warehouse):

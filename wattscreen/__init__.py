@@ -1,3 +1,3 @@
-"""Screen postcode-level electricity consumption for early signs of energy poverty, on Spark."""
+"""Screen postcode-level electricity consumption for early signs of energy hardship, on Spark."""
 
 __version__ = "0.1.0"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from wattscreen.errors import ScreeningError
 from wattscreen.operators.grouping import one_row_per_key
 from wattscreen.operators.profiling import feature_years
-from wattscreen.plans import deployment, exploration, screening, sensitivity, stages, updates
+from wattscreen.plans import deployment, exploration, risk, screening, sensitivity, stages, updates
 from wattscreen.plans.catalogue import jobs, run_job
 from wattscreen.schema import PANEL_KEY
 from wattscreen.session import create_session
@@ -19,15 +19,6 @@ from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming import alerts, ingest, revisions, scoring
 from wattscreen.streaming.landing import Landing
 
-FOLLOW_UPS = {
-    "profile": exploration.profile_stored_panel,
-    "rescore": deployment.publish_forest_scores,
-    "input-importance": deployment.publish_input_importance,
-    "group-importance": deployment.publish_group_importance,
-    "sensitivity": lambda warehouse: sensitivity.publish_sensitivity(
-        warehouse, warehouse.table(deployment.FOREST_SCORES).read()
-    ),
-}
 STREAMS = {
     "panel": ingest.start_panel_ingest,
     "audit": ingest.start_cleaning_audit,
@@ -39,7 +30,9 @@ STREAMS = {
 
 def screen(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """Go from raw CSV files to a saved model, national scores and reports."""
-    return screening.screen_areas(warehouse.spark, arguments.raw_dir, arguments.output_dir, dict(arguments.csv))
+    return screening.screen_areas(
+        warehouse.spark, arguments.raw_dir, arguments.output_dir, dict(arguments.csv), arguments.train_one_in
+    )
 
 
 def screen_residuals(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -53,9 +46,26 @@ def add_year(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     return feature_years(updates.add_year(warehouse, raw, arguments.year))
 
 
-def follow_up(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
-    """Run a further analysis on the tables and the model of an earlier run."""
-    return FOLLOW_UPS[arguments.name](warehouse)
+def score(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    """Score one stored year with the saved model, and renew the national reports."""
+    deployment.publish_forest_scores(warehouse, arguments.year)
+    return risk.publish_national_reports(warehouse, deployment.FOREST_SCORES)
+
+
+def profile(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Write the exploratory reports of an earlier run's panel."""
+    return exploration.profile_stored_panel(warehouse)
+
+
+def vary_weights(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Test whether an earlier run's scores survive other weights."""
+    return sensitivity.publish_sensitivity(warehouse, warehouse.table(deployment.FOREST_SCORES).read())
+
+
+def explain(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    """Rank the saved model's inputs by permutation importance."""
+    publish = deployment.publish_group_importance if arguments.groups else deployment.publish_input_importance
+    return publish(warehouse, per_decile=arguments.per_decile)
 
 
 def job(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -78,7 +88,7 @@ def stream(warehouse: Warehouse, arguments: argparse.Namespace) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """One sub-command per function above; each ends with the output folder."""
     parser = argparse.ArgumentParser(
-        prog="wattscreen", description="Screen postcodes for early signs of energy poverty."
+        prog="wattscreen", description="Screen postcodes for early signs of energy hardship."
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -96,10 +106,15 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add(screen, raw_dir={})
+    add(screen, raw_dir={}).add_argument("--train-one-in", type=int, metavar="N", help="learn from 1/N of postcodes")
     add(screen_residuals, raw_dir={})
     add(add_year, year={"type": int}, raw_dir={})
-    add(follow_up, name={"choices": FOLLOW_UPS})
+    add(score, year={"type": int})
+    add(profile)
+    add(vary_weights)
+    explain_parser = add(explain)
+    explain_parser.add_argument("--groups", action="store_true", help="shuffle families of inputs together")
+    explain_parser.add_argument("--per-decile", type=int, metavar="N", help="use N postcodes of each decile, not all")
     job_parser = add(job, name={"choices": jobs(), "metavar": "name"}, data_dir={})
     job_parser.epilog = "\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in jobs().items())
     add(prepare_stream_scores, year={"type": int})

@@ -85,9 +85,9 @@ def with_percent_of_total(report: DataFrame, counts: str = "records", name: str
     return report.withColumn(name, percent(counts, F.sum(counts).over(Window.partitionBy())))
 
 
-def in_latest_period(df: DataFrame, period: str, among: DataFrame | None = None) -> DataFrame:
-    """The rows of the latest period of ``df``, or of ``among``, as a filter that reaches the scan."""
-    latest = (df if among is None else among).agg(F.max(period)).first()[0]
+def in_latest_period(df: DataFrame, period: str) -> DataFrame:
+    """The rows of the latest period, as a filter that reaches the scan."""
+    latest = df.agg(F.max(period)).first()[0]
     return df.where(F.col(period) == F.lit(latest))
 
 

@@ -1,6 +1,7 @@
 """Joins with a guard: on the size of what is broadcast, or on the uniqueness of the key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,30 +14,41 @@ from wattscreen.sources.scratch import literal_table, materialise
 MAX_BROADCAST_GROUPS = 50_000
 
 
-def pin(figures: DataFrame) -> DataFrame:
-    """Compute per-group figures once, ready to be joined back to the rows that they describe.
-
-    Up to ``MAX_BROADCAST_GROUPS`` rows are broadcast, so the rows themselves need not move and a hot
-    group costs nothing extra. More are stored, which leaves a plain shuffle join whose hot groups
-    adaptive execution splits; it would not split them for a join straight onto an aggregate.
-    """
-    rows = figures.limit(MAX_BROADCAST_GROUPS + 1).collect()
-    if len(rows) > MAX_BROADCAST_GROUPS:
-        return materialise(figures)
-    return F.broadcast(literal_table(figures.sparkSession, rows, figures.schema))
-
-
-def attach(df: DataFrame, pinned: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add its group's pinned figures to every row, null being a group like any other.
-
-    Without ``by`` there is a single row of figures, which become literals.
-    """
-    if not by:
-        figures = pinned.first()
-        return df.withColumns({field.name: F.lit(figures[field.name]).cast(field.dataType) for field in pinned.schema})
-    names = {name: f"group_{name}" for name in by}
-    same_group = all_of(F.equal_null(name, other) for name, other in names.items())
-    return df.join(pinned.withColumnsRenamed(names), same_group, "left").drop(*names.values())
+@dataclass(frozen=True)
+class GroupFigures:
+    """One computed row per group, ready to be joined back to the rows that it describes."""
+
+    table: DataFrame
+    by: Sequence[str]
+    is_small: bool
+
+    @classmethod
+    def compute(cls, figures: DataFrame, by: Sequence[str]) -> "GroupFigures":
+        """Keep up to ``MAX_BROADCAST_GROUPS`` rows at hand, and store any more than that."""
+        rows = figures.take(MAX_BROADCAST_GROUPS + 1)
+        if len(rows) > MAX_BROADCAST_GROUPS:
+            return cls(materialise(figures), by, is_small=False)
+        return cls(literal_table(figures.sparkSession, rows, figures.schema), by, is_small=True)
+
+    def attach_to(self, df: DataFrame) -> DataFrame:
+        """Add its group's figures to every row, null being a group like any other.
+
+        Without ``by`` they become literals. A small table is broadcast, so the rows need not move and a
+        hot group costs nothing extra. A stored one gives a plain shuffle join whose hot groups adaptive
+        execution splits, which it would not do for a join straight onto an aggregate.
+        """
+        if not self.by:
+            figures = zip(self.table.schema, self.table.first())
+            return df.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in figures})
+        names = {name: f"group_{name}" for name in self.by}
+        groups = self.table.withColumnsRenamed(names)
+        same_group = all_of(F.equal_null(name, other) for name, other in names.items())
+        return df.join(F.broadcast(groups) if self.is_small else groups, same_group, "left").drop(*names.values())
+
+
+def attach(df: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Compute per-group figures once and add them to the rows of their group."""
+    return GroupFigures.compute(figures, by).attach_to(df)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str], names: tuple[str, str]) -> DataFrame:

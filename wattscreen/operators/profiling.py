@@ -14,7 +14,7 @@ from wattscreen.operators.grouping import (
     with_percent_of_total,
     with_total_group,
 )
-from wattscreen.operators.joins import attach, pin
+from wattscreen.operators.joins import GroupFigures, attach
 from wattscreen.operators.quantiles import median, quantile, summarise
 from wattscreen.operators.ranking import top_rows
 from wattscreen.schema import OVERALL, PANEL_KEY
@@ -146,12 +146,13 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width bin counts of the named columns, empty bins included; a constant has one bin."""
     values = as_measures(df, bins).withColumnRenamed("measure", "histogram").where("value IS NOT NULL")
     wanted = F.create_map(*(F.lit(item) for pair in bins.items() for item in pair))[F.col("histogram")]
-    ranges = aggregate(values, ["histogram"], low=F.min("value"), span=F.max("value") - F.min("value"))
-    ranges = pin(ranges.withColumn("bins", F.when(F.col("span") > 0, wanted).otherwise(1)))
-    filled = attach(values, ranges, ["histogram"]).withColumn(
+    spans = aggregate(values, ["histogram"], low=F.min("value"), span=F.max("value") - F.min("value"))
+    parts = F.when(F.col("span") > 0, wanted).otherwise(1)
+    ranges = GroupFigures.compute(spans.withColumn("bins", parts), ["histogram"])
+    filled = ranges.attach_to(values).withColumn(
         "bin", F.expr("int(least(1 + floor(try_divide((value - low) * bins, span)), bins))")
     )
-    empty = ranges.withColumn("bin", F.expr("explode(sequence(1, bins))"))
+    empty = ranges.table.withColumn("bin", F.expr("explode(sequence(1, bins))"))
     return aggregate(
         filled.unionByName(empty, allowMissingColumns=True),
         ["histogram", "bin"],
@@ -164,7 +165,7 @@ def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
 def consumption_histograms(panel: DataFrame, cut_at: float = 0.99) -> DataFrame:
     """Histograms of positive mean consumption (up to a quantile, and whole on a log scale) and of meters."""
     positive = panel.selectExpr("if(mean_kwh > 0, mean_kwh, NULL) AS mean_kwh", "double(meters) AS meters")
-    cut = pin(summarise(positive, [], cut=quantile("mean_kwh", cut_at)))
+    cut = summarise(positive, [], cut=quantile("mean_kwh", cut_at))
     values = attach(positive, cut, []).selectExpr(
         "if(mean_kwh <= cut, mean_kwh, NULL) AS mean_kwh", "log10(mean_kwh) AS log10_mean_kwh", "meters"
     )
@@ -179,7 +180,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     within = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     ordinary = F.when(within, F.col("value"))
     return aggregate(
-        attach(values, pin(quartiles), by),
+        attach(values, quartiles, by),
         by,
         records=F.count("*"),
         lower_whisker=F.min(F.least(ordinary, "q1")),

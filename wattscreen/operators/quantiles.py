@@ -8,14 +8,14 @@ exactly. Each sketch pass narrows the bracket some 150 times, and passes repeat
 trillion. Ties cannot defeat this, because a frequent value becomes an end of the bracket.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscreen.operators.grouping import aggregate, for_sketching
-from wattscreen.operators.joins import attach, pin
+from wattscreen.operators.joins import GroupFigures
 
 MAX_BRACKET_VALUES = 500_000
 GRID_STEPS = 1000
@@ -66,25 +66,25 @@ def summarise(df: DataFrame, by: Sequence[str], /, **figures: Column | OrderStat
         return aggregate(df, by, **figures)
     searches = [_Search(name, statistic) for name, statistic in wanted.items()]
     plain = {name: figure for name, figure in figures.items() if name not in wanted}
-    bracketed = attach(df, _find_brackets(df, by, searches), by)
+    bracketed = _with_brackets(df, by, searches)
     tallies = aggregate(bracketed, by, **plain, **_merged(search.last_tallies() for search in searches))
     return tallies.withColumns({search.name: search.result() for search in searches}).select(*by, *figures)
 
 
-def _find_brackets(df: DataFrame, by: Sequence[str], searches: Sequence["_Search"]) -> DataFrame:
+def _with_brackets(df: DataFrame, by: Sequence[str], searches: Sequence["_Search"]) -> DataFrame:
     open_brackets = _merged(search.open_bracket() for search in searches)
     too_wide = " OR ".join(search.may_stay_too_wide() for search in searches)
     bracketed = df.withColumns(open_brackets)
     while True:
         sketches = aggregate(for_sketching(bracketed), by, **_merged(search.sketch_tallies() for search in searches))
         narrowed = sketches.withColumns(_merged(search.narrowed_bracket() for search in searches))
-        brackets = pin(narrowed.select(*by, *open_brackets, F.expr(too_wide).alias("too_wide")))
-        if not brackets.where("too_wide").take(1):
-            return brackets.drop("too_wide")
-        bracketed = attach(df, brackets.drop("too_wide"), by)
+        brackets = GroupFigures.compute(narrowed.select(*by, *open_brackets, F.expr(too_wide).alias("too_wide")), by)
+        bracketed = brackets.attach_to(df)
+        if not brackets.table.where("too_wide").take(1):
+            return bracketed
 
 
-def _merged(parts) -> dict[str, Column]:
+def _merged(parts: Iterable[Mapping[str, Column]]) -> dict[str, Column]:
     return {name: column for part in parts for name, column in part.items()}
 
 

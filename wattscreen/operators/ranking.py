@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import varies
 from wattscreen.operators.grouping import aggregate, for_sketching
-from wattscreen.operators.joins import attach, pin
+from wattscreen.operators.joins import attach
 from wattscreen.operators.quantiles import sketch_grid
 from wattscreen.sources.scratch import materialise
 
@@ -94,4 +94,4 @@ def _with_slice_counts(sliced: DataFrame, by: Sequence[str], **figures: Column)
             "ranked_rows": F.sum("slice_rows").over(all_slices),
         }
     )
-    return attach(sliced, pin(counts), key)
+    return attach(sliced, counts, key)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import percent, spread
 from wattscreen.operators.grouping import aggregate, in_latest_period
-from wattscreen.operators.joins import attach, pin
+from wattscreen.operators.joins import attach
 from wattscreen.operators.ranking import top_rows, with_approximate_rank, with_average_rank
 
 DROP_CUTOFF = -2.5
@@ -23,7 +23,7 @@ def with_zscores(df: DataFrame, by: list[str], **values: Column) -> DataFrame:
     means = {f"{name}_mean": F.avg(value) for name, value in values.items()}
     spreads = {f"{name}_spread": spread(value) for name, value in values.items()}
     zscores = {name: F.try_divide(value - F.col(f"{name}_mean"), f"{name}_spread") for name, value in values.items()}
-    return attach(df, pin(aggregate(df, by, **means, **spreads)), by).withColumns(zscores).drop(*means, *spreads)
+    return attach(df, aggregate(df, by, **means, **spreads), by).withColumns(zscores).drop(*means, *spreads)
 
 
 def flag_low_residuals(forecasts: DataFrame, area: str = "outward", cutoff: float = DROP_CUTOFF) -> DataFrame:

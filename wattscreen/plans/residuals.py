@@ -10,7 +10,7 @@ from wattscreen.models.inputs import RESIDUAL_SCREEN_INPUTS, SAME_YEAR_INPUTS
 from wattscreen.models.methods import SAME_YEAR_TREES
 from wattscreen.operators import residuals
 from wattscreen.operators.grouping import aggregate, stack_named
-from wattscreen.operators.joins import attach, pin
+from wattscreen.operators.joins import attach
 from wattscreen.operators.metrics import error_metrics
 from wattscreen.plans.views import Views
 from wattscreen.schema import PANEL_KEY, TEST_YEARS
@@ -84,7 +84,7 @@ def publish_residual_screen(warehouse: Warehouse, lags: DataFrame) -> DataFrame:
     reports = warehouse.publish_reports(
         top_risk_latest_year=lambda: residuals.top_of_latest_year(ranked), drop_register=residuals.drop_register(ranked)
     )
-    listed = pin(reports["top_risk_latest_year"].select(*PANEL_KEY, F.lit(True).alias("in_top_50")))
+    listed = reports["top_risk_latest_year"].select(*PANEL_KEY, F.lit(True).alias("in_top_50"))
     return attach(ranked, listed, PANEL_KEY).fillna({"in_top_50": False})
 
 

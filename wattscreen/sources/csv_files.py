@@ -83,6 +83,7 @@ class CsvFolder:
             except MissingInputError as problem:
                 return problem
 
+        fingerprints = [Location(self.spark, file.path).fingerprint() for file in self.files]
         reads = [
             partial(self.read, DIRECTORY_NAME_WORDS, DIRECTORY_HEADERS),
             partial(self.read, DEPRIVATION_NAME_WORDS, DEPRIVATION_HEADERS),
@@ -92,4 +93,4 @@ class CsvFolder:
         if problems := [str(result) for result in results if isinstance(result, MissingInputError)]:
             raise MissingInputError(f"{self.path} is incomplete: {'; '.join(problems)}")
         directory, deprivation, *yearly = results
-        return RawInputs(stack(yearly), directory, deprivation, self.files)
+        return RawInputs(stack(yearly), directory, deprivation, [*fingerprints, repr(dict(self.options or {}))])

@@ -13,8 +13,6 @@ class Entry(NamedTuple):
     path: str
     name: str
     is_folder: bool
-    size: int
-    modified: int
 
 
 class Location:
@@ -38,6 +36,11 @@ class Location:
         status = self._system.getFileStatus(self._path)
         return 0 if status.isDirectory() else status.getLen()
 
+    def fingerprint(self) -> str:
+        """A text that changes when the file here is rewritten, or the folder's files change in number or size."""
+        status, content = self._system.getFileStatus(self._path), self._system.getContentSummary(self._path)
+        return f"{status.getPath()} {status.getModificationTime()} {content.getFileCount()} {content.getLength()}"
+
     def entries(self) -> list[Entry]:
         """What this folder holds, by name; a file lists itself and an absent path nothing."""
         if not self.exists():
@@ -45,8 +48,7 @@ class Location:
         found = []
         for status in self._system.listStatus(self._path):
             path = status.getPath().toString()
-            name = path.rpartition("/")[2]
-            found.append(Entry(path, name, status.isDirectory(), status.getLen(), status.getModificationTime()))
+            found.append(Entry(path, path.rpartition("/")[2], status.isDirectory()))
         return sorted(found)
 
     def walk(self, suffix: str) -> Iterator[Entry]:

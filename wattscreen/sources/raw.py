@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 from wattscreen.errors import MissingInputError
 from wattscreen.operators.checks import require_columns
 from wattscreen.session import map_together
-from wattscreen.sources.files import Entry, Location
+from wattscreen.sources.files import Location
 
 BYTES_PER_CLEANING_TASK = 1_000_000
 
@@ -63,16 +63,17 @@ DELIVERED_FILES = RawTable("delivered_files", _columns("file_path", "file_text",
 
 
 class RawInputs(NamedTuple):
-    """The three raw tables that a screening run starts from, and the files that hold them."""
+    """The three raw tables that a screening run starts from, and the fingerprints of their files."""
 
     electricity: DataFrame
     directory: DataFrame
     deprivation: DataFrame
-    files: list[Entry]
+    fingerprints: list[str]
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawInputs:
     """The inputs of a screening run, from a data folder."""
     tables = (ELECTRICITY, DIRECTORY, DEPRIVATION)
-    files = [entry for table in tables for entry in Location(spark, table.path(data_dir)).entries()]
-    return RawInputs(*map_together(spark, lambda table: table.read(spark, data_dir), tables), files)
+    rows = map_together(spark, lambda table: table.read(spark, data_dir), tables)
+    fingerprints = [Location(spark, table.path(data_dir)).fingerprint() for table in tables]
+    return RawInputs(*rows, fingerprints)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattscreen.errors import MissingInputError
+from wattscreen.sources.files import Location
 from wattscreen.sources.raw import RawTable
 from wattscreen.sources.warehouse import Warehouse
 
@@ -25,6 +27,8 @@ class Landing:
 
     def read(self, warehouse: Warehouse, table: RawTable) -> DataFrame:
         """The arriving rows, under the raw table's declared schema."""
+        if not Location(warehouse.spark, self.folder).exists():
+            raise MissingInputError(f"There is no landing folder at {self.folder}")
         reader = warehouse.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
