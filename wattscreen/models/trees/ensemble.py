@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattscreen.errors import DataCheckError
+from wattscreen.functions.arithmetic import total
 from wattscreen.models.base import RAW_PREDICTION, Model
 from wattscreen.models.encoding import Categories
 from wattscreen.models.inputs import ModelInputs
@@ -52,17 +53,18 @@ class TreeEnsemble(Model):
         return SparkSession.active().sparkContext.broadcast(by_tree(self.nodes))
 
 
-def node_table(spark: SparkSession, nodes: np.ndarray) -> DataFrame:
-    """The nodes as a table, for storage."""
-    return spark.createDataFrame(pa.table({name: np.ascontiguousarray(nodes[name]) for name in NODE.names}))
+def tree_table(spark: SparkSession, nodes: np.ndarray) -> DataFrame:
+    """For storage: one row per tree, with an array for each field of its nodes."""
+    trees = by_tree(nodes)
+    return spark.createDataFrame(pa.table({name: [tree[name].copy() for tree in trees] for name in NODE.names}))
 
 
 def read_nodes(table: DataFrame) -> np.ndarray:
-    """The nodes of a stored ``node_table``."""
-    if table.count() > MAX_NODES:
+    """The nodes of a stored ``tree_table``."""
+    count = table.agg(total(F.size("id"))).first()[0]
+    if count > MAX_NODES:
         raise DataCheckError(f"The stored model has more than {MAX_NODES:,} nodes")
-    columns = table.select(*NODE.names).toArrow()
-    nodes = np.zeros(columns.num_rows, NODE)
+    columns, nodes = table.toArrow(), np.zeros(count, NODE)
     for name in NODE.names:
-        nodes[name] = columns[name].to_numpy()
+        nodes[name] = columns[name].combine_chunks().flatten().to_numpy()
     return nodes

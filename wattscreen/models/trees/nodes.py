@@ -5,7 +5,7 @@ children of ``i``), so parts of a tree that were grown in different tasks fit to
 goes right where ``low < input <= high``, which expresses a threshold as well as a single category.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -69,11 +69,17 @@ def pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return values.take(indices, axis=-1, mode="clip")
 
 
-def goes_right(nodes: np.ndarray, inputs: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each row of ``inputs`` (columns by rows), whether node number ``at`` sends it right."""
+def right_turns(nodes: np.ndarray, inputs: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that says, given the node that each row of ``inputs`` (columns by rows) is at, which go right."""
     count = inputs.shape[1]
-    values = pick(inputs.ravel(), pick(nodes["column"] * np.intp(count), at) + np.arange(count))
-    return (values > pick(nodes["low"], at)) & (values <= pick(nodes["high"], at))
+    cells, row, column_start = inputs.ravel(), np.arange(count), nodes["column"] * np.intp(count)
+    low, high = nodes["low"].copy(), nodes["high"].copy()
+
+    def goes_right(at: np.ndarray) -> np.ndarray:
+        values = pick(cells, pick(column_start, at) + row)
+        return (values > pick(low, at)) & (values <= pick(high, at))
+
+    return goes_right
 
 
 def route(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
@@ -81,9 +87,9 @@ def route(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     below = np.where(is_leaf(tree), np.arange(len(tree)), 2 * np.cumsum(~is_leaf(tree)) - 1)
     if len(tree) <= _SMALL_TREE_NODES:
         return _route_split_by_split(tree, below, inputs)
-    at = np.zeros(inputs.shape[1], np.intp)
+    at, goes_right = np.zeros(inputs.shape[1], np.intp), right_turns(tree, inputs)
     for _ in range(depth(tree["id"][-1])):
-        at = pick(below, at) + goes_right(tree, inputs, at)
+        at = pick(below, at) + goes_right(at)
     return at
 
 
