@@ -5,6 +5,7 @@ from tests.support import assert_same_rows, plan_of, rows_of, table
 from wattscreen.operators import features, linking, reconciliation
 from wattscreen.operators.cleaning import clean_consumption, clean_deprivation, clean_directory
 from wattscreen.operators.grouping import one_row_per_key, without_conflicts
+from wattscreen.operators.joins import salted_join
 from wattscreen.plans.views import Views
 from wattscreen.schema import PANEL_KEY, PANEL_YEARS
 from wattscreen.sources.raw import DEPRIVATION, DIRECTORY, ELECTRICITY
@@ -71,18 +72,21 @@ def test_copies_on_every_side_are_counted_and_never_paired(spark):
     assert rows_of(counts.where("period = 'Overall'"), "england_rows", "feature_rows") == [(6 * copies**3, 4)]
 
 
-@pytest.mark.parametrize("link", [linking.link_england, linking.link_all_countries])
-def test_a_hot_postcode_is_split_in_the_link(spark, set_conf, link):
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        }
-    )
-    linked = link(*cleaned(spark, [consumption(CODE, 2024, total) for total in range(1, 9001)]))
-    assert len(linked.collect()) == 9000
-    assert "skew=true" in plan_of(linked)
+@pytest.mark.parametrize("link", [linking.link_england, linking.link_england_counted, linking.link_all_countries])
+def test_a_hot_postcode_is_linked_in_many_tasks(spark, set_conf, link):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    panel, *lookups = cleaned(spark, [consumption(CODE, 2024, 5)] * 9000)
+    linked = link(panel.repartition(32), *lookups).selectExpr("spark_partition_id() AS task").toPandas()
+    assert len(linked) == 9000
+    assert linked["task"].value_counts(normalize=True).max() < 0.3
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_does_not_change_a_join(spark, how):
+    keys = ["hot"] * 300 + ["hot, unknown"] * 300 + [None] * 300 + [str(number) for number in range(100)]
+    rows = table(spark, "key string, place int", [(key, place % 7) for place, key in enumerate(keys)])
+    lookup = table(spark, "key string, value int", [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("5", 4), ("x", 5)])
+    assert rows_of(salted_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_only_needed_years_and_columns_are_read(spark, odd_dir, set_conf):

@@ -1,7 +1,7 @@
 """Arithmetic and aggregates that keep nulls and do not fail on a zero divisor."""
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def literal_map(entries: Mapping) -> Column:
+    """A small dictionary as a map column."""
+    return F.create_map(*(F.lit(item) for pair in entries.items() for item in pair))
+
+
 def at_least(value: Column | str, low: float) -> Column:
     """``max(value, low)``, but null for null: ``greatest`` alone would turn "unknown" into ``low``."""
     return F.when(F.isnotnull(value), F.greatest(value, F.lit(low)))

@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattscreen.functions.arithmetic import literal_map
+
 ENGLAND = "E92000001"
 ENGLAND_LOOKUP = "ENGLAND_LOOKUP"
 UNMATCHED = "UNMATCHED"
@@ -34,8 +36,7 @@ REGION_NAMES = {
 
 def label(code: Column | str, names: Mapping[str, str], default: str) -> Column:
     """The name of a code; ``default`` for null and for codes without one."""
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
-    return F.coalesce(F.try_element_at(lookup, code), F.lit(default))
+    return F.coalesce(F.try_element_at(literal_map(names), code), F.lit(default))
 
 
 def country_name(code: Column | str) -> Column:

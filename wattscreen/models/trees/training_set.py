@@ -18,7 +18,7 @@ from wattscreen.operators.grouping import aggregate
 from wattscreen.session import run_together
 
 # Bin edges are chosen among values rounded to this many binary digits, which bounds the candidates.
-EDGE_DIGITS = 11
+EDGE_DIGITS = 12
 
 
 def input_columns(inputs: ModelInputs, categories: Categories) -> list[str]:
@@ -81,12 +81,13 @@ def _bin_edges(train: DataFrame, names: Sequence[str], bins: int) -> dict[int, n
 
     They come from exact counts of rounded values: a sketch would differ from run to run.
     """
-    unit = f"pow(2, ceil(log2(greatest(abs(value), 1e-30))) - {EDGE_DIGITS})"
+    # Veltkamp's splitting rounds to EDGE_DIGITS binary digits with a product and two differences.
+    scaled = F.col("value") * (2.0 ** (53 - EDGE_DIGITS) + 1)
     counts = (
         train.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in names)})) AS (input, value)")
-        .selectExpr("input", f"float(ceil(value / {unit}) * {unit}) AS edge")
-        .groupBy("input", "edge")
+        .groupBy("input", (scaled - (scaled - F.col("value"))).alias("rounded"))
         .count()
+        .withColumn("edge", F.expr(f"float(rounded + abs(rounded) / {2**EDGE_DIGITS})"))
     )
     column = Window.partitionBy("input")
     rows_before = F.sum("count").over(column.orderBy("edge")) - F.col("count")

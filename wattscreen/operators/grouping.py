@@ -33,6 +33,11 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count("*").alias(name))
 
 
+def copies_of(df: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` if the table has that column, else one."""
+    return F.col("copies") if "copies" in df.columns else F.lit(1)
+
+
 def one_row_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Reduce every key to one row, with its number of ``copies`` and whether they are ``conflicting``.
 

@@ -1,17 +1,21 @@
-"""Joins with a guard: on the size of what is broadcast, or on the uniqueness of the key."""
+"""Joins with a guard: on the size of what is broadcast, on hot keys, or on repeated keys."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattscreen.functions.arithmetic import all_of
+from wattscreen.functions.arithmetic import all_of, literal_map
 from wattscreen.operators.checks import require_unique
-from wattscreen.session import run_together
+from wattscreen.session import run_together, shuffle_partitions
 from wattscreen.sources.scratch import literal_table, materialise
 
 MAX_BROADCAST_GROUPS = 50_000
+KEY_BUCKETS = 16_384
+# A bucket of keys is hot if it has more than one in this many rows.
+HOT_ONE_IN = 200
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,29 @@ def attach(df: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     return GroupFigures.compute(figures, by).attach_to(df)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or anti join that deals the hot keys of ``rows`` out over several tasks.
+
+    A first pass counts the rows per hash bucket of the key. Only the lookup rows of hot buckets are
+    copied, more often the hotter the bucket. The salt is the row's partition, which also separates
+    equal rows and stays the same when a task is retried. Milder skew is left to adaptive execution.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    sizes = rows.rollup(bucket.alias("bucket")).count().orderBy(F.desc("count")).take(HOT_ONE_IN)
+    all_rows, tasks = sizes[0]["count"] if sizes else 0, 4 * shuffle_partitions(rows.sparkSession)
+    hot = {
+        number: math.ceil(tasks * size / all_rows)
+        for number, size in sizes
+        if number is not None and size * min(HOT_ONE_IN, tasks) > all_rows
+    }
+    if not hot:
+        return rows.join(lookup, list(key), how)
+    salts = F.coalesce(F.try_element_at(literal_map(hot), bucket.cast("int")), F.lit(1))
+    dealt = rows.withColumn("salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str], names: tuple[str, str]) -> DataFrame:
     """A left join that fails, naming the side, if either side repeats a key."""
     run_together(

@@ -3,7 +3,7 @@
 The two lookups are always joined to each other first, so the panel is shuffled once at most. None of
 the three tables has a key, and the link comes in three forms:
 
-* row for row, where repeats multiply and adaptive execution splits a hot postcode;
+* row for row, where repeats multiply and a hot postcode is salted;
 * *counted*, where a ``copies`` column stands for that multiplication, for reports that only count;
 * as *postcode-years*, where each side is reduced to its key first and the join is one to one.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.functions.postcodes import collapsed_sector
 from wattscreen.operators.grouping import count_copies, one_row_per_key
+from wattscreen.operators.joins import salted_join
 from wattscreen.schema import ENGLAND_COLUMNS, IMD_COLUMNS, PANEL_COLUMNS, PANEL_KEY
 
 
@@ -26,14 +27,14 @@ def england_lookup(directory: DataFrame) -> DataFrame:
 def link_england(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
     """The England panel: panel rows with an English directory entry and a deprivation record."""
     areas = england_lookup(directory).join(deprivation, "lsoa11cd")
-    return panel.join(areas, "postcode").select(*ENGLAND_COLUMNS)
+    return salted_join(panel, areas, ["postcode"]).select(*ENGLAND_COLUMNS)
 
 
 def link_england_counted(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
     """The England panel with each row standing for ``copies`` equal ones."""
     areas = count_copies(england_lookup(directory), "entries").join(count_copies(deprivation, "records"), "lsoa11cd")
     copies = F.col("entries") * F.col("records")
-    return panel.join(areas, "postcode").select(*ENGLAND_COLUMNS, copies.alias("copies"))
+    return salted_join(panel, areas, ["postcode"]).select(*ENGLAND_COLUMNS, copies.alias("copies"))
 
 
 def link_all_countries(
@@ -44,7 +45,8 @@ def link_all_countries(
     Rows match only if they also agree in the columns ``within``.
     """
     areas = directory.select(*within, "postcode", "lsoa11cd").join(deprivation, [*within, "lsoa11cd"], "left")
-    return panel.join(areas, [*within, "postcode"], "left").select(*within, *PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
+    linked = salted_join(panel, areas, [*within, "postcode"], "left")
+    return linked.select(*within, *PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
 
 
 def unlinked(panel: DataFrame) -> DataFrame:

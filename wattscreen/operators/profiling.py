@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattscreen.functions.arithmetic import percent_change, share, total
+from wattscreen.functions.arithmetic import literal_map, percent_change, share, total
 from wattscreen.operators.grouping import (
     aggregate,
+    copies_of,
     for_sketching,
     in_latest_period,
     with_empty_groups,
@@ -45,11 +46,11 @@ def panel_overview(panel: DataFrame) -> DataFrame:
 
 
 def area_overview(df: DataFrame, year: str) -> DataFrame:
-    """One row on the size, span and geographic reach of a linked table."""
+    """One row on the size, span and geographic reach of a linked table, counted or not."""
     return aggregate(
         df,
         [],
-        row_count=F.count("*"),
+        row_count=total(copies_of(df)),
         postcodes=F.count_distinct("postcode"),
         lsoas=F.count_distinct("lsoa11cd"),
         local_authorities=F.count_distinct("ladcd"),
@@ -85,16 +86,17 @@ def yearly_trends(panel: DataFrame) -> DataFrame:
 
 
 def england_years(england_panel: DataFrame) -> DataFrame:
-    """Rows, postcodes, small areas, meters and consumption of the England panel per year."""
+    """Rows, postcodes, small areas, meters and consumption of the England panel, counted or not, per year."""
+    copies = copies_of(england_panel)
     return aggregate(
         england_panel,
         ["year"],
-        records=F.count("*"),
+        records=F.sum(copies),
         postcodes=F.count_distinct("postcode"),
         lsoas=F.count_distinct("lsoa11cd"),
-        total_meters=F.sum("meters"),
-        total_kwh=F.sum("total_kwh"),
-        average_mean_kwh=F.avg("mean_kwh"),
+        total_meters=F.sum(copies * F.col("meters")),
+        total_kwh=F.sum(copies * F.col("total_kwh")),
+        average_mean_kwh=F.sum(copies * F.col("mean_kwh")) / F.sum(F.when(F.isnotnull("mean_kwh"), copies)),
     )
 
 
@@ -145,7 +147,7 @@ def describe(values: DataFrame, measures: Sequence[str], percentiles: Sequence[i
 def histograms(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
     """Equal-width bin counts of the named columns, empty bins included; a constant has one bin."""
     values = as_measures(df, bins).withColumnRenamed("measure", "histogram").where("value IS NOT NULL")
-    wanted = F.create_map(*(F.lit(item) for pair in bins.items() for item in pair))[F.col("histogram")]
+    wanted = literal_map(bins)[F.col("histogram")]
     spans = aggregate(values, ["histogram"], low=F.min("value"), span=F.max("value") - F.min("value"))
     parts = F.when(F.col("span") > 0, wanted).otherwise(1)
     ranges = GroupFigures.compute(spans.withColumn("bins", parts), ["histogram"])

@@ -19,7 +19,7 @@ from wattscreen.functions.arithmetic import (
 from wattscreen.functions.geography import ENGLAND_LOOKUP
 from wattscreen.functions.postcodes import SUBTOTAL_LABEL, names_a_postcode
 from wattscreen.operators.cleaning import standardise_consumption
-from wattscreen.operators.grouping import aggregate, one_row_per_key, with_empty_groups
+from wattscreen.operators.grouping import aggregate, copies_of, one_row_per_key, with_empty_groups
 from wattscreen.operators.quantiles import median, quantile, summarise
 from wattscreen.schema import KWH_MEASURES, MEASURES
 
@@ -93,9 +93,9 @@ def missing_values(df: DataFrame) -> DataFrame:
 
     If ``df`` has a ``copies`` column, each row stands for that many.
     """
-    copies = "copies" if "copies" in df.columns else "1"
-    nulls = {name: total(F.expr(f"if(`{name}` IS NULL, {copies}, 0)")) for name in df.columns if name != "copies"}
-    counts = aggregate(df, [], row_count=total(F.expr(copies)), **nulls)
+    copies = copies_of(df)
+    nulls = {name: total(F.when(F.isnull(name), copies)) for name in df.columns if name != "copies"}
+    counts = aggregate(df, [], row_count=total(copies), **nulls)
     return counts.unpivot("row_count", list(nulls), "column_name", "missing_values").select(
         "column_name", "row_count", "missing_values", percent("missing_values", "row_count").alias("missing_percent")
     )

@@ -15,6 +15,7 @@ from wattscreen.functions.arithmetic import varies
 from wattscreen.operators.grouping import aggregate, for_sketching
 from wattscreen.operators.joins import attach
 from wattscreen.operators.quantiles import sketch_grid
+from wattscreen.session import shuffle_partitions
 from wattscreen.sources.scratch import materialise
 
 MIN_SLICES, MAX_SLICES = 64, 5000
@@ -55,8 +56,7 @@ def with_average_rank(df: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     A value that many rows share gets a slice of its own, whose rank follows from the counts alone, so
     its rows are dealt out over all tasks. So are the rows without a value, whose rank is null.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    steps = min(max(4 * partitions, MIN_SLICES), MAX_SLICES)
+    steps = min(max(4 * shuffle_partitions(df.sparkSession), MIN_SLICES), MAX_SLICES)
     counted = _with_slice_counts(_sliced_by_value(df, value, steps), by, mixed=varies(value))
     mixed = F.col("mixed")
     salt = F.when(mixed, 0).otherwise(F.pmod(F.xxhash64(*df.columns), F.lit(steps)))

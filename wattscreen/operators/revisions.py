@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscreen.operators.cleaning import clean_consumption
-from wattscreen.operators.grouping import aggregate
+from wattscreen.operators.grouping import aggregate, stack
+from wattscreen.operators.joins import salted_join
 from wattscreen.schema import FEATURE_KEY, PANEL_COLUMNS, PANEL_KEY
 
 PRECEDENCE = ("issued_at", "revision_id")
@@ -36,15 +37,16 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def replace_rows(table: DataFrame, outdated: DataFrame, replacements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table without the rows whose key is in ``outdated``, and with the replacements."""
+    """A table with few rows per key, without the keys in ``outdated`` and with the replacements."""
     untouched = table.join(outdated.select(*key), list(key), "left_anti")
-    return replacements.unionByName(untouched, allowMissingColumns=True)
+    return replacements.unionByName(untouched)
 
 
 def apply_revisions(panel: DataFrame, winners: DataFrame) -> DataFrame:
     """The panel with each revised postcode-year replaced or deleted; ``revision_id`` marks new rows."""
     upserts = winners.where("NOT is_deleted").select(*PANEL_COLUMNS, "revision_id")
-    return replace_rows(panel, winners, upserts, PANEL_KEY)
+    untouched = salted_join(panel, winners.select(*PANEL_KEY), PANEL_KEY, "left_anti")
+    return stack([upserts, untouched])
 
 
 def revision_effects(panel: DataFrame, winners: DataFrame) -> DataFrame:

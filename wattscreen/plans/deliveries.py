@@ -39,7 +39,9 @@ def link_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish the delivered panel with deprivation from each delivery's own lookups, where it has them."""
     warehouse, files = Warehouse(spark, output_dir), DELIVERED_FILES.read(spark, data_dir)
     panel, lookups = run_together(
-        spark, lambda: deliveries.delivered_panel(files), lambda: materialise(deliveries.choose_lookups(files))
+        spark,
+        lambda: materialise(deliveries.delivered_panel(files)),
+        lambda: materialise(deliveries.choose_lookups(files)),
     )
     warehouse.report("unusable_lookups").publish(deliveries.unusable_lookups(lookups))
     return publish_linked_panel(warehouse, deliveries.link_deliveries(panel, lookups), "delivered_linked_panel")

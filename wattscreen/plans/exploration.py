@@ -40,7 +40,7 @@ def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def england_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, postcodes, small areas, meters and consumption of the England panel per year."""
-    return profiling.england_years(linking.link_england(*Views(spark, data_dir).panel_and_lookups()))
+    return profiling.england_years(Views(spark, data_dir).counted_england_panel())
 
 
 def feature_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def linked_table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, years and geographic reach of the England panel and of the features that are left of it."""
     views = Views(spark, data_dir)
     overviews = {
-        "build_england_panel": profiling.area_overview(linking.link_england(*views.panel_and_lookups()), "year"),
+        "build_england_panel": profiling.area_overview(views.counted_england_panel(), "year"),
         "build_forecast_features": profiling.area_overview(views.features(), "target_year"),
     }
     return stack_named(overviews, "table_name")
