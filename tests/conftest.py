@@ -1,8 +1,8 @@
 import pytest
 
 from tests.raw_data import write_raw_tables
-from wattscreen.session import create_session
-from wattscreen.sources.scratch import SHARED_FOLDER_SETTING
+from wattscreen.runtime.scratch import SHARED_FOLDER_SETTING
+from wattscreen.runtime.session import create_session
 from wattscreen.sources.warehouse import Warehouse
 
 TEST_SETTINGS = {

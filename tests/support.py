@@ -11,8 +11,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wattscreen.runtime.scratch import literal_table
 from wattscreen.sources.raw import DELIVERED_FILES, DEPRIVATION, DIRECTORY, ELECTRICITY, REVISIONS
-from wattscreen.sources.scratch import literal_table
 
 
 def data_dir(scale: str) -> str:

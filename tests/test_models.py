@@ -16,7 +16,7 @@ from wattscreen.models.inputs import FORECAST_INPUTS, INPUT_GROUPS
 from wattscreen.plans import forecasting
 from wattscreen.plans.statements import with_definitions
 from wattscreen.plans.views import Views
-from wattscreen.sources.scratch import materialise
+from wattscreen.runtime.scratch import materialise
 
 
 @pytest.fixture(scope="module")

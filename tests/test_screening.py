@@ -91,6 +91,7 @@ def test_a_second_run_reuses_every_table_and_writes_every_report(finished, raw_d
     summary = screening.screen_areas(finished.spark, raw_dir, finished.root.path, MULTILINE).toPandas()
     assert {folder.name for folder in Path(finished.root.path).glob("tables/*/v*")} == {"v000001"}
     assert all(finished.report(name).manifest() for name in (*risk.NATIONAL_REPORTS, "forecast_errors"))
+    assert rows_of(finished.report("header_drift").read(), "column_count", "same_as_2019") == [(6, True)] * 6
     outside = (summary["drop_anomalies"] + summary["spike_anomalies"]) / summary["records"]
     np.testing.assert_allclose(summary["interval_coverage"], 1 - outside)
     assert (summary["high_priority_warnings"] == summary["drop_anomalies"].where(summary["imd_decile"] <= 3, 0)).all()

@@ -10,9 +10,9 @@ from wattscreen.errors import DataCheckError, MissingInputError
 from wattscreen.operators.cleaning import clean_consumption, clean_deprivation
 from wattscreen.plans import deliveries, exploration, stages
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import materialise, shared_folder
 from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.raw import ELECTRICITY
-from wattscreen.sources.scratch import materialise, shared_folder
 
 YEARLY = "name string, year int, value double"
 

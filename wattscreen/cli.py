@@ -12,8 +12,8 @@ from wattscreen.operators.grouping import one_row_per_key
 from wattscreen.operators.profiling import feature_years
 from wattscreen.plans import deployment, exploration, risk, screening, sensitivity, stages, updates
 from wattscreen.plans.catalogue import jobs, run_job
+from wattscreen.runtime.session import create_session
 from wattscreen.schema import PANEL_KEY
-from wattscreen.session import create_session
 from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming import alerts, ingest, revisions, scoring

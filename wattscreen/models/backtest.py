@@ -11,9 +11,9 @@ from wattscreen.models.base import RAW_PREDICTION, Forecaster, Model, with_floor
 from wattscreen.models.folds import Fold
 from wattscreen.operators.grouping import stack, stack_named
 from wattscreen.operators.metrics import metrics_by_fold
+from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.session import map_together
 from wattscreen.schema import OVERALL
-from wattscreen.session import map_together
-from wattscreen.sources.scratch import materialise
 
 FORECAST_COLUMNS = ("postcode", "test_year", "actual_kwh", "baseline_prediction_kwh", "prediction_kwh", "residual_kwh")
 

@@ -42,8 +42,9 @@ class CalibratedForecasts:
         return ScoringRules(self.calibration.threshold, scales.drop_scale, scales.decline_scale)
 
     def scores(self) -> DataFrame:
-        """The scored table of the test year, under its own rules."""
-        return score_forecasts(self.test_forecasts, self.fit_rules()).select(*SCORED_COLUMNS)
+        """The scored table of the test year, under its own rules, with as much context as the forecasts have."""
+        scored = score_forecasts(self.test_forecasts, self.fit_rules())
+        return scored.select(*(name for name in SCORED_COLUMNS if name in scored.columns))
 
     def by_role(self) -> DataFrame:
         """All forecasts with the margin; only test rows, which did not set it, have an interval."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattscreen.errors import DataCheckError
 from wattscreen.functions.arithmetic import spread
 from wattscreen.models.folds import Fold
-from wattscreen.session import run_together
+from wattscreen.runtime.session import run_together
 
 # With one indicator per value, this keeps a design within what MLlib's exact linear solver accepts.
 MAX_CATEGORY_VALUES = 4000

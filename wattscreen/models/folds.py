@@ -12,8 +12,8 @@ from wattscreen.functions.arithmetic import clamp
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.operators.grouping import aggregate, stack
 from wattscreen.operators.quantiles import quantile, summarise
+from wattscreen.runtime.scratch import literal_table
 from wattscreen.schema import TEST_YEARS
-from wattscreen.sources.scratch import literal_table
 
 CLIP_QUANTILES = {"lower": 0.01, "upper": 0.99}
 CLIP_TOLERANCE = 1e-9

@@ -15,7 +15,7 @@ from wattscreen.models.trees.blocks import Blocks
 from wattscreen.models.trees.nodes import is_leaf
 from wattscreen.models.trees.splits import Layout
 from wattscreen.operators.grouping import aggregate
-from wattscreen.session import run_together
+from wattscreen.runtime.session import run_together
 
 # Bin edges are chosen among values rounded to this many binary digits, which bounds the candidates.
 EDGE_DIGITS = 12

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import all_of, literal_map
 from wattscreen.operators.checks import require_unique
-from wattscreen.session import run_together, shuffle_partitions
-from wattscreen.sources.scratch import literal_table, materialise
+from wattscreen.runtime.scratch import literal_table, materialise
+from wattscreen.runtime.session import run_together, shuffle_partitions
 
 MAX_BROADCAST_GROUPS = 50_000
 KEY_BUCKETS = 16_384

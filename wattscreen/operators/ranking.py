@@ -15,8 +15,8 @@ from wattscreen.functions.arithmetic import varies
 from wattscreen.operators.grouping import aggregate, for_sketching
 from wattscreen.operators.joins import attach
 from wattscreen.operators.quantiles import sketch_grid
-from wattscreen.session import shuffle_partitions
-from wattscreen.sources.scratch import materialise
+from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.session import shuffle_partitions
 
 MIN_SLICES, MAX_SLICES = 64, 5000
 PERCENTILE_STEPS = 1000

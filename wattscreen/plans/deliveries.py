@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattscreen.operators import deliveries
 from wattscreen.plans.stages import publish_linked_panel
-from wattscreen.session import run_together
+from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.session import run_together
 from wattscreen.sources.raw import DELIVERED_FILES
-from wattscreen.sources.scratch import materialise
 from wattscreen.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def delivered_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers that each yearly file has lost or gained since its delivery's first year."""
-    return deliveries.header_drift(DELIVERED_FILES.read(spark, data_dir))
+    return deliveries.header_drift(deliveries.yearly_headers(DELIVERED_FILES.read(spark, data_dir)))
 
 
 def ingest_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from wattscreen.operators import linking, profiling, quality
 from wattscreen.operators.grouping import in_latest_period, stack, stack_named
 from wattscreen.plans import stages
 from wattscreen.plans.views import Views
-from wattscreen.sources.scratch import materialise
+from wattscreen.runtime.scratch import materialise
 from wattscreen.sources.warehouse import Warehouse
 
 DESCRIBED_CHANGES = ("prior_total_change_percent", "prior_meter_change_percent")

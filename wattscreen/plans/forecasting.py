@@ -16,9 +16,9 @@ from wattscreen.operators.checks import require_none
 from wattscreen.operators.grouping import stack, stack_named
 from wattscreen.operators.quality import model_input_faults
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import literal_table, materialise
+from wattscreen.runtime.session import map_together, run_together
 from wattscreen.schema import SCORING_YEAR, TEST_YEARS
-from wattscreen.session import map_together, run_together
-from wattscreen.sources.scratch import literal_table, materialise
 from wattscreen.sources.warehouse import Warehouse
 
 FOREST_FORECASTS = "forest_forecasts"

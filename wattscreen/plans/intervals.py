@@ -21,9 +21,9 @@ from wattscreen.operators.joins import attach
 from wattscreen.operators.risk import FLAGGED_COLUMNS
 from wattscreen.plans.forecasting import FOREST_FORECASTS, publish_forest_backtest
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import literal_table, materialise
+from wattscreen.runtime.session import run_together
 from wattscreen.schema import AREA_COLUMNS, CALIBRATION_YEARS, CONTEXT_COLUMNS, FEATURE_KEY, SCORING_YEAR
-from wattscreen.session import run_together
-from wattscreen.sources.scratch import literal_table, materialise
 from wattscreen.sources.warehouse import Warehouse
 
 
@@ -63,18 +63,18 @@ def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interval_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the intervals hold in the latest year, and how wide they are."""
-    calibrated = Views(spark, data_dir).calibrated_baseline()
+    calibrated = Views(spark, data_dir).calibrated_baseline(context=())
     return intervals.evaluate_intervals(calibrated.flagged, calibrated.calibration.threshold)
 
 
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of drops, spikes and ordinary postcodes in the latest year."""
-    return intervals.anomaly_summary(Views(spark, data_dir).calibrated_baseline().flagged)
+    return intervals.anomaly_summary(Views(spark, data_dir).calibrated_baseline(context=()).flagged)
 
 
 def intervals_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether coverage and anomaly rates differ with deprivation."""
-    return intervals.intervals_by_group(Views(spark, data_dir).calibrated_baseline().flagged, "imd_decile")
+    return intervals.intervals_by_group(Views(spark, data_dir).calibrated_baseline(context=()).flagged, "imd_decile")
 
 
 def split_conformal_forest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

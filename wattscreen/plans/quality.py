@@ -6,8 +6,8 @@ from wattscreen.models.inputs import FORECAST_INPUTS
 from wattscreen.operators import quality, reconciliation
 from wattscreen.operators.grouping import stack_named
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import materialise
 from wattscreen.schema import FEATURE_KEY, PANEL_KEY
-from wattscreen.sources.scratch import materialise
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

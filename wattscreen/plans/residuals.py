@@ -13,8 +13,8 @@ from wattscreen.operators.grouping import aggregate, stack_named
 from wattscreen.operators.joins import attach
 from wattscreen.operators.metrics import error_metrics
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import materialise
 from wattscreen.schema import PANEL_KEY, TEST_YEARS
-from wattscreen.sources.scratch import materialise
 from wattscreen.sources.warehouse import Warehouse
 
 

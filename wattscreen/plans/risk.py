@@ -9,9 +9,9 @@ from wattscreen.operators.grouping import stack_named
 from wattscreen.operators.reconciliation import round_trip
 from wattscreen.plans import stages
 from wattscreen.plans.views import Views
-from wattscreen.schema import FEATURE_KEY, TARGET_YEARS
-from wattscreen.session import map_together
-from wattscreen.sources.scratch import literal_table, materialise
+from wattscreen.runtime.scratch import literal_table, materialise
+from wattscreen.runtime.session import map_together
+from wattscreen.schema import AREA_COLUMNS, FEATURE_KEY, TARGET_YEARS
 from wattscreen.sources.warehouse import Warehouse
 
 YEARLY_SCORES = "yearly_scores"
@@ -86,45 +86,45 @@ def score_years_frozen(
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the score and of its three components, to see how much each one separates."""
     measures = ["risk_score", *risk.COMPONENTS]
-    values = materialise(profiling.as_measures(Views(spark, data_dir).baseline_scores(), measures))
+    values = materialise(profiling.as_measures(Views(spark, data_dir).baseline_scores(context=()), measures))
     return profiling.describe(values, measures)
 
 
 def risk_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored postcodes per risk band."""
-    return reports.band_summary(Views(spark, data_dir).baseline_scores())
+    return reports.band_summary(Views(spark, data_dir).baseline_scores(context=()))
 
 
 def risk_by_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, anomalies and warnings per deprivation decile."""
-    return reports.risk_by_decile(Views(spark, data_dir).baseline_scores())
+    return reports.risk_by_decile(Views(spark, data_dir).baseline_scores(context=()))
 
 
 def risk_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Risk, anomalies and warnings per English region, most warnings first."""
-    return reports.risk_by_region(Views(spark, data_dir).baseline_scores())
+    return reports.risk_by_region(Views(spark, data_dir).baseline_scores(["rgncd"]))
 
 
 def rank_local_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """All local authorities by their number and rate of priority warnings."""
-    return reports.rank_local_authorities(Views(spark, data_dir).baseline_scores())
+    return reports.rank_local_authorities(Views(spark, data_dir).baseline_scores(AREA_COLUMNS))
 
 
 def risk_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores rolled up to sectors, outward codes, small areas, districts, regions and the country."""
-    return reports.geography_rollup(Views(spark, data_dir).baseline_scores())
+    return reports.geography_rollup(Views(spark, data_dir).baseline_scores(reports.AREA_LEVELS))
 
 
 def driver_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which component earns most points how often, and how many priority warnings go with each."""
-    return reports.driver_summary(Views(spark, data_dir).baseline_scores())
+    return reports.driver_summary(Views(spark, data_dir).baseline_scores(context=()))
 
 
 def top_risk_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 postcodes with the highest scores, and what lies behind each."""
-    return reports.top_risk(Views(spark, data_dir).baseline_scores())
+    return reports.top_risk(Views(spark, data_dir).baseline_scores(reports.TOP_RISK_COLUMNS))
 
 
 def top_priority_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most urgent priority warnings."""
-    return reports.top_warnings(Views(spark, data_dir).baseline_scores())
+    return reports.top_warnings(Views(spark, data_dir).baseline_scores(reports.TOP_WARNING_COLUMNS))

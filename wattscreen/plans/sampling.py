@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattscreen.operators import sampling
 from wattscreen.operators.sampling import FIVE_PERCENT, ONE_PERCENT, in_sample
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import materialise
 from wattscreen.schema import FEATURE_KEY, SCORING_YEAR
-from wattscreen.sources.scratch import materialise
 from wattscreen.sources.warehouse import Warehouse
 
 ROWS_PER_DECILE = 1000

@@ -9,7 +9,7 @@ from wattscreen.operators import sensitivity
 from wattscreen.operators.checks import require_none
 from wattscreen.operators.risk import SCORE_TOLERANCE, Weights
 from wattscreen.plans.views import Views
-from wattscreen.sources.scratch import literal_table
+from wattscreen.runtime.scratch import literal_table
 from wattscreen.sources.warehouse import Warehouse
 
 WEIGHTS_SCHEMA = "scenario string, deprivation_weight double, drop_weight double, decline_weight double"
@@ -35,7 +35,7 @@ def publish_sensitivity(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
 
 def scenario_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every postcode's score under four weightings, with all robustness reports."""
-    return publish_sensitivity(Warehouse(spark, output_dir), Views(spark, data_dir).baseline_scores())
+    return publish_sensitivity(Warehouse(spark, output_dir), Views(spark, data_dir).baseline_scores(context=()))
 
 
 def scenario_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def priority_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensitivity.scenario_scores(Views(spark, data_dir).baseline_scores())
+    return sensitivity.scenario_scores(Views(spark, data_dir).baseline_scores(context=()))

@@ -11,8 +11,8 @@ from wattscreen.operators.checks import require_none, require_unique
 from wattscreen.operators.features import forecast_features
 from wattscreen.operators.grouping import aggregate, stack_named
 from wattscreen.operators.risk import audit_scores
+from wattscreen.runtime.scratch import cached
 from wattscreen.schema import FEATURE_KEY, PANEL_KEY
-from wattscreen.sources.scratch import cached
 from wattscreen.sources.warehouse import Warehouse
 
 PANEL = "panel"

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from wattscreen.models.calibration import FORECAST_VALUES, CalibratedForecasts
 from wattscreen.operators import cleaning, linking
 from wattscreen.operators.features import forecast_features, positional_lags, with_baseline_forecast
-from wattscreen.schema import CHANGE_PERCENTS, CONTEXT_COLUMNS, TARGET_YEARS, TEST_YEARS
-from wattscreen.session import run_together
+from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.session import run_together
+from wattscreen.schema import CHANGE_PERCENTS, CONTEXT_COLUMNS, FEATURE_KEY, TARGET_YEARS, TEST_YEARS
 from wattscreen.sources.raw import DEPRIVATION, DIRECTORY, ELECTRICITY
-from wattscreen.sources.scratch import materialise
+
+FULL_CONTEXT = (*CONTEXT_COLUMNS, *CHANGE_PERCENTS)
 
 
 @dataclass(frozen=True)
@@ -62,15 +64,18 @@ class Views:
         """The simpler lag features of all countries."""
         return positional_lags(linking.all_postcode_years(*self.panel_and_lookups()))
 
-    def baseline_forecasts(self, target_years: Sequence[int] = TEST_YEARS) -> DataFrame:
-        """Last year's total as the forecast, with the context that scoring needs."""
+    def baseline_forecasts(
+        self, target_years: Sequence[int] = TEST_YEARS, context: Sequence[str] = FULL_CONTEXT
+    ) -> DataFrame:
+        """Last year's total as the forecast, with what scoring needs and the feature columns in ``context``."""
         forecasts = with_baseline_forecast(self.features(target_years))
-        return forecasts.select(*CONTEXT_COLUMNS, *FORECAST_VALUES, *CHANGE_PERCENTS)
+        wanted = {*FEATURE_KEY, *FORECAST_VALUES, "imd_decile", "prior_total_change_percent", *context}
+        return forecasts.select(*(name for name in forecasts.columns if name in wanted))
 
-    def calibrated_baseline(self) -> CalibratedForecasts:
-        """The baseline forecasts, computed once, with their interval margin."""
-        return CalibratedForecasts.fit(materialise(self.baseline_forecasts()))
+    def calibrated_baseline(self, context: Sequence[str] = FULL_CONTEXT) -> CalibratedForecasts:
+        """The baseline forecasts with their margin. They are stored once, so ask for no more context than needed."""
+        return CalibratedForecasts.fit(materialise(self.baseline_forecasts(context=context)))
 
-    def baseline_scores(self) -> DataFrame:
+    def baseline_scores(self, context: Sequence[str] = FULL_CONTEXT) -> DataFrame:
         """The scored table of the latest year, from the baseline forecast."""
-        return self.calibrated_baseline().scores()
+        return self.calibrated_baseline(context).scores()

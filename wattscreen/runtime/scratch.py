@@ -11,8 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattscreen.errors import MissingInputError
-from wattscreen.session import is_local
-from wattscreen.sources.files import Location
+from wattscreen.runtime.files import Location
+from wattscreen.runtime.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

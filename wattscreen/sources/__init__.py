@@ -1 +1 @@
-"""Reading the raw inputs, and storing tables, reports and intermediate results."""
+"""Reading the raw inputs, and storing tables and reports."""

@@ -9,13 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattscreen.errors import MissingInputError
-from wattscreen.functions.headers import CONSUMPTION_HEADERS, DEPRIVATION_HEADERS, DIRECTORY_HEADERS, HeaderRules
+from wattscreen.functions.headers import (
+    CONSUMPTION_HEADERS,
+    CONSUMPTION_NAME_WORD,
+    DEPRIVATION_HEADERS,
+    DEPRIVATION_NAME_WORDS,
+    DIRECTORY_HEADERS,
+    DIRECTORY_NAME_WORDS,
+    HeaderRules,
+)
 from wattscreen.operators.grouping import stack
+from wattscreen.runtime.files import Entry, Location
+from wattscreen.runtime.scratch import literal_table
+from wattscreen.runtime.session import map_together
 from wattscreen.schema import PANEL_YEARS
-from wattscreen.session import map_together
-from wattscreen.sources.files import Entry, Location
 from wattscreen.sources.raw import RawInputs
-from wattscreen.sources.scratch import literal_table
 
 # Standard CSV: a header line, quotes doubled inside quotes, and white space as part of the value.
 CSV_DIALECT = {
@@ -25,11 +33,6 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# What the lower-cased name of each kind of file contains.
-CONSUMPTION_NAME_WORD = "electricity"
-DIRECTORY_NAME_WORDS = ("onspd",)
-DEPRIVATION_NAME_WORDS = ("file", "7")
-
 _GLOB_CHARACTERS = re.compile(r"[\[\]{}*?\\]")
 
 
@@ -55,25 +58,29 @@ class CsvFolder:
 
         Only the header line is read now. By default every field is required; others are null if absent.
         """
-        path = next((file.path for file in self.files if all(word in file.name.lower() for word in name_words)), None)
-        if path is None:
-            raise MissingInputError(f"no CSV file has {' and '.join(map(repr, name_words))} in its name")
-        options = {**CSV_DIALECT, **(self.options or {})}
-        pattern = _GLOB_CHARACTERS.sub(r"\\\g<0>", path)
-        headers = self.spark.read.options(**options).csv(pattern).columns
+        path = self._first_named(name_words)
+        headers = self._open(path).columns
         header_table = literal_table(self.spark, [(headers,)], "headers array<string>")
         positions = header_table.withColumns(rules.positions(F.col("headers"))).drop("headers").first().asDict()
         if absent := [field for field in required or positions if positions[field] is None]:
             raise MissingInputError(f"{path} lacks required columns: {', '.join(absent)}")
         schema = ", ".join(f"field_{position} string" for position in range(1, len(headers) + 1))
         fields = (f"{f'field_{at}' if at else 'string(NULL)'} AS {field}" for field, at in positions.items())
-        return self.spark.read.options(**options).schema(schema).csv(pattern).selectExpr(*fields)
+        return self._open(path, schema).selectExpr(*fields)
 
     def consumption(self, year: int, required: Collection[str] | None = None) -> DataFrame:
         """One year's consumption file in the raw table's columns. Headers differ between years."""
         rows = self.read([CONSUMPTION_NAME_WORD, str(year)], CONSUMPTION_HEADERS, required)
         return rows.withColumn("file_year", F.lit(year))
 
+    def yearly_headers(self, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
+        """Each year with the list of its consumption file's headers."""
+
+        def headers(year: int) -> tuple[int, list[str]]:
+            return year, self._open(self._first_named([CONSUMPTION_NAME_WORD, str(year)])).columns
+
+        return literal_table(self.spark, map_together(self.spark, headers, years), "year int, headers array<string>")
+
     def raw_inputs(self, years: Sequence[int] = PANEL_YEARS) -> RawInputs:
         """All inputs of a screening run. One error names every absent file and column."""
 
@@ -94,3 +101,13 @@ class CsvFolder:
             raise MissingInputError(f"{self.path} is incomplete: {'; '.join(problems)}")
         directory, deprivation, *yearly = results
         return RawInputs(stack(yearly), directory, deprivation, [*fingerprints, repr(dict(self.options or {}))])
+
+    def _first_named(self, words: Sequence[str]) -> str:
+        for file in self.files:
+            if all(word in file.name.lower() for word in words):
+                return file.path
+        raise MissingInputError(f"no CSV file has {' and '.join(map(repr, words))} in its name")
+
+    def _open(self, path: str, schema: str | None = None) -> DataFrame:
+        reader = self.spark.read.options(**{**CSV_DIALECT, **(self.options or {})})
+        return reader.csv(_GLOB_CHARACTERS.sub(r"\\\g<0>", path), schema)

@@ -8,8 +8,8 @@ from pyspark.sql.types import DataType, IntegerType, LongType, StringType, Struc
 
 from wattscreen.errors import MissingInputError
 from wattscreen.operators.checks import require_columns
-from wattscreen.session import map_together
-from wattscreen.sources.files import Location
+from wattscreen.runtime.files import Location
+from wattscreen.runtime.session import map_together
 
 BYTES_PER_CLEANING_TASK = 1_000_000
 

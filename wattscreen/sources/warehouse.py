@@ -18,10 +18,10 @@ from pyspark.sql.types import StructType
 from wattscreen.errors import DataCheckError, MissingInputError
 from wattscreen.operators.checks import require_columns
 from wattscreen.operators.grouping import stack
-from wattscreen.session import map_together
+from wattscreen.runtime.files import Location
+from wattscreen.runtime.scratch import literal_table, scratch_folder
+from wattscreen.runtime.session import map_together
 from wattscreen.sources.csv_files import CSV_DIALECT
-from wattscreen.sources.files import Location
-from wattscreen.sources.scratch import literal_table, scratch_folder
 
 log = logging.getLogger(__name__)
 

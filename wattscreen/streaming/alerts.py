@@ -10,9 +10,9 @@ from wattscreen.operators.grouping import aggregate, distinct_years
 from wattscreen.operators.intervals import flag_anomalies
 from wattscreen.operators.revisions import replace_rows
 from wattscreen.operators.risk import FROZEN_RULES
+from wattscreen.runtime.scratch import materialised
 from wattscreen.schema import PANEL_KEY
 from wattscreen.sources.raw import ELECTRICITY
-from wattscreen.sources.scratch import materialised
 from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming.landing import Landing
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattscreen.errors import MissingInputError
-from wattscreen.sources.files import Location
+from wattscreen.runtime.files import Location
 from wattscreen.sources.raw import RawTable
 from wattscreen.sources.warehouse import Warehouse
 
