@@ -100,7 +100,7 @@ def top_consumers_latest_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_england_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct postcodes and areas of the England panel to about 1%, without shuffling its keys."""
+    """Distinct postcodes and areas of the England panel to about 1%, from sketches instead of exact counts."""
     return profiling.estimate_distinct_areas(Views(spark, data_dir).counted_england_panel())
 
 
