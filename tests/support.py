@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from wattscreen.runtime.scratch import literal_table
 from wattscreen.sources.raw import DELIVERED_FILES, DEPRIVATION, DIRECTORY, ELECTRICITY, REVISIONS
 
+# Settings under which Spark treats test-sized joins as it would large ones.
+SPLIT_SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
+
 
 def data_dir(scale: str) -> str:
     """The shared test tables of one scale, such as ``sf0.01``."""

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, table
+from tests.support import SPLIT_SMALL_SKEW, plan_of, rows_of, table
 from wattscreen.errors import DataCheckError, NotEnoughDataError
 from wattscreen.operators import intervals, joins, metrics, reports, residuals, risk, sensitivity
 from wattscreen.operators.grouping import aggregate
@@ -159,13 +159,7 @@ def test_residuals_are_standardised_within_their_area(spark):
 
 def test_a_hot_area_is_split_when_there_are_too_many_areas_to_broadcast(spark, monkeypatch, set_conf):
     monkeypatch.setattr(joins, "MAX_BROADCAST_GROUPS", 5)
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        }
-    )
+    set_conf(SPLIT_SMALL_SKEW)
     rows = spark.range(30_000, numPartitions=6).selectExpr(
         "string(least(id, 50)) AS outward", "sin(id) AS total_kwh", "0D AS prediction_kwh"
     )

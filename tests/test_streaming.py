@@ -5,7 +5,7 @@ import pyarrow.parquet
 import pytest
 
 from tests.raw_data import as_arrow, consumption, electricity_rows, revision_rows
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import SPLIT_SMALL_SKEW, assert_same_rows, rows_of, run_sql
 from wattscreen.plans.statements import statement
 from wattscreen.plans.views import Views
 from wattscreen.sources.raw import ELECTRICITY, REVISIONS
@@ -20,11 +20,13 @@ class Feed:
         self.warehouse, self.folder, self.table, self.start = warehouse, folder / "landing", table, start
         self.folder.mkdir()
 
-    def deliver(self, *files):
+    def deliver(self, *files, files_per_batch=1):
         for rows in files:
             name = f"{len(list(self.folder.iterdir()))}.parquet"
             pyarrow.parquet.write_table(as_arrow(self.table, rows), self.folder / name)
-        self.start(self.warehouse, Landing(str(self.folder), files_per_batch=1)).awaitTermination()
+        query = self.start(self.warehouse, Landing(str(self.folder), files_per_batch))
+        query.awaitTermination()
+        return query
 
     def forget_last_commit(self):
         """Leave the stream as a crash would after its output was written: the batch will run again."""
@@ -63,6 +65,16 @@ def test_arriving_rows_get_the_scores_of_the_batch_job(spark, warehouse, tmp_pat
     assert_same_rows(scoring.read_streamed_scores(warehouse), pyarrow.concat_tables([batch, batch]))
 
 
+def test_a_hot_postcode_among_the_arrivals_is_split(spark, warehouse, tmp_path, odd_dir, set_conf, capsys):
+    scoring.publish_history(warehouse, Views(spark, odd_dir).england_postcode_years())
+    hot = warehouse.table(scoring.SCORING_HISTORY).read().first().postcode
+    set_conf(SPLIT_SMALL_SKEW)
+    rows = [consumption(hot, 2024, total) for total in range(1, 3001)]
+    Feed(warehouse, tmp_path, ELECTRICITY, scoring.start_scoring).deliver(*[rows] * 4, files_per_batch=4).explain()
+    assert "skew=true" in capsys.readouterr().out
+    assert scoring.read_streamed_scores(warehouse).count() == 12_000
+
+
 @pytest.mark.parametrize("disputed_year", [2022, 2023])
 def test_an_alert_is_raised_by_a_late_earlier_year_and_withdrawn_by_a_conflict(warehouse, tmp_path, disputed_year):
     def register():

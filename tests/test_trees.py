@@ -5,6 +5,8 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor
 
 from tests.support import table
 from wattscreen.errors import NotEnoughDataError
@@ -136,6 +138,17 @@ def test_held_out_rows_are_forecast_well_and_unseen_categories_stay(spark, train
     ).abs().mean() < 0.2 * (unseen["y"] - unseen["y"].mean()).abs().mean()
 
 
+def test_a_tree_without_random_choices_equals_the_mllib_tree(spark, frame):
+    rows = as_table(spark, frame.assign(size=frame["size"].clip(3, 18)))
+    settings = TreeSettings(6, min_split_rows=20, min_leaf_rows=10, input_share=1.0, draw_share=None, bins=255, seed=0)
+    indicators = {f"is_{kind}": (rows["kind"] == kind).cast("int") for kind in "abcd"}
+    design = VectorAssembler(inputCols=[*INPUTS.numeric, *indicators], outputCol="features")
+    encoded = design.transform(rows.withColumns(indicators))
+    built_in = DecisionTreeRegressor(labelCol="y", maxDepth=6, minInstancesPerNode=10, maxBins=255).fit(encoded)
+    both = forest.Forest(1, settings).fit(rows, INPUTS).predict(built_in.transform(encoded).drop("features")).toPandas()
+    np.testing.assert_allclose(both[RAW_PREDICTION], both["prediction"], rtol=1e-9)
+
+
 def test_boosting_replayed_by_brute_force_gives_the_same_leaves_and_losses(train, frame):
     method = BoostedTrees(rate=0.2, max_rounds=24, max_leaves=7, min_leaf_rows=30, leaf_penalty=1.0)
     model = method.fit(train, INPUTS)

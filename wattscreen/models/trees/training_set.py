@@ -31,7 +31,8 @@ class TrainingSet:
     """The encoded training rows.
 
     Targets are rounded to multiples of ``step``, the finest power of two at which any sum of them is
-    exact in a double. Sums then do not depend on their order, and neither do the trees.
+    exact in a double. Sums then do not depend on their order, and neither do the trees. The step is a
+    billionth of a typical target for a million rows, and a thousandth for a trillion.
     """
 
     design: DataFrame
