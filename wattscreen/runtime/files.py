@@ -27,6 +27,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
@@ -78,6 +82,11 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(f"Could not create {self.path}")
 
+    def create_folder(self) -> str:
+        """Make sure that there is a folder here, and return its full address."""
+        self._system.mkdirs(self._path)
+        return self.uri()
+
     def create_temporary_folder(self) -> None:
         """Make a new folder that is removed again when the application ends."""
         if self.exists():
