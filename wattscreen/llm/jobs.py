@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from wattscreen.llm.byte_pairs import BytePairCodec
 from wattscreen.llm.credentials import BASE_DETECTORS, scan_secrets
 from wattscreen.llm.language import train_identifier
+from wattscreen.llm.language_model import train_model
 from wattscreen.llm.licenses import scan_licenses
+from wattscreen.llm.near_copies import near_copy_classes
+from wattscreen.llm.neighbours import build_index
+from wattscreen.llm.packing import cut_pieces, place_pieces
+from wattscreen.llm.repeats import remove_repeats
 from wattscreen.llm.repetition import judge_repetition
 from wattscreen.llm.tasks import tokenizer_file
 
 BYTE_PAIR_RANKS = "byte_bpe_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +84,41 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
         listed("findings").alias("spans"),
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability, by a trigram model that has not seen the seventh marked ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    model = train_model(docs.where(~is_held_out(7)))
+    train_tokens = F.lit(model.layout.tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", is_held_out(7), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 100-byte strings that occurred before, and a digest of the rest."""
+    return remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies, linked by a Jaccard similarity of 0.9 or more on three-word shingles."""
+    return near_copy_classes(read_documents(spark, data_dir), words_per_shingle=3, threshold=0.9)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))

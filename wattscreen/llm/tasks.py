@@ -82,13 +82,15 @@ def map_texts(
     return rows.mapInArrow(run, schema)
 
 
-def per_text(text: Column | str, work: Callable[[list[bytes]], Any], result: str) -> Column:
+def per_text(
+    text: Column | str, work: Callable[[list[bytes]], Any], result: str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """A column that ``work`` computes from a block of texts at a time: a value for each, or a struct's fields."""
     wanted = to_arrow_type(DataType.fromDDL(result))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in in_blocks(texts):
+            for part in in_blocks(texts, block_bytes):
                 values = work(texts[part].to_pylist())
                 if isinstance(values, dict):
                     yield pa.RecordBatch.from_pydict(values, pa.schema(wanted)).to_struct_array()
