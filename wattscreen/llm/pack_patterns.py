@@ -4,8 +4,10 @@ This is non-negative least-squares histogram packing (Krell et al., 2021). Its t
 plan depend on the length of a sequence and not on the number of pieces.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -27,19 +29,16 @@ def plan_packs(histogram: np.ndarray, depth: int = PATTERN_DEPTH, classes: int =
 
     Lengths are rounded to ``classes`` classes. The repeats of all patterns of up to ``depth`` classes that fill a
     sequence are fitted to the classes' counts and rounded. A pattern's shortest part is then taken by best fit, which
-    makes up for the rounding of the others. The pieces left over are packed by best fit, longest first.
+    makes up for the rounding of the others. The residual pieces are packed by best fit, longest first. Those over half
+    a sequence need one each in any case, so they choose their partners before the patterns of shorter pieces do.
     """
     stock, classes = _Stock(histogram), min(classes, len(histogram) - 1)
     class_of = np.rint(np.linspace(0, classes, len(histogram))).astype(int)
     packs = []
-    for pattern, wanted in fit_patterns(np.bincount(class_of, histogram), depth):
-        parts = [np.flatnonzero(class_of == part) for part in pattern[:-1] or pattern]
-        while wanted and (pieces := stock.draw(parts)):
-            packs.append(Pack(pieces, stock.repeat(pieces, wanted), from_pattern=True))
-            wanted -= packs[-1].repeats
-    while pieces := stock.draw([np.arange(len(histogram))]):
-        packs.append(Pack(pieces, stock.repeat(pieces, int(histogram.max())), from_pattern=False))
-    return packs
+    for pattern, repeats in fit_patterns(np.bincount(class_of, histogram), depth):
+        packs += stock.pack([np.flatnonzero(class_of > max(pattern[0], classes // 2))])
+        packs += stock.pack([np.flatnonzero(class_of == part) for part in pattern[:-1] or pattern], repeats)
+    return [*packs, *stock.pack([np.arange(len(histogram))])]
 
 
 def fit_patterns(counts: np.ndarray, depth: int) -> list[tuple[tuple[int, ...], int]]:
@@ -90,32 +89,23 @@ class _Stock:
     def __init__(self, histogram: np.ndarray):
         self._left = histogram.astype(np.int64)
 
-    def draw(self, parts: Sequence[np.ndarray]) -> dict[int, int]:
-        """One sequence: the longest piece from each range of lengths, then best fits. Empty if a range has run out."""
+    def pack(self, parts: Sequence[np.ndarray], pattern_repeats: int | None = None) -> Iterator[Pack]:
+        """Fill sequences that start with a piece from each range of lengths: so many, or as many as there are."""
+        wanted = pattern_repeats or math.inf
+        while wanted and (pieces := self._draw(parts)):
+            repeats = min(wanted, *(int(self._left[length]) // count for length, count in pieces.items()))
+            self._left[list(pieces)] -= repeats * np.array(list(pieces.values()))
+            wanted -= repeats
+            yield Pack(pieces, repeats, from_pattern=pattern_repeats is not None)
+
+    def _draw(self, parts: Sequence[np.ndarray]) -> dict[int, int]:
+        """One sequence: the longest piece that fits from each range, then from all. Empty if a range has none."""
         left, room, pieces = self._left.copy(), len(self._left) - 1, Counter()
-        wanted = iter(parts)
-        while True:
-            lengths = next(wanted, None)
-            if lengths is None:
-                length = _best_fit(left, room)
-            else:
-                length = int(lengths[(left[lengths] > 0) & (lengths <= room)].max(initial=0))
+        for lengths in chain(parts, repeat(np.arange(len(left)))):
+            length = int(lengths[(left[lengths] > 0) & (lengths <= room)].max(initial=0))
             if not length:
-                return dict(pieces) if lengths is None else {}
+                break
             pieces[length] += 1
             left[length] -= 1
             room -= length
-
-    def repeat(self, pieces: dict[int, int], most: int) -> int:
-        """Take these pieces as often as they last, up to ``most`` times, and say how often."""
-        repeats = min(most, *(int(self._left[length]) // count for length, count in pieces.items()))
-        self._left[list(pieces)] -= repeats * np.array(list(pieces.values()))
-        return repeats
-
-
-def _best_fit(left: np.ndarray, room: int) -> int:
-    """The length that, with the best piece to follow it, leaves least room; the longest of such. 0 if none fits."""
-    lengths = np.append(0, np.flatnonzero(left[: room + 1]))
-    follower = np.searchsorted(lengths, room - lengths, "right") - 1
-    follower -= (lengths[follower] == lengths) & (left[lengths] == 1)
-    return int(lengths[::-1][(lengths + lengths[follower])[::-1].argmax()])
+        return dict(pieces) if pieces.total() >= len(parts) else {}
