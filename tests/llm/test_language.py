@@ -53,7 +53,8 @@ def test_unseen_texts_get_their_language(spark, identifier):
 
 
 def test_the_whole_of_a_long_text_counts(spark, identifier):
-    [row] = identifier.identify(documents(spark, [f"{speech('open', 1, 20_000)} {speech('mixed', 2, 60_000)}"])).collect()
+    text = f"{speech('open', 1, 20_000)} {speech('mixed', 2, 60_000)}"
+    [row] = identifier.identify(documents(spark, [text])).collect()
     assert (row.lang_pred, row.score) == ("mixed", pytest.approx(0.75, abs=0.02))
 
 

@@ -56,7 +56,8 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
         return " ".join(f"{name}{number}" for number in range(shingles + 2))
 
     texts = [counting("a", 100), counting("a", 90), counting("b", 100), counting("b", 89)]
-    assert rows_of(near_copy_classes(documents(spark, texts), 3, 0.9)) == [(0, 100, 0), (1, 90, 0), (2, 100, 2), (3, 89, 3)]
+    classes = near_copy_classes(documents(spark, texts), 3, 0.9)
+    assert rows_of(classes) == [(0, 100, 0), (1, 90, 0), (2, 100, 2), (3, 89, 3)]
 
 
 @pytest.mark.parametrize("percent", [60, 100])

@@ -50,7 +50,8 @@ def test_every_window_has_one_anchor_that_depends_on_its_bytes_alone():
 
 def test_copies_edges_overlaps_and_long_texts(spark):
     original = prose(1, 300)
-    texts = [original, *ODD_TEXTS, original, edited(original, 6, seed=1), f"<{original[50:149]}>", f"<{original[50:150]}>"]
+    texts = [original, *ODD_TEXTS, original, edited(original, 6, seed=1)]
+    texts += [f"<{original[50:149]}>", f"<{original[50:150]}>"]
     texts += [prose(2, 10), prose(3, 10), prose(2, 10) + prose(3, 10), f"{prose(2, 10)}\n{prose(3, 10)}"]
     texts += ["y" * 100, "z" * 101, "0123456789" * 11, f"{prose(4, 30)} | {prose(4, 30)}"]
     assert_exact(spark, [*texts, f"{prose(5, 50_000)} {original[:400]} {prose(5, 40)}", "w" * 300_000])
@@ -60,7 +61,8 @@ def test_copies_edges_overlaps_and_long_texts(spark):
 def test_crowded_buckets_give_the_same_result(spark, set_conf, bucket_bytes):
     set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     passage, line = prose(1, 40), prose(2, 8)
-    texts = [f"{prose(10 + seed, 12)} {passage if seed % 2 else line} {prose(100 + seed % 40, 12)}" for seed in range(60)]
+    middles = enumerate([line, passage] * 30)
+    texts = [f"{prose(10 + seed, 12)} {middle} {prose(100 + seed % 40, 12)}" for seed, middle in middles]
     assert_exact(spark, [*texts, *[passage] * 30], bucket_bytes=bucket_bytes)
 
 

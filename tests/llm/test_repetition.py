@@ -61,6 +61,7 @@ def test_verdicts(spark):
 
 def test_other_rules_and_odd_tables(spark):
     rules = RepetitionRules(min_words=1, max_dup_ngram_char_shares={2: 0.5})
-    rows = in_id_order(judge_repetition(with_ids(spark, [(None, "a b a b"), (1, "a b a b a"), (1, "a b a b a")]), rules))
+    docs = with_ids(spark, [(None, "a b a b"), (1, "a b a b a"), (1, "a b a b a")])
+    rows = in_id_order(judge_repetition(docs, rules))
     assert [(row.doc_id, row.dup_2gram_chars, row.kept) for row in rows] == [(None, 2, True), *[(1, 3, False)] * 2]
     assert judge_repetition(documents(spark, [])).count() == 0

@@ -74,7 +74,8 @@ def ranked_sets(
         bounds = run_bounds(keys >> 32)
         shards = (keys[bounds[:-1]] >> 32).astype(np.int64)
         cells = [pack_cells(values.astype(np.uint32), bounds) for values in (keys, np.diff(runs))]
-        return pa.table([shards, pa.repeat(docs["block"][0], len(shards)), *cells], ["shard", "block", "keys", "counts"])
+        block = pa.repeat(docs["block"][0], len(shards))
+        return pa.table([shards, block, *cells], ["shard", "block", "keys", "counts"])
 
     def rank_shingles(docs: pa.Table, replies: pa.Table) -> pa.Table:
         hashes, sizes = sets_of(docs)
