@@ -1,5 +1,6 @@
 """The tree ensembles against brute force, on rows with a planted signal."""
 
+import math
 from dataclasses import replace
 
 import numpy as np
@@ -13,10 +14,10 @@ from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.base import RAW_PREDICTION
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.methods import BOOSTED_TREES, EXTRA_TREES, SELECTED_FOREST
-from wattscreen.models.trees import blocks, forest, nodes
+from wattscreen.models.trees import blocks, boosting, forest, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
-from wattscreen.models.trees.splits import Layout
+from wattscreen.models.trees.splits import ExactSums, Layout
 
 INPUTS = ModelInputs("y", "size", "year", numeric=("size", "steps", "noise", "year"), categorical=("kind",))
 SCHEMA = "postcode string, year int, size double, steps double, noise double, kind string, y double"
@@ -113,13 +114,23 @@ def test_a_forest_is_the_same_however_the_work_is_divided(train, monkeypatch, me
 
 
 def test_draws_and_tried_inputs_have_their_set_shares():
-    rule = GrowthRule(SELECTED_FOREST.settings, Layout(19, (9, 160)))
+    rule = GrowthRule(SELECTED_FOREST.settings, Layout(19, (9, 160)), ExactSums.of(1, 1.0))
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 200_000)
     first, second = rule.drawn_rows(hashes, 0), rule.drawn_rows(hashes, 1)
     assert len(first) == pytest.approx(0.3 * len(hashes), rel=0.02)
     assert len(set(first)) == pytest.approx((1 - np.exp(-0.3)) * len(hashes), rel=0.02)
     assert len(set(first) & set(second)) == pytest.approx((1 - np.exp(-0.3)) ** 2 * len(hashes), rel=0.05)
-    assert set(rule.tried_inputs(nodes.roots(range(50))).sum(axis=1)) == {94}
+    tried = rule.tried_inputs(nodes.roots(range(50_000)))
+    assert set(tried.sum(axis=1)) == {94} and len(np.unique(tried, axis=0)) == len(tried)
+    assert tried[tried[:, 0], 1:].mean(axis=0) == pytest.approx(93 / 187, abs=0.015)
+
+
+@pytest.mark.parametrize("rows", [5000, 10**7, 10**12])
+def test_sums_are_exact_in_any_order_and_targets_keep_their_digits_at_any_size(rows):
+    values = np.append(np.random.default_rng(0).uniform(1e4, 1e6, 4999), 0.001)
+    parts = ExactSums.of(rows, values.max()).parts(values)
+    assert np.array_equal(parts[::-1].sum(axis=0)[:-1], values[:-1]) and parts[:, -1].sum() == pytest.approx(0.001)
+    assert all(np.cumsum(part)[-1] == np.cumsum(part[::-1])[-1] == math.fsum(part) for part in parts)
 
 
 @pytest.mark.parametrize(
@@ -149,22 +160,43 @@ def test_a_tree_without_random_choices_equals_the_mllib_tree(spark, frame):
     np.testing.assert_allclose(both[RAW_PREDICTION], both["prediction"], rtol=1e-9)
 
 
-def test_boosting_replayed_by_brute_force_gives_the_same_leaves_and_losses(train, frame):
-    method = BoostedTrees(rate=0.2, max_rounds=24, max_leaves=7, min_leaf_rows=30, leaf_penalty=1.0)
-    model = method.fit(train, INPUTS)
+def best_first_leaves(inputs, residuals, max_leaves, min_rows):
+    """The rows of each leaf when the best of all possible splits of all leaves is made again and again."""
+
+    def merit(rows):
+        return residuals[rows].sum() ** 2 / (len(rows) + 1)
+
+    def with_best_split(rows):
+        *numeric, kinds = inputs[:, rows]
+        options = [values > cut for values in numeric for cut in set(values)] + [kinds == kind for kind in set(kinds)]
+        sides = [(rows[~right], rows[right]) for right in options if min_rows <= right.sum() <= len(rows) - min_rows]
+        gains = [(merit(left) + merit(right) - merit(rows), rows, (left, right)) for left, right in sides]
+        return max(gains, key=lambda option: option[0], default=(0, rows, ()))
+
+    leaves = [with_best_split(np.arange(len(residuals)))]
+    while len(leaves) < max_leaves and leaves[-1][0] > 0:
+        leaves = sorted([*leaves[:-1], *map(with_best_split, leaves[-1][2])], key=lambda leaf: leaf[0])
+    return sorted(rows.tolist() for _, rows, _ in leaves)
+
+
+def test_boosting_replayed_by_brute_force_gives_the_same_splits_leaves_and_losses(spark, frame):
+    frame = frame.assign(size=frame["size"].clip(3, 18))
+    method = BoostedTrees(rate=0.4, max_rounds=14, max_leaves=12, min_leaf_rows=30, leaf_penalty=1.0)
+    model = method.fit(as_table(spark, frame), INPUTS)
     residuals = frame["y"].to_numpy() - frame["y"].mean()
     losses = [np.mean(residuals**2) / 2]
     for tree in nodes.by_tree(model.nodes):
         reached, leaves = rows_at_nodes(tree, matrix(frame)), tree[nodes.is_leaf(tree)]
-        assert len(leaves) <= 7
+        members = sorted(np.flatnonzero(reached[leaf]).tolist() for leaf in leaves["id"])
+        assert members == best_first_leaves(matrix(frame), residuals, 12, 30)
         for leaf in leaves:
             here = reached[leaf["id"]]
-            assert here.sum() >= 30
-            assert leaf["value"] == pytest.approx(0.2 * residuals[here].sum() / (here.sum() + 1), abs=1e-8)
+            assert leaf["value"] == pytest.approx(0.4 * residuals[here].sum() / (here.sum() + 1), abs=1e-8)
             residuals[here] -= leaf["value"]
         losses.append(np.mean(residuals**2) / 2)
+    assert nodes.depth(model.nodes["id"]).max() > 5
     assert [step.fit_loss for step in model.trace] == pytest.approx(losses)
-    assert len(losses) == 25 and losses == sorted(losses, reverse=True)
+    assert len(losses) == 15 and losses == sorted(losses, reverse=True)
 
 
 def test_boosting_stops_when_the_held_out_loss_stalls_and_repeats_itself(spark, frame, monkeypatch):
@@ -176,19 +208,28 @@ def test_boosting_stops_when_the_held_out_loss_stalls_and_repeats_itself(spark,
     assert stalled == [model.facts()["boosting_rounds"]] == [len(held_out) - 1]
     assert model.trace[0][:3] == (0, 3000, 300)
     monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 600)
-    monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 3)
     assert same_nodes(model, method.fit(noise.repartition(5), INPUTS))
 
 
-def test_training_survives_the_loss_of_its_cached_blocks(spark, train, monkeypatch):
-    method = BoostedTrees(rate=0.3, max_rounds=3, max_leaves=4, min_leaf_rows=30)
-    usual, summarise = method.fit(train, INPUTS), blocks.Blocks.summarise
+@pytest.mark.parametrize(
+    ("method", "owner", "name"),
+    [
+        (BoostedTrees(rate=0.3, max_rounds=5, max_leaves=4, min_leaf_rows=30), boosting._Residuals, "measure"),
+        (replace(SELECTED_FOREST, trees=2), blocks.Blocks, "flat_map"),
+    ],
+    ids=["boosted", "forest"],
+)
+def test_training_survives_the_loss_of_its_cached_blocks(spark, train, monkeypatch, method, owner, name):
+    usual, run_pass = method.fit(train, INPUTS), getattr(owner, name)
 
     def lose_blocks_first(*arguments):
         spark.catalog.clearCache()
-        return summarise(*arguments)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return run_pass(*arguments)
 
-    monkeypatch.setattr(blocks.Blocks, "summarise", lose_blocks_first)
+    monkeypatch.setattr(owner, name, lose_blocks_first)
     assert same_nodes(usual, method.fit(train, INPUTS))
 
 

@@ -12,8 +12,8 @@ from wattscreen.functions.arithmetic import spread
 from wattscreen.models.folds import Fold
 from wattscreen.runtime.session import run_together
 
-# With one indicator per value, this keeps a design within what MLlib's exact linear solver accepts.
-MAX_CATEGORY_VALUES = 4000
+# The values are collected and go to every task, where a slot has 16 bits.
+MAX_CATEGORY_VALUES = 2**16 - 1
 SLOT_NAMES = {"rgncd": "region_slot", "ladcd": "district_slot"}
 
 
@@ -24,13 +24,13 @@ class Categories:
     values: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, names: Sequence[str]) -> "Categories":
-        """Learn the values, refusing more of them than indicators can sensibly stand for."""
+    def fit(cls, train: DataFrame, names: Sequence[str], limit: int = MAX_CATEGORY_VALUES) -> "Categories":
+        """Learn the values; more than ``limit`` of them in all is an error."""
         if not names:
             return cls({})
-        seen = train.unpivot([], list(names), "name", "value").distinct().take(MAX_CATEGORY_VALUES + 1)
-        if len(seen) > MAX_CATEGORY_VALUES:
-            raise DataCheckError(f"{', '.join(names)} have more than {MAX_CATEGORY_VALUES} values to encode")
+        seen = train.unpivot([], list(names), "name", "value").distinct().take(limit + 1)
+        if len(seen) > limit:
+            raise DataCheckError(f"{', '.join(names)} have more than {limit} values to encode")
         return cls({name: sorted(value for owner, value in seen if owner == name) for name in names})
 
     @property

@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,7 @@ class Blocks:
 
     packed: DataFrame
     partitions: int
+    rows: int
 
     @classmethod
     def pack(cls, design: DataFrame, rows: int, edges: Mapping[int, np.ndarray] | None = None) -> "Blocks":
@@ -78,7 +80,8 @@ class Blocks:
                 yield _packed(0, int(source[0]), (matrix, targets, hashes))
 
         spread = design.repartition(partitions, "row_hash").sortWithinPartitions("row_hash")
-        return cls(spread.withColumn("source", F.spark_partition_id()).mapInArrow(pack_partition, PACKED), partitions)
+        packed = spread.withColumn("source", F.spark_partition_id()).mapInArrow(pack_partition, PACKED)
+        return cls(packed, partitions, rows)
 
     def __enter__(self) -> "Blocks":
         self.packed.persist()
@@ -97,9 +100,9 @@ class Blocks:
 
         return self.packed.mapInArrow(apply, PACKED)
 
-    def map(self, function: Callable[[Any], Any]) -> "Blocks":
-        """New blocks, each made from one of these."""
-        return Blocks(self.flat_map(lambda block: [(0, function(block))]), self.partitions)
+    def as_rdd(self) -> RDD:
+        """The blocks as objects, for loops of so many short passes that planning a query for each would dominate."""
+        return self.packed.rdd.map(lambda row: pickle.loads(row.payload))
 
     def summarise(
         self, function: Callable[[Any], Iterable[tuple[int, Any]]], merge: Callable[[list], Any]

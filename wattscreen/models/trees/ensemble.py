@@ -20,10 +20,10 @@ from wattscreen.models.trees.training_set import input_columns
 MAX_NODES = 10_000_000
 
 
-def require_broadcastable(trees: int, max_depth: int) -> None:
+def require_broadcastable(trees: int, max_leaves: int) -> None:
     """Fail unless every model with these settings is small enough to broadcast."""
-    if trees < 1 or trees * 2 ** (max_depth + 1) > MAX_NODES:
-        raise ValueError(f"{trees} trees of depth {max_depth} are not between one tree and {MAX_NODES:,} nodes")
+    if trees < 1 or trees * 2 * max_leaves > MAX_NODES:
+        raise ValueError(f"{trees} trees of {max_leaves:,} leaves are not between one tree and {MAX_NODES:,} nodes")
 
 
 @dataclass(frozen=True, eq=False)

@@ -11,6 +11,7 @@ import numpy as np
 
 NODE = np.dtype([("id", "i8"), ("column", "i4"), ("low", "f4"), ("high", "f4"), ("rows", "f8"), ("value", "f8")])
 _TREE_SHIFT = 32
+MAX_DEPTH = _TREE_SHIFT - 1
 _POSITION_MASK = (1 << _TREE_SHIFT) - 1
 _SMALL_TREE_NODES = 63
 

@@ -1,14 +1,17 @@
 """Choosing splits from tallies, which tasks make of their own rows and which add up across tasks."""
 
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from wattscreen.models.trees.nodes import leaves, left_child
+from wattscreen.models.trees.nodes import leaves, left_child, pick
 
 _CODE_BITS = 16
 _CODE_MASK = (1 << _CODE_BITS) - 1
+# Sums keep this many binary digits below the largest value: seven more than a double has.
+_SUM_DIGITS = 60
 
 
 class Layout(NamedTuple):
@@ -23,8 +26,31 @@ class Layout(NamedTuple):
         return [1] * self.numeric + list(self.category_sizes)
 
 
+class ExactSums(NamedTuple):
+    """Cuts values into a high and lower parts, each on a grid so coarse that doubles add it up without rounding.
+
+    Sums then do not depend on their order, and neither do the trees. More rows need more parts and lose no precision.
+    """
+
+    steps: tuple[float, ...]
+
+    @classmethod
+    def of(cls, rows: int, largest: float) -> "ExactSums":
+        """Parts for any sum up to a few times ``rows * largest``."""
+        top, digits = math.frexp(largest)[1], 51 - max(rows, 1000).bit_length()
+        return cls(tuple(math.ldexp(1.0, top - depth) for depth in (*range(digits, _SUM_DIGITS, digits), _SUM_DIGITS)))
+
+    def parts(self, values: np.ndarray) -> np.ndarray:
+        """One row per part."""
+        parts, rest = np.empty((len(self.steps), len(values))), values
+        for part, step in zip(parts, self.steps):
+            part[:] = np.rint(rest / step) * step
+            rest = rest - part
+        return parts
+
+
 class Tally(NamedTuple):
-    """Row counts and target sums per node, and per occupied (column, node, code) cell in that order."""
+    """Row counts and the sums of the targets' parts, per node and per occupied (column, node, code) cell in order."""
 
     node_rows: np.ndarray
     node_sums: np.ndarray
@@ -33,6 +59,14 @@ class Tally(NamedTuple):
     sums: np.ndarray
 
 
+class Splits(NamedTuple):
+    """Nodes with their best splits; and for those that have one, their two children and the fall in squared error."""
+
+    parents: np.ndarray
+    children: np.ndarray
+    gains: np.ndarray
+
+
 def tally(
     layout: Layout,
     bins: int,
@@ -52,33 +86,33 @@ def tally(
         occupied = np.flatnonzero((rows.reshape(nodes, size) > 0) & wanted)
         node = occupied // size
         cells = ((column * nodes + node) << _CODE_BITS) + occupied - node * size
-        parts.append((cells, rows[occupied], np.bincount(keys, targets, nodes * size)[occupied]))
-    return Tally(np.bincount(at, minlength=nodes), np.bincount(at, targets, nodes), *map(np.concatenate, zip(*parts)))
+        parts.append((cells, rows[occupied], [np.bincount(keys, part, nodes * size)[occupied] for part in targets]))
+    per_cell = (np.concatenate(field, axis=-1) for field in zip(*parts))
+    return Tally(np.bincount(at, minlength=nodes), _add_up(at, targets, nodes), *per_cell)
 
 
 def merge_tallies(parts: Sequence[tuple]) -> tuple:
     """The tally of all the parts' rows together."""
     node_rows, node_sums, *per_cell = zip(*parts)
-    cells, rows, sums = map(np.concatenate, per_cell)
+    cells, rows, sums = map(np.hstack, per_cell)
     order = np.argsort(cells, kind="stable")
     is_new = np.diff(cells[order], prepend=-1) > 0
     cell = np.cumsum(is_new) - 1
-    rows, sums = np.bincount(cell, rows[order]), np.bincount(cell, sums[order])
+    rows, sums = np.bincount(cell, rows[order]), _add_up(cell, pick(sums, order))
     return sum(node_rows), sum(node_sums), cells[order[is_new]], rows, sums
 
 
-def split_nodes(
-    nodes: np.ndarray,
-    counts: Tally,
-    layout: Layout,
-    min_leaf_rows: int,
-    penalty: float = 0.0,
-    max_splits: int | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Split each node where squared error falls most; return the nodes and their new children.
-
-    Thresholds are in codes. A node that no split improves stays a leaf, as do all but the best
-    ``max_splits``. ``penalty`` is the L2 penalty on leaf values.
+def remainder(whole: Tally, part: Tally) -> Tally:
+    """The tally of one node's rows without some of them."""
+    rest = Tally(*merge_tallies([whole, (-part.node_rows, -part.node_sums, part.cells, -part.rows, -part.sums)]))
+    occupied = np.flatnonzero(rest.rows)
+    return rest._replace(cells=rest.cells[occupied], rows=rest.rows[occupied], sums=pick(rest.sums, occupied))
+
+
+def split_nodes(nodes: np.ndarray, counts: Tally, layout: Layout, min_leaf_rows: int, penalty: float = 0.0) -> Splits:
+    """Split each node where squared error falls most.
+
+    Thresholds are in codes. A node that no split improves stays a leaf. ``penalty`` is the L2 penalty on leaf values.
     """
 
     def merit(sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -90,34 +124,38 @@ def split_nodes(
     ordered = np.searchsorted(column, layout.numeric)
     right_rows = _to_the_right(counts.rows, counts.node_rows, series[:ordered], node)
     allowed = np.flatnonzero((right_rows >= min_leaf_rows) & (counts.node_rows[node] - right_rows >= min_leaf_rows))
-    right_sums = _to_the_right(counts.sums, counts.node_sums, series[:ordered], node)[allowed]
-    node, right_rows = node[allowed], right_rows[allowed]
-    left_rows, left_sums = counts.node_rows[node] - right_rows, counts.node_sums[node] - right_sums
-    merits = merit(left_sums, left_rows) + merit(right_sums, right_rows)
+    right_parts = pick(_to_the_right(counts.sums, counts.node_sums, series[:ordered], node), allowed)
+    node, right_rows, right_sums = node[allowed], right_rows[allowed], sum(right_parts)
+    left_rows, left_sums = counts.node_rows[node] - right_rows, sum(pick(counts.node_sums, node) - right_parts)
+    merits, node_sums = merit(left_sums, left_rows) + merit(right_sums, right_rows), sum(counts.node_sums)
 
     best = _first_best(merits, node, len(nodes))
-    gains = merits[best] - merit(counts.node_sums[node[best]], counts.node_rows[node[best]]) * (1 + 1e-14)
-    best = best[np.sort(np.argsort(-gains, kind="stable")[: np.count_nonzero(gains > 0)][:max_splits])]
+    gains = merits[best] - merit(node_sums[node[best]], counts.node_rows[node[best]]) * (1 + 1e-14)
+    best = best[gains > 0]
 
     cell, split = allowed[best], node[best]
     code, next_code = counts.cells[cell] & _CODE_MASK, counts.cells.take(cell + 1, mode="clip") & _CODE_MASK
     parents = nodes.copy()
-    parents["rows"], parents["value"] = counts.node_rows, counts.node_sums / np.maximum(counts.node_rows + penalty, 1)
+    parents["rows"], parents["value"] = counts.node_rows, node_sums / np.maximum(counts.node_rows + penalty, 1)
     parents["column"][split] = column[cell]
     parents["low"][split] = np.where(cell < ordered, (code + next_code - 1) // 2, code - 1)
     parents["high"][split] = np.where(cell < ordered, np.inf, code)
     children = leaves((left_child(nodes["id"][split])[:, None] + [0, 1]).ravel())
     children["rows"] = np.column_stack([left_rows[best], right_rows[best]]).ravel()
     children["value"] = np.column_stack([left_sums[best], right_sums[best]]).ravel() / (children["rows"] + penalty)
-    return parents, children
+    return Splits(parents, children, gains[gains > 0])
+
+
+def _add_up(keys: np.ndarray, parts: np.ndarray, size: int = 0) -> np.ndarray:
+    return np.array([np.bincount(keys, part, size) for part in parts], float)
 
 
 def _to_the_right(values: np.ndarray, node_totals: np.ndarray, series: np.ndarray, node: np.ndarray) -> np.ndarray:
     """What a split at each cell sends right: a number's higher bins, or a category's own cell."""
-    steps = -values[: len(series)]
+    steps = -values[..., : len(series)]
     firsts = np.flatnonzero(np.diff(series, prepend=-1))
-    steps[firsts] += node_totals[node[firsts]]
-    return np.concatenate([np.cumsum(steps), values[len(series) :]])
+    steps[..., firsts] += node_totals[..., node[firsts]]
+    return np.hstack([np.cumsum(steps, axis=-1), values[..., len(series) :]])
 
 
 def _first_best(merits: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:

@@ -1,6 +1,5 @@
 """What Spark learns about the training rows before any tree is grown."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,7 @@ from wattscreen.models.encoding import Categories
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.trees.blocks import Blocks
 from wattscreen.models.trees.nodes import is_leaf
-from wattscreen.models.trees.splits import Layout
+from wattscreen.models.trees.splits import ExactSums, Layout
 from wattscreen.operators.grouping import aggregate
 from wattscreen.runtime.session import run_together
 
@@ -28,17 +27,12 @@ def input_columns(inputs: ModelInputs, categories: Categories) -> list[str]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The encoded training rows.
-
-    Targets are rounded to multiples of ``step``, the finest power of two at which any sum of them is
-    exact in a double. Sums then do not depend on their order, and neither do the trees. The step is a
-    billionth of a typical target for a million rows, and a thousandth for a trillion.
-    """
+    """The encoded training rows, with their targets as they are."""
 
     design: DataFrame
     rows: int
     target_range: tuple[float, float]
-    step: float
+    sums: ExactSums
     categories: Categories
     layout: Layout
     edges: Mapping[int, np.ndarray] | None
@@ -47,22 +41,22 @@ class TrainingSet:
     def prepare(cls, train: DataFrame, inputs: ModelInputs, seed: int, bins: int | None) -> "TrainingSet":
         """Describe and encode the rows; with ``bins``, also find bin edges for the numeric inputs."""
         target = inputs.target
-        (rows, lowest, highest, squares), categories, edges = run_together(
+        (rows, lowest, highest), categories, edges = run_together(
             train.sparkSession,
-            train.selectExpr("count(*)", f"min({target})", f"max({target})", f"sum({target} * {target})").first,
+            train.selectExpr("count(*)", f"min({target})", f"max({target})").first,
             lambda: Categories.fit(train, inputs.categorical),
             lambda: bins and _bin_edges(train, inputs.numeric, bins),
         )
         if rows == 0:
             raise NotEnoughDataError("There are no rows to train on")
-        step = math.ldexp(1.0, math.frexp(math.sqrt(rows * squares))[1] - 51)
         design = categories.with_slots(train).selectExpr(
             *input_columns(inputs, categories),
-            f"rint({target} / {step!r}D) * {step!r}D AS target",
+            f"double({target}) AS target",
             f"xxhash64({seed}, postcode, {inputs.period}) AS row_hash",
         )
         layout = Layout(len(inputs.numeric), categories.sizes)
-        return cls(design, rows, (lowest, highest), step, categories, layout, edges)
+        sums = ExactSums.of(rows, max(-lowest, highest))
+        return cls(design, rows, (lowest, highest), sums, categories, layout, edges)
 
     def blocks(self) -> Blocks:
         """The rows packed for repeated passes."""

@@ -3,16 +3,18 @@
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattscreen.errors import MissingInputError
 from wattscreen.runtime.files import Location
-from wattscreen.runtime.session import is_local
+from wattscreen.runtime.session import is_local, map_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +56,13 @@ def materialised(df: DataFrame) -> Iterator[DataFrame]:
         Location(df.sparkSession, folder).remove()
 
 
+@contextmanager
+def all_materialised(frames: Sequence[DataFrame]) -> Iterator[list[DataFrame]]:
+    """``materialised`` for several tables, which are written side by side."""
+    with ExitStack() as stack:
+        yield map_together(frames[0].sparkSession, lambda df: stack.enter_context(materialised(df)), frames)
+
+
 def _stored_in(df: DataFrame, folder: str) -> DataFrame:
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
@@ -68,6 +77,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """Give every executor a value of bounded size for the duration of a block."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of settings or results as a table that lives in the plan and needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

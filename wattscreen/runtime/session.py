@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
