@@ -4,11 +4,13 @@ from functools import partial
 from importlib.resources import files
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.raw_data import write_raw_tables
 from tests.support import assert_same_rows, data_dir, plan_of, run_sql, started_early
 from wattscreen.plans.catalogue import jobs
 from wattscreen.plans.statements import statement
+from wattscreen.runtime.scratch import materialise
 
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if (files("wattscreen.plans") / "sql" / f"{name}.sql").is_file()]
@@ -27,12 +29,34 @@ DEFINED_WITHOUT_ROWS = [
 ]
 
 
+def assert_plain_plan(df):
+    plan = plan_of(df)
+    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def plans_of_all_writes_are_checked():
+    """A job that returns a stored table has done its work in the plans that it wrote."""
+
+    def checked(write):
+        def check_and_write(writer, *arguments, **options):
+            assert_plain_plan(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
+
+
 def check_job(spark, folder, name):
     """Run a job, hold it against its SQL, and return its number of rows."""
     result = JOBS[name](spark, folder)
     expected = run_sql(statement(name), folder)
     assert_same_rows(result, expected)
-    assert not [operator for operator in UNWANTED_OPERATORS if operator in plan_of(result)]
+    assert_plain_plan(result)
     return expected.num_rows
 
 
@@ -53,6 +77,12 @@ def without_rows(request, spark, tmp_path_factory):
     yield from started_early(request, test_job_matches_its_sql_without_consumption_rows, check)
 
 
+def test_a_cross_join_is_noticed_in_a_stored_step(spark, warehouse):
+    for store in (materialise, warehouse.table("pairs").publish):
+        with pytest.raises(AssertionError, match="BroadcastNestedLoopJoin"):
+            store(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_job_matches_its_sql_on_odd_rows(on_odd_rows, name):
     assert on_odd_rows[name].result() > 0

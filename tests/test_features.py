@@ -1,8 +1,11 @@
+import re
+
+import numpy as np
 import pytest
 
 from tests.raw_data import consumption
 from tests.support import assert_same_rows, plan_of, rows_of, table
-from wattscreen.operators import features, linking, reconciliation
+from wattscreen.operators import features, linking, profiling, reconciliation
 from wattscreen.operators.cleaning import clean_consumption, clean_deprivation, clean_directory
 from wattscreen.operators.grouping import one_row_per_key, without_conflicts
 from wattscreen.operators.joins import salted_join
@@ -72,6 +75,30 @@ def test_copies_on_every_side_are_counted_and_never_paired(spark):
     assert rows_of(counts.where("period = 'Overall'"), "england_rows", "feature_rows") == [(6 * copies**3, 4)]
 
 
+def test_box_figures_weigh_copies_without_pairing_them(spark):
+    others = [consumption(f"Q2 {number}AA", 2024, 10 * number**2) for number in range(1, 9)]
+    entries = [(row[1], *ENTRY[1:]) for number, row in enumerate(others, 1) for _ in range(number)]
+
+    def box(*tables):
+        counted = linking.link_deciles_counted(*cleaned(spark, *tables))
+        figures = profiling.box_stats(counted, "mean_kwh", ["imd_decile"])
+        return rows_of(figures, "records", "q1", "median", "q3", "outliers")
+
+    quartiles = np.quantile(np.repeat(np.arange(1, 9) ** 2, range(1, 9)), [0.25, 0.5, 0.75])
+    assert box(others, entries) == [(36, *quartiles, 0)]
+    hot = [*others, *history([2024]) * 5000], [*entries, *[ENTRY] * 5000], [RECORD] * 5000
+    assert box(*hot) == [(5000**3 + 36 * 5000, 2.4, 2.4, 2.4, 36 * 5000)]
+
+
+def test_a_postcode_that_is_hot_in_the_directory_is_linked_in_many_tasks(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = [consumption(CODE, 2024, 5), *(consumption(f"Q2 {number}", 2024, 5) for number in range(999))]
+    panel, directory, deprivation = cleaned(spark, rows, [ENTRY] * 9000)
+    linked = linking.link_all_countries(panel, directory.repartition(32), deprivation)
+    tasks = linked.selectExpr("spark_partition_id() AS task").toPandas()["task"]
+    assert len(tasks) == 9999 and tasks.value_counts(normalize=True).max() < 0.4
+
+
 @pytest.mark.parametrize("link", [linking.link_england, linking.link_england_counted, linking.link_all_countries])
 def test_a_hot_postcode_is_linked_in_many_tasks(spark, set_conf, link):
     set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
@@ -86,7 +113,15 @@ def test_salting_does_not_change_a_join(spark, how):
     keys = ["hot"] * 300 + ["hot, unknown"] * 300 + [None] * 300 + [str(number) for number in range(100)]
     rows = table(spark, "key string, place int", [(key, place % 7) for place, key in enumerate(keys)])
     lookup = table(spark, "key string, value int", [("hot", 1), ("hot", 1), ("hot", 2), (None, 3), ("5", 4), ("x", 5)])
-    assert rows_of(salted_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    for lookup_repeats in {False, how == "left"}:
+        salted = salted_join(rows, lookup, ["key"], how, lookup_repeats)
+        assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("build", [Views.features, Views.positional_lags])
+def test_features_shuffle_the_panel_once(spark, odd_dir, build):
+    above_the_panel = re.split(r"FileScan parquet \[outcode", plan_of(build(Views(spark, odd_dir))))[0]
+    assert "FileScan" not in above_the_panel and above_the_panel.count("Exchange") == 1
 
 
 def test_only_needed_years_and_columns_are_read(spark, odd_dir, set_conf):

@@ -9,9 +9,11 @@ import pytest
 from tests.raw_data import write_raw_csv_folder
 from tests.support import assert_same_rows, conformal_margin, plan_of, rows_of, run_sql
 from wattscreen import cli
+from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.bundle import Bundle
-from wattscreen.plans import deployment, forecasting, risk, screening, stages
+from wattscreen.plans import deployment, forecasting, risk, screening, stages, yearly
 from wattscreen.plans.statements import statement
+from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.warehouse import Warehouse
 
 MULTILINE = {"multiLine": "true"}
@@ -110,6 +112,28 @@ def test_training_on_a_sample_redoes_only_the_model_and_still_scores_everyone(fi
     assert explained.first().evaluated_rows == summary["records"].clip(upper=5).sum()
 
 
+def test_a_new_year_is_scored_by_the_old_and_the_new_bundle_and_survives_another_screen(finished, raw_dir, tmp_path):
+    copy = Warehouse(finished.spark, shutil.copytree(finished.root.path, str(tmp_path / "copy")))
+    later_dir = shutil.copytree(raw_dir, str(tmp_path / "raw"))
+    shutil.copy(f"{raw_dir}/electricity_2023.csv", f"{later_dir}/electricity_2025.csv")
+    scorings = yearly.retrain_with(copy, CsvFolder(copy.spark, later_dir, MULTILINE).consumption(2025))
+    [(*first, older), (*second, kept), (*third, newer)] = rows_of(
+        scorings.selectExpr("bundle_year", "target_year", "struct(training_rows, interval_threshold)").distinct()
+    )
+    assert (first, second, third) == ([2024, 2024], [2024, 2025], [2025, 2025]) and older == kept
+    before = finished.table(deployment.FOREST_SCORES).read(yearly.COMPARED_SCORES)
+    assert newer.training_rows == older.training_rows + before.count()
+    assert_same_rows(scorings.where("target_year = 2024").select(*before.columns), before)
+    assert copy.table(stages.ENGLAND_PANEL).manifest().partitions["year=2024"] == "v000001"
+    assert all(".zstd." in file for file in copy.table(stages.ENGLAND_PANEL).read().inputFiles())
+
+    screening.screen_areas(copy.spark, later_dir, copy.root.path, MULTILINE)
+    rebuilt = copy.table(deployment.FOREST_SCORES).read(["target_year", *before.columns])
+    assert_same_rows(scorings.where("bundle_year = 2025").select(*rebuilt.columns), rebuilt)
+    with pytest.raises(NotEnoughDataError, match="4 usable target years"):
+        yearly.last_two_years([2022, 2023, 2024])
+
+
 def test_a_run_stopped_in_its_fifth_stage_goes_on_from_there(spark, odd_dir, warehouse, monkeypatch):
     def stop(_):
         raise KeyboardInterrupt

@@ -8,9 +8,11 @@ from tests.raw_data import BOM, as_arrow, write_raw_csv_folder
 from tests.support import assert_same_rows, rows_of, table
 from wattscreen.errors import DataCheckError, MissingInputError
 from wattscreen.operators.cleaning import clean_consumption, clean_deprivation
+from wattscreen.operators.grouping import distinct_years
 from wattscreen.plans import deliveries, exploration, stages
 from wattscreen.plans.views import Views
 from wattscreen.runtime.scratch import materialise, shared_folder
+from wattscreen.sources.change_log import ChangeLog
 from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.raw import ELECTRICITY
 
@@ -29,6 +31,7 @@ def test_a_table_is_replaced_only_by_a_complete_checked_write(spark, warehouse):
     with pytest.raises(Exception, match="made-up crash"):
         stored.publish(rows.withColumn("value", F.raise_error("made-up crash").cast("double")), "year")
     assert_same_rows(stored.read(), rows)
+    assert stored.unused_versions() == []
     assert rows_of(stored.publish(stored.read().where("year = 2023"), "year")) == [("a", 2023, 1.0)]
 
 
@@ -44,6 +47,31 @@ def test_replacing_a_partition_leaves_the_other_files_untouched(spark, warehouse
         stored.replace_partitions(first.withColumn("value", F.lit("text")), [2024])
 
 
+def test_files_are_sorted_and_compressed_as_asked_also_in_later_partitions(spark, warehouse):
+    stored, names = warehouse.table("t"), [f"{number * 37 % 100:02d}" for number in range(100)]
+    stored.publish(table(spark, YEARLY, [(name, 2023, 1.0) for name in names]), "year", sort_by=["name"], codec="zstd")
+    files = stored.replace_partitions(table(spark, YEARLY, [(name, 2024, 1.0) for name in names]), [2024]).inputFiles()
+    assert len(files) == 6
+    for file in (pyarrow.parquet.ParquetFile(path.removeprefix("file://")) for path in files):
+        assert file.metadata.row_group(0).column(0).compression == "ZSTD"
+        assert file.read()["name"].to_pandas().is_monotonic_increasing
+
+
+def test_the_leftovers_of_a_killed_run_are_listed_and_never_read(spark, warehouse):
+    stored, rows = warehouse.table("t"), table(spark, YEARLY, [("a", 2024, 1.0)])
+    rows.union(rows).write.parquet((stored.folder / "v000001").path)
+    assert stored.manifest() is None
+    assert stored.publish(rows).count() == 1 and stored.unused_versions() == ["v000001"]
+
+
+def test_a_change_log_keeps_few_segments_and_skips_a_replayed_batch(spark, warehouse):
+    log = ChangeLog(warehouse.table("t"))
+    for batch in [0, 1, 1, *range(2, 9)]:
+        log.append(spark.range(batch, batch + 1), batch)
+        assert len(log.table.manifest().partitions) <= 3
+    assert rows_of(log.read()) == [(number,) for number in range(9)]
+
+
 def test_only_versions_written_by_the_same_object_are_ever_removed(spark, warehouse):
     rows = table(spark, YEARLY, [("a", 2024, 1.0)])
     warehouse.table("t").publish(rows)
@@ -96,6 +124,13 @@ def test_a_yearly_file_is_found_at_any_depth_and_read_by_its_headers(spark, tmp_
     ]
 
 
+def test_every_year_that_has_a_file_is_read(spark, tmp_path):
+    folder = write_raw_csv_folder(tmp_path)
+    (tmp_path / "Electricity 2025 (issued 20260301).csv").write_bytes((tmp_path / "electricity_2024.csv").read_bytes())
+    raw = CsvFolder(spark, folder).raw_inputs()
+    assert distinct_years(clean_consumption(raw.electricity)) == list(range(2019, 2026))
+
+
 def test_everything_that_a_csv_folder_lacks_is_named_at_once(spark, tmp_path):
     (tmp_path / "electricity_2019.csv").write_text("Postcode,Outcode\n")
     (tmp_path / "onspd.csv").write_text("pcds,lsoa11,ctry,oslaua,doterm\n")

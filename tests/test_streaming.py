@@ -1,11 +1,12 @@
 import random
+import re
 from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 
-from tests.raw_data import as_arrow, consumption, electricity_rows, revision_rows
-from tests.support import SPLIT_SMALL_SKEW, assert_same_rows, rows_of, run_sql
+from tests.raw_data import as_arrow, consumption, electricity_rows, revision, revision_rows
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 from wattscreen.plans.statements import statement
 from wattscreen.plans.views import Views
 from wattscreen.sources.raw import ELECTRICITY, REVISIONS
@@ -65,20 +66,50 @@ def test_arriving_rows_get_the_scores_of_the_batch_job(spark, warehouse, tmp_pat
     assert_same_rows(scoring.read_streamed_scores(warehouse), pyarrow.concat_tables([batch, batch]))
 
 
-def test_a_hot_postcode_among_the_arrivals_is_split(spark, warehouse, tmp_path, odd_dir, set_conf, capsys):
+def test_a_hot_postcode_among_the_arrivals_is_split_and_reads_one_bucket(spark, warehouse, odd_dir, set_conf):
     scoring.publish_history(warehouse, Views(spark, odd_dir).england_postcode_years())
-    hot = warehouse.table(scoring.SCORING_HISTORY).read().first().postcode
-    set_conf(SPLIT_SMALL_SKEW)
-    rows = [consumption(hot, 2024, total) for total in range(1, 3001)]
-    Feed(warehouse, tmp_path, ELECTRICITY, scoring.start_scoring).deliver(*[rows] * 4, files_per_batch=4).explain()
-    assert "skew=true" in capsys.readouterr().out
-    assert scoring.read_streamed_scores(warehouse).count() == 12_000
+    history = warehouse.table(scoring.SCORING_HISTORY)
+    arrivals = spark.range(12_000, numPartitions=32).selectExpr(f"'{history.read().first().postcode}' AS postcode")
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    joined = scoring.with_history(arrivals.checkpoint(), history)
+    tasks = joined.selectExpr("spark_partition_id() AS task").toPandas()["task"]
+    assert len(tasks) == 12_000 and tasks.value_counts(normalize=True).max() < 0.3
+    assert re.search(r"PartitionFilters: \[[^]]*bucket#\d+ = \d+", plan_of(joined))
+
+
+@pytest.mark.parametrize(
+    ("table", "start", "name", "rows", "late_row"),
+    [
+        (
+            ELECTRICITY,
+            alerts.start_drop_alerts,
+            alerts.DROP_ALERTS,
+            electricity_rows(),
+            consumption("QB2 1AB", 2025, 1),
+        ),
+        (
+            REVISIONS,
+            revisions.start_revision_upserts,
+            revisions.CURRENT_REVISIONS,
+            revision_rows(),
+            revision(10**6, 999, consumption("LATE", 2024, 1)),
+        ),
+    ],
+    ids=["alerts", "revisions"],
+)
+def test_a_batch_of_one_row_writes_one_row(spark, warehouse, tmp_path, table, start, name, rows, late_row):
+    feed = Feed(warehouse, tmp_path, table, start)
+    feed.deliver(rows)
+    before = set(warehouse.table(name).read().inputFiles())
+    feed.deliver([late_row])
+    after = set(warehouse.table(name).read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
 
 
 @pytest.mark.parametrize("disputed_year", [2022, 2023])
 def test_an_alert_is_raised_by_a_late_earlier_year_and_withdrawn_by_a_conflict(warehouse, tmp_path, disputed_year):
     def register():
-        return rows_of(warehouse.table(alerts.DROP_ALERTS).read(), "postcode", "year", "severity")
+        return rows_of(alerts.read_drop_alerts(warehouse), "postcode", "year", "severity")
 
     feed = Feed(warehouse, tmp_path, ELECTRICITY, alerts.start_drop_alerts)
     feed.deliver([consumption(code, 2023, 500) for code in ("A", "B", "GAP")] + [consumption("CALM", 2023, 990)])

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from wattscreen.errors import ScreeningError
 from wattscreen.operators.grouping import one_row_per_key
 from wattscreen.operators.profiling import feature_years
-from wattscreen.plans import deployment, exploration, risk, screening, sensitivity, stages, updates
+from wattscreen.plans import deployment, exploration, risk, screening, sensitivity, stages, updates, yearly
 from wattscreen.plans.catalogue import jobs, run_job
 from wattscreen.runtime.session import create_session
-from wattscreen.schema import PANEL_KEY
+from wattscreen.schema import PANEL_KEY, PANEL_YEARS
 from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming import alerts, ingest, revisions, scoring
@@ -30,9 +30,8 @@ STREAMS = {
 
 def screen(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """Go from raw CSV files to a saved model, national scores and reports."""
-    return screening.screen_areas(
-        warehouse.spark, arguments.raw_dir, arguments.output_dir, dict(arguments.csv), arguments.train_one_in
-    )
+    settings = dict(arguments.csv), arguments.train_one_in, arguments.test_years, arguments.require_years
+    return screening.screen_areas(warehouse.spark, arguments.raw_dir, arguments.output_dir, *settings)
 
 
 def screen_residuals(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
@@ -46,6 +45,12 @@ def add_year(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     return feature_years(updates.add_year(warehouse, raw, arguments.year))
 
 
+def retrain(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
+    """Add one year, score it with the saved model, then retrain, recalibrate and score it again."""
+    raw = CsvFolder(warehouse.spark, arguments.raw_dir, dict(arguments.csv)).consumption(arguments.year)
+    return yearly.retrain_with(warehouse, raw)
+
+
 def score(warehouse: Warehouse, arguments: argparse.Namespace) -> DataFrame:
     """Score one stored year with the saved model, and renew the national reports."""
     deployment.publish_forest_scores(warehouse, arguments.year)
@@ -106,9 +111,13 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    add(screen, raw_dir={}).add_argument("--train-one-in", type=int, metavar="N", help="learn from 1/N of postcodes")
+    screen_parser, years = add(screen, raw_dir={}), {"type": int, "nargs": "*", "metavar": "YEAR"}
+    screen_parser.add_argument("--train-one-in", type=int, metavar="N", help="learn from 1/N of postcodes")
+    screen_parser.add_argument("--test-years", **years, default=(), help="calibrate on these and score the last")
+    screen_parser.add_argument("--require-years", **years, default=PANEL_YEARS, help="fail if one has no file")
     add(screen_residuals, raw_dir={})
     add(add_year, year={"type": int}, raw_dir={})
+    add(retrain, year={"type": int}, raw_dir={})
     add(score, year={"type": int})
     add(profile)
     add(vary_weights)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattscreen.errors import NotEnoughDataError
 from wattscreen.functions.arithmetic import clamp
 from wattscreen.models.inputs import ModelInputs
-from wattscreen.operators.grouping import aggregate, stack
+from wattscreen.operators.grouping import aggregate, distinct_years, stack
 from wattscreen.operators.quantiles import quantile, summarise
 from wattscreen.runtime.scratch import literal_table
 from wattscreen.schema import TEST_YEARS
@@ -61,8 +61,30 @@ class Fold:
         )
 
 
+def usable_years(df: DataFrame, inputs: ModelInputs) -> list[int]:
+    """The years that have complete rows. All but the first can be test years."""
+    return distinct_years(inputs.complete_rows(df), inputs.period)
+
+
 def rolling_folds(df: DataFrame, inputs: ModelInputs, test_years: Sequence[int] = TEST_YEARS) -> list[Fold]:
     """One fold per test year over the complete rows, all learned in the same passes; none may be empty."""
+    if not test_years:
+        raise NotEnoughDataError("A backtest needs complete rows of two years at least")
+    folds = {fold.test_year: fold for fold in _learn_folds(df, inputs, test_years) if fold.test_rows}
+    if empty := [year for year in test_years if year not in folds]:
+        raise NotEnoughDataError(f"The folds for {empty} have no training rows or no test rows")
+    return [folds[year] for year in test_years]
+
+
+def fold_of_all_rows(df: DataFrame, inputs: ModelInputs, coming_year: int) -> Fold:
+    """The fold that trains on every year so far, for one that has no rows to test on yet."""
+    for fold in _learn_folds(df, inputs, [coming_year]):
+        return fold
+    raise NotEnoughDataError(f"There are no training rows before {coming_year}")
+
+
+def _learn_folds(df: DataFrame, inputs: ModelInputs, test_years: Sequence[int]) -> list[Fold]:
+    """The folds of those test years that have training rows."""
     rows = inputs.complete_rows(df)
     period = inputs.period
     members = rows.withColumn("test_year", F.explode(F.lit(list(test_years)))).where(f"{period} <= test_year")
@@ -76,9 +98,6 @@ def rolling_folds(df: DataFrame, inputs: ModelInputs, test_years: Sequence[int]
         test_rows=F.expr(f"count_if({period} = test_year)"),
         **{f"{name}_{end}": quantile(name, at) for name in inputs.clipped for end, at in CLIP_QUANTILES.items()},
     )
-    learned = {fold.test_year: fold for fold in figures.take(len(test_years)) if fold.train_rows and fold.test_rows}
-    if empty := [year for year in test_years if year not in learned]:
-        raise NotEnoughDataError(f"The folds for {empty} have no training rows or no test rows")
     return [
         Fold(
             rows,
@@ -88,7 +107,8 @@ def rolling_folds(df: DataFrame, inputs: ModelInputs, test_years: Sequence[int]
             fold.test_rows,
             {name: (fold[f"{name}_lower"], fold[f"{name}_upper"]) for name in inputs.clipped},
         )
-        for fold in map(learned.get, test_years)
+        for fold in figures.take(len(test_years))
+        if fold.train_rows
     ]
 
 

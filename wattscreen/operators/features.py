@@ -22,32 +22,26 @@ def history_years(target_years: Sequence[int]) -> list[int]:
     return sorted({year - lag for year in target_years for lag in (0, *LAGS)})
 
 
-def forecast_features(postcode_years: DataFrame, target_years: Sequence[int] = TARGET_YEARS) -> DataFrame:
+def forecast_features(postcode_years: DataFrame, target_years: Sequence[int] | None = TARGET_YEARS) -> DataFrame:
     """Each postcode-year that has a positive total and two consecutive, fully positive years before it.
 
     A row's own measures appear only as its target, so a model cannot see what it is to forecast.
+    With ``target_years`` of ``None``, every year that has such rows is a target year.
     """
-    known = without_conflicts(postcode_years).where(F.col("year").isin(history_years(target_years)))
-    lagged = known.withColumns(
-        {f"lag{lag}_{name}": _earlier(name, lag) for lag in LAGS for name in ("year", *MEASURES)}
-    )
-    eligible = lagged.where(
-        F.col("year").isin(list(target_years))
-        & (F.col("lag2_year") == F.col("year") - 2)
-        & all_positive(["total_kwh", *LAGGED_MEASURES])
-    )
-    return eligible.withColumnRenamed("year", "target_year").select(
-        *CONTEXT_COLUMNS,
-        F.col("total_kwh").alias("target_total_kwh"),
-        F.log1p("total_kwh").alias("target_log_total_kwh"),
-        F.col("lag1_total_kwh").alias("baseline_prediction_kwh"),
-        *LAGGED_MEASURES,
-        *(F.log1p(name).alias(f"log_{name}") for name in LOGGED_MEASURES),
-        *_prior_change("total_kwh", "prior_total_change_kwh", "prior_total_change_percent"),
-        *_prior_change("meters", "prior_meter_change", "prior_meter_change_percent"),
-        *_prior_change("mean_kwh", "prior_mean_change_kwh", "prior_mean_change_percent"),
-        F.try_divide("lag1_mean_kwh", "lag1_median_kwh").alias("lag1_mean_median_ratio"),
-    )
+    known, is_target = without_conflicts(postcode_years), F.lit(True)
+    if target_years is not None:
+        known = known.where(F.col("year").isin(history_years(target_years)))
+        is_target = F.col("year").isin(list(target_years))
+    eligible = _with_history(known.withColumn("target_year", F.col("year"))).where(is_target & (F.col("total_kwh") > 0))
+    targets = F.col("total_kwh").alias("target_total_kwh"), F.log1p("total_kwh").alias("target_log_total_kwh")
+    return eligible.select(*CONTEXT_COLUMNS, *targets, *_history_features())
+
+
+def upcoming_features(postcode_years: DataFrame, target_year: int) -> DataFrame:
+    """The features, without a target, of a year that is not published yet; its context is that of the year before."""
+    known = without_conflicts(postcode_years).where(F.col("year").isin([target_year - lag for lag in LAGS]))
+    eligible = _with_history(known.withColumn("target_year", F.col("year") + 1), years_ahead=1)
+    return eligible.select(*CONTEXT_COLUMNS, *_history_features())
 
 
 def next_year_baselines(postcode_years: DataFrame, target_year: int) -> DataFrame:
@@ -60,12 +54,15 @@ def next_year_baselines(postcode_years: DataFrame, target_year: int) -> DataFram
     return baselines.where("prior_total_change_percent IS NOT NULL")
 
 
-def positional_lags(postcode_years: DataFrame, unknown_decile: int = MIDDLE_DECILE) -> DataFrame:
-    """Each total beside the postcode's two previous records, however many years lie between them."""
+def positional_lags(
+    postcode_years: DataFrame, unknown_decile: int = MIDDLE_DECILE, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each total beside the postcode's two previous records that agree in ``within``, whatever the gaps in years."""
     lagged = without_conflicts(postcode_years).select(
+        *within,
         *PANEL_COLUMNS,
         F.coalesce("imd_decile", F.lit(unknown_decile)).alias("imd_decile"),
-        *(_earlier("total_kwh", lag).alias(f"lag{lag}_total") for lag in LAGS),
+        *(_earlier("total_kwh", lag, within).alias(f"lag{lag}_total") for lag in LAGS),
     )
     comparable = lagged.where(F.isnotnull("total_kwh") & F.isnotnull("lag1_total"))
     return comparable.withColumn("yoy_total", F.col("total_kwh") - F.col("lag1_total"))
@@ -78,8 +75,26 @@ def with_baseline_forecast(features: DataFrame) -> DataFrame:
     )
 
 
-def _earlier(name: str, records: int) -> Column:
-    return F.lag(name, records).over(Window.partitionBy("postcode").orderBy("year"))
+def _earlier(name: str, records: int, within: Sequence[str] = ()) -> Column:
+    return F.lag(name, records).over(Window.partitionBy(*within, "postcode").orderBy("year"))
+
+
+def _with_history(known: DataFrame, years_ahead: int = 0) -> DataFrame:
+    """The rows whose ``target_year``, so many years after their own, follows two fully positive years."""
+    lags = {f"lag{lag}_{name}": _earlier(name, lag - years_ahead) for lag in LAGS for name in ("year", *MEASURES)}
+    return known.withColumns(lags).where(F.expr("lag2_year = target_year - 2") & all_positive(LAGGED_MEASURES))
+
+
+def _history_features() -> list[Column | str]:
+    return [
+        F.col("lag1_total_kwh").alias("baseline_prediction_kwh"),
+        *LAGGED_MEASURES,
+        *(F.log1p(name).alias(f"log_{name}") for name in LOGGED_MEASURES),
+        *_prior_change("total_kwh", "prior_total_change_kwh", "prior_total_change_percent"),
+        *_prior_change("meters", "prior_meter_change", "prior_meter_change_percent"),
+        *_prior_change("mean_kwh", "prior_mean_change_kwh", "prior_mean_change_percent"),
+        F.try_divide("lag1_mean_kwh", "lag1_median_kwh").alias("lag1_mean_median_ratio"),
+    ]
 
 
 def _prior_change(measure: str, difference: str, percentage: str) -> tuple[Column, Column]:

@@ -54,6 +54,27 @@ def one_row_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return reduced.select(*key, "smallest.*", "copies", "conflicting")
 
 
+def one_row_per_postcode_year(panel: DataFrame, years: Sequence[int]) -> DataFrame:
+    """``one_row_per_key`` for these years of a panel, through one shuffle by postcode alone.
+
+    Each postcode has a fixed slot per year, so a hot one is still reduced before the shuffle, and the
+    joins and windows by postcode that follow need none of their own.
+    """
+    if not years:
+        return one_row_per_key(panel.limit(0), ["postcode", "year"])
+    row = f"struct({', '.join(name for name in panel.columns if name not in ('postcode', 'year'))})"
+
+    def slot(year: int) -> str:
+        in_year = f"FILTER (WHERE year = {year})"
+        smallest, largest, copies = f"min(row) {in_year}", f"max(row) {in_year}", f"count(*) {in_year}"
+        return f"struct({year} AS year, {smallest} AS row, {copies} AS copies, {smallest} != {largest} AS conflicting)"
+
+    rows = panel.where(F.col("year").isin(list(years))).selectExpr("postcode", "year", f"{row} AS row")
+    slots = aggregate(rows, ["postcode"], slots=F.expr(f"array({', '.join(map(slot, years))})"))
+    filled = slots.select("postcode", F.inline("slots")).where("copies > 0")
+    return filled.select("postcode", "year", "row.*", "copies", "conflicting")
+
+
 def without_conflicts(df: DataFrame) -> DataFrame:
     """The keys of ``one_row_per_key`` whose rows agree; the others count as absent."""
     return df.where("NOT conflicting").drop("copies", "conflicting")
@@ -96,9 +117,9 @@ def in_latest_period(df: DataFrame, period: str) -> DataFrame:
     return df.where(F.col(period) == F.lit(latest))
 
 
-def distinct_years(df: DataFrame) -> list[int]:
-    """The values of ``year``, for choosing partitions."""
-    years = [year for (year,) in df.select("year").distinct().take(MAX_YEARS + 1)]
+def distinct_years(df: DataFrame, column: str = "year") -> list[int]:
+    """The values of a column of years, for choosing partitions and folds."""
+    years = [year for (year,) in df.select(column).distinct().take(MAX_YEARS + 1)]
     if len(years) > MAX_YEARS:
         raise DataCheckError(f"The year column has more than {MAX_YEARS} values")
     return sorted(years)

@@ -83,17 +83,20 @@ def lower_bound(threshold: float) -> Column:
     return at_least(F.col("prediction_kwh") - threshold * F.expr(ERROR_SCALE), 0.0)
 
 
+def interval_bounds(threshold: float) -> dict[str, Column]:
+    """Both ends of the interval round ``prediction_kwh``, by name."""
+    return {
+        "lower_90_kwh": lower_bound(threshold),
+        "upper_90_kwh": F.col("prediction_kwh") + threshold * F.expr(ERROR_SCALE),
+    }
+
+
 def flag_anomalies(forecasts: DataFrame, threshold: float) -> DataFrame:
     """Add ``INTERVAL_COLUMNS`` and ``severity``, the relative distance beyond the interval.
 
     Both ends count as inside. A row without an actual value or a forecast gets nulls, not a verdict.
     """
-    bounded = forecasts.withColumns(
-        {
-            "lower_90_kwh": lower_bound(threshold),
-            "upper_90_kwh": F.col("prediction_kwh") + threshold * F.expr(ERROR_SCALE),
-        }
-    )
+    bounded = forecasts.withColumns(interval_bounds(threshold))
     below, above = F.expr("actual_kwh < lower_90_kwh"), F.expr("actual_kwh > upper_90_kwh")
     inside = F.expr("actual_kwh BETWEEN lower_90_kwh AND upper_90_kwh")
     beyond = F.expr(f"greatest(lower_90_kwh - actual_kwh, actual_kwh - upper_90_kwh) / {ERROR_SCALE}")

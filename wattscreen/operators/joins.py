@@ -1,13 +1,13 @@
 """Joins with a guard: on the size of what is broadcast, on hot keys, or on repeated keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattscreen.functions.arithmetic import all_of, literal_map
+from wattscreen.functions.arithmetic import all_of, any_null, literal_map
 from wattscreen.operators.checks import require_unique
 from wattscreen.runtime.scratch import literal_table, materialise
 from wattscreen.runtime.session import run_together, shuffle_partitions
@@ -27,11 +27,15 @@ class GroupFigures:
     is_small: bool
 
     @classmethod
-    def compute(cls, figures: DataFrame, by: Sequence[str]) -> "GroupFigures":
-        """Keep up to ``MAX_BROADCAST_GROUPS`` rows at hand, and store any more than that."""
-        rows = figures.take(MAX_BROADCAST_GROUPS + 1)
+    def compute(cls, figures: DataFrame, by: Sequence[str], many: bool = False) -> "GroupFigures":
+        """Keep up to ``MAX_BROADCAST_GROUPS`` rows at hand, and store any more than that.
+
+        Where there may be ``many`` groups, they are stored first, so that they are computed only once.
+        """
+        stored = materialise(figures) if many else None
+        rows = (stored or figures).take(MAX_BROADCAST_GROUPS + 1)
         if len(rows) > MAX_BROADCAST_GROUPS:
-            return cls(materialise(figures), by, is_small=False)
+            return cls(stored or materialise(figures), by, is_small=False)
         return cls(literal_table(figures.sparkSession, rows, figures.schema), by, is_small=True)
 
     def attach_to(self, df: DataFrame) -> DataFrame:
@@ -50,32 +54,66 @@ class GroupFigures:
         return df.join(F.broadcast(groups) if self.is_small else groups, same_group, "left").drop(*names.values())
 
 
-def attach(df: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
+def attach(df: DataFrame, figures: DataFrame, by: Sequence[str], many: bool = False) -> DataFrame:
     """Compute per-group figures once and add them to the rows of their group."""
-    return GroupFigures.compute(figures, by).attach_to(df)
+    return GroupFigures.compute(figures, by, many).attach_to(df)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", lookup_repeats: bool = False
+) -> DataFrame:
     """An inner, left or anti join that deals the hot keys of ``rows`` out over several tasks.
 
     A first pass counts the rows per hash bucket of the key. Only the lookup rows of hot buckets are
     copied, more often the hotter the bucket. The salt is the row's partition, which also separates
     equal rows and stays the same when a task is retried. Milder skew is left to adaptive execution.
+    That cannot split the right side of a left join; with ``lookup_repeats``, its hot keys are dealt out too.
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
-    sizes = rows.rollup(bucket.alias("bucket")).count().orderBy(F.desc("count")).take(HOT_ONE_IN)
-    all_rows, tasks = sizes[0]["count"] if sizes else 0, 4 * shuffle_partitions(rows.sparkSession)
-    hot = {
+    hot, hot_in_lookup = run_together(
+        rows.sparkSession, lambda: _hot_values(rows, bucket), lambda: lookup_repeats and _hot_keys(lookup, key, bucket)
+    )
+    on = list(key)
+    if hot:
+        rows, lookup = _deal_and_copy(rows, lookup, "salt", _salts(hot, bucket))
+        on.append("salt")
+    if not hot_in_lookup:
+        return rows.join(lookup, on, how).drop("salt")
+    salts = _salts(hot_in_lookup, _identity(key))
+    lookup, rows = _deal_and_copy(lookup.withColumn("matched", F.lit(True)), rows, "lookup_salt", salts)
+    # Such a key is sure to have a match, so a copy of its row that finds none under its own salt must go.
+    joined = rows.join(lookup, [*on, "lookup_salt"], how).where(F.isnotnull("matched") | (salts == 1))
+    return joined.drop("salt", "lookup_salt", "matched")
+
+
+def _hot_values(df: DataFrame, value: Column) -> dict[int, int]:
+    """The values that hold more than their share of the rows, each with the number of tasks that it needs."""
+    sizes = df.rollup(value.alias("value")).count().orderBy(F.desc("count")).take(HOT_ONE_IN + 1)
+    all_rows, tasks = sizes[0]["count"] if sizes else 0, 4 * shuffle_partitions(df.sparkSession)
+    return {
         number: math.ceil(tasks * size / all_rows)
         for number, size in sizes
         if number is not None and size * min(HOT_ONE_IN, tasks) > all_rows
     }
-    if not hot:
-        return rows.join(lookup, list(key), how)
-    salts = F.coalesce(F.try_element_at(literal_map(hot), bucket.cast("int")), F.lit(1))
-    dealt = rows.withColumn("salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*key, "salt"], how).drop("salt")
+
+
+def _hot_keys(df: DataFrame, key: Sequence[str], bucket: Column) -> dict[int, int]:
+    """``_hot_values`` of single keys, which only the rows of hot buckets are counted for."""
+    buckets = list(_hot_values(df, bucket))
+    return _hot_values(df, F.when(bucket.isin(buckets), _identity(key))) if buckets else {}
+
+
+def _identity(key: Sequence[str]) -> Column:
+    return F.when(~any_null(key), F.xxhash64(*key))
+
+
+def _salts(hot: Mapping[int, int], value: Column) -> Column:
+    return F.coalesce(F.try_element_at(literal_map(hot).cast("map<bigint, int>"), value), F.lit(1))
+
+
+def _deal_and_copy(dealt: DataFrame, copied: DataFrame, name: str, salts: Column) -> tuple[DataFrame, DataFrame]:
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return dealt.withColumn(name, F.spark_partition_id() % salts), copied.withColumn(name, every_salt)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, key: Sequence[str], names: tuple[str, str]) -> DataFrame:

@@ -14,9 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattscreen.functions.postcodes import collapsed_sector
-from wattscreen.operators.grouping import count_copies, one_row_per_key
+from wattscreen.operators.grouping import (
+    aggregate,
+    count_copies,
+    distinct_years,
+    one_row_per_key,
+    one_row_per_postcode_year,
+)
 from wattscreen.operators.joins import salted_join
-from wattscreen.schema import ENGLAND_COLUMNS, IMD_COLUMNS, PANEL_COLUMNS, PANEL_KEY
+from wattscreen.schema import ENGLAND_COLUMNS, IMD_COLUMNS, PANEL_COLUMNS
 
 
 def england_lookup(directory: DataFrame) -> DataFrame:
@@ -42,13 +48,23 @@ def link_all_countries(
 ) -> DataFrame:
     """Every panel row with its small area and deprivation, which are null where unknown.
 
-    Rows match only if they also agree in the columns ``within``.
+    Rows match only if they also agree in the columns ``within``. Finding the hot keys of both sides reads
+    the inputs several times, so they should be stored.
     """
-    areas = directory.select(*within, "postcode", "lsoa11cd").join(deprivation, [*within, "lsoa11cd"], "left")
-    linked = salted_join(panel, areas, [*within, "postcode"], "left")
+    areas = salted_join(directory.select(*within, "postcode", "lsoa11cd"), deprivation, [*within, "lsoa11cd"], "left")
+    linked = salted_join(panel, areas, [*within, "postcode"], "left", lookup_repeats=True)
     return linked.select(*within, *PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
 
 
+def link_deciles_counted(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
+    """The rows of ``link_all_countries`` that have an ``imd_decile``, each standing for ``copies`` equal ones."""
+    entries = count_copies(directory.select("postcode", "lsoa11cd"), "entries")
+    records = count_copies(deprivation.select("lsoa11cd", "imd_decile").dropna(), "records")
+    areas = entries.join(records, "lsoa11cd")
+    deciles = aggregate(areas, ["postcode", "imd_decile"], copies=F.expr("sum(entries * records)"))
+    return salted_join(panel, deciles, ["postcode"])
+
+
 def unlinked(panel: DataFrame) -> DataFrame:
     """The columns of ``link_all_countries`` for a panel that has no lookups."""
     return panel.selectExpr(
@@ -56,26 +72,33 @@ def unlinked(panel: DataFrame) -> DataFrame:
     )
 
 
-def england_postcode_years(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
-    """``one_row_per_key`` of ``link_england``, without ever multiplying rows."""
-    return _postcode_years(panel, england_lookup(directory), deprivation, "inner")
+def england_postcode_years(
+    panel: DataFrame, directory: DataFrame, deprivation: DataFrame, years: Sequence[int] | None = None
+) -> DataFrame:
+    """``one_row_per_key`` of ``link_england`` for these years or all, without ever multiplying rows."""
+    return _postcode_years(panel, england_lookup(directory), deprivation, "inner", years)
 
 
-def all_postcode_years(panel: DataFrame, directory: DataFrame, deprivation: DataFrame) -> DataFrame:
-    """``one_row_per_key`` of ``link_all_countries``, without ever multiplying rows."""
+def all_postcode_years(
+    panel: DataFrame, directory: DataFrame, deprivation: DataFrame, years: Sequence[int] | None = None
+) -> DataFrame:
+    """``one_row_per_key`` of ``link_all_countries`` for these years or all, without ever multiplying rows."""
     entries = directory.select("postcode", "lsoa11cd")
-    return _postcode_years(panel, entries, deprivation.select("lsoa11cd", *IMD_COLUMNS), "left")
+    return _postcode_years(panel, entries, deprivation.select("lsoa11cd", *IMD_COLUMNS), "left", years)
 
 
-def _postcode_years(panel: DataFrame, entries: DataFrame, deprivation: DataFrame, how: str) -> DataFrame:
+def _postcode_years(
+    panel: DataFrame, entries: DataFrame, deprivation: DataFrame, how: str, years: Sequence[int] | None
+) -> DataFrame:
     """Linked rows of a postcode-year agree exactly when its panel rows agree and its areas do.
 
-    Both sides of the last join grow with the postcodes, so it is a sort-merge join, and the lag
-    windows that follow reuse its partitioning. The sector follows from the postcode and skips the shuffles.
+    Both sides of the last join grow with the postcodes, so it is a sort-merge join. It and the lag windows that
+    follow reuse the panel's one shuffle, by postcode. The sector follows from the postcode and skips that.
     """
     areas = entries.join(one_row_per_key(deprivation, ["lsoa11cd"]), "lsoa11cd", how)
     areas = one_row_per_key(areas, ["postcode"]).withColumnsRenamed({"copies": "links", "conflicting": "several_areas"})
-    linked = one_row_per_key(panel.drop("sector"), PANEL_KEY).join(areas.hint("merge"), "postcode", how)
+    reduced = one_row_per_postcode_year(panel.drop("sector"), distinct_years(panel) if years is None else years)
+    linked = reduced.join(areas.hint("merge"), "postcode", how)
     derived = {
         "sector": collapsed_sector("postcode"),
         "copies": F.expr("copies * coalesce(links, 1)"),

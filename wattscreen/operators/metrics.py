@@ -12,18 +12,26 @@ from wattscreen.schema import OVERALL
 METRIC_COLUMNS = ("test_rows", "mae", "rmse", "mape_percent", "smape_percent", "r2")
 METRIC_LABELS = {"mae": "MAE", "rmse": "RMSE", "mape_percent": "MAPE", "smape_percent": "sMAPE"}
 RANKED_METRICS = {"mae": "mae_rank", "rmse": "rmse_rank", "mape_percent": "mape_rank"}
+SMALLEST_DIVISOR = 1e-9
 
 
-def error_metrics(actual: str = "actual_kwh", forecast: str = "prediction_kwh") -> dict[str, Column]:
-    """Aggregates for ``METRIC_COLUMNS``. Rows with a zero divisor take no part in a percentage error."""
+def error_metrics(
+    actual: str = "actual_kwh", forecast: str = "prediction_kwh", min_divisor: float = 0.0
+) -> dict[str, Column]:
+    """Aggregates for ``METRIC_COLUMNS``.
+
+    The divisors of the percentage errors are at least ``min_divisor``. Rows where that leaves 0 take no part in them.
+    """
     error = f"abs({actual} - {forecast})"
     mean_square = f"avg({error} * {error})"
+    size = f"greatest(abs({actual}), {min_divisor!r}D)"
+    sizes = f"greatest(abs({actual}) + abs({forecast}), {min_divisor!r}D)"
     return {
         "test_rows": F.count(actual),
         "mae": F.expr(f"avg({error})"),
         "rmse": F.expr(f"sqrt({mean_square})"),
-        "mape_percent": F.expr(f"100 * avg(try_divide({error}, abs({actual})))"),
-        "smape_percent": F.expr(f"100 * avg(try_divide(2 * {error}, abs({actual}) + abs({forecast})))"),
+        "mape_percent": F.expr(f"100 * avg(try_divide({error}, {size}))"),
+        "smape_percent": F.expr(f"100 * avg(try_divide(2 * {error}, {sizes}))"),
         "r2": F.when(varies(actual), F.expr(f"1 - try_divide({mean_square}, var_pop({actual}))")),
     }
 
@@ -34,9 +42,10 @@ def metrics_by_fold(forecasts: DataFrame, forecast: str = "prediction_kwh", **ex
     return aggregate(folds, ["test_year"], **error_metrics(forecast=forecast), **extra)
 
 
-def improvement_over_baseline(forecasts: DataFrame) -> DataFrame:
+def improvement_over_baseline(forecasts: DataFrame, min_divisor: float = 0.0) -> DataFrame:
     """Per fold and metric, by what percentage the forecast beats the baseline on the same rows."""
-    baseline, model = error_metrics(forecast="baseline_prediction_kwh"), error_metrics()
+    baseline = error_metrics(forecast="baseline_prediction_kwh", min_divisor=min_divisor)
+    model = error_metrics(min_divisor=min_divisor)
     pairs = (
         F.struct(F.lit(label).alias("metric"), baseline[name].alias("baseline_value"), model[name].alias("model_value"))
         for name, label in METRIC_LABELS.items()
@@ -53,9 +62,9 @@ def improvement_over_baseline(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def yearly_improvement(forecasts: DataFrame) -> DataFrame:
+def yearly_improvement(forecasts: DataFrame, min_divisor: float = 0.0) -> DataFrame:
     """``improvement_over_baseline`` for each ``target_year`` of a flagged or scored table."""
-    errors = improvement_over_baseline(forecasts.withColumnRenamed("target_year", "test_year"))
+    errors = improvement_over_baseline(forecasts.withColumnRenamed("target_year", "test_year"), min_divisor)
     return errors.where(F.col("test_year") != OVERALL)
 
 

@@ -17,7 +17,8 @@ from wattscreen.operators.grouping import (
 )
 from wattscreen.operators.joins import GroupFigures, attach
 from wattscreen.operators.quantiles import median, quantile, summarise
-from wattscreen.operators.ranking import top_rows
+from wattscreen.operators.ranking import counted_quantiles, top_rows
+from wattscreen.runtime.scratch import materialise
 from wattscreen.schema import OVERALL, PANEL_KEY
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
@@ -175,22 +176,23 @@ def consumption_histograms(panel: DataFrame, cut_at: float = 0.99) -> DataFrame:
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """Quartiles, whiskers and the number of outliers of a column's non-null values, per group."""
-    values = df.select(*by, F.col(value).alias("value")).where("value IS NOT NULL")
-    quartiles = summarise(values, by, q1=quantile("value", 0.25), median=median("value"), q3=quantile("value", 0.75))
+    """Quartiles, whiskers and the number of outliers of a column's non-null values, counted or not, per group."""
+    known = df.withColumnRenamed(value, "value").where("value IS NOT NULL")
+    values = materialise(aggregate(known, [*by, "value"], copies=F.sum(copies_of(df))))
+    quartiles = counted_quantiles(values, "value", by, q1=0.25, median=0.5, q3=0.75)
     reach = WHISKER_REACH * F.expr("q3 - q1")
     within = F.col("value").between(F.col("q1") - reach, F.col("q3") + reach)
     ordinary = F.when(within, F.col("value"))
     return aggregate(
         attach(values, quartiles, by),
         by,
-        records=F.count("*"),
+        records=F.sum("copies"),
         lower_whisker=F.min(F.least(ordinary, "q1")),
         q1=F.max("q1"),
         median=F.max("median"),
         q3=F.max("q3"),
         upper_whisker=F.max(F.greatest(ordinary, "q3")),
-        outliers=F.count_if(~within),
+        outliers=F.sum(F.when(within, 0).otherwise(F.col("copies"))),
     )
 
 

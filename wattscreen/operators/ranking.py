@@ -56,7 +56,7 @@ def with_average_rank(df: DataFrame, value: str, by: Sequence[str] = ()) -> Data
     A value that many rows share gets a slice of its own, whose rank follows from the counts alone, so
     its rows are dealt out over all tasks. So are the rows without a value, whose rank is null.
     """
-    steps = min(max(4 * shuffle_partitions(df.sparkSession), MIN_SLICES), MAX_SLICES)
+    steps = _slices(df)
     counted = _with_slice_counts(_sliced_by_value(df, value, steps), by, mixed=varies(value))
     mixed = F.col("mixed")
     salt = F.when(mixed, 0).otherwise(F.pmod(F.xxhash64(*df.columns), F.lit(steps)))
@@ -74,6 +74,24 @@ def with_approximate_rank(df: DataFrame, value: str) -> DataFrame:
     return counted.select(*df.columns, rank.alias("rank"), "ranked_rows")
 
 
+def counted_quantiles(counted: DataFrame, value: str, by: Sequence[str], **fractions: float) -> DataFrame:
+    """Exact, linearly interpolated quantiles of each group's distinct values, which each stand for ``copies`` rows."""
+    sliced = _with_slice_counts(_sliced_by_value(counted, value, _slices(counted)), by, F.sum("copies"))
+    through = F.col("rows_before") + F.sum("copies").over(Window.partitionBy(*by, "slice").orderBy(value))
+
+    def quantile(fraction: float) -> Column:
+        position = (F.col("ranked_rows") - 1) * fraction
+        lower, upper = (F.min(F.when(F.col("through") > whole(position), F.col(value))) for whole in (F.floor, F.ceil))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
+
+    figures = {name: quantile(fraction) for name, fraction in fractions.items()}
+    return aggregate(sliced.withColumn("through", through), by, **figures)
+
+
+def _slices(df: DataFrame) -> int:
+    return min(max(4 * shuffle_partitions(df.sparkSession), MIN_SLICES), MAX_SLICES)
+
+
 def _sliced_by_value(df: DataFrame, value: str, steps: int) -> DataFrame:
     """Number slices in value order: one for each estimated quantile, one for the values between two."""
     grid = for_sketching(df).agg(sketch_grid(f"double({value})", steps, 4 * steps)).first()[0] or []
@@ -83,12 +101,14 @@ def _sliced_by_value(df: DataFrame, value: str, steps: int) -> DataFrame:
     return slicer.transform(df.withColumn("sliced_value", F.col(value) + 0.0)).drop("sliced_value")
 
 
-def _with_slice_counts(sliced: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
+def _with_slice_counts(
+    sliced: DataFrame, by: Sequence[str], rows: Column | None = None, **figures: Column
+) -> DataFrame:
     """Add the rows in the slice, in the group's earlier slices, and in all of them."""
     key = [*by, "slice"]
     slices = Window.partitionBy(*by).orderBy("slice")
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = aggregate(sliced, key, slice_rows=F.count("slice"), **figures).withColumns(
+    counts = aggregate(sliced, key, slice_rows=F.count("slice") if rows is None else rows, **figures).withColumns(
         {
             "rows_before": F.sum("slice_rows").over(slices) - F.col("slice_rows"),
             "ranked_rows": F.sum("slice_rows").over(all_slices),

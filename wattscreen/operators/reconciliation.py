@@ -11,17 +11,20 @@ from wattscreen.functions.arithmetic import percent, total
 from wattscreen.functions.geography import UNMATCHED, country_name
 from wattscreen.functions.postcodes import SUBTOTAL_LABEL
 from wattscreen.operators.cleaning import standardise_consumption
-from wattscreen.operators.grouping import aggregate, count_copies, with_total_group
+from wattscreen.operators.grouping import aggregate, copies_of, count_copies, stack, with_total_group
 from wattscreen.operators.linking import england_lookup
 from wattscreen.operators.ranking import number_report
 from wattscreen.schema import OVERALL
 
 
 def compare_counts(expected: DataFrame, actual: DataFrame, by: str) -> DataFrame:
-    """The rows of two tables per value of ``by`` and overall, with the difference."""
-    sides = expected.selectExpr(by, "true AS expected").unionByName(actual.selectExpr(by, "false AS expected"))
+    """The rows of two tables, counted or not, per value of ``by`` and overall, with the difference."""
+    sides = stack(
+        aggregate(side, [by], copies=F.sum(copies_of(side))).withColumn("expected", F.lit(is_expected))
+        for side, is_expected in ((expected, True), (actual, False))
+    )
     counts = aggregate(
-        with_total_group(count_copies(sides), by, OVERALL),
+        with_total_group(sides, by, OVERALL),
         [by],
         expected_rows=total(F.expr("if(expected, copies, 0)")),
         actual_rows=total(F.expr("if(NOT expected, copies, 0)")),

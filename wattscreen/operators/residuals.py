@@ -1,5 +1,7 @@
 """The simpler screen: residuals standardised within their area, blended into a national percentile."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ DROP_CUTOFF = -2.5
 # The shares of the residual, the yearly change and deprivation in the raw risk.
 RESIDUAL_WEIGHT, CHANGE_WEIGHT, DEPRIVATION_WEIGHT = 0.6, 0.3, 0.1
 
-SCREENED_COLUMNS = ("postcode", "year", "outward", "total_kwh", "yoy_total", "imd_decile", "prediction_kwh")
+SCREENED_COLUMNS = ("postcode", "year", "outward", "sector", "total_kwh", "yoy_total", "imd_decile", "prediction_kwh")
 
 
 def with_zscores(df: DataFrame, by: list[str], **values: Column) -> DataFrame:
@@ -23,7 +25,8 @@ def with_zscores(df: DataFrame, by: list[str], **values: Column) -> DataFrame:
     means = {f"{name}_mean": F.avg(value) for name, value in values.items()}
     spreads = {f"{name}_spread": spread(value) for name, value in values.items()}
     zscores = {name: F.try_divide(value - F.col(f"{name}_mean"), f"{name}_spread") for name, value in values.items()}
-    return attach(df, aggregate(df, by, **means, **spreads), by).withColumns(zscores).drop(*means, *spreads)
+    moments = aggregate(df, by, **means, **spreads)
+    return attach(df, moments, by, many=bool(by)).withColumns(zscores).drop(*means, *spreads)
 
 
 def flag_low_residuals(forecasts: DataFrame, area: str = "outward", cutoff: float = DROP_CUTOFF) -> DataFrame:
@@ -34,7 +37,7 @@ def flag_low_residuals(forecasts: DataFrame, area: str = "outward", cutoff: floa
 
 
 def with_percentile_risk(flagged: DataFrame, exact: bool = True) -> DataFrame:
-    """Add ``risk_raw`` and its percentile, 0 to 100, among all rows that have one."""
+    """Add ``risk_raw`` and its percentile, 0 to 100, among all rows that have one. ``flagged`` should be stored."""
     terms = with_zscores(flagged, [], change_z=F.col("yoy_total"), deprivation_z=F.expr("11 - double(imd_decile)"))
     raw = (
         -RESIDUAL_WEIGHT * F.col("resid_z")
@@ -46,14 +49,14 @@ def with_percentile_risk(flagged: DataFrame, exact: bool = True) -> DataFrame:
     return ranked.select(*blended.columns, percent("rank", "ranked_rows").alias("risk_percentile"))
 
 
-def top_of_latest_year(ranked: DataFrame, count: int = 50) -> DataFrame:
-    """The latest year's rows with the highest risk percentile."""
+def top_of_latest_year(ranked: DataFrame, count: int = 50, tie_breaks: Sequence[str] = ()) -> DataFrame:
+    """The latest year's rows with the highest risk percentile; ties go by postcode and then by ``tie_breaks``."""
     latest = in_latest_period(ranked, "year").where("risk_percentile IS NOT NULL")
-    return top_rows(latest, [F.desc("risk_percentile"), F.asc("postcode")], count)
+    return top_rows(latest, [F.desc("risk_percentile"), *map(F.asc, ["postcode", *tie_breaks])], count)
 
 
-def drop_register(flagged: DataFrame) -> DataFrame:
+def drop_register(flagged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every flagged drop of all years, with the figures needed to follow it up."""
     return flagged.where("anomaly_drop").select(
-        "year", "postcode", "outward", "resid_z", "residual_kwh", "prediction_kwh", "total_kwh", "imd_decile"
+        *keep, "year", "postcode", "outward", "resid_z", "residual_kwh", "prediction_kwh", "total_kwh", "imd_decile"
     )

@@ -13,6 +13,7 @@ from wattscreen.operators.quantiles import median, quantile, summarise
 from wattscreen.operators.ranking import with_average_rank, with_row_number
 from wattscreen.operators.risk import BANDS, COMPONENTS, Weights, risk_band
 
+TOP_PERCENT = 5
 EQUAL_WEIGHTS = "Equal weights"
 # Equal weights, and half the weight on each component in turn.
 SCENARIOS = {
@@ -29,19 +30,22 @@ def weighted_score(weights: Weights) -> Column:
     return clamp(100.0 * blend, 0.0, 100.0)
 
 
-def scenario_scores(scored: DataFrame, scenarios: Mapping[str, Weights] = SCENARIOS) -> DataFrame:
-    """One row per scenario and postcode that has a score."""
+def scenario_scores(
+    scored: DataFrame, scenarios: Mapping[str, Weights] = SCENARIOS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per scenario and postcode that has a score, with the scored table's columns in ``keep``."""
     variants = (
         F.struct(F.lit(name).alias("scenario"), weighted_score(weights).alias("scenario_score"))
         for name, weights in scenarios.items()
     )
-    rows = scored.select("postcode", "high_priority_warning", F.inline(F.array(*variants)))
+    rows = scored.select("postcode", "high_priority_warning", *keep, F.inline(F.array(*variants)))
     return rows.where("scenario_score IS NOT NULL").select(
         "scenario",
         "postcode",
         "scenario_score",
         risk_band(F.col("scenario_score")).alias("scenario_band"),
         "high_priority_warning",
+        *keep,
     )
 
 
@@ -92,12 +96,16 @@ def rank_correlation(scores: DataFrame, scenarios: Sequence[str] = tuple(SCENARI
     return matrix.select("postcodes", F.inline("cells")).select("scenario_a", "scenario_b", "postcodes", "spearman")
 
 
-def top_list_stability(scores: DataFrame, baseline: str = EQUAL_WEIGHTS, top_percent: int = 5) -> DataFrame:
+def with_top_list(scores: DataFrame, name: str, top_percent: int = TOP_PERCENT) -> DataFrame:
+    """Mark that share, rounded up, of each scenario's highest scores; ties go to the smaller postcode."""
+    numbered = with_row_number(scores, [F.desc("scenario_score"), F.asc("postcode")], "position", ["scenario"])
+    return numbered.select(*scores.columns, F.expr(f"100 * (position - 1) < {top_percent} * ranked_rows").alias(name))
+
+
+def top_list_stability(scores: DataFrame, baseline: str = EQUAL_WEIGHTS, top_percent: int = TOP_PERCENT) -> DataFrame:
     """How far each scenario's top list overlaps the baseline's, and how many warnings it captures."""
-    numbered = with_row_number(
-        scores.drop("scenario_band"), [F.desc("scenario_score"), F.asc("postcode")], "position", ["scenario"]
-    )
-    listed = numbered.withColumn("in_top", F.expr(f"100 * (position - 1) < {top_percent} * ranked_rows"))
+    needed = scores.select("scenario", "postcode", "scenario_score", "high_priority_warning")
+    listed = with_top_list(needed, "in_top", top_percent)
     in_baseline = F.bool_or(F.col("in_top") & (F.col("scenario") == baseline)).over(Window.partitionBy("postcode"))
     counts = aggregate(
         listed.where("in_top OR high_priority_warning").withColumn("in_baseline", in_baseline),

@@ -19,6 +19,7 @@ from wattscreen.plans import (
     screening,
     sensitivity,
     updates,
+    yearly,
 )
 from wattscreen.sources.warehouse import Warehouse
 
@@ -35,6 +36,7 @@ JOB_MODULES = (
     deployment,
     residuals,
     updates,
+    yearly,
     screening,
 )
 

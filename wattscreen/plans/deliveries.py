@@ -1,11 +1,17 @@
 """Jobs for the folders of CSV files that local senders hand in."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattscreen.operators import deliveries
+from wattscreen.operators.features import positional_lags
+from wattscreen.operators.grouping import one_row_per_key
+from wattscreen.plans.residuals import publish_residual_screen
 from wattscreen.plans.stages import publish_linked_panel
 from wattscreen.runtime.scratch import materialise
 from wattscreen.runtime.session import run_together
+from wattscreen.schema import PANEL_KEY
 from wattscreen.sources.raw import DELIVERED_FILES
 from wattscreen.sources.warehouse import Warehouse
 
@@ -38,10 +44,22 @@ def ingest_delivered_files(spark: SparkSession, data_dir: str, output_dir: str |
 def link_delivered_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the delivered panel with deprivation from each delivery's own lookups, where it has them."""
     warehouse, files = Warehouse(spark, output_dir), DELIVERED_FILES.read(spark, data_dir)
-    panel, lookups = run_together(
-        spark,
-        lambda: materialise(deliveries.delivered_panel(files)),
-        lambda: materialise(deliveries.choose_lookups(files)),
-    )
+    return _publish_links(warehouse, files, lambda: materialise(deliveries.delivered_panel(files)))
+
+
+def screen_residuals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Go from the delivered folders to one residual risk ranking of all their postcode-years.
+
+    Missing years, unusable files and absent lookups are reported, and the job goes on without them.
+    """
+    warehouse, files = Warehouse(spark, output_dir), DELIVERED_FILES.read(spark, data_dir)
+    linked = _publish_links(warehouse, files, lambda: ingest_delivered_files(spark, data_dir, warehouse.root.path))
+    postcode_years = one_row_per_key(linked, [*deliveries.DELIVERY, *PANEL_KEY])
+    lags = warehouse.table("delivered_lags").publish(positional_lags(postcode_years, within=deliveries.DELIVERY))
+    return publish_residual_screen(warehouse, lags, deliveries.DELIVERY)
+
+
+def _publish_links(warehouse: Warehouse, files: DataFrame, store_panel: Callable[[], DataFrame]) -> DataFrame:
+    panel, lookups = run_together(warehouse.spark, store_panel, lambda: materialise(deliveries.choose_lookups(files)))
     warehouse.report("unusable_lookups").publish(deliveries.unusable_lookups(lookups))
     return publish_linked_panel(warehouse, deliveries.link_deliveries(panel, lookups), "delivered_linked_panel")

@@ -35,7 +35,7 @@ def panel_profile_report(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """National consumption per year, with the changes from year to year."""
-    return profiling.yearly_trends(Views(spark, data_dir).panel)
+    return profiling.yearly_trends(materialise(Views(spark, data_dir).panel.drop("outward", "sector")))
 
 
 def england_yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,8 @@ def consumption_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def decile_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of mean consumption per deprivation decile in the latest year."""
     panel, directory, deprivation = Views(spark, data_dir).panel_and_lookups()
-    latest = linking.link_all_countries(in_latest_period(panel, "year"), directory, deprivation)
-    values = materialise(latest.where("imd_decile IS NOT NULL").select("imd_decile", "year", "mean_kwh"))
-    return profiling.box_stats(values, "mean_kwh", ["imd_decile", "year"])
+    counted = linking.link_deciles_counted(in_latest_period(panel, "year"), directory, deprivation)
+    return profiling.box_stats(counted, "mean_kwh", ["imd_decile", "year"])
 
 
 def decile_shares(spark: SparkSession, data_dir: str) -> DataFrame:

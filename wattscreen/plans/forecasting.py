@@ -36,9 +36,11 @@ def validated_folds(warehouse: Warehouse, features: DataFrame, test_years: Seque
     return run_together(warehouse.spark, validate, lambda: rolling_folds(features, FORECAST_INPUTS, test_years))[1]
 
 
-def publish_forest_backtest(warehouse: Warehouse, features: DataFrame) -> Backtest:
+def publish_forest_backtest(
+    warehouse: Warehouse, features: DataFrame, test_years: Sequence[int] = TEST_YEARS
+) -> Backtest:
     """Backtest the selected forest, store its forecasts, and report its errors beside the baseline's."""
-    result = backtest(methods.SELECTED_FOREST, validated_folds(warehouse, features))
+    result = backtest(methods.SELECTED_FOREST, validated_folds(warehouse, features, test_years))
     forecasts = result.forecasts().select(*FORECAST_COLUMNS)
 
     def report_errors() -> None:

@@ -101,10 +101,12 @@ def rolling_conformal_forest(spark: SparkSession, data_dir: str, output_dir: str
     return calibrated.by_role()
 
 
-def calibrate_stored_backtest(warehouse: Warehouse, features: DataFrame) -> CalibratedForecasts:
-    """Calibrate on the forest's published backtest forecasts."""
+def calibrate_stored_backtest(
+    warehouse: Warehouse, features: DataFrame, test_year: int = SCORING_YEAR
+) -> CalibratedForecasts:
+    """Calibrate on the forest's published backtest forecasts of the years before ``test_year``."""
     forecasts = with_feature_context(warehouse.table(FOREST_FORECASTS).read(FORECAST_COLUMNS), features)
-    return CalibratedForecasts.fit(materialise(forecasts))
+    return CalibratedForecasts.fit(materialise(forecasts), test_year)
 
 
 def publish_intervals(warehouse: Warehouse, name: str, calibrated: CalibratedForecasts) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattscreen.operators import cleaning, linking
 from wattscreen.plans import stages
 from wattscreen.plans.views import Views
+from wattscreen.runtime.scratch import all_materialised
 from wattscreen.sources.warehouse import Warehouse
 
 
@@ -25,13 +26,14 @@ def prepare_deprivation(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def build_england_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the panel's English rows with geography and deprivation: the basis of all modelling."""
-    return stages.publish_england_panel(Warehouse(spark, output_dir), *Views(spark, data_dir).panel_and_lookups())
+    with all_materialised(Views(spark, data_dir).panel_and_lookups()) as cleaned:
+        return stages.publish_england_panel(Warehouse(spark, output_dir), *cleaned)
 
 
 def attach_deprivation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the whole panel with deprivation where it is known, and report how often that is."""
-    linked = linking.link_all_countries(*Views(spark, data_dir).panel_and_lookups())
-    return stages.publish_linked_panel(Warehouse(spark, output_dir), linked)
+    with all_materialised(Views(spark, data_dir).panel_and_lookups()) as cleaned:
+        return stages.publish_linked_panel(Warehouse(spark, output_dir), linking.link_all_countries(*cleaned))
 
 
 def build_forecast_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

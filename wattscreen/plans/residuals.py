@@ -1,5 +1,7 @@
 """Jobs of the simpler screen, which covers all countries and needs no consecutive years."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from wattscreen.operators.grouping import aggregate, stack_named
 from wattscreen.operators.joins import attach
 from wattscreen.operators.metrics import error_metrics
 from wattscreen.plans.views import Views
-from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.scratch import materialise, materialised
 from wattscreen.schema import PANEL_KEY, TEST_YEARS
 from wattscreen.sources.warehouse import Warehouse
 
@@ -22,7 +24,7 @@ def outward_zscores(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Each change from the previous total as a z-score within its outward code; drops are written as a report."""
     flagged = _flagged_changes(spark, data_dir)
     Warehouse(spark, output_dir).report("drop_register").publish(residuals.drop_register(flagged))
-    return flagged
+    return flagged.drop("sector")
 
 
 def drop_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,8 @@ def approx_percentile_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_percentile_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 postcodes of the latest year with the highest risk percentile."""
     top = residuals.top_of_latest_year(residuals.with_percentile_risk(_flagged_changes(spark, data_dir)))
-    return top.select("position", *PANEL_KEY, "outward", "resid_z", "yoy_total", "imd_decile", "risk_percentile")
+    figures = ("resid_z", "yoy_total", "imd_decile", "risk_percentile")
+    return top.select("position", *PANEL_KEY, "outward", "sector", *figures)
 
 
 def backtest_same_year_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,41 +61,51 @@ def backtest_same_year_model(spark: SparkSession, data_dir: str, output_dir: str
 
 def residual_risk_screen(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all postcode-years by the residuals of one boosted model; report the top 50 and all drops."""
-    return publish_residual_screen(Warehouse(spark, output_dir), _lags(spark, data_dir))
+    return publish_residual_screen(Warehouse(spark, output_dir), _lags(spark, data_dir)).drop("sector")
 
 
-def publish_same_year_backtest(warehouse: Warehouse, lags: DataFrame) -> DataFrame:
+def publish_same_year_backtest(
+    warehouse: Warehouse, lags: DataFrame, test_years: Sequence[int] = TEST_YEARS
+) -> DataFrame:
     """Backtest the same-year model on stored positional lags, and report its errors and the baseline's."""
-    boosted = backtest(SAME_YEAR_TREES, rolling_folds(lags, SAME_YEAR_INPUTS)).forecasts()
+    boosted = backtest(SAME_YEAR_TREES, rolling_folds(lags, SAME_YEAR_INPUTS, test_years)).forecasts()
     forecasts = {
         "baseline": lags.selectExpr("year AS test_year", "total_kwh AS actual_kwh", f"lag1_total AS {RAW_PREDICTION}"),
         "boosted_trees": boosted.select("test_year", "actual_kwh", RAW_PREDICTION),
     }
-    tested = stack_named(forecasts, "model").where(F.col("test_year").isin(list(TEST_YEARS)))
+    tested = stack_named(forecasts, "model").where(F.col("test_year").isin(list(test_years)))
     errors = aggregate(tested, ["test_year", "model"], **error_metrics(forecast=RAW_PREDICTION))
     report = errors.select("test_year", "model", "test_rows", "mae", "rmse").orderBy("test_year", "model")
     return warehouse.report("same_year_metrics").publish(report)
 
 
-def publish_residual_screen(warehouse: Warehouse, lags: DataFrame) -> DataFrame:
-    """Fit one boosted model on stored positional lags, and publish the ranking that its residuals give."""
-    rows = RESIDUAL_SCREEN_INPUTS.complete_rows(lags)
+def publish_residual_screen(warehouse: Warehouse, lags: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Fit one boosted model on stored positional lags, and publish the ranking that its residuals give.
+
+    ``within`` names further columns of the key, where the same postcode may come from several senders.
+    """
+    rows, key = RESIDUAL_SCREEN_INPUTS.complete_rows(lags), [*within, *PANEL_KEY]
     fitted = SAME_YEAR_TREES.fit(rows, RESIDUAL_SCREEN_INPUTS).predict(rows)
-    forecasts = fitted.withColumnRenamed(RAW_PREDICTION, "prediction_kwh").select(*residuals.SCREENED_COLUMNS)
-    flagged = residuals.flag_low_residuals(materialise(forecasts))
-    ranked = warehouse.table("residual_risk").publish(residuals.with_percentile_risk(flagged))
+    forecasts = fitted.withColumnRenamed(RAW_PREDICTION, "prediction_kwh").select(*within, *residuals.SCREENED_COLUMNS)
+    ranked = warehouse.table("residual_risk").publish(residuals.with_percentile_risk(_flagged(forecasts)))
     reports = warehouse.publish_reports(
-        top_risk_latest_year=lambda: residuals.top_of_latest_year(ranked), drop_register=residuals.drop_register(ranked)
+        top_risk_latest_year=lambda: residuals.top_of_latest_year(ranked, tie_breaks=within),
+        drop_register=residuals.drop_register(ranked, within),
     )
-    listed = reports["top_risk_latest_year"].select(*PANEL_KEY, F.lit(True).alias("in_top_50"))
-    return attach(ranked, listed, PANEL_KEY).fillna({"in_top_50": False})
+    listed = reports["top_risk_latest_year"].select(*key, F.lit(True).alias("in_top_50"))
+    return attach(ranked, listed, key).fillna({"in_top_50": False})
 
 
 def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialise(Views(spark, data_dir).positional_lags().drop("sector"))
+    return materialise(Views(spark, data_dir).positional_lags())
+
+
+def _flagged(forecasts: DataFrame) -> DataFrame:
+    """Stored after the join with their areas' moments, which the passes of a ranking then need not repeat."""
+    with materialised(forecasts) as stored:
+        return materialise(residuals.flag_low_residuals(stored))
 
 
 def _flagged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = RESIDUAL_SCREEN_INPUTS.complete_rows(Views(spark, data_dir).positional_lags())
-    forecasts = rows.withColumnRenamed("lag1_total", "prediction_kwh").select(*residuals.SCREENED_COLUMNS)
-    return residuals.flag_low_residuals(materialise(forecasts))
+    return _flagged(rows.withColumnRenamed("lag1_total", "prediction_kwh").select(*residuals.SCREENED_COLUMNS))

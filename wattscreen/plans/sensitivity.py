@@ -1,26 +1,29 @@
 """Jobs that test whether the screening's conclusions survive other weights."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscreen.operators import sensitivity
+from wattscreen.operators import reports, sensitivity
 from wattscreen.operators.checks import require_none
-from wattscreen.operators.risk import SCORE_TOLERANCE, Weights
+from wattscreen.operators.risk import COMPONENTS, SCORE_TOLERANCE, Weights
+from wattscreen.plans.deployment import score_population
 from wattscreen.plans.views import Views
 from wattscreen.runtime.scratch import literal_table
 from wattscreen.sources.warehouse import Warehouse
 
 WEIGHTS_SCHEMA = "scenario string, deprivation_weight double, drop_weight double, decline_weight double"
+EXPLAINING_COLUMNS = ("imd_decile", "actual_kwh", "prediction_kwh", "lower_90_kwh", *COMPONENTS, "risk_score")
 
 
-def publish_sensitivity(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
+def publish_sensitivity(warehouse: Warehouse, scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Store an equal-weight scored table's scores under every scenario, and write the robustness reports."""
     gaps = scored.select("postcode", F.abs(sensitivity.weighted_score(Weights()) - F.col("risk_score")).alias("gap"))
     largest = gaps.agg(F.max("gap").alias("gap"), F.max_by("postcode", "gap").alias("postcode"))
     require_none(largest, F.col("gap") >= SCORE_TOLERANCE, "Equal weights do not reproduce the risk score")
-    scores = warehouse.table("scenario_scores").publish(sensitivity.scenario_scores(scored))
+    scores = warehouse.table("scenario_scores").publish(sensitivity.scenario_scores(scored, keep=keep))
     weights = [(name, *map(float, astuple(shares))) for name, shares in sensitivity.SCENARIOS.items()]
     warehouse.publish_reports(
         scenario_weights=literal_table(warehouse.spark, weights, WEIGHTS_SCHEMA),
@@ -29,6 +32,7 @@ def publish_sensitivity(warehouse: Warehouse, scored: DataFrame) -> DataFrame:
         scenario_rank_correlation=lambda: sensitivity.rank_correlation(scores),
         top_list_stability=lambda: sensitivity.top_list_stability(scores),
         priority_contrast=lambda: sensitivity.priority_contrast(scores),
+        driver_summary=lambda: reports.driver_summary(scored),
     )
     return scores
 
@@ -38,6 +42,15 @@ def scenario_scores(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish_sensitivity(Warehouse(spark, output_dir), Views(spark, data_dir).baseline_scores(context=()))
 
 
+def forest_scenario_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same for the deployed forest's stored scores, with what explains each and whether it is in the top 5%."""
+    warehouse = Warehouse(spark, output_dir)
+    scores = publish_sensitivity(warehouse, score_population(spark, data_dir, warehouse.root.path), EXPLAINING_COLUMNS)
+    verdict = ("high_priority_warning", "scenario_score", "scenario_band")
+    explained = scores.select("scenario", "postcode", *EXPLAINING_COLUMNS, *verdict)
+    return sensitivity.with_top_list(explained, "in_top_list")
+
+
 def scenario_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the scores under each weighting."""
     return sensitivity.score_distribution(_scores(spark, data_dir))

@@ -1,19 +1,19 @@
 """The stages from raw rows to scores. Each publishes one table, with its checks and reports."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import any_of
 from wattscreen.operators import linking, profiling, quality, reconciliation
 from wattscreen.operators.checks import require_none, require_unique
 from wattscreen.operators.features import forecast_features
-from wattscreen.operators.grouping import aggregate, stack_named
+from wattscreen.operators.grouping import MAX_YEARS, aggregate, stack_named
 from wattscreen.operators.risk import audit_scores
-from wattscreen.runtime.scratch import cached
-from wattscreen.schema import FEATURE_KEY, PANEL_KEY
-from wattscreen.sources.warehouse import Warehouse
+from wattscreen.runtime.scratch import cached, literal_table
+from wattscreen.schema import FEATURE_KEY, PANEL_KEY, TARGET_YEARS
+from wattscreen.sources.warehouse import Check, Warehouse
 
 PANEL = "panel"
 DIRECTORY = "directory"
@@ -40,9 +40,22 @@ def require_same_counts(cleaned: DataFrame, stored: DataFrame) -> None:
     require_none(counts, F.col("difference") != 0, "The stored panel's rows differ from the cleaned rows")
 
 
+def counted_while_written(cleaned: DataFrame) -> tuple[DataFrame, Check]:
+    """The rows to write, and a ``require_same_counts`` for them that needs no second pass over the raw files."""
+    counter = Observation()
+
+    def check(stored: DataFrame) -> None:
+        years = [(year, int(rows)) for year, rows in counter.get.get("years") or ()]
+        require_same_counts(literal_table(stored.sparkSession, years, "year int, copies bigint"), stored)
+
+    # With a bin for every value, a histogram is an exact count by value.
+    return cleaned.observe(counter, F.histogram_numeric("year", F.lit(MAX_YEARS)).alias("years")), check
+
+
 def publish_panel(warehouse: Warehouse, panel: DataFrame) -> DataFrame:
     """Store the panel by year; it replaces the earlier one only if no row went missing."""
-    return warehouse.table(PANEL).publish(panel, "year", check=lambda stored: require_same_counts(panel, stored))
+    rows, check = counted_while_written(panel)
+    return warehouse.table(PANEL).publish(rows, "year", check)
 
 
 def publish_directory(warehouse: Warehouse, directory: DataFrame) -> DataFrame:
@@ -66,8 +79,13 @@ def publish_deprivation(warehouse: Warehouse, deprivation: DataFrame) -> DataFra
 def publish_england_panel(
     warehouse: Warehouse, panel: DataFrame, directory: DataFrame, deprivation: DataFrame
 ) -> DataFrame:
-    """Store the linked panel by year, and report whether linking lost or multiplied rows."""
-    stored = warehouse.table(ENGLAND_PANEL).publish(linking.link_england(panel, directory, deprivation), "year")
+    """Store the linked panel by year, and report whether linking lost or multiplied rows.
+
+    The inputs are read several times, so they should be stored. Sorted files compress well, and a
+    reader of one postcode can skip most of each.
+    """
+    linked = linking.link_england(panel, directory, deprivation)
+    stored = warehouse.table(ENGLAND_PANEL).publish(linked, "year", sort_by=PANEL_KEY, codec="zstd")
 
     def repeated_keys() -> DataFrame:
         audits = {
@@ -98,10 +116,13 @@ def require_unique_features(features: DataFrame) -> None:
     require_unique(features, FEATURE_KEY, "The feature table")
 
 
-def publish_features(warehouse: Warehouse, postcode_years: DataFrame) -> DataFrame:
+def publish_features(
+    warehouse: Warehouse, postcode_years: DataFrame, target_years: Sequence[int] | None = TARGET_YEARS
+) -> DataFrame:
     """Store the features by target year, and report their size, their nulls and the conflicts left out."""
     with cached(postcode_years) as known:
-        stored = warehouse.table(FEATURES).publish(forecast_features(known), "target_year", require_unique_features)
+        features = forecast_features(known, target_years)
+        stored = warehouse.table(FEATURES).publish(features, "target_year", require_unique_features)
         warehouse.publish_reports(
             conflicting_postcode_years=known.where("conflicting").select(*PANEL_KEY),
             feature_rows=lambda: aggregate(stored, ["target_year"], feature_rows=F.count("*")),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattscreen.models.calibration import FORECAST_VALUES, CalibratedForecasts
 from wattscreen.operators import cleaning, linking
-from wattscreen.operators.features import forecast_features, positional_lags, with_baseline_forecast
+from wattscreen.operators.features import forecast_features, history_years, positional_lags, with_baseline_forecast
+from wattscreen.operators.grouping import distinct_years
 from wattscreen.runtime.scratch import materialise
 from wattscreen.runtime.session import run_together
 from wattscreen.schema import CHANGE_PERCENTS, CONTEXT_COLUMNS, FEATURE_KEY, TARGET_YEARS, TEST_YEARS
@@ -29,6 +30,11 @@ class Views:
         """The stacked yearly files."""
         return ELECTRICITY.read(self.spark, self.data_dir)
 
+    @cached_property
+    def years(self) -> list[int]:
+        """The years that have a file."""
+        return distinct_years(self.raw_consumption, "file_year")
+
     @cached_property
     def panel(self) -> DataFrame:
         """The postcode-by-year panel."""
@@ -52,17 +58,17 @@ class Views:
         """The England panel with a ``copies`` column in place of multiplied rows."""
         return linking.link_england_counted(*self.panel_and_lookups())
 
-    def england_postcode_years(self) -> DataFrame:
-        """The England panel reduced to one row per postcode and year."""
-        return linking.england_postcode_years(*self.panel_and_lookups())
+    def england_postcode_years(self, years: Sequence[int] | None = None) -> DataFrame:
+        """The England panel reduced to one row per postcode and year, for these years or all."""
+        return linking.england_postcode_years(*self.panel_and_lookups(), years or self.years)
 
     def features(self, target_years: Sequence[int] = TARGET_YEARS) -> DataFrame:
         """The feature table; years that these target years do not need are not read."""
-        return forecast_features(self.england_postcode_years(), target_years)
+        return forecast_features(self.england_postcode_years(history_years(target_years)), target_years)
 
     def positional_lags(self) -> DataFrame:
         """The simpler lag features of all countries."""
-        return positional_lags(linking.all_postcode_years(*self.panel_and_lookups()))
+        return positional_lags(linking.all_postcode_years(*self.panel_and_lookups(), self.years))
 
     def baseline_forecasts(
         self, target_years: Sequence[int] = TEST_YEARS, context: Sequence[str] = FULL_CONTEXT

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,6 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
-    def file_size(self) -> int:
-        """The size in bytes of the file here; 0 for a folder."""
-        status = self._system.getFileStatus(self._path)
-        return 0 if status.isDirectory() else status.getLen()
-
     def fingerprint(self) -> str:
         """A text that changes when the file here is rewritten, or the folder's files change in number or size."""
         status, content = self._system.getFileStatus(self._path), self._system.getContentSummary(self._path)
@@ -87,13 +83,27 @@ class Location:
         self._system.mkdirs(self._path)
         return self.uri()
 
-    def create_temporary_folder(self) -> None:
-        """Make a new folder that is removed again when the application ends."""
+    def create_new_folder(self) -> None:
+        """Make a folder where there is nothing yet."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already")
         self._system.mkdirs(self._path)
+
+    def create_temporary_folder(self) -> None:
+        """Make a new folder that is removed again when the application ends."""
+        self.create_new_folder()
         self._system.deleteOnExit(self._path)
 
+    @contextmanager
+    def new_folder_kept_on_success(self) -> Iterator[None]:
+        """Make a new folder for a block to fill, and remove it again if the block does not reach its end."""
+        self.create_new_folder()
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise
+
     def remove(self) -> None:
         """Remove a folder that the caller made itself earlier in this run."""
         self._system.cancelDeleteOnExit(self._path)

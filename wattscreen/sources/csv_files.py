@@ -33,6 +33,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_YEAR = re.compile(r"(?<![0-9])(?:19|20)[0-9]{2}(?![0-9])")
 _GLOB_CHARACTERS = re.compile(r"[\[\]{}*?\\]")
 
 
@@ -41,18 +42,29 @@ class CsvFolder:
     """CSV files at any depth of a folder, found by their names and read by their headers.
 
     ``options`` go to Spark's CSV reader: ``sep``, ``encoding``, or ``multiLine`` for files with line
-    breaks inside values, at the price that such files cannot be split among tasks.
+    breaks inside values, at the price that such files cannot be split among tasks. ``required_years``
+    must each have a consumption file; the files of any other years are read too.
     """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] | None = None
+    required_years: Sequence[int] = PANEL_YEARS
 
     @cached_property
     def files(self) -> list[Entry]:
         """All CSV files, by path."""
         return sorted(Location(self.spark, self.path).walk(".csv"))
 
+    @cached_property
+    def years(self) -> list[int]:
+        """The required years, and the first year in the name of every consumption file."""
+        names = (file.name for file in self.files if CONSUMPTION_NAME_WORD in file.name.lower())
+        years = {*self.required_years, *(int(match[0]) for match in map(_YEAR.search, names) if match)}
+        if not years:
+            raise MissingInputError(f"no CSV file has {CONSUMPTION_NAME_WORD!r} and a year in its name")
+        return sorted(years)
+
     def read(self, name_words: Sequence[str], rules: HeaderRules, required: Collection[str] | None = None) -> DataFrame:
         """The rules' fields, as text, from the first file whose name has all the words.
 
@@ -73,15 +85,16 @@ class CsvFolder:
         rows = self.read([CONSUMPTION_NAME_WORD, str(year)], CONSUMPTION_HEADERS, required)
         return rows.withColumn("file_year", F.lit(year))
 
-    def yearly_headers(self, years: Sequence[int] = PANEL_YEARS) -> DataFrame:
+    def yearly_headers(self) -> DataFrame:
         """Each year with the list of its consumption file's headers."""
 
         def headers(year: int) -> tuple[int, list[str]]:
             return year, self._open(self._first_named([CONSUMPTION_NAME_WORD, str(year)])).columns
 
-        return literal_table(self.spark, map_together(self.spark, headers, years), "year int, headers array<string>")
+        rows = map_together(self.spark, headers, self.years)
+        return literal_table(self.spark, rows, "year int, headers array<string>")
 
-    def raw_inputs(self, years: Sequence[int] = PANEL_YEARS) -> RawInputs:
+    def raw_inputs(self) -> RawInputs:
         """All inputs of a screening run. One error names every absent file and column."""
 
         def attempt(read: Callable[[], DataFrame]) -> DataFrame | MissingInputError:
@@ -94,7 +107,7 @@ class CsvFolder:
         reads = [
             partial(self.read, DIRECTORY_NAME_WORDS, DIRECTORY_HEADERS),
             partial(self.read, DEPRIVATION_NAME_WORDS, DEPRIVATION_HEADERS),
-            *(partial(self.consumption, year) for year in years),
+            *(partial(self.consumption, year) for year in self.years),
         ]
         results = map_together(self.spark, attempt, reads)
         if problems := [str(result) for result in results if isinstance(result, MissingInputError)]:

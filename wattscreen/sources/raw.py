@@ -11,8 +11,6 @@ from wattscreen.operators.checks import require_columns
 from wattscreen.runtime.files import Location
 from wattscreen.runtime.session import map_together
 
-BYTES_PER_CLEANING_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class RawTable:
@@ -30,15 +28,7 @@ class RawTable:
         location = Location(spark, self.path(data_dir))
         if not location.exists():
             raise MissingInputError(f"The raw table {self.name} is not at {location.path}")
-        rows = require_columns(spark.read.parquet(location.path), self.schema.names, self.name)
-        return _spread_small_file(rows, location)
-
-
-def _spread_small_file(rows: DataFrame, location: Location) -> DataFrame:
-    """Use every core for a file too small to be split that often: cleaning costs far more than reading."""
-    shares = round(location.file_size() / BYTES_PER_CLEANING_TASK)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(shares, cores)) if 2 < shares <= 2 * cores else rows
+        return require_columns(spark.read.parquet(location.path), self.schema.names, self.name)
 
 
 def _columns(*text: str, **typed: DataType) -> StructType:

@@ -3,13 +3,13 @@
 Spark's overwrite mode deletes the old rows before it has the new ones. Here every write goes to a new
 numbered folder, ``tables/<name>/v000007``, and takes effect only when a small manifest is put beside
 the rows, after any check has passed. Readers take the highest version that has a manifest, so
-whatever a stopped run left behind is never read.
+whatever a killed run left behind is never read. A write that fails or is interrupted removes its own folder.
 """
 
 import logging
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,8 @@ class Manifest:
     partition_column: str | None
     partitions: dict[str, str]
     notes: dict[str, Any]
+    sort_by: Sequence[str] = ()
+    codec: str | None = None
 
 
 class StoredTable:
@@ -95,25 +97,30 @@ class StoredTable:
         partition_by: str | None = None,
         check: Check | None = None,
         notes: Mapping[str, Any] | None = None,
+        sort_by: Sequence[str] = (),
+        codec: str | None = None,
     ) -> DataFrame:
-        """Replace the table and return it as stored. ``check`` sees the stored rows and may veto them."""
-        return self._write(rows, partition_by, {}, check, notes)
+        """Replace the table and return it as stored. ``check`` sees the stored rows and may veto them.
+
+        Each file is sorted by ``sort_by`` and compressed by ``codec``, by default the session's.
+        """
+        return self._write(rows, Manifest("", {}, partition_by, {}, dict(notes or {}), sort_by, codec), check)
 
     def replace_partitions(
         self, rows: DataFrame, values: Iterable[int], check: Check | None = None, notes: Mapping[str, Any] | None = None
     ) -> DataFrame:
-        """Replace only the partitions with these values by ``rows``; the others keep their files.
+        """Replace only the partitions with these values by ``rows``, sorted and compressed like the others.
 
-        Stored columns that ``rows`` lacks are null in them; any other difference is an error.
+        Those keep their files. A column that only one side has is null in the other; another type is an error.
         """
         current = self.required_manifest()
         types = {field.name: field.dataType.simpleString() for field in StructType.fromJson(current.schema)}
-        if current.partition_column is None or not set(rows.dtypes) <= types.items():
+        if current.partition_column is None or any(types.setdefault(name, kind) != kind for name, kind in rows.dtypes):
             raise DataCheckError(f"{self.folder.path} is not a partitioned table with the columns {rows.dtypes}")
         rows = rows.selectExpr(*(name if name in rows.columns else f"NULL::{types[name]} AS {name}" for name in types))
         replaced = {f"{current.partition_column}={value}" for value in values}
         kept = {name: version for name, version in current.partitions.items() if name not in replaced}
-        return self._write(rows, current.partition_column, kept, check, notes)
+        return self._write(rows, replace(current, partitions=kept, notes=dict(notes or {})), check)
 
     def issue_receipt(self, content: Any) -> None:
         """Note, once, that all the work that goes with the current version is done."""
@@ -142,27 +149,27 @@ class StoredTable:
         names = (entry.name for entry in self.folder.entries() if _VERSION_NAME.fullmatch(entry.name))
         return sorted(names, key=lambda name: int(name[1:]))
 
-    def _write(
-        self,
-        rows: DataFrame,
-        column: str | None,
-        kept: Mapping[str, str],
-        check: Check | None,
-        notes: Mapping[str, Any] | None,
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, draft: Manifest, check: Check | None) -> DataFrame:
+        """Write a new version and complete the draft of its manifest, which lists the partitions that are kept."""
         version = f"v{max((int(name[1:]) for name in self._versions()), default=0) + 1:06d}"
-        target = self.folder / version
-        rows.write.save(target.path, self._format, "errorifexists", column, **_WRITE_OPTIONS[self._format])
-        self._written_here.add(version)
-        entries = target.entries() if column else []
-        written = {entry.name: version for entry in entries if entry.name.startswith(f"{column}=")}
-        if strays := sorted(written.keys() & kept.keys()):
-            raise DataCheckError(f"Rows for {strays} lie outside the partitions being replaced in {self.folder.path}")
-        manifest = Manifest(version, rows.schema.jsonValue(), column, {**kept, **written}, dict(notes or {}))
-        stored = self.read_version(manifest)
-        if check:
-            check(stored)
+        target, column = self.folder / version, draft.partition_column
+        if draft.sort_by:
+            rows = rows.sortWithinPartitions(*dict.fromkeys(filter(None, [column, *draft.sort_by])))
+        options = _WRITE_OPTIONS[self._format] | ({"compression": draft.codec} if draft.codec else {})
+        with target.new_folder_kept_on_success():
+            rows.write.save(target.path, self._format, "append", column, **options)
+            entries = target.entries() if column else []
+            written = {entry.name: version for entry in entries if entry.name.startswith(f"{column}=")}
+            if strays := sorted(written.keys() & draft.partitions.keys()):
+                raise DataCheckError(f"Rows for {strays} lie outside the partitions to replace in {self.folder.path}")
+            manifest = replace(
+                draft, version=version, schema=rows.schema.jsonValue(), partitions=draft.partitions | written
+            )
+            stored = self.read_version(manifest)
+            if check:
+                check(stored)
         (target / MANIFEST).create_json(asdict(manifest))
+        self._written_here.add(version)
         log.info("Published %s", target.path)
         return stored
 

@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattscreen.functions.arithmetic import varies
 from wattscreen.operators.cleaning import clean_consumption
-from wattscreen.operators.grouping import aggregate, distinct_years
+from wattscreen.operators.grouping import aggregate
 from wattscreen.operators.intervals import flag_anomalies
-from wattscreen.operators.revisions import replace_rows
 from wattscreen.operators.risk import FROZEN_RULES
-from wattscreen.runtime.scratch import materialised
 from wattscreen.schema import PANEL_KEY
+from wattscreen.sources.change_log import ChangeLog
 from wattscreen.sources.raw import ELECTRICITY
 from wattscreen.sources.warehouse import Warehouse
 from wattscreen.streaming.landing import Landing
@@ -41,19 +40,19 @@ def drop_candidates(panel: DataFrame, threshold: float) -> DataFrame:
 def start_drop_alerts(
     warehouse: Warehouse, landing: Landing, threshold: float = FROZEN_RULES.interval_threshold
 ) -> StreamingQuery:
-    """Keep the table ``DROP_ALERTS``: add a drop once both years are known, withdraw it if either is disputed."""
+    """Keep the register: add a drop once both years are known, withdraw it if either is disputed."""
     candidates = drop_candidates(clean_consumption(landing.read(warehouse, ELECTRICITY)), threshold)
-    register = warehouse.table(DROP_ALERTS)
-
-    def update(batch: DataFrame, _: int) -> None:
-        with materialised(batch) as changed:
-            raised = changed.where("NOT conflicting").drop("conflicting")
-            if register.manifest() is None:
-                register.publish(raised, "year")
-            else:
-                years = distinct_years(changed)
-                earlier = register.read().where(F.col("year").isin(years))
-                register.replace_partitions(replace_rows(earlier, changed, raised, PANEL_KEY), years)
-        register.drop_own_unused_versions()
-
-    return landing.start(warehouse, DROP_ALERTS, candidates.writeStream.outputMode("update").foreachBatch(update))
+    register = ChangeLog(warehouse.table(DROP_ALERTS), _last_states)
+    writer = candidates.writeStream.outputMode("update").foreachBatch(lambda batch, _: register.append(batch))
+    return landing.start(warehouse, DROP_ALERTS, writer)
+
+
+def read_drop_alerts(warehouse: Warehouse) -> DataFrame:
+    """The alerts that have been raised and not withdrawn."""
+    return ChangeLog(warehouse.table(DROP_ALERTS), _last_states).read().where("NOT conflicting").drop("conflicting")
+
+
+def _last_states(candidates: DataFrame) -> DataFrame:
+    """A candidate's figures change only through a dispute, which never ends, so changes need no order."""
+    figures = {name: F.max(name) for name in candidates.columns if name not in PANEL_KEY}
+    return aggregate(candidates, PANEL_KEY, **figures)

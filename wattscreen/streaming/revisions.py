@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from wattscreen.operators.revisions import clean_revisions
-from wattscreen.plans.updates import CURRENT_REVISIONS, record_revisions
+from wattscreen.plans.updates import CURRENT_REVISIONS, revision_ledger
 from wattscreen.schema import PANEL_COLUMNS
 from wattscreen.sources.raw import REVISIONS
 from wattscreen.sources.warehouse import Warehouse
@@ -16,16 +16,11 @@ def start_revision_upserts(warehouse: Warehouse, landing: Landing) -> StreamingQ
 
     That table is the only state, and a replayed batch loses or ties against it, so it changes nothing.
     """
-    ledger = warehouse.table(CURRENT_REVISIONS)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        record_revisions(ledger, batch)
-        ledger.drop_own_unused_versions()
-
-    revisions = clean_revisions(landing.read(warehouse, REVISIONS))
-    return landing.start(warehouse, CURRENT_REVISIONS, revisions.writeStream.foreachBatch(upsert))
+    ledger, revisions = revision_ledger(warehouse), clean_revisions(landing.read(warehouse, REVISIONS))
+    writer = revisions.writeStream.foreachBatch(lambda batch, _: ledger.append(batch))
+    return landing.start(warehouse, CURRENT_REVISIONS, writer)
 
 
 def read_current_revisions(warehouse: Warehouse) -> DataFrame:
     """Each revised postcode-year's winning values, and whether the winner deletes it."""
-    return warehouse.table(CURRENT_REVISIONS).read([*PANEL_COLUMNS, "revision_id", "is_deleted"])
+    return revision_ledger(warehouse).read().select(*PANEL_COLUMNS, "revision_id", "is_deleted")

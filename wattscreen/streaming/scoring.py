@@ -1,39 +1,58 @@
 """Scoring a year's consumption rows as they arrive, against stored history and frozen rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattscreen.operators.cleaning import clean_consumption
 from wattscreen.operators.features import next_year_baselines
+from wattscreen.operators.joins import salted_join
 from wattscreen.operators.risk import FROZEN_RULES, VERDICT_COLUMNS, ScoringRules, score_forecasts
+from wattscreen.runtime.scratch import materialised
+from wattscreen.runtime.session import shuffle_partitions
 from wattscreen.schema import SCORING_YEAR
+from wattscreen.sources.change_log import ChangeLog
 from wattscreen.sources.raw import ELECTRICITY
-from wattscreen.sources.warehouse import Warehouse
-from wattscreen.streaming.landing import Landing, read_appended
+from wattscreen.sources.warehouse import StoredTable, Warehouse
+from wattscreen.streaming.landing import Landing
 
 SCORING_HISTORY = "scoring_history"
 STREAMED_SCORES = "streamed_scores"
-SCORES_SCHEMA = (
-    "postcode string, imd_decile int, actual_kwh double, prediction_kwh double, lower_90_kwh double, "
-    "upper_90_kwh double, anomaly_type string, risk_score double, risk_band string, high_priority_warning boolean"
-)
 
 
 def publish_history(warehouse: Warehouse, postcode_years: DataFrame, year: int = SCORING_YEAR) -> None:
-    """Store what the stream needs to know of each postcode before the rows of ``year`` arrive."""
-    warehouse.table(SCORING_HISTORY).publish(next_year_baselines(postcode_years, year), notes={"year": year})
+    """Store what the stream needs to know of each postcode before the rows of ``year`` arrive, in postcode buckets."""
+    buckets = shuffle_partitions(warehouse.spark)
+    history = next_year_baselines(postcode_years, year).withColumn("bucket", _bucket(buckets)).repartition("bucket")
+    warehouse.table(SCORING_HISTORY).publish(history, "bucket", notes={"year": year, "buckets": buckets})
+
+
+def with_history(arrivals: DataFrame, history: StoredTable) -> DataFrame:
+    """Join stored rows with their postcodes' history, reading only the buckets that they touch."""
+    manifest = history.required_manifest()
+    touched = [bucket for (bucket,) in arrivals.select(_bucket(manifest.notes["buckets"])).distinct().collect()]
+    known = history.read_version(manifest).where(F.col("bucket").isin(touched))
+    return salted_join(arrivals, known.drop("bucket"), ["postcode"])
 
 
 def start_scoring(warehouse: Warehouse, landing: Landing, rules: ScoringRules = FROZEN_RULES) -> StreamingQuery:
     """Append a score for every arriving row of the history's year that has a positive total and a history."""
-    history = warehouse.table(SCORING_HISTORY)
+    history, scores = warehouse.table(SCORING_HISTORY), ChangeLog(warehouse.table(STREAMED_SCORES))
     year = history.required_manifest().notes["year"]
     arrivals = clean_consumption(landing.read(warehouse, ELECTRICITY)).where(f"year = {year} AND total_kwh > 0")
-    forecasts = arrivals.selectExpr("postcode", "total_kwh AS actual_kwh").join(history.read(), "postcode")
-    scores = score_forecasts(forecasts, rules).select("postcode", *VERDICT_COLUMNS)
-    return landing.append(warehouse, STREAMED_SCORES, scores)
+
+    def score(batch: DataFrame, number: int) -> None:
+        with materialised(batch.selectExpr("postcode", "total_kwh AS actual_kwh")) as rows:
+            scored = score_forecasts(with_history(rows, history), rules)
+            scores.append(scored.select("postcode", *VERDICT_COLUMNS), number)
+
+    return landing.start(warehouse, STREAMED_SCORES, arrivals.writeStream.foreachBatch(score))
 
 
 def read_streamed_scores(warehouse: Warehouse) -> DataFrame:
     """The scores that ``start_scoring`` has appended so far."""
-    return read_appended(warehouse, STREAMED_SCORES, SCORES_SCHEMA)
+    return ChangeLog(warehouse.table(STREAMED_SCORES)).read()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("postcode"), F.lit(buckets)).cast("int")
