@@ -63,15 +63,15 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, depth: int
     null or not between 1 and ``capacity`` is an error; no pieces give no rows.
     """
     spark = pieces.sparkSession
+    serial = F.monotonically_increasing_id().alias("serial")
+    stored = materialise(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", serial))
     # Pieces of one length are numbered in several lanes, so a length that most pieces have is no hot key.
-    lane = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(spark)))
-    boxed = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length", lane.alias("lane"))
-    stored = materialise(boxed)
+    stored = stored.withColumn("lane", F.pmod(F.xxhash64("serial"), F.lit(shuffle_partitions(spark))))
     slots = literal_table(spark, _slots(plan_packs(_histogram(stored, capacity), depth)), _SLOTS)
 
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = stored.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("before"))
-    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "lane").orderBy("before")) - 1
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("length", "lane").orderBy("serial")) - 1
     ranked = stored.join(lanes, ["length", "lane"]).withColumn("rank", rank)
     in_slot = F.expr("length = slot_length AND rank >= first_rank AND rank < end_rank")
     return ranked.join(F.broadcast(slots), in_slot).select(
