@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING_COLUMNS, edited, prose, with_clashes
@@ -59,6 +60,8 @@ def kept_by(stage, docs) -> tuple[dict, int]:
 
 def test_texts_in_no_language_go(docs):
     assert kept_by(corpus_pipeline.identify_languages, docs) == (without(55, 56, 57), 1)
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert kept_by(corpus_pipeline.identify_languages, unlabelled) == (without(55, 56, 57), 1)
 
 
 def test_the_first_of_each_group_of_copies_stays(docs):

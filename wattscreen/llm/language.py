@@ -17,6 +17,7 @@ from wattscreen.llm.byte_network import WINDOW_BYTES, ByteNetwork, cut_windows
 from wattscreen.llm.tasks import per_text, utf8
 
 UNDETERMINED = "und"
+LETTER = r"\p{L}"
 MAX_LANGUAGES = 1000
 SAMPLE_WINDOWS = 32_000
 
@@ -65,7 +66,7 @@ def train_identifier(
     Rows without a language or without a letter teach nothing. If there are no others, every text will be
     undetermined. The result does not depend on the order or partitioning of the rows.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     usable = usable.select("doc_id", F.col("lang").cast("string").alias("lang"), utf8("text").alias("text"))
     sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:

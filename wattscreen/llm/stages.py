@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscreen.llm.credentials import redacted
-from wattscreen.llm.language import UNDETERMINED, train_identifier
+from wattscreen.llm.language import LETTER, UNDETERMINED, train_identifier
 from wattscreen.llm.near_copies import near_copy_classes
 from wattscreen.llm.repeats import remove_repeats
 from wattscreen.llm.tasks import one_row_per_id
@@ -19,10 +19,13 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_LANGUAGE_SCORE) -> DataFrame:
     """Drop the texts that are null, have no letter, or are in none of the labelled languages by ``min_score``.
 
-    The languages are learned from the documents' own ``lang``, which stays as it is. If no document has one, no
-    language is known and nothing is kept. Rows are judged one by one, whether their ids are null or repeated.
+    The languages are learned from the documents' own ``lang``, which stays as it is. If no document has one, only the
+    texts without a letter go. Rows are judged one by one, whether their ids are null or repeated.
     """
-    prediction = train_identifier(docs).prediction("text")
+    identifier = train_identifier(docs)
+    if not identifier.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    prediction = identifier.prediction("text")
     return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
 
 
