@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet
@@ -11,7 +12,8 @@ from wattscreen.operators.cleaning import clean_consumption, clean_deprivation
 from wattscreen.operators.grouping import distinct_years
 from wattscreen.plans import deliveries, exploration, stages
 from wattscreen.plans.views import Views
-from wattscreen.runtime.scratch import materialise, shared_folder
+from wattscreen.runtime.scratch import materialise, materialise_step, shared_folder
+from wattscreen.runtime.session import map_together
 from wattscreen.sources.change_log import ChangeLog
 from wattscreen.sources.csv_files import CsvFolder
 from wattscreen.sources.raw import ELECTRICITY
@@ -159,6 +161,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialise(spark.range(3)).inputFiles())
 
 
+def test_a_step_keeps_its_result_and_removes_its_other_scratch_tables(spark):
+    def is_stored(df):
+        return Path(df.inputFiles()[0].removeprefix("file://")).exists()
+
+    def step():
+        made.extend(map_together(spark, materialise, [earlier, earlier]))
+        return made[0].union(made[1])
+
+    earlier, made = materialise(spark.range(2)), []
+    assert materialise_step(spark, step).count() == 4
+    assert is_stored(earlier) and not any(map(is_stored, made))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(MissingInputError, match="spark.checkpoint.dir"):

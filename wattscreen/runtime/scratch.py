@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +18,8 @@ from wattscreen.runtime.files import Location
 from wattscreen.runtime.session import is_local, map_together
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The scratch folders of the innermost step that will not need them once it has its result.
+_STEP_FOLDERS: ContextVar[list[Location]] = ContextVar("step_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +38,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the application ends."""
     folder = Location(spark, shared_folder(spark)) / f"wattscreen-{uuid.uuid4().hex}"
     folder.create_temporary_folder()
+    _STEP_FOLDERS.get([]).append(folder)
     return folder.path
 
 
@@ -46,6 +50,18 @@ def materialise(df: DataFrame) -> DataFrame:
     return _stored_in(df, scratch_folder(df.sparkSession))
 
 
+def materialise_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialise`` what a step returns, and remove all the scratch folders that it made on the way."""
+    result_folder, made = scratch_folder(spark), []
+    outer = _STEP_FOLDERS.set(made)
+    try:
+        return _stored_in(step(), result_folder)
+    finally:
+        _STEP_FOLDERS.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def materialised(df: DataFrame) -> Iterator[DataFrame]:
     """``materialise`` for the duration of a block, for applications that keep running."""

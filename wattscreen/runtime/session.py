@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any
 
@@ -12,9 +13,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, every short Python task waits some 40 ms for a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
+# This spares short Python tasks the wait for TCP acknowledgements. A cluster's paths can be too long for such sockets.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,7 +30,8 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session set up for these jobs. ``settings`` and ``spark-submit`` both override ``DEFAULT_SETTINGS``."""
-    builder = SparkSession.builder.appName("wattscreen").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    startup = STARTUP_SETTINGS | (LOCAL_SETTINGS if master and master.startswith("local[") else {})
+    builder = SparkSession.builder.appName("wattscreen").config(map={**startup, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     defaults = dict(DEFAULT_SETTINGS)
     if is_local(spark):
@@ -58,7 +60,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     group and tags, so cancelling the caller cancels them too.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
 
 
