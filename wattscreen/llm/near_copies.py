@@ -23,7 +23,7 @@ from wattscreen.llm.components import connected_components
 from wattscreen.llm.shingles import ranked_sets
 from wattscreen.llm.tasks import id_and_bytes, one_row_per_id, releasing_shuffles
 from wattscreen.llm.token_groups import GROUP, LINKS, TokenGroup, store_group
-from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.scratch import materialise, materialise_step
 
 GROUP_SHINGLES = 1 << 18
 # A group is opened for this many times its own greatest size in queries at once.
@@ -45,14 +45,19 @@ def near_copy_classes(
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1 or words_per_shingle < 1:
         raise ValueError("Need 0 < threshold <= 1 and one word or more per shingle")
-    with releasing_shuffles(docs.sparkSession):
-        texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text").where("doc_id IS NOT NULL")
-        sets = materialise(ranked_sets(texts, words_per_shingle, similarity))
-        linkable = sets.where("fingerprint IS NOT NULL")
-        firsts = materialise(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-        distinct = linkable.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-        matrix = _TokenGroupMatrix(linkable.select("doc_id", "shingles"), similarity, group_shingles)
-        components = matrix.components(materialise(distinct.drop("fingerprint", "shingles")))
+    spark = docs.sparkSession
+    with releasing_shuffles(spark):
+        return materialise_step(spark, lambda: _classes(docs, words_per_shingle, similarity, group_shingles))
+
+
+def _classes(docs: DataFrame, words_per_shingle: int, threshold: Fraction, group_shingles: int) -> DataFrame:
+    texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text").where("doc_id IS NOT NULL")
+    sets = materialise(ranked_sets(texts, words_per_shingle, threshold))
+    linkable = sets.where("fingerprint IS NOT NULL")
+    firsts = materialise(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = linkable.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    matrix = _TokenGroupMatrix(linkable.select("doc_id", "shingles"), threshold, group_shingles)
+    components = matrix.components(materialise(distinct.drop("fingerprint", "shingles")))
     classes = firsts.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
     linked = linkable.join(classes, "fingerprint").select("doc_id", "size", F.coalesce("component_id", "first_id"))
     alone = sets.where("fingerprint IS NULL").select("doc_id", "size", F.col("doc_id").alias("component_id"))
