@@ -6,6 +6,7 @@ part of one stage. ``wattscreen.llm.stages`` says what becomes of null, empty an
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from wattscreen.llm import stages
 from wattscreen.llm.jobs import PACKING_TOKENIZER, read_documents
 from wattscreen.llm.packing import cut_pieces, place_pieces
 from wattscreen.llm.tasks import releasing_shuffles, tokenizer_file
-from wattscreen.runtime.scratch import materialise
+from wattscreen.runtime.scratch import materialise_step
 from wattscreen.runtime.session import create_session
 
 
@@ -56,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_documents(spark, sf_dir)
     with releasing_shuffles(spark):
         for _, stage in STAGES:
-            docs = materialise(stage(spark, docs, sf_dir))
+            docs = materialise_step(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
