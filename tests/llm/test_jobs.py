@@ -14,10 +14,11 @@ import tiktoken
 
 from tests.llm import test_credentials, test_language_model, test_neighbours, test_packing, test_repeats
 from tests.llm.corpus import in_id_order
-from tests.support import assert_same_rows, data_dir, plan_of, rows_of
+from tests.support import assert_same_rows, data_dir, plan_of, rows_of, table
 from wattscreen.llm import jobs
 from wattscreen.llm.byte_pairs import SPLIT_PATTERN
 from wattscreen.llm.tasks import tokenizer_file
+from wattscreen.runtime.session import map_together
 
 
 @pytest.fixture(scope="module")
@@ -119,6 +120,26 @@ def test_near_copy_components(spark):
     assert_same_rows(jobs.near_copy_components(spark, folder), run_sql("near_copy_components", folder))
 
 
+@pytest.mark.parametrize("text", [None, b"\xff\x80 broken \xc3 " * 20], ids=["null", "not UTF-8"])
+def test_every_job_gives_a_row_for_documents_that_are_all_odd(spark, tmp_path, text):
+    # The corrupted text is made up for the test.
+    rows = table(spark, "doc_id int, text binary, lang string", [(1, text, None), (2, text, "en")])
+    rows.withColumn("text", rows["text"].cast("string")).write.parquet(str(tmp_path / "documents.parquet"))
+    on_documents = [
+        jobs.language_model_scores,
+        jobs.license_matches,
+        jobs.byte_pair_round_trip,
+        jobs.packed_pieces,
+        jobs.language_predictions,
+        jobs.repeated_passages,
+        jobs.repetition_verdicts,
+        jobs.secret_findings,
+        jobs.near_copy_components,
+    ]
+    for result in map_together(spark, lambda job: in_id_order(job(spark, str(tmp_path))), on_documents):
+        assert [row.doc_id for row in result] == [1, 2] and None not in result[1]
+
+
 @pytest.mark.parametrize("job", [jobs.license_matches, jobs.repetition_verdicts, jobs.secret_findings])
 def test_a_scan_reads_two_columns_once_and_shuffles_nothing(spark, folder, job):
     plan = plan_of(job(spark, folder))

@@ -14,7 +14,7 @@ Hashes only choose buckets. Whether two windows are equal is always decided on t
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wattscreen.llm.arrays import bounds_of, merge_spans, run_bounds, unpack_cells
 from wattscreen.llm.suffix_buckets import MIN_DEPTH, anchor_runs, first_occurrences
-from wattscreen.llm.tasks import arrow_schema, id_and_bytes, map_texts, one_row_per_id, releasing_shuffles
+from wattscreen.llm.tasks import arrow_schema, id_and_bytes, map_texts, one_row_per_id, releasing_shuffles, text_blocks
 from wattscreen.llm.texts import TextBlock
 from wattscreen.runtime.scratch import materialise, materialised
 
@@ -31,8 +31,10 @@ MIN_BYTES = 100
 MAX_MIN_BYTES = 10_000
 BUCKET_BYTES = 1 << 20
 SORT_BYTES = 48_000
-_COMBINE_BYTES = 1 << 21
+# Equal segments collapse before the shuffle too, among so many bytes of texts and so many of segments.
+_COMBINE_BYTES, _COMBINE_SEGMENT_BYTES = 1 << 21, 1 << 24
 _RUNS = "doc_id long, start int, windows int"
+_SEGMENTS = "segment binary, origin struct<doc_id: long, start: int, bucket: long>"
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, text string"
 
 
@@ -85,24 +87,15 @@ def _shared_runs(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
 
 def _segments(texts: DataFrame, shared: DataFrame, depth: int) -> DataFrame:
     """The distinct bytes under the runs, each with its earliest place, sorted by bucket within partitions."""
+    wanted = arrow_schema(_SEGMENTS)
 
-    def cut_segments(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        # Documents and runs are visited in order, so the first place seen for some bytes is the earliest.
-        earliest, split = {}, set()
-        documents = zip(rows["doc_id"].to_pylist(), texts, _fields_by_row(rows["runs"]))
-        for doc_id, text, runs in sorted(documents, key=lambda document: document[0]):
-            for start, windows, bucket, crowded in sorted(zip(*(field.tolist() for field in runs))):
-                segment = text[start : start + windows + depth - 1]
-                if not crowded:
-                    earliest.setdefault(segment, (doc_id, start, bucket))
-                elif segment not in split:
-                    split.add(segment)
-                    for place in range(start, start + windows):
-                        earliest.setdefault(text[place : place + depth], (doc_id, place, None))
-        return {"segment": list(earliest), "origin": list(earliest.values())}
-
-    schema = "segment binary, origin struct<doc_id: long, start: int, bucket: long>"
-    segments = map_texts(texts.join(_by_document(shared), "doc_id"), cut_segments, schema, _COMBINE_BYTES)
+    def cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in text_blocks(batches, _COMBINE_BYTES):
+            for some in batched(_segments_in_order(rows, block, depth), _COMBINE_SEGMENT_BYTES // depth):
+                earliest = dict(reversed(some))
+                yield pa.record_batch([list(earliest), list(earliest.values())], schema=wanted)
+
+    segments = texts.join(_by_document(shared), "doc_id").mapInArrow(cut_segments, _SEGMENTS)
     return (
         segments.withColumn("bucket", F.coalesce("origin.bucket", F.xxhash64("segment")))
         .repartition("bucket")
@@ -113,6 +106,19 @@ def _segments(texts: DataFrame, shared: DataFrame, depth: int) -> DataFrame:
     )
 
 
+def _segments_in_order(rows: pa.RecordBatch, texts: list[bytes], depth: int) -> Iterator[tuple[bytes, tuple]]:
+    """Rows of ``_SEGMENTS``, earliest first. A run of a crowded bucket gives its single windows, with no bucket yet."""
+    documents, split = zip(rows["doc_id"].to_pylist(), texts, _fields_by_row(rows["runs"])), set()
+    for doc_id, text, runs in sorted(documents, key=lambda document: document[0]):
+        for start, windows, bucket, crowded in sorted(zip(*(field.tolist() for field in runs))):
+            segment = text[start : start + windows + depth - 1]
+            if not crowded:
+                yield segment, (doc_id, start, bucket)
+            elif segment not in split:
+                split.add(segment)
+                yield from ((text[at : at + depth], (doc_id, at, None)) for at in range(start, start + windows))
+
+
 def _first_runs(segments: DataFrame, depth: int) -> DataFrame:
     """The runs of windows that are the first of their kind."""
     as_batch = partial(pa.record_batch, schema=arrow_schema(_RUNS))

@@ -121,14 +121,16 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees an action's shuffle files when the action ends.
 
     Otherwise they wait for a garbage collection, and steps that store their results hold the disk of all steps
-    at once.
+    at once. Only the block that turns the setting on turns it off, so blocks may overlap in any way.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    was_off = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
