@@ -1,6 +1,8 @@
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from functools import partial
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from wattscreen.llm.near_copies import near_copy_classes
 from wattscreen.llm.shingles import ranked_sets
 from wattscreen.llm.tasks import id_and_bytes
 from wattscreen.llm.token_groups import TokenGroup, store_group
+from wattscreen.runtime.session import map_together
 
 
 def smallest_reachable(nodes, links) -> dict:
@@ -33,12 +36,15 @@ def brute_force(texts, length: int, percent: int) -> list[tuple]:
         if (shared := len(left & right)) and 100 * shared >= percent * (len(left) + len(right) - shared)
     ]
     first = smallest_reachable(range(len(sets)), links)
-    return [(number, len(own), first[number]) for number, own in enumerate(sets)]
+    degrees = Counter(chain(*links))
+    return [(number, len(own), first[number], degrees[number]) for number, own in enumerate(sets)]
 
 
 def assert_exact(spark, texts, length, percent, **settings):
-    found = near_copy_classes(documents(spark, texts), length, percent / 100, **settings)
-    assert rows_of(found) == brute_force(texts, length, percent)
+    classes = partial(near_copy_classes, documents(spark, texts), length, percent / 100, **settings)
+    (plain, counted), expected = map_together(spark, classes, [False, True]), brute_force(texts, length, percent)
+    assert rows_of(plain) == [row[:3] for row in expected]
+    assert rows_of(counted) == expected
 
 
 @pytest.mark.parametrize(("length", "percent"), [(3, 90), (5, 80)])
@@ -78,10 +84,12 @@ def test_shingles_are_ranked_alike_however_many_blocks_count_them(spark):
 
 
 def test_a_group_of_copies_gives_a_tree_of_links_and_not_all_pairs():
-    sets = pa.table({"group": [1] * 50, "doc_id": range(50), "shingles": [np.arange(20, dtype="u8").tobytes()] * 50})
-    links = TokenGroup(store_group(sets)).links(sets, Fraction(9, 10))
-    assert len(links) < 100
-    assert set(smallest_reachable(range(50), zip(*links.to_pydict().values())).values()) == {0}
+    shingles = np.arange(20, dtype="u8").tobytes()
+    sets = pa.table({"group": [1] * 50, "doc_id": range(50), "copies": [1] * 50, "shingles": [shingles] * 50})
+    rows = TokenGroup(store_group(sets)).links(sets, Fraction(9, 10)).to_pylist()
+    links = [(row["doc_id"], row["other_id"]) for row in rows if not row["n_links"]]
+    assert len(links) < 100 and set(smallest_reachable(range(50), links).values()) == {0}
+    assert [row["n_links"] for row in rows if row["n_links"]] == [49] * 50
 
 
 def test_components_of_paths_and_hubs(spark):

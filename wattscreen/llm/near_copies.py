@@ -33,7 +33,11 @@ MIN_WEIGHT = 128
 
 
 def near_copy_classes(
-    docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8, group_shingles: int = GROUP_SHINGLES
+    docs: DataFrame,
+    words_per_shingle: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = False,
+    group_shingles: int = GROUP_SHINGLES,
 ) -> DataFrame:
     """Per document: ``doc_id``, its distinct ``n_shingles``, and the smallest id linked to it as ``component_id``.
 
@@ -41,27 +45,39 @@ def near_copy_classes(
     Words are runs of anything but ASCII white space, with A-Z lowered. A text with too few words is one shingle; one
     that is null or has no words is linked to nothing. Of rows that share an id only the one with the smallest text
     counts, and rows without an id are left out, as are other columns. ``group_shingles`` changes no result.
+
+    ``count_links`` adds ``n_links``, the other documents linked directly. Every pair in a cluster of near copies must
+    then be compared, in groups, where components alone need about one comparison per copy.
     """
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1 or words_per_shingle < 1:
         raise ValueError("Need 0 < threshold <= 1 and one word or more per shingle")
-    spark = docs.sparkSession
-    with releasing_shuffles(spark):
-        return materialise_step(spark, lambda: _classes(docs, words_per_shingle, similarity, group_shingles))
+
+    def classify() -> DataFrame:
+        texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text").where("doc_id IS NOT NULL")
+        sets = materialise(ranked_sets(texts, words_per_shingle, similarity))
+        classes = _classes(sets, similarity, count_links, group_shingles)
+        return classes if count_links else classes.drop("n_links")
+
+    with releasing_shuffles(docs.sparkSession):
+        return materialise_step(docs.sparkSession, classify)
 
 
-def _classes(docs: DataFrame, words_per_shingle: int, threshold: Fraction, group_shingles: int) -> DataFrame:
-    texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text").where("doc_id IS NOT NULL")
-    sets = materialise(ranked_sets(texts, words_per_shingle, threshold))
+def _classes(sets: DataFrame, threshold: Fraction, count_links: bool, group_shingles: int) -> DataFrame:
     linkable = sets.where("fingerprint IS NOT NULL")
-    firsts = materialise(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    distinct = linkable.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    firsts = linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    firsts = materialise(firsts)
+    distinct = materialise(linkable.drop("fingerprint", "shingles").join(firsts.drop("fingerprint"), "doc_id"))
     matrix = _TokenGroupMatrix(linkable.select("doc_id", "shingles"), threshold, group_shingles)
-    components = matrix.components(materialise(distinct.drop("fingerprint", "shingles")))
-    classes = firsts.join(components.withColumnRenamed("doc_id", "first_id"), "first_id", "left")
-    linked = linkable.join(classes, "fingerprint").select("doc_id", "size", F.coalesce("component_id", "first_id"))
-    alone = sets.where("fingerprint IS NULL").select("doc_id", "size", F.col("doc_id").alias("component_id"))
-    return alone.union(linked).withColumnRenamed("size", "n_shingles")
+    links = materialise(matrix.all_links(distinct) if count_links else matrix.connecting_links(distinct))
+    components = connected_components(links.drop("n_links"))
+    degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("degree"))
+    classes = firsts.join(components, "doc_id", "left").join(degrees, "doc_id", "left")
+    classes = classes.selectExpr(
+        "fingerprint", "coalesce(component_id, doc_id) AS component_id", "copies - 1 + coalesce(degree, 0) AS n_links"
+    )
+    linked = linkable.join(classes, "fingerprint").selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
+    return linked.union(sets.where("fingerprint IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L"))
 
 
 @dataclass(frozen=True)
@@ -72,19 +88,22 @@ class _TokenGroupMatrix:
     threshold: Fraction
     group_shingles: int
 
-    def components(self, sets: DataFrame) -> DataFrame:
-        """The sets that are connected with an earlier one, and the first set of their component."""
-        sets = sets.withColumn("known", F.lit(None).cast("long"))
+    def all_links(self, sets: DataFrame) -> DataFrame:
+        """Rows of ``LINKS`` that connect and count all linked sets, but for those ``known`` to be connected."""
+        grouped = self._grouped(sets)
+        return self._search(grouped, grouped, both_ways=True)
+
+    def connecting_links(self, sets: DataFrame) -> DataFrame:
+        """``all_links`` after the most central set of each large family has connected those around it."""
         most_central = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("doc_id")
         pivots = materialise(sets.groupBy("label").agg(most_central, self._parts()).where("parts > 1"))
         if pivots.isEmpty():
-            grouped = self._grouped(sets)
-            return connected_components(self._search(grouped, grouped, both_ways=True))
+            return self.all_links(sets)
         grouped = self._grouped(sets)
-        cores = connected_components(self._search(grouped.join(pivots, "doc_id", "left_semi"), grouped))
+        stars = materialise(self._search(grouped.join(pivots, "doc_id", "left_semi"), grouped))
+        cores = connected_components(stars.drop("n_links"))
         known = cores.select(F.explode(F.array("doc_id", "component_id")), "component_id").distinct()
-        grouped = self._grouped(sets.drop("known").join(known.toDF("doc_id", "known"), "doc_id", "left"))
-        return connected_components(self._search(grouped, grouped, both_ways=True).union(cores))
+        return self.all_links(sets.join(known.toDF("doc_id", "known"), "doc_id", "left")).union(stars)
 
     def _parts(self) -> Column:
         weight = F.least(F.greatest("size", F.lit(MIN_WEIGHT)), F.lit(self.group_shingles))
@@ -92,7 +111,8 @@ class _TokenGroupMatrix:
 
     def _grouped(self, sets: DataFrame) -> DataFrame:
         """Add ``family`` and ``group``. Sets that are ``known`` to be connected are families of their own."""
-        members = sets.withColumn("family", F.xxhash64("label", "known"))
+        known = F.col("known") if "known" in sets.columns else F.lit(None).cast("long")
+        members = sets.withColumns({"known": known, "family": F.xxhash64("label", known)})
         families = materialise(members.groupBy("family").agg(self._parts()).where("parts > 1"))
         part = F.pmod(F.xxhash64("doc_id"), "parts")
         return materialise(members.join(families, "family", "left").withColumn("group", F.xxhash64("family", part)))
@@ -104,11 +124,11 @@ class _TokenGroupMatrix:
         load = F.sum(F.greatest("size", F.lit(MIN_WEIGHT))) / (QUERIES_PER_GROUP * self.group_shingles)
         wanted = materialise(visits.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("turns")))
 
-        contents = members.select("doc_id", "group").join(wanted, "group", "left_semi").join(self.shingles, "doc_id")
-        groups = materialise(contents.groupBy("group").applyInArrow(store_group, GROUP))
+        contents = members.select("doc_id", "copies", "group").join(wanted, "group", "left_semi")
+        groups = materialise(contents.join(self.shingles, "doc_id").groupBy("group").applyInArrow(store_group, GROUP))
         copies = groups.join(wanted, "group").withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
         turn = (F.pmod(F.xxhash64("doc_id", "group"), "turns") + 1).alias("asked_turn")
-        asking = visits.join(wanted, "group").select("doc_id", F.col("group").alias("asked"), turn)
+        asking = visits.join(wanted, "group").select("doc_id", "copies", F.col("group").alias("asked"), turn)
         asking = asking.join(self.shingles, "doc_id").groupBy("asked", "asked_turn")
         threshold = self.threshold
 
@@ -131,9 +151,9 @@ class _TokenGroupMatrix:
             AND (asked.doc_id = held.only_id OR asked.known = held.known) IS NOT TRUE"""
         )
         met = self._postings(queries).alias("asked").join(materialise(matrix).alias("held"), may_link)
-        by_query = met.groupBy("doc_id", "asked.size", F.col("group").alias("own_group"))
+        by_query = met.groupBy("doc_id", "copies", "asked.size", F.col("group").alias("own_group"))
         lists = by_query.agg(F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups"))
-        return lists.select("doc_id", "size", "own_group", F.explode("groups").alias("group"))
+        return lists.select("doc_id", "copies", "size", "own_group", F.explode("groups").alias("group"))
 
     def _postings(self, sets: DataFrame) -> DataFrame:
         """A row per shared prefix token, with the largest set that could be linked if it is the first in common."""

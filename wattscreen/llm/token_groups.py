@@ -8,17 +8,17 @@ import pyarrow as pa
 
 from wattscreen.llm.arrays import bounds_of, locate, owners_of, unpack_cells
 
-GROUP = "group long, tokens binary, doc_ids binary, sizes binary, places binary"
-LINKS = "doc_id long, other_id long"
+GROUP = "group long, tokens binary, doc_ids binary, copies binary, sizes binary, places binary"
+LINKS = "doc_id long, other_id long, n_links long"
 
 
 def store_group(members: pa.Table) -> pa.Table:
     """One row of ``GROUP``: the sorted union of the members' shingles, and each member as places in that union."""
     hashes, bounds = unpack_cells(members["shingles"], np.uint64)
     tokens, places = np.unique(hashes, return_inverse=True)
-    arrays = {"tokens": tokens, "doc_ids": members["doc_id"].to_numpy(), "sizes": np.diff(bounds)}
-    cells = {name: [values.tobytes()] for name, values in (arrays | {"places": places.astype(np.int32)}).items()}
-    return pa.table({"group": members["group"][:1], **cells})
+    ids, copies = members["doc_id"].to_numpy(), members["copies"].to_numpy()
+    arrays = dict(tokens=tokens, doc_ids=ids, copies=copies, sizes=np.diff(bounds), places=places.astype(np.int32))
+    return pa.table({"group": members["group"][:1], **{name: [values.tobytes()] for name, values in arrays.items()}})
 
 
 class TokenGroup:
@@ -26,7 +26,8 @@ class TokenGroup:
 
     def __init__(self, row: pa.Table):
         self._tokens = unpack_cells(row["tokens"], np.uint64)[0]
-        self._ids, self._sizes = (unpack_cells(row[name], np.int64)[0] for name in ("doc_ids", "sizes"))
+        by_member = (unpack_cells(row[name], np.int64)[0] for name in ("doc_ids", "copies", "sizes"))
+        self._ids, self._copies, self._sizes = by_member
         places = unpack_cells(row["places"], np.int32)[0]
         self._bits = self._as_bits(places, owners_of(bounds_of(self._sizes)), len(self._ids))
 
@@ -35,13 +36,15 @@ class TokenGroup:
 
         What a query shares with the union bounds what it shares with any member, and the group is opened only if that
         could be enough. A query gets one link to members that earlier queries have connected, so there are fewer
-        links than queries and members together.
+        links than queries and members together. All links are counted, though, by the ``copies`` at their other end:
+        a set's row with itself carries its ``n_links``. Members that are queries too count their own.
         """
         hashes, bounds = unpack_cells(queries["shingles"], np.uint64)
         places, in_union = locate(self._tokens, hashes)
         share = threshold / (1 + threshold)
-        leaders, doc_ids, other_ids = np.arange(len(self._ids)), [], []
-        for doc_id, (low, high) in zip(queries["doc_id"].to_pylist(), pairwise(bounds.tolist())):
+        leaders, from_outside, rows = np.arange(len(self._ids)), np.zeros(len(self._ids), np.int64), []
+        asking = zip(queries["doc_id"].to_pylist(), queries["copies"].to_pylist(), pairwise(bounds.tolist()))
+        for doc_id, copies, (low, high) in asking:
             held = places[low:high][in_union[low:high]]
             needed = -(-share.numerator * (self._sizes + high - low) // share.denominator)
             if (np.minimum(self._sizes, len(held)) < needed).all():
@@ -50,9 +53,13 @@ class TokenGroup:
             reached, firsts = np.unique(leaders[linked], return_index=True)
             if len(reached) > 1:
                 leaders[np.isin(leaders, reached)] = reached[0]
-            doc_ids += [doc_id] * len(reached)
-            other_ids += self._ids[linked[firsts]].tolist()
-        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "other_id": pa.array(other_ids, pa.int64())})
+            rows += [(doc_id, other_id, 0) for other_id in self._ids[linked[firsts]].tolist() if other_id != doc_id]
+            others = linked[self._ids[linked] != doc_id]
+            if len(others):
+                rows.append((doc_id, doc_id, self._copies[others].sum()))
+                from_outside[others] += copies * (len(others) == len(linked))
+        rows += [(self._ids[member], self._ids[member], from_outside[member]) for member in from_outside.nonzero()[0]]
+        return pa.table(list(np.array(rows, np.int64).reshape(-1, 3).T), ["doc_id", "other_id", "n_links"])
 
     def _overlaps(self, places: np.ndarray) -> np.ndarray:
         query = self._as_bits(places, 0, 1)
