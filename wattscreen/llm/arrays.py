@@ -23,6 +23,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in the smallest unsigned type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def bounds_of(sizes: ArrayLike) -> np.ndarray:
     """The bounds of items with these sizes."""
     return np.cumulative_sum(np.asarray(sizes, np.int64), include_initial=True)

@@ -1,9 +1,10 @@
 """Sorted hash arrays in files, which tasks write shard by shard and workers map into memory.
 
-A shard is one array of little-endian 64-bit integers: a header, the sorted keys, and a matrix of values.
+A shard is an uncompressed Arrow file. Its hashes are sorted, so their top bits are told by a small directory and only
+their *tails* are stored. Each distinct row of values is stored once, and an entry holds its number. Counts repeat so
+much that an n-gram takes about six bytes.
 """
 
-import mmap
 import uuid
 from collections.abc import Sequence
 from itertools import pairwise
@@ -11,36 +12,70 @@ from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 
-from wattscreen.llm.arrays import GOLDEN, mix, run_bounds
+from wattscreen.llm.arrays import MIXERS, bounds_of, mix, narrow, run_bounds
 
-# The number of keys, the number of value columns, the bits of a key that point to its values, then a summary.
-_HEADER = 3
-SUMMARY_SIZE = 6
+DIRECTORY_BITS = 16
+_SEARCH_BATCH = 1 << 14
 
 
 class HashArray(NamedTuple):
-    """Rows of integers under 64-bit hashes, in ``shards`` files."""
+    """Rows of integers under 64-bit hashes, in ``shards`` files.
+
+    Without ``whole_hashes`` a shard keeps 48 bits of each, so with a million entries it takes an absent key for a
+    present one once in 3 * 10^8 lookups, however many shards there are.
+    """
 
     name: str
     shards: int
+    whole_hashes: bool = False
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
         """The shard that holds each hash."""
-        return (hashes.view(np.int64) % self.shards).view(np.uint64)
+        return (hashes & 0xFFFF_FFFF) % self.shards
 
     def file(self, folder: str, shard: int) -> str:
         """Where a shard lies."""
-        return f"{folder}/{self.name}-{shard:06d}.bin"
+        return f"{folder}/{self.name}-{shard:06d}.arrow"
+
+    def heads_and_tails(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's place in the directory, and the part of it that is stored."""
+        tails = hashes if self.whole_hashes else (hashes >> 32 - DIRECTORY_BITS).astype(np.uint32)
+        return (hashes >> 64 - DIRECTORY_BITS).view(np.int64), tails
+
+    def write_shard(
+        self, folder: str, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray], summary: Sequence[int] = ()
+    ) -> None:
+        """Store sorted distinct hashes with their values. The file appears whole, and a retry writes the same one."""
+        heads, tails = self.heads_and_tails(hashes)
+        rows = hash_rows(columns)
+        ordered = np.sort(rows)
+        distinct = ordered[run_bounds(ordered)[:-1]]
+        codes, examples = np.searchsorted(distinct, rows), np.empty(len(distinct), np.intp)
+        examples[codes] = np.arange(len(codes))
+        directory = bounds_of(np.bincount(heads, minlength=1 << DIRECTORY_BITS))
+        parts = {"summary": np.array(summary, np.int64), "directory": narrow(directory), "tails": tails}
+        values = np.stack([column[examples] for column in columns], axis=1)
+        parts |= {"codes": narrow(codes), "values": narrow(values.ravel()), "columns": np.array([len(columns)])}
+        content = pa.table({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
+
+        path = mounted_path(self.file(folder, shard))
+        system, path = (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(self.file(folder, shard))
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        with system.open_output_stream(draft) as file, pa.ipc.new_file(file, content.schema) as writer:
+            writer.write_table(content)
+        system.move(draft, path)
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
     """A hash of each row of some integer columns."""
     hashes = np.zeros(len(columns[0]), np.uint64)
     for column in columns:
-        hashes = mix(hashes + (column.astype(np.uint64) + 1) * GOLDEN)
-    return hashes
+        np.add(hashes, column, out=hashes, dtype=np.uint64, casting="unsafe")
+        hashes *= MIXERS[0]
+    return mix(hashes)
 
 
 def mounted_path(uri: str) -> str | None:
@@ -49,56 +84,52 @@ def mounted_path(uri: str) -> str | None:
     return parts.path if parts.scheme in ("", "file") else None
 
 
-def write_shard(
-    uri: str, hashes: np.ndarray, columns: Sequence[np.ndarray], summary: Sequence[int], share_values: bool
-) -> None:
-    """Store sorted distinct hashes with their values. The file appears whole, and a retried task writes the same one.
-
-    With ``share_values``, each distinct row of values is stored once, and its number replaces the lowest bits of the
-    keys. Counts repeat so much that an entry then takes eight bytes and keeps some fifty bits of hash.
-    """
-    bits = 0
-    if share_values and len(hashes):
-        _, firsts, codes = np.unique(hash_rows(columns), return_index=True, return_inverse=True)
-        bits, columns = len(firsts).bit_length(), [column[firsts] for column in columns]
-        hashes = hashes >> bits << bits | codes.astype(np.uint64)
-    path = mounted_path(uri)
-    system, path = (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(uri)
-    draft = f"{path}.{uuid.uuid4().hex}.draft"
-    with system.open_output_stream(draft) as file:
-        for part in (np.array([len(hashes), len(columns), bits, *summary]), hashes, *columns):
-            file.write(part.astype("<u8").tobytes())
-    system.move(draft, path)
-
-
 class MappedHashArray:
     """A hash array for reading. The workers of a machine share its pages, and only those touched are loaded."""
 
     def __init__(self, array: HashArray, folder: str):
-        self._array, self._shards, self.summary = array, [], np.zeros(SUMMARY_SIZE, np.int64)
-        for shard in range(array.shards):
-            with open(array.file(folder, shard), "rb") as file:
-                content = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ, trackfd=False), "<i8")
-            size, self._columns, bits = content[:_HEADER].tolist()
-            summary, keys, values = np.split(content[_HEADER:], [SUMMARY_SIZE, SUMMARY_SIZE + size])
-            self._shards.append((keys.view("<u8"), values.reshape(self._columns, -1), bits))
-            self.summary += summary
+        shards = [_map_file(array.file(folder, shard)) for shard in range(array.shards)]
+        self._array, self._columns = array, int(shards[0]["columns"][0])
+        self._shards = [parts | {"values": parts["values"].reshape(-1, self._columns)} for parts in shards]
+        self._value_type = np.result_type(*{parts["values"].dtype for parts in shards})
+        self.summary = sum(parts["summary"] for parts in shards)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The value columns for these hashes; zeros for an absent one. Each is sought once, in the files' order."""
-        shards, shard_bits = self._array.shard_of(hashes), self._array.shards.bit_length()
-        order = np.argsort(shards << (64 - shard_bits) | hashes >> shard_bits)
-        runs = run_bounds(hashes[order])
-        wanted, shards = hashes[order[runs[:-1]]], shards[order[runs[:-1]]]
-        found = np.zeros((self._columns, len(wanted)), np.int64)
-        for low, high in pairwise(run_bounds(shards).tolist()):
-            keys, values, bits = self._shards[shards[low]]
-            if len(keys):
-                stems = wanted[low:high] >> bits << bits
-                places = np.searchsorted(keys, stems).clip(max=len(keys) - 1)
-                codes = keys[places] ^ stems
-                hits = np.flatnonzero(codes >> bits == 0)
-                found[:, low + hits] = values.take((codes if bits else places)[hits].astype(np.intp), axis=1)
-        which = np.empty(len(hashes), np.intp)
-        which[order] = np.repeat(np.arange(len(wanted)), np.diff(runs))
-        return found.take(which, axis=1)
+        """The row of values for each hash; zeros for an absent one."""
+        shards = narrow(self._array.shard_of(hashes))
+        order = np.argsort(shards, kind="stable")
+        shards, hashes, found = shards[order], hashes[order], np.zeros((len(order), self._columns), self._value_type)
+        for low, high in pairwise(np.union1d(run_bounds(shards), range(0, len(order), _SEARCH_BATCH)).tolist()):
+            parts = self._shards[shards[low]]
+            if len(parts["tails"]):
+                keys = self._array.heads_and_tails(hashes[low:high])
+                places, present = _search(parts["directory"], parts["tails"], *keys)
+                found[low:high] = parts["values"].take(parts["codes"][places], axis=0)
+                found[low + np.flatnonzero(~present)] = 0
+        positions = np.empty_like(order)
+        positions[order] = np.arange(len(order))
+        return found.take(positions, axis=0)
+
+    def get_repeated(self, hashes: np.ndarray) -> np.ndarray:
+        """``get`` for hashes that mostly repeat, such as those of words."""
+        distinct, which = np.unique(hashes, return_inverse=True)
+        return self.get(distinct).take(which, axis=0)
+
+
+def _search(directory: np.ndarray, tails: np.ndarray, heads: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Where each hash would be and whether it is: binary searches among the few tails of each head, all in step."""
+    places = directory[heads].astype(np.intp)
+    lasts = directory[1:][heads].astype(np.intp) - 1
+    occupied = places <= lasts
+    np.minimum(places, lasts, out=places)
+    for step in reversed(range(int((lasts - places).max()).bit_length())):
+        stride = np.minimum(lasts - places, 1 << step)
+        stride *= tails[places + stride] <= wanted
+        places += stride
+    return places, occupied & (tails[places] == wanted)
+
+
+def _map_file(path: str) -> dict[str, np.ndarray]:
+    with pa.memory_map(path) as file:
+        content = pa.ipc.open_file(file).get_batch(0)
+    return {name: content[name].values.to_numpy() for name in content.column_names}

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from wattscreen.llm.arrays import bounds_of, ranges
+from wattscreen.llm.arrays import bounds_of, narrow, ranges
 from wattscreen.llm.hash_arrays import HashArray, MappedHashArray, hash_rows
 from wattscreen.llm.ngram_parcels import Tallies
 from wattscreen.llm.texts import TextBlock
@@ -36,7 +36,7 @@ class Layout(NamedTuple):
     @property
     def vocabulary(self) -> HashArray:
         """The id and the number of occurrences of each token."""
-        return HashArray(f"{self.name}-vocabulary", self.vocabulary_shards)
+        return HashArray(f"{self.name}-vocabulary", self.vocabulary_shards, whole_hashes=True)
 
     def ngrams(self, length: int) -> HashArray:
         """The counts of the n-grams of one length."""
@@ -73,7 +73,7 @@ def shorter_tallies(tallies: Tallies) -> Tallies:
 
 def summarise(counts: np.ndarray) -> list[int]:
     """The total of some counts, and how many of them are 1, 2, 3, 4, and more."""
-    return [counts.sum(), *np.bincount(counts.clip(max=5), minlength=6)[1:]]
+    return [counts.sum(), *np.bincount(counts.clip(max=5).astype(np.intp), minlength=6)[1:]]
 
 
 def discounts(summary: np.ndarray) -> np.ndarray:
@@ -99,21 +99,22 @@ class MappedModel:
         marks = self._layout.order - 1
         padded = bounds_of(sizes + marks)
         ids, places = np.full(padded[-1], START_ID), ranges(padded[:-1] + marks, sizes)
-        ids[places], occurrences = self._vocabulary.get(hashes)
-        return Sentences(ids, places, occurrences, bounds_of(sizes))
+        ids[places], occurrences = self._vocabulary.get_repeated(hashes).T
+        return Sentences(narrow(ids), places, occurrences.astype(np.int64), bounds_of(sizes))
 
     def probabilities(self, sentences: Sentences) -> np.ndarray:
         """Of each token after those before it. All unseen words together count as one more word."""
         places, everywhere = sentences.places, np.arange(len(sentences.ids))
         probability = np.full(len(places), 1 / (self._layout.distinct_tokens + 1))
         words = self._ngrams[0].summary
-        context = np.array([*words[:3], words[3:].sum()])[:, None]
+        context = np.array([[*words[:3], words[3:].sum()]])
         for length, array in enumerate(self._ngrams, 1):
-            found, discount = array.get(hash_rows(sentences.ngrams(length, everywhere))), discounts(array.summary)
-            count, total = found[0][places], context[0]
-            mass = count - discount.take(count, mode="clip") + discount[1:] @ context[1:] * probability
+            look_up, discount = array.get if length > 1 else array.get_repeated, discounts(array.summary)
+            found = look_up(hash_rows(sentences.ngrams(length, everywhere)))
+            count, total = found[:, 0][places].astype(np.int64), context[:, 0]
+            mass = count - discount.take(count, mode="clip") + context[:, 1:] @ discount[1:] * probability
             np.divide(mass, total, out=probability, where=total > 0)
-            context = found[1:].take(places - 1, axis=1)
+            context = found.take(places - 1, axis=0)[:, 1:]
         return probability
 
     @cached_property

@@ -4,7 +4,7 @@ Spark counts every n-gram of the training texts; nothing is sampled or pruned. E
 tasks write their shard as a sorted hash array and send the next shorter n-grams on. The model never passes through
 the application. For scoring, workers map its files into memory, so the texts are not shuffled at all.
 
-The model takes eight bytes per distinct n-gram, about as much as its training text. Every machine reads all of it:
+The model takes six bytes per distinct n-gram, about as much as its training text. Every machine reads all of it:
 train on a reference corpus that fits a machine's page cache or local disk, and score any amount of text.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from wattscreen.llm.arrays import item_sums, run_bounds
-from wattscreen.llm.hash_arrays import SUMMARY_SIZE, HashArray, mounted_path, write_shard
+from wattscreen.llm.hash_arrays import HashArray, mounted_path
 from wattscreen.llm.kneser_ney import (
     FIRST_WORD_ID,
     SHORTER_NGRAM_COUNTS,
@@ -123,11 +123,10 @@ def _count_words(texts: DataFrame, order: int, folder: str, shard_entries: int)
             by_hash, ranks = np.argsort(hashes), np.empty(len(hashes), np.int64)
             ranks[np.argsort(-counts[by_hash], kind="stable")] = np.arange(len(hashes))
             columns = [FIRST_WORD_ID + ranks * layout.vocabulary_shards + shard, counts[by_hash]]
-            file = layout.vocabulary.file(folder, shard)
-            write_shard(file, hashes[by_hash], columns, [0] * SUMMARY_SIZE, share_values=False)
+            layout.vocabulary.write_shard(folder, shard, hashes[by_hash], columns)
             return rows.select(["shard"])[:1]
 
-        dealt = words.withColumn("shard", F.pmod("hash", F.lit(layout.vocabulary_shards)))
+        dealt = words.withColumn("shard", F.col("hash").bitwiseAND(0xFFFF_FFFF) % layout.vocabulary_shards)
         _by_shard(dealt, layout.vocabulary).applyInArrow(write_vocabulary, "shard long").count()
     return layout
 
@@ -146,8 +145,8 @@ def _write_ngrams(parcels: DataFrame, length: int, layout: Layout, folder: str)
 
     def write_counts(rows: pa.Table) -> pa.Table:
         hashes, tallies = unpack_parcels(rows, length, 1 if length == layout.order else SHORTER_NGRAM_COUNTS)
-        file = layout.ngrams(length).file(folder, rows["shard"][0].as_py())
-        write_shard(file, hashes, tallies.counts, summarise(tallies.counts[0]), share_values=True)
+        shard, summary = rows["shard"][0].as_py(), summarise(tallies.counts[0])
+        layout.ngrams(length).write_shard(folder, shard, hashes, tallies.counts, summary)
         return pack_parcels(shorter_tallies(tallies), layout.ngrams(length - 1)) if length > 1 else rows[:0]
 
     return _by_shard(parcels, layout.ngrams(length)).applyInArrow(write_counts, PARCELS)
@@ -162,7 +161,7 @@ def _by_shard(rows: DataFrame, array: HashArray) -> GroupedData:
 def _mapped_by_workers(spark: SparkSession, layout: Layout, folder: str) -> PerWorker[MappedModel]:
     """A mounted folder is mapped where it lies. From a remote store, Spark first fetches the files to each executor."""
     if not mounted_path(folder):
-        for entry in Location(spark, folder).walk(".bin"):
+        for entry in Location(spark, folder).walk(".arrow"):
             spark.sparkContext.addFile(entry.path)
     return PerWorker(spark, partial(_map_model, layout), mounted_path(folder))
 

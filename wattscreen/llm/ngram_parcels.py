@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from wattscreen.llm.arrays import bounds_of, run_bounds
+from wattscreen.llm.arrays import bounds_of, item_sums, narrow, run_bounds
 from wattscreen.llm.hash_arrays import HashArray, hash_rows
 
 PARCELS = "shard long, parcel binary"
@@ -25,10 +25,11 @@ class Tallies(NamedTuple):
 
     def summed(self, hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, "Tallies"]:
         """The hashes and rows in this order, with neighbouring rows of the same n-gram added together."""
-        starts = run_bounds(hashes[order])[:-1]
-        firsts = order[starts]
-        counts = [np.add.reduceat(column[order], starts, dtype=np.int64) for column in self.counts]
-        return hashes[firsts], Tallies([column[firsts] for column in self.words], counts)
+        hashes = hashes.take(order)
+        bounds = run_bounds(hashes)
+        firsts = order.take(bounds[:-1])
+        counts = [narrow(item_sums(column.take(order), bounds)) for column in self.counts]
+        return hashes.take(bounds[:-1]), Tallies([column.take(firsts) for column in self.words], counts)
 
 
 def pack_parcels(tallies: Tallies, destination: HashArray) -> pa.Table:
@@ -39,7 +40,7 @@ def pack_parcels(tallies: Tallies, destination: HashArray) -> pa.Table:
     hashes, (words, counts) = tallies.summed(hashes, np.argsort(leading << 64 - leading_bits | hashes >> leading_bits))
     shards = destination.shard_of(hashes).view(np.int64)
     bounds = run_bounds(shards)
-    steps = np.diff(words[0], prepend=0)
+    steps = np.diff(words[0], prepend=words[0][:1])
     steps[bounds[:-1]] = words[0][bounds[:-1]]
 
     columns = [steps, *words[1:], *counts]
@@ -63,8 +64,8 @@ def unpack_parcels(parcels: pa.Table, length: int, counts: int) -> tuple[np.ndar
             higher = (planes[plane].astype(np.int64) << 8 * (plane - low) for plane in range(low + 1, high))
             parts.append(sum(higher, planes[low]))
         columns[0][-1] = np.cumsum(columns[0][-1], dtype=np.int64)
-    columns = [np.concatenate(parts) for parts in columns]
-    tallies = Tallies([column.astype(np.int64, copy=False) for column in columns[:length]], columns[length:])
+    columns = [narrow(np.concatenate(parts)) for parts in columns]
+    tallies = Tallies(columns[:length], columns[length:])
     hashes = hash_rows(tallies.words)
     return tallies.summed(hashes, np.argsort(hashes))
 
