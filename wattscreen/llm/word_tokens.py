@@ -1,16 +1,17 @@
 """Tokenizing with the ``tokenizers`` library at a fraction of its cost, by remembering the ids of words."""
 
 import os
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from wattscreen.llm.arrays import bounds_of, ranges
 from wattscreen.llm.texts import TextBlock
 
 CACHE_BITS = 22
-CACHE_IDS = 1 << 23
+CACHE_IDS = 1 << 24
+WORDS_PER_CALL = 64
 _SPACING_SAMPLE = " One  two,\tthree\n\n4\x0bfive\x0c's\r\nsix "
 
 
@@ -29,6 +30,9 @@ class WordTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = np.array_equal(self._tokenize([_SPACING_SAMPLE])[0], self._tokenize(_SPACING_SAMPLE.split())[0])
+        if self._by_word:
+            # New words are tokenized many at a time, which halves the cost, with this token between them.
+            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._slots = np.zeros(1 << cache_bits, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
         self._pool, self._used, self._cache_ids = np.empty(cache_ids, "<u4"), 0, cache_ids
 
@@ -45,17 +49,19 @@ class WordTokenizer:
         missing = np.flatnonzero(entries["hash"] != words.hashes)
         hashes, firsts, which = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
         spans = zip(words.starts[missing[firsts]].tolist(), words.ends[missing[firsts]].tolist())
-        learned = self._learn(hashes, [block.raw[start:end].decode(errors="replace") for start, end in spans])
+        learned = self._learn(hashes, [block.raw[start:end] for start, end in spans])
         self._slots[slots[missing[firsts]]], entries[missing] = learned, learned[which]
         return self._pool[ranges(entries["start"], entries["size"])], bounds_of(entries["size"])[words.bounds]
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> np.ndarray:
-        ids, bounds = self._tokenize(words)
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
+        lines = [b"\n".join([*some, b""]).decode(errors="replace") for some in batched(words, WORDS_PER_CALL)]
+        ids, _ = self._tokenize(lines)
+        bounds = np.append(0, np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) + 1)
         start, self._used = self._used, self._used + len(ids)
         if self._used > len(self._pool):
             self._pool = np.resize(self._pool, self._used)
         self._pool[start : self._used] = ids
-        return np.rec.fromarrays([hashes, start + bounds[:-1], np.diff(bounds)], self._slots.dtype)
+        return np.rec.fromarrays([hashes, start + bounds[:-1], np.diff(bounds) - 1], self._slots.dtype)
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
