@@ -110,11 +110,6 @@ class MappedHashArray:
         positions[order] = np.arange(len(order))
         return found.take(positions, axis=0)
 
-    def get_repeated(self, hashes: np.ndarray) -> np.ndarray:
-        """``get`` for hashes that mostly repeat, such as those of words."""
-        distinct, which = np.unique(hashes, return_inverse=True)
-        return self.get(distinct).take(which, axis=0)
-
 
 def _search(directory: np.ndarray, tails: np.ndarray, heads: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """Where each hash would be and whether it is: binary searches among the few tails of each head, all in step."""

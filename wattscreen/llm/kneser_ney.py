@@ -44,16 +44,21 @@ class Layout(NamedTuple):
 
 
 class Sentences(NamedTuple):
-    """Texts as ``ids`` with start marks; the ``places`` of real tokens there, their ``occurrences`` and ``bounds``."""
+    """Texts with their start marks, as ``kinds``: numbers of distinct tokens, each with an id and its occurrences.
 
+    ``places`` are the positions that are not start marks, and ``bounds`` divides those among the texts.
+    """
+
+    kinds: np.ndarray
     ids: np.ndarray
-    places: np.ndarray
     occurrences: np.ndarray
+    places: np.ndarray
     bounds: np.ndarray
 
-    def ngrams(self, length: int, ends: np.ndarray) -> list[np.ndarray]:
-        """The word ids of the n-grams that end at these places."""
-        return [self.ids.take(ends - back, mode="clip") for back in reversed(range(length))]
+    def ngrams(self, length: int) -> list[np.ndarray]:
+        """The word ids of the n-gram that ends at each position."""
+        ids = self.ids.take(self.kinds)
+        return [np.roll(ids, back) for back in reversed(range(length))]
 
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,13 +67,13 @@ def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.bounds[1:], END_HASH), np.diff(words.bounds) + 1
 
 
-def shorter_tallies(tallies: Tallies) -> Tallies:
+def shorter_tallies(tallies: Tallies) -> tuple[Tallies, Tallies]:
     """What distinct n-grams add to those one word shorter: a predecessor to their end, an extension to their start."""
-    seen = np.flatnonzero(tallies.counts[0])
+    seen = tallies.counts[0] > 0
     words, count = [column[seen] for column in tallies.words], tallies.counts[0][seen]
-    nothing = np.zeros(len(seen), bool)
-    as_context = [np.append(nothing, column) for column in (count, count == 1, count == 2, count > 2)]
-    return Tallies(list(map(np.append, words[1:], words[:-1])), [np.append(~nothing, nothing), *as_context])
+    nothing = np.zeros(len(count), bool)
+    as_context = [count, count == 1, count == 2, count > 2]
+    return Tallies(words[1:], [~nothing, *[nothing] * len(as_context)]), Tallies(words[:-1], [nothing, *as_context])
 
 
 def summarise(counts: np.ndarray) -> list[int]:
@@ -98,26 +103,33 @@ class MappedModel:
         hashes, sizes = token_hashes(texts)
         marks = self._layout.order - 1
         padded = bounds_of(sizes + marks)
-        ids, places = np.full(padded[-1], START_ID), ranges(padded[:-1] + marks, sizes)
-        ids[places], occurrences = self._vocabulary.get_repeated(hashes).T
-        return Sentences(narrow(ids), places, occurrences.astype(np.int64), bounds_of(sizes))
+        distinct, which = np.unique(hashes, return_inverse=True)
+        kinds, places = np.full(padded[-1], len(distinct)), ranges(padded[:-1] + marks, sizes)
+        kinds[places] = which
+        ids, occurrences = self._vocabulary.get(distinct).astype(np.int64).T
+        return Sentences(kinds, narrow(np.append(ids, START_ID)), np.append(occurrences, 0), places, bounds_of(sizes))
 
     def probabilities(self, sentences: Sentences) -> np.ndarray:
         """Of each token after those before it. All unseen words together count as one more word."""
-        places, everywhere = sentences.places, np.arange(len(sentences.ids))
-        probability = np.full(len(places), 1 / (self._layout.distinct_tokens + 1))
-        words = self._ngrams[0].summary
-        context = np.array([[*words[:3], words[3:].sum()]])
-        for length, array in enumerate(self._ngrams, 1):
-            look_up, discount = array.get if length > 1 else array.get_repeated, discounts(array.summary)
-            found = look_up(hash_rows(sentences.ngrams(length, everywhere)))
-            count, total = found[:, 0][places].astype(np.int64), context[:, 0]
-            mass = count - discount.take(count, mode="clip") + context[:, 1:] @ discount[1:] * probability
-            np.divide(mass, total, out=probability, where=total > 0)
-            context = found.take(places - 1, axis=0)[:, 1:]
-        return probability
+        words, *longer = self._ngrams
+        found, no_context = words.get(hash_rows([sentences.ids])), [[*words.summary[:3], words.summary[3:].sum()]]
+        uniform = np.full(len(found), 1 / (self._layout.distinct_tokens + 1))
+        probability = _interpolate(found[:, 0], np.array(no_context), discounts(words.summary), uniform)
+        found, probability = found.take(sentences.kinds, axis=0), probability.take(sentences.kinds)
+        for length, array in enumerate(longer, 2):
+            context, found = found[:-1, 1:], array.get(hash_rows(sentences.ngrams(length)))
+            probability[1:] = _interpolate(found[1:, 0], context, discounts(array.summary), probability[1:])
+        return probability[sentences.places]
 
     @cached_property
     def _ngrams(self) -> list[MappedHashArray]:
         lengths = range(1, self._layout.order + 1)
         return [MappedHashArray(self._layout.ngrams(length), self._folder) for length in lengths]
+
+
+def _interpolate(count: np.ndarray, context: np.ndarray, discount: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """The discounted share of an n-gram, plus what its context has to spare for the shorter one's probability."""
+    total, once, twice, more = context.T
+    spared = discount[1] * once + discount[2] * twice + discount[3] * more
+    mass = count - discount.take(count.astype(np.intp), mode="clip") + spared * shorter
+    return np.divide(mass, total, out=shorter.copy(), where=total > 0)

@@ -60,7 +60,7 @@ class NgramModel:
 
         def score_texts(texts: list[bytes]) -> dict:
             sentences = model.get().sentences(texts)
-            starts, occurrences = sentences.bounds[:-1], sentences.occurrences
+            starts, occurrences = sentences.bounds[:-1], sentences.occurrences[sentences.kinds[sentences.places]]
             return {
                 "n_tokens": np.diff(sentences.bounds),
                 "n_known": item_sums(occurrences > 0, sentences.bounds),
@@ -134,7 +134,8 @@ def _count_words(texts: DataFrame, order: int, folder: str, shard_entries: int)
 def _longest_ngrams(texts: DataFrame, layout: Layout, model: PerWorker[MappedModel]) -> DataFrame:
     def count_ngrams(_: pa.RecordBatch, texts: list[bytes]) -> dict:
         sentences = model.get().sentences(texts)
-        tallies = Tallies(sentences.ngrams(layout.order, sentences.places), [np.ones(len(sentences.places), bool)])
+        words = [column[sentences.places] for column in sentences.ngrams(layout.order)]
+        tallies = Tallies(words, [np.ones(len(sentences.places), bool)])
         return pack_parcels(tallies, layout.ngrams(layout.order)).to_pydict()
 
     return map_texts(texts, count_ngrams, PARCELS, BLOCK_BYTES)
@@ -147,7 +148,9 @@ def _write_ngrams(parcels: DataFrame, length: int, layout: Layout, folder: str)
         hashes, tallies = unpack_parcels(rows, length, 1 if length == layout.order else SHORTER_NGRAM_COUNTS)
         shard, summary = rows["shard"][0].as_py(), summarise(tallies.counts[0])
         layout.ngrams(length).write_shard(folder, shard, hashes, tallies.counts, summary)
-        return pack_parcels(shorter_tallies(tallies), layout.ngrams(length - 1)) if length > 1 else rows[:0]
+        if length == 1:
+            return rows[:0]
+        return pa.concat_tables(pack_parcels(part, layout.ngrams(length - 1)) for part in shorter_tallies(tallies))
 
     return _by_shard(parcels, layout.ngrams(length)).applyInArrow(write_counts, PARCELS)
 

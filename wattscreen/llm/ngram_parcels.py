@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from wattscreen.llm.arrays import bounds_of, item_sums, narrow, run_bounds
+from wattscreen.llm.arrays import bounds_of, narrow, run_bounds
 from wattscreen.llm.hash_arrays import HashArray, hash_rows
 
 PARCELS = "shard long, parcel binary"
@@ -28,7 +28,17 @@ class Tallies(NamedTuple):
         hashes = hashes.take(order)
         bounds = run_bounds(hashes)
         firsts = order.take(bounds[:-1])
-        counts = [narrow(item_sums(column.take(order), bounds)) for column in self.counts]
+        further = np.flatnonzero(hashes[1:] == hashes[:-1])
+        rows, totals = order[further + 1], further - np.arange(len(further))
+
+        def add_up(column: np.ndarray) -> np.ndarray:
+            if not column.any():
+                return np.zeros(len(firsts), np.uint8)
+            sums = column.take(firsts).astype(np.int64)
+            np.add.at(sums, totals, column.take(rows).astype(np.int64))
+            return narrow(sums)
+
+        counts = list(map(add_up, self.counts))
         return hashes.take(bounds[:-1]), Tallies([column.take(firsts) for column in self.words], counts)
 
 
@@ -44,7 +54,7 @@ def pack_parcels(tallies: Tallies, destination: HashArray) -> pa.Table:
     steps[bounds[:-1]] = words[0][bounds[:-1]]
 
     columns = [steps, *words[1:], *counts]
-    widths = [-(-int(column.max(initial=1)).bit_length() // 8) for column in columns]
+    widths = [-(-int(column.max(initial=0)).bit_length() // 8) for column in columns]
     planes = [(column >> 8 * byte).astype(np.uint8) for column, width in zip(columns, widths) for byte in range(width)]
     compressor = zstandard.ZstdCompressor(level=1)
     parcels = [
@@ -62,7 +72,7 @@ def unpack_parcels(parcels: pa.Table, length: int, counts: int) -> tuple[np.ndar
         planes = np.frombuffer(zstandard.decompress(parcel[len(columns) :]), np.uint8).reshape(sum(widths), -1)
         for parts, (low, high) in zip(columns, pairwise(bounds_of(widths).tolist())):
             higher = (planes[plane].astype(np.int64) << 8 * (plane - low) for plane in range(low + 1, high))
-            parts.append(sum(higher, planes[low]))
+            parts.append(sum(higher, planes[low]) if low < high else np.zeros(planes.shape[1], np.uint8))
         columns[0][-1] = np.cumsum(columns[0][-1], dtype=np.int64)
     columns = [narrow(np.concatenate(parts)) for parts in columns]
     tallies = Tallies(columns[:length], columns[length:])
