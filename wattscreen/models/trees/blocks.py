@@ -48,6 +48,16 @@ def combine(packed: DataFrame, by: Sequence[str], function: Callable[[int, list]
     return packed.repartition(tasks, *by).groupBy(*by).applyInArrow(apply, PACKED)
 
 
+def combine_in_own_tasks(packed: DataFrame, function: Callable[[int, list], Any], keys: int) -> DataFrame:
+    """``combine`` for the keys 0, 1, ..., each so heavy that two hashed to one task would double the time."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, rows in groupby(_unpacked(batches), itemgetter(0)):
+            yield _packed(key, 0, function(key, [value for *_, value in rows]))
+
+    return packed.repartitionById(keys, F.col("key").cast("int")).mapInArrow(apply, PACKED)
+
+
 def collect(packed: DataFrame) -> dict[int, list]:
     """The values of each key, for results whose size the model's settings bound."""
     rows = sorted(_unpacked(packed.toArrow().to_batches()), key=itemgetter(0, 1))
