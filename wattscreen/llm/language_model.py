@@ -5,7 +5,7 @@ tasks write their shard as a sorted hash array and send the next shorter n-grams
 the application. For scoring, workers map its files into memory, so the texts are not shuffled at all.
 
 The model takes six bytes per distinct n-gram, about as much as its training text. Every machine reads all of it:
-train on a reference corpus that fits a machine's page cache or local disk, and score any amount of text.
+train on a trusted corpus that fits a machine's page cache or local disk, and score any amount of text.
 """
 
 import math
