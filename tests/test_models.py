@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from wattscreen.errors import DataCheckError, NotEnoughDataError
-from wattscreen.models import encoding, importance, methods
+from wattscreen.models import encoding, importance, methods, ridge
 from wattscreen.models.backtest import backtest
 from wattscreen.models.base import ColumnModel
 from wattscreen.models.folds import rolling_folds
@@ -85,6 +85,13 @@ def test_a_category_with_too_many_values_is_refused(features, monkeypatch):
         encoding.Categories.fit(features, ["postcode"])
 
 
+def test_the_limit_of_the_ridge_solver_binds_only_ridge(latest, monkeypatch):
+    monkeypatch.setattr(ridge, "MAX_INDICATORS", 2)
+    with pytest.raises(DataCheckError, match="more than 2 values"):
+        methods.RIDGE.fit(latest, FORECAST_INPUTS)
+    assert sum(encoding.Categories.fit(latest, FORECAST_INPUTS.categorical).sizes) > 2
+
+
 def test_each_repeat_is_another_true_permutation(latest):
     paired = importance.with_donors(latest, FORECAST_INPUTS, repeats=2).toPandas().sort_values("postcode")
     first, second = (rows for _, rows in paired.groupby("repeat"))

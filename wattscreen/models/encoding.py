@@ -24,8 +24,9 @@ class Categories:
     values: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, names: Sequence[str], limit: int = MAX_CATEGORY_VALUES) -> "Categories":
-        """Learn the values; more than ``limit`` of them in all is an error."""
+    def fit(cls, train: DataFrame, names: Sequence[str], limit: int | None = None) -> "Categories":
+        """Learn the values; more of them in all than ``limit``, by default the most that fit a slot, is an error."""
+        limit = limit or MAX_CATEGORY_VALUES
         if not names:
             return cls({})
         seen = train.unpivot([], list(names), "name", "value").distinct().take(limit + 1)
