@@ -25,7 +25,7 @@ from wattscreen.llm.arrays import bounds_of, merge_spans, run_bounds, unpack_cel
 from wattscreen.llm.suffix_buckets import MIN_DEPTH, anchor_runs, first_occurrences
 from wattscreen.llm.tasks import arrow_schema, id_and_bytes, map_texts, one_row_per_id, releasing_shuffles, text_blocks
 from wattscreen.llm.texts import TextBlock
-from wattscreen.runtime.scratch import materialise, materialised
+from wattscreen.runtime.scratch import materialise, materialise_step, materialised
 
 MIN_BYTES = 100
 MAX_MIN_BYTES = 10_000
@@ -51,11 +51,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: in
     """
     if not MIN_DEPTH <= min_bytes <= MAX_MIN_BYTES or bucket_bytes > BUCKET_BYTES:
         raise ValueError(f"Need {MIN_DEPTH} <= min_bytes <= {MAX_MIN_BYTES} and bucket_bytes <= {BUCKET_BYTES}")
-    with releasing_shuffles(docs.sparkSession):
+    spark, crowd = docs.sparkSession, bucket_bytes // (2 * min_bytes)
+    with releasing_shuffles(spark):
         texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text")
-        shared = _shared_runs(texts.where("doc_id IS NOT NULL"), min_bytes, bucket_bytes // (2 * min_bytes))
-        firsts = materialise(_first_runs(_segments(texts, shared, min_bytes), min_bytes))
-    signed = shared.select(*firsts.columns, F.lit(1).alias("sign")).union(firsts.withColumn("sign", F.lit(-1)))
+        signed = materialise_step(spark, lambda: _signed_runs(texts.where("doc_id IS NOT NULL"), min_bytes, crowd))
 
     def cut_repeats(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
         spans = [_repeated_spans(*runs, min_bytes) for runs in _fields_by_row(rows["runs"])]
@@ -68,7 +67,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: in
             "text": ["".join(piece.decode(errors="ignore") for piece in own) for own in pieces],
         }
 
-    return map_texts(texts.join(_by_document(signed), "doc_id", "left"), cut_repeats, _RESULT)
+    return map_texts(texts.join(signed, "doc_id", "left"), cut_repeats, _RESULT)
+
+
+def _signed_runs(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
+    """Per document, its runs in shared buckets with a sign of +1 and its runs of first occurrences with -1."""
+    shared = _shared_runs(texts, depth, crowd)
+    firsts = materialise(_first_runs(_segments(texts, shared, depth), depth))
+    return _by_document(firsts.withColumn("sign", F.lit(-1)).union(shared.select(*firsts.columns, F.lit(1))))
 
 
 def _shared_runs(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
