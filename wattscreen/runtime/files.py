@@ -36,6 +36,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file here, or of all files under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def fingerprint(self) -> str:
         """A text that changes when the file here is rewritten, or the folder's files change in number or size."""
         status, content = self._system.getFileStatus(self._path), self._system.getContentSummary(self._path)
