@@ -2,12 +2,13 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, with_ids
 from tests.support import rows_of
-from wattscreen.llm import language_model
-from wattscreen.llm.hash_arrays import HashArray, mounted_path
+from wattscreen.llm import language_model, model_excerpts
+from wattscreen.llm.hash_arrays import HashArray, MappedHashArray, mounted_path
 from wattscreen.llm.kneser_ney import FALLBACK_DISCOUNTS, MappedModel
 from wattscreen.llm.language_model import load_model, train_model
 from wattscreen.llm.ngram_parcels import Tallies, pack_parcels, unpack_parcels
@@ -89,6 +90,27 @@ def test_workers_fetch_a_model_whose_folder_is_not_mounted(spark, monkeypatch):
     assert rows_of(train_model(docs, 2).score(docs)) == expected
 
 
+def test_a_model_too_large_for_one_machine_is_never_mapped_whole_and_scores_alike(spark, monkeypatch):
+    monkeypatch.setattr(model_excerpts, "BLOCK_BYTES", 3000)
+    monkeypatch.delattr(language_model, "_mapped_by_workers")
+    model = train_model(documents(spark, TRAINING), shard_entries=600, max_mapped_bytes=0)
+    texts, plain = [(None, "ka lo"), (-1, "one"), (-1, "one"), *enumerate(TRAINING + UNSEEN)], PlainModel(TRAINING, 3)
+    rows = in_id_order(model.score(with_ids(spark, texts), max_mapped_bytes=0))
+    for (doc_id, text), row in zip(texts, rows, strict=True):
+        assert (row.doc_id, row[1:]) == (doc_id, pytest.approx(plain.row(text), rel=1e-9))
+    monkeypatch.setattr(language_model, "MAX_MAPPED_FILES", 3)
+    assert model.score(documents(spark, [])).count() == 0
+
+
+def test_a_hash_array_is_mapped_and_not_loaded(tmp_path):
+    array, hashes = HashArray("any", 1), np.arange(1, 200_001, dtype=np.uint64) << 40
+    array.write_shard(str(tmp_path), 0, hashes, [np.arange(200_000) % 7 + 1])
+    allocated = pa.total_allocated_bytes()
+    mapped = MappedHashArray(array, str(tmp_path))
+    assert pa.total_allocated_bytes() - allocated < 10_000
+    assert mapped.get(np.append(hashes[[0, 9]], hashes[9] + (1 << 20))).tolist() == [[1], [3], [0]]
+
+
 def test_parcels_keep_large_ids_and_counts():
     random = np.random.default_rng(0)
     words, counts = list(random.choice([0, 1, 255, 256, 2**33], (2, 500))), random.choice([1, 200, 2**40], 500)

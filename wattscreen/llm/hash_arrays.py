@@ -61,8 +61,7 @@ class HashArray(NamedTuple):
         parts |= {"codes": narrow(codes), "values": narrow(values.ravel()), "columns": np.array([len(columns)])}
         content = pa.table({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in parts.items()})
 
-        path = mounted_path(self.file(folder, shard))
-        system, path = (fs.LocalFileSystem(), path) if path else fs.FileSystem.from_uri(self.file(folder, shard))
+        system, path = _file_system(self.file(folder, shard))
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         with system.open_output_stream(draft) as file, pa.ipc.new_file(file, content.schema) as writer:
             writer.write_table(content)
@@ -84,28 +83,39 @@ def mounted_path(uri: str) -> str | None:
     return parts.path if parts.scheme in ("", "file") else None
 
 
+class Shard:
+    """One file of a hash array: mapped into memory from a mounted folder, and read into it from a remote store."""
+
+    def __init__(self, array: HashArray, folder: str, number: int):
+        parts = _open_file(array.file(folder, number))
+        self._array, self._directory, self._tails, self._codes = array, *map(parts.get, ("directory", "tails", "codes"))
+        self.values, self.summary = parts["values"].reshape(-1, int(parts["columns"][0])), parts["summary"]
+
+    def fill(self, found: np.ndarray, hashes: np.ndarray) -> None:
+        """Put the values of the hashes that are present into their rows of ``found``, which starts as zeros."""
+        for low in range(0, len(hashes) if len(self._tails) else 0, _SEARCH_BATCH):
+            batch = slice(low, low + _SEARCH_BATCH)
+            places, present = _search(self._directory, self._tails, *self._array.heads_and_tails(hashes[batch]))
+            found[batch] = self.values.take(self._codes[places], axis=0)
+            found[low + np.flatnonzero(~present)] = 0
+
+
 class MappedHashArray:
     """A hash array for reading. The workers of a machine share its pages, and only those touched are loaded."""
 
     def __init__(self, array: HashArray, folder: str):
-        shards = [_map_file(array.file(folder, shard)) for shard in range(array.shards)]
-        self._array, self._columns = array, int(shards[0]["columns"][0])
-        self._shards = [parts | {"values": parts["values"].reshape(-1, self._columns)} for parts in shards]
-        self._value_type = np.result_type(*{parts["values"].dtype for parts in shards})
-        self.summary = sum(parts["summary"] for parts in shards)
+        self._array, self._shards = array, [Shard(array, folder, number) for number in range(array.shards)]
+        self._columns = self._shards[0].values.shape[1]
+        self._value_type = np.result_type(*{shard.values.dtype for shard in self._shards})
+        self.summary = sum(shard.summary for shard in self._shards)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The row of values for each hash; zeros for an absent one."""
         shards = narrow(self._array.shard_of(hashes))
         order = np.argsort(shards, kind="stable")
         shards, hashes, found = shards[order], hashes[order], np.zeros((len(order), self._columns), self._value_type)
-        for low, high in pairwise(np.union1d(run_bounds(shards), range(0, len(order), _SEARCH_BATCH)).tolist()):
-            parts = self._shards[shards[low]]
-            if len(parts["tails"]):
-                keys = self._array.heads_and_tails(hashes[low:high])
-                places, present = _search(parts["directory"], parts["tails"], *keys)
-                found[low:high] = parts["values"].take(parts["codes"][places], axis=0)
-                found[low + np.flatnonzero(~present)] = 0
+        for low, high in pairwise(run_bounds(shards).tolist()):
+            self._shards[shards[low]].fill(found[low:high], hashes[low:high])
         positions = np.empty_like(order)
         positions[order] = np.arange(len(order))
         return found.take(positions, axis=0)
@@ -124,7 +134,13 @@ def _search(directory: np.ndarray, tails: np.ndarray, heads: np.ndarray, wanted:
     return places, occupied & (tails[places] == wanted)
 
 
-def _map_file(path: str) -> dict[str, np.ndarray]:
-    with pa.memory_map(path) as file:
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    path = mounted_path(uri)
+    return (fs.LocalFileSystem(use_mmap=True), path) if path else fs.FileSystem.from_uri(uri)
+
+
+def _open_file(uri: str) -> dict[str, np.ndarray]:
+    system, path = _file_system(uri)
+    with system.open_input_file(path) as file:
         content = pa.ipc.open_file(file).get_batch(0)
     return {name: content[name].values.to_numpy() for name in content.column_names}

@@ -5,12 +5,13 @@ are stored with their number of occurrences. Each shorter one is stored with its
 for its role as a context, with the total of its extensions' counts and how many of those are 1, 2, and 3 or more.
 """
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 
-from wattscreen.llm.arrays import bounds_of, narrow, ranges
+from wattscreen.llm.arrays import bounds_of, item_sums, narrow, ranges
 from wattscreen.llm.hash_arrays import HashArray, MappedHashArray, hash_rows
 from wattscreen.llm.ngram_parcels import Tallies
 from wattscreen.llm.texts import TextBlock
@@ -21,6 +22,7 @@ START_ID, FIRST_WORD_ID = 1, 2
 SHORTER_NGRAM_COUNTS = 5
 # For counts of 0, 1, 2, and 3 or more, where a corpus is too small or too repetitive to estimate them.
 FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
 class Layout(NamedTuple):
@@ -42,6 +44,11 @@ class Layout(NamedTuple):
         """The counts of the n-grams of one length."""
         return HashArray(f"{self.name}-{length}-grams", self.ngram_shards)
 
+    @property
+    def arrays(self) -> list[HashArray]:
+        """The vocabulary, and then the n-grams from the shortest to the longest."""
+        return [self.vocabulary, *map(self.ngrams, range(1, self.order + 1))]
+
 
 class Sentences(NamedTuple):
     """Texts with their start marks, as ``kinds``: numbers of distinct tokens, each with an id and its occurrences.
@@ -60,6 +67,10 @@ class Sentences(NamedTuple):
         ids = self.ids.take(self.kinds)
         return [np.roll(ids, back) for back in reversed(range(length))]
 
+    def keys(self, length: int) -> np.ndarray:
+        """The hashes under which the n-grams are stored: for single words one per kind, else one per position."""
+        return hash_rows([self.ids] if length == 1 else self.ngrams(length))
+
 
 def token_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and end mark, and the number of those per text."""
@@ -91,12 +102,23 @@ def discounts(summary: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-class MappedModel:
-    """A worker's view of a model's files."""
+class KneserNey:
+    """A task's view of a model. ``open_array`` gives an array's ``summary`` and a way to ``get`` its entries."""
 
-    def __init__(self, layout: Layout, folder: str):
-        self._layout, self._folder = layout, folder
-        self._vocabulary = MappedHashArray(layout.vocabulary, folder)
+    def __init__(self, layout: Layout, open_array: Callable):
+        self._layout, self._open_array = layout, open_array
+        self._vocabulary = open_array(layout.vocabulary)
+
+    def scores(self, texts: list[bytes]) -> dict[str, np.ndarray]:
+        """The columns of ``SCORES``."""
+        sentences, smoothed_total = self.sentences(texts), self._layout.tokens + self._layout.distinct_tokens + 1
+        starts, occurrences = sentences.bounds[:-1], sentences.occurrences[sentences.kinds[sentences.places]]
+        return {
+            "n_tokens": np.diff(sentences.bounds),
+            "n_known": item_sums(occurrences > 0, sentences.bounds),
+            "base_score": np.add.reduceat(np.log10((occurrences + 1) / smoothed_total), starts),
+            "score": np.add.reduceat(np.log10(self.probabilities(sentences)), starts),
+        }
 
     def sentences(self, texts: list[bytes]) -> Sentences:
         """The texts as ids. This needs only the vocabulary."""
@@ -112,19 +134,25 @@ class MappedModel:
     def probabilities(self, sentences: Sentences) -> np.ndarray:
         """Of each token after those before it. All unseen words together count as one more word."""
         words, *longer = self._ngrams
-        found, no_context = words.get(hash_rows([sentences.ids])), [[*words.summary[:3], words.summary[3:].sum()]]
+        found, no_context = words.get(sentences.keys(1)), [[*words.summary[:3], words.summary[3:].sum()]]
         uniform = np.full(len(found), 1 / (self._layout.distinct_tokens + 1))
         probability = _interpolate(found[:, 0], np.array(no_context), discounts(words.summary), uniform)
         found, probability = found.take(sentences.kinds, axis=0), probability.take(sentences.kinds)
         for length, array in enumerate(longer, 2):
-            context, found = found[:-1, 1:], array.get(hash_rows(sentences.ngrams(length)))
+            context, found = found[:-1, 1:], array.get(sentences.keys(length))
             probability[1:] = _interpolate(found[1:, 0], context, discounts(array.summary), probability[1:])
         return probability[sentences.places]
 
     @cached_property
-    def _ngrams(self) -> list[MappedHashArray]:
-        lengths = range(1, self._layout.order + 1)
-        return [MappedHashArray(self._layout.ngrams(length), self._folder) for length in lengths]
+    def _ngrams(self) -> list:
+        return list(map(self._open_array, self._layout.arrays[1:]))
+
+
+class MappedModel(KneserNey):
+    """A model with all of its files mapped into memory."""
+
+    def __init__(self, layout: Layout, folder: str):
+        super().__init__(layout, partial(MappedHashArray, folder=folder))
 
 
 def _interpolate(count: np.ndarray, context: np.ndarray, discount: np.ndarray, shorter: np.ndarray) -> np.ndarray:

@@ -4,12 +4,13 @@ Spark counts every n-gram of the training texts; nothing is sampled or pruned. E
 tasks write their shard as a sorted hash array and send the next shorter n-grams on. The model never passes through
 the application. For scoring, workers map its files into memory, so the texts are not shuffled at all.
 
-The model takes six bytes per distinct n-gram, about as much as its training text. Every machine reads all of it:
-train on a trusted corpus that fits a machine's page cache or local disk, and score any amount of text.
+The model takes six bytes per distinct n-gram, about as much as its training text. Its size is checked before every
+machine is asked to map it; beyond the limit, blocks of texts fetch their entries by shuffle (``model_excerpts``).
 """
 
 import math
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,26 +20,32 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from wattscreen.llm.arrays import item_sums, run_bounds
+from wattscreen.llm.arrays import run_bounds
 from wattscreen.llm.hash_arrays import HashArray, mounted_path
 from wattscreen.llm.kneser_ney import (
     FIRST_WORD_ID,
+    SCORES,
     SHORTER_NGRAM_COUNTS,
+    KneserNey,
     Layout,
     MappedModel,
     shorter_tallies,
     summarise,
     token_hashes,
 )
+from wattscreen.llm.model_excerpts import Excerpts
 from wattscreen.llm.ngram_parcels import PARCELS, Tallies, pack_parcels, unpack_parcels
-from wattscreen.llm.tasks import PerWorker, map_texts, per_text, releasing_shuffles, utf8
+from wattscreen.llm.tasks import PerWorker, id_and_bytes, map_texts, per_text, releasing_shuffles, utf8
 from wattscreen.runtime.files import Location
-from wattscreen.runtime.scratch import materialised, scratch_folder
+from wattscreen.runtime.scratch import materialise_step, materialised, scratch_folder
 
 ORDER = 3
 SHARD_ENTRIES = 1 << 20
 BLOCK_BYTES = 1 << 22
 LAYOUT_FILE = "layout.json"
+MAX_MAPPED_BYTES = 32 << 30
+# About half of the mappings that Linux allows a process by default.
+MAX_MAPPED_FILES = 32_000
 
 
 @dataclass(frozen=True)
@@ -48,38 +55,52 @@ class NgramModel:
     layout: Layout
     folder: str
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, the ``n_known`` from training, two log10 probabilities and a perplexity.
 
         ``score`` and ``perplexity`` are the model's. ``base_score`` is that of single words with one added to each
         count, to hold it against. A null text counts as empty, which is one token: the end mark. Rows are
         independent, so null and repeated ids pass through. Other columns are left out.
+
+        ``max_mapped_bytes`` is the largest model that every machine maps whole, and changes no result.
         """
+        spark = docs.sparkSession
+        if _fits_a_machine(spark, self.layout.arrays, self.folder, max_mapped_bytes):
+            scored = self._score_in_place(docs)
+        else:
+            with releasing_shuffles(spark):
+                scored = materialise_step(spark, partial(self._score_by_excerpts, docs))
+        return scored.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+
+    def _score_in_place(self, docs: DataFrame) -> DataFrame:
         model = _mapped_by_workers(docs.sparkSession, self.layout, self.folder)
-        smoothed_total = self.layout.tokens + self.layout.distinct_tokens + 1
 
         def score_texts(texts: list[bytes]) -> dict:
-            sentences = model.get().sentences(texts)
-            starts, occurrences = sentences.bounds[:-1], sentences.occurrences[sentences.kinds[sentences.places]]
-            return {
-                "n_tokens": np.diff(sentences.bounds),
-                "n_known": item_sums(occurrences > 0, sentences.bounds),
-                "base_score": np.add.reduceat(np.log10((occurrences + 1) / smoothed_total), starts),
-                "score": np.add.reduceat(np.log10(model.get().probabilities(sentences)), starts),
-            }
+            return model.get().scores(texts)
+
+        scores = per_text("text", score_texts, SCORES, BLOCK_BYTES // 2).alias("scores")
+        return docs.select(F.col("doc_id").cast("long"), scores).select("doc_id", "scores.*")
+
+    def _score_by_excerpts(self, docs: DataFrame) -> DataFrame:
+        def score_rows(model: KneserNey, rows: pa.RecordBatch) -> dict:
+            return {"doc_id": rows["doc_id"], **model.scores(rows["text"].to_pylist())}
 
-        fields = "n_tokens long, n_known long, base_score double, score double"
-        scored = docs.select("doc_id", per_text("text", score_texts, fields, BLOCK_BYTES // 2).alias("scores"))
-        return scored.select("doc_id", "scores.*").withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
+        excerpts = Excerpts.of_words(id_and_bytes(docs), self.layout, self.folder).with_ngrams()
+        return excerpts.map(score_rows, f"doc_id long, {SCORES}")
 
 
 def train_model(
-    docs: DataFrame, order: int = ORDER, folder: str | None = None, shard_entries: int = SHARD_ENTRIES
+    docs: DataFrame,
+    order: int = ORDER,
+    folder: str | None = None,
+    shard_entries: int = SHARD_ENTRIES,
+    max_mapped_bytes: int = MAX_MAPPED_BYTES,
 ) -> NgramModel:
     """Count the n-grams of every row's ``text``, repeated rows as often as they come, into a new ``folder``.
 
     Without a folder the model lasts until the application ends. With no rows, every token has probability 1.
-    ``shard_entries`` sets the work of one counting task and changes no result.
+    ``shard_entries`` sets the work of one counting task, and ``max_mapped_bytes`` the largest vocabulary that every
+    machine maps whole; neither changes a result.
     """
     if order < 1:
         raise ValueError("The order must be 1 or more")
@@ -89,7 +110,7 @@ def train_model(
     folder = Location(spark, folder or scratch_folder(spark)).create_folder()
     with releasing_shuffles(spark):
         layout = _count_words(texts, order, folder, shard_entries)
-        parcels = _longest_ngrams(texts, layout, _mapped_by_workers(spark, layout, folder))
+        parcels = _longest_ngrams(texts, layout, folder, max_mapped_bytes)
         for length in range(order, 0, -1):
             parcels = _write_ngrams(parcels, length, layout, folder)
         parcels.count()
@@ -131,13 +152,21 @@ def _count_words(texts: DataFrame, order: int, folder: str, shard_entries: int)
     return layout
 
 
-def _longest_ngrams(texts: DataFrame, layout: Layout, model: PerWorker[MappedModel]) -> DataFrame:
-    def count_ngrams(_: pa.RecordBatch, texts: list[bytes]) -> dict:
-        sentences = model.get().sentences(texts)
+def _longest_ngrams(texts: DataFrame, layout: Layout, folder: str, max_mapped_bytes: int) -> DataFrame:
+    def parcels_of(model: KneserNey, texts: list[bytes]) -> dict:
+        sentences = model.sentences(texts)
         words = [column[sentences.places] for column in sentences.ngrams(layout.order)]
         tallies = Tallies(words, [np.ones(len(sentences.places), bool)])
         return pack_parcels(tallies, layout.ngrams(layout.order)).to_pydict()
 
+    if not _fits_a_machine(texts.sparkSession, [layout.vocabulary], folder, max_mapped_bytes):
+        excerpts = Excerpts.of_words(texts, layout, folder)
+        return excerpts.map(lambda model, rows: parcels_of(model, rows["text"].to_pylist()), PARCELS)
+    mapped = _mapped_by_workers(texts.sparkSession, layout, folder)
+
+    def count_ngrams(_: pa.RecordBatch, texts: list[bytes]) -> dict:
+        return parcels_of(mapped.get(), texts)
+
     return map_texts(texts, count_ngrams, PARCELS, BLOCK_BYTES)
 
 
@@ -161,6 +190,11 @@ def _by_shard(rows: DataFrame, array: HashArray) -> GroupedData:
     return rows.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
 
 
+def _fits_a_machine(spark: SparkSession, arrays: Sequence[HashArray], folder: str, max_bytes: int) -> bool:
+    """Whether every worker may map a folder that holds these arrays."""
+    return sum(array.shards for array in arrays) <= MAX_MAPPED_FILES and Location(spark, folder).size() <= max_bytes
+
+
 def _mapped_by_workers(spark: SparkSession, layout: Layout, folder: str) -> PerWorker[MappedModel]:
     """A mounted folder is mapped where it lies. From a remote store, Spark first fetches the files to each executor."""
     if not mounted_path(folder):
