@@ -15,7 +15,14 @@ from wattscreen.runtime.scratch import materialise
 JOBS = jobs()
 EXACT_JOBS = [name for name in JOBS if (files("wattscreen.plans") / "sql" / f"{name}.sql").is_file()]
 UNWANTED_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "percentile(")
-LONGEST_CHAINS = ["risk_scores", "link_delivered_files", "percentile_risk", "rescore_after_revisions"]
+LONGEST_CHAINS = [
+    "risk_scores",
+    "link_delivered_files",
+    "percentile_risk",
+    "rescore_after_revisions",
+    "risk_band_moves",
+    "lasting_risk_postcodes",
+]
 DEFINED_WITHOUT_ROWS = [
     "build_panel",
     "build_forecast_features",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattscreen.operators import intervals, profiling, reports, risk
+from wattscreen.operators import intervals, profiling, reports, risk, trajectories
 from wattscreen.operators.checks import require_none
 from wattscreen.operators.grouping import stack_named
 from wattscreen.operators.reconciliation import round_trip
@@ -11,7 +11,7 @@ from wattscreen.plans import stages
 from wattscreen.plans.views import Views
 from wattscreen.runtime.scratch import literal_table, materialise
 from wattscreen.runtime.session import map_together
-from wattscreen.schema import AREA_COLUMNS, FEATURE_KEY, TARGET_YEARS
+from wattscreen.schema import AREA_COLUMNS, FEATURE_KEY, SCORING_YEAR, TARGET_YEARS
 from wattscreen.sources.warehouse import Warehouse
 
 YEARLY_SCORES = "yearly_scores"
@@ -79,10 +79,24 @@ def score_years_frozen(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: risk.ScoringRules = risk.FROZEN_RULES
 ) -> DataFrame:
     """Publish scores for all target years under one set of rules, so that years can be compared."""
-    scores = yearly_scores(Views(spark, data_dir).baseline_forecasts(TARGET_YEARS), rules)
+    scores = _scores_of_all_years(spark, data_dir, rules)
     return Warehouse(spark, output_dir).table(YEARLY_SCORES).publish(scores, "target_year")
 
 
+def risk_band_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How postcodes move between risk bands from year to year, to see whether a high score tends to last."""
+    return trajectories.band_moves(_scores_of_all_years(spark, data_dir, risk.FROZEN_RULES))
+
+
+def lasting_risk_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postcodes whose risk has been high or critical for two years or more in a row, up to the latest."""
+    return trajectories.lasting_risk(_scores_of_all_years(spark, data_dir, risk.FROZEN_RULES), SCORING_YEAR)
+
+
+def _scores_of_all_years(spark: SparkSession, data_dir: str, rules: risk.ScoringRules) -> DataFrame:
+    return yearly_scores(Views(spark, data_dir).baseline_forecasts(TARGET_YEARS), rules)
+
+
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the score and of its three components, to see how much each one separates."""
     measures = ["risk_score", *risk.COMPONENTS]
