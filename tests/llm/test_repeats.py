@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, edited, in_id_order, prose, with_ids
-from wattscreen.llm.repeats import remove_repeats
+from wattscreen.llm.repeats import remove_repeats, repeated_spans, without_spans
 from wattscreen.llm.suffix_buckets import anchor_runs, bucket_pointers
 from wattscreen.llm.texts import TextBlock
 
@@ -77,6 +77,15 @@ def test_the_text_leaves_out_split_characters(spark):
     assert (rows[1].kept, rows[1].text) == (b"a\xc2\xa8b", "ab")
 
 
+def test_spans_alone_cut_the_texts_of_a_wider_table(spark):
+    passage = prose(1, 30)
+    docs = documents(spark, [f"é{passage}é", f"a©{passage}èb", passage, None, "short"]).drop("spans")
+    spans = repeated_spans(docs)
+    assert [row.doc_id for row in in_id_order(spans)] == [1, 2]
+    cut = docs.join(spans, "doc_id", "left").withColumn("text", without_spans(docs["text"], spans["spans"]))
+    assert [row.text for row in in_id_order(cut)] == [None, "ab", "", None, None]
+
+
 def test_odd_tables(spark):
     text = prose(1, 30)
     docs = with_ids(spark, [(None, text), (5, text), (-7, text), (-7, text), (-7, "~ sorts last")])

@@ -18,7 +18,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattscreen.llm.arrays import bounds_of, merge_spans, run_bounds, unpack_cells
@@ -35,7 +35,8 @@ SORT_BYTES = 48_000
 _COMBINE_BYTES, _COMBINE_SEGMENT_BYTES = 1 << 21, 1 << 24
 _RUNS = "doc_id long, start int, windows int"
 _SEGMENTS = "segment binary, origin struct<doc_id: long, start: int, bucket: long>"
-_RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary, text string"
+_SPANS = "spans array<struct<start: long, end: long>>"
+_RESULT = f"doc_id long, n_bytes long, {_SPANS}, kept binary, text string"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -49,25 +50,60 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: in
     an id are returned whole and compared with nothing. Other columns are left out. A bucket that could hold more
     than ``bucket_bytes`` is crowded; that changes the work and not the result.
     """
-    if not MIN_DEPTH <= min_bytes <= MAX_MIN_BYTES or bucket_bytes > BUCKET_BYTES:
-        raise ValueError(f"Need {MIN_DEPTH} <= min_bytes <= {MAX_MIN_BYTES} and bucket_bytes <= {BUCKET_BYTES}")
-    spark, crowd = docs.sparkSession, bucket_bytes // (2 * min_bytes)
-    with releasing_shuffles(spark):
+    with releasing_shuffles(docs.sparkSession):
         texts = one_row_per_id(id_and_bytes(docs), "doc_id", "text")
-        signed = materialise_step(spark, lambda: _signed_runs(texts.where("doc_id IS NOT NULL"), min_bytes, crowd))
 
     def cut_repeats(rows: pa.RecordBatch, texts: list[bytes]) -> dict:
-        spans = [_repeated_spans(*runs, min_bytes) for runs in _fields_by_row(rows["runs"])]
-        pieces = list(map(_between, texts, spans))
+        pieces = [_between(text, *spans) for text, spans in zip(texts, _fields_by_row(rows["spans"]))]
         return {
             "doc_id": rows["doc_id"],
             "n_bytes": list(map(len, texts)),
-            "spans": spans,
+            "spans": [spans or [] for spans in rows["spans"].to_pylist()],
             "kept": [b"".join(own) for own in pieces],
-            "text": ["".join(piece.decode(errors="ignore") for piece in own) for own in pieces],
+            "text": list(map(_as_text, pieces)),
         }
 
-    return map_texts(texts.join(signed, "doc_id", "left"), cut_repeats, _RESULT)
+    return map_texts(texts.join(_find_spans(texts, min_bytes, bucket_bytes), "doc_id", "left"), cut_repeats, _RESULT)
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """``doc_id`` and ``spans`` as in ``remove_repeats``, for just the documents that have any.
+
+    Joined to a wider table and applied by ``without_spans``, they spare the texts a shuffle.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        return _find_spans(one_row_per_id(id_and_bytes(docs), "doc_id", "text"), min_bytes, bucket_bytes)
+
+
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text without these spans of bytes and the halves of characters that they split; null where spans are."""
+
+    def cut_spans(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), _fields_by_row(lists))
+        return pa.array([None if raw is None else _as_text(_between(raw, *own)) for raw, own in rows], pa.string())
+
+    # Marked so that a filter on the result does not compute it a second time.
+    return F.arrow_udf(cut_spans, "string").asNondeterministic()(F.when(spans.isNotNull(), text.cast("binary")), spans)
+
+
+def _find_spans(texts: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
+    """The stored spans of texts with distinct ids. The working tables are freed as soon as they are known."""
+    if not MIN_DEPTH <= depth <= MAX_MIN_BYTES or bucket_bytes > BUCKET_BYTES:
+        raise ValueError(f"Need {MIN_DEPTH} <= min_bytes <= {MAX_MIN_BYTES} and bucket_bytes <= {BUCKET_BYTES}")
+    schema = f"doc_id long, {_SPANS}"
+    wanted = arrow_schema(schema)
+
+    def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            spans = [_spans_of_runs(*runs, depth) for runs in _fields_by_row(rows["runs"])]
+            yield pa.record_batch([rows["doc_id"], spans], schema=wanted)
+
+    def find() -> DataFrame:
+        signed = _signed_runs(texts.where("doc_id IS NOT NULL"), depth, crowd=bucket_bytes // (2 * depth))
+        return signed.mapInArrow(merge_runs, schema).where(F.size("spans") > 0)
+
+    with releasing_shuffles(texts.sparkSession):
+        return materialise_step(texts.sparkSession, find)
 
 
 def _signed_runs(texts: DataFrame, depth: int, crowd: int) -> DataFrame:
@@ -169,7 +205,7 @@ def _fields_by_row(lists: pa.ListArray) -> Iterator[list[np.ndarray]]:
     return ([field[low:high] for field in fields] for low, high in pairwise(bounds.tolist()))
 
 
-def _repeated_spans(starts: np.ndarray, windows: np.ndarray, signs: np.ndarray, depth: int) -> list[tuple[int, int]]:
+def _spans_of_runs(starts: np.ndarray, windows: np.ndarray, signs: np.ndarray, depth: int) -> list[tuple[int, int]]:
     """The bytes under the windows that lie in a shared run (+1) and in no run of first occurrences (-1)."""
     if not windows @ signs:
         return []
@@ -181,5 +217,9 @@ def _repeated_spans(starts: np.ndarray, windows: np.ndarray, signs: np.ndarray,
     return list(zip(span_starts.tolist(), span_ends.tolist()))
 
 
-def _between(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
-    return [text[end:start] for (_, end), (start, _) in pairwise([(0, 0), *spans, (len(text), 0)])]
+def _between(text: bytes, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    return [text[end:start] for end, start in zip([0, *ends.tolist()], [*starts.tolist(), len(text)])]
+
+
+def _as_text(pieces: list[bytes]) -> str:
+    return "".join(piece.decode(errors="ignore") for piece in pieces)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattscreen.llm.credentials import redacted
 from wattscreen.llm.language import LETTER, UNDETERMINED, train_identifier
 from wattscreen.llm.near_copies import near_copy_classes
-from wattscreen.llm.repeats import remove_repeats
+from wattscreen.llm.repeats import repeated_spans, without_spans
 from wattscreen.llm.tasks import one_row_per_id
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -45,8 +45,8 @@ def cut_repeated_passages(docs: DataFrame) -> DataFrame:
     Of rows that share an id, the one with the smallest text stands for all. Rows without an id or a text stay.
     """
     docs = one_row_per_id(docs, "doc_id", "text")
-    shortened = remove_repeats(docs).where(F.size("spans") > 0).select("doc_id", F.col("text").alias("new_text"))
-    joined = _boxed(docs).join(shortened, "doc_id", "left")
+    joined = _boxed(docs).join(repeated_spans(docs), "doc_id", "left")
+    joined = joined.select("row", without_spans(F.col("row.text"), F.col("spans")).alias("new_text"))
     return _with_text(joined.where(F.col("new_text").isNull() | F.col("new_text").rlike(r"\S")), F.col("new_text"))
 
 
