@@ -244,3 +244,26 @@ def test_impossible_requests_are_refused(train):
         SELECTED_FOREST.fit(train.limit(0), INPUTS)
     with pytest.raises(ValueError, match="nodes"):
         replace(SELECTED_FOREST, settings=SELECTED_FOREST.settings._replace(max_depth=25))
+
+
+@pytest.fixture
+def rows_added(monkeypatch):
+    """The length of every run of keys that is counted or summed from here on."""
+    lengths, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda keys, *a, **k: lengths.append(len(keys)) or bincount(keys, *a, **k))
+    return lengths
+
+
+@pytest.mark.parametrize("training_rows", [10**4, 10**7])
+def test_extra_trees_add_a_row_once_for_many_inputs_and_get_exact_sides(rows_added, training_rows):
+    draw, root = np.random.default_rng(0), nodes.roots([0])
+    inputs, targets = draw.random((19, 9001), np.float32), draw.uniform(-1e5, 1e5, 9001)
+    rule = GrowthRule(EXTRA_TREES.settings, Layout(19, ()), ExactSums.of(training_rows, 1e5))
+    [(_, rows)] = rule.rows_of_batches((inputs, targets, np.arange(9001)), [root], [root])
+    assert np.array_equal(np.hstack(rule.ranges(rows, 1)).T, [inputs.min(axis=1), inputs.max(axis=1)])
+    thresholds = rule.draw_thresholds(root, rule.ranges(rows, 1))
+    counts = rule.tally(rows, root, thresholds)
+    sides = [side for right in (inputs > thresholds)[rule.tried_inputs(root)[0]] for side in (~right, right)]
+    assert counts.rows.tolist() == [side.sum() for side in sides]
+    assert np.array_equal(counts.sums.T, [rule.sums.parts(targets[side]).sum(axis=1) for side in sides])
+    assert sum(rows_added) <= 9 * len(targets)
