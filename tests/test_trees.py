@@ -18,6 +18,7 @@ from wattscreen.models.trees import blocks, boosting, forest, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
 from wattscreen.models.trees.splits import ExactSums, Layout
+from wattscreen.models.trees.training_set import TrainingSet
 
 INPUTS = ModelInputs("y", "size", "year", numeric=("size", "steps", "noise", "year"), categorical=("kind",))
 SCHEMA = "postcode string, year int, size double, steps double, noise double, kind string, y double"
@@ -267,3 +268,19 @@ def test_extra_trees_add_a_row_once_for_many_inputs_and_get_exact_sides(rows_add
     assert counts.rows.tolist() == [side.sum() for side in sides]
     assert np.array_equal(counts.sums.T, [rule.sums.parts(targets[side]).sum(axis=1) for side in sides])
     assert sum(rows_added) <= 9 * len(targets)
+
+
+def test_a_boosting_pass_has_a_task_per_core_however_many_blocks_there_are(spark, train, monkeypatch):
+    method, cores = BoostedTrees(0.3, 2, 4, 30), max(2, spark.sparkContext.defaultParallelism)
+    usual = method.fit(train, INPUTS)
+    monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 1000 / cores)
+    assert TrainingSet.prepare(train, INPUTS, 0, 255).blocks().as_rdd().getNumPartitions() == cores
+    monkeypatch.setattr(boosting, "RUN_ROWS", 50)
+    assert same_nodes(usual, method.fit(train, INPUTS))
+
+
+@pytest.mark.parametrize(("kinds", "code_type"), [(256, np.uint8), (257, np.uint16)])
+def test_codes_travel_in_the_narrowest_type_that_tells_them_apart(spark, frame, kinds, code_type):
+    rows = as_table(spark, frame.assign(kind=[f"k{number % kinds}" for number in range(len(frame))]))
+    codes = np.hstack([block[0] for block in TrainingSet.prepare(rows, INPUTS, 0, 255).blocks().as_rdd().collect()])
+    assert codes.dtype == code_type and set(codes[-1].tolist()) == set(range(kinds))
