@@ -284,3 +284,8 @@ def test_codes_travel_in_the_narrowest_type_that_tells_them_apart(spark, frame,
     rows = as_table(spark, frame.assign(kind=[f"k{number % kinds}" for number in range(len(frame))]))
     codes = np.hstack([block[0] for block in TrainingSet.prepare(rows, INPUTS, 0, 255).blocks().as_rdd().collect()])
     assert codes.dtype == code_type and set(codes[-1].tolist()) == set(range(kinds))
+
+
+def test_more_rows_give_a_random_forest_no_more_nodes_to_tally_in_every_block():
+    assert SELECTED_FOREST.largest_subtree(40_000_000) == 10 * SELECTED_FOREST.largest_subtree(4_000_000)
+    assert SELECTED_FOREST.largest_subtree(10**12) == 2_000_000
