@@ -270,6 +270,18 @@ def test_extra_trees_add_a_row_once_for_many_inputs_and_get_exact_sides(rows_add
     assert sum(rows_added) <= 9 * len(targets)
 
 
+def test_a_large_node_of_a_random_forest_adds_up_only_the_inputs_that_it_tries(rows_added):
+    draw, root = np.random.default_rng(0), nodes.roots([0])
+    codes, targets, hashes = draw.integers(0, 255, (20, 9000), np.uint8), draw.random(9000), np.arange(9000)
+    rule = GrowthRule(SELECTED_FOREST.settings, Layout(20, ()), ExactSums.of(10**7, 1.0))
+    [(_, rows)] = rule.rows_of_batches((codes, targets, hashes), [root], [root])
+    counts, drawn = rule.tally(rows, root, None), rule.drawn_rows(hashes, 0)
+    tried = codes[rule.tried_inputs(root)[0]][:, drawn]
+    assert np.array_equal(counts.rows, np.concatenate([np.unique_counts(column).counts for column in tried]))
+    assert np.array_equal(counts.node_sums[:, 0], rule.sums.parts(targets[drawn]).sum(axis=1))
+    assert sum(rows_added) <= 3 * tried.size
+
+
 def test_a_boosting_pass_has_a_task_per_core_however_many_blocks_there_are(spark, train, monkeypatch):
     method, cores = BoostedTrees(0.3, 2, 4, 30), max(2, spark.sparkContext.defaultParallelism)
     usual = method.fit(train, INPUTS)
