@@ -106,3 +106,17 @@ def test_odd_tables(spark):
     assert near_copy_classes(documents(spark, [])).count() == 0
     with pytest.raises(ValueError, match="threshold"):
         near_copy_classes(docs, threshold=0)
+
+
+def test_a_search_joins_the_shingles_only_once(spark, monkeypatch):
+    texts = [prose(1, 300), edited(prose(1, 300), 1, 1), prose(2, 300)]
+    docs, joined = documents(spark, texts), []
+    join = type(docs).join
+
+    def noting_join(left, right, *arguments):
+        joined.extend([*left.columns, *right.columns])
+        return join(left, right, *arguments)
+
+    monkeypatch.setattr(type(docs), "join", noting_join)
+    assert rows_of(near_copy_classes(docs, count_links=True)) == brute_force(texts, 5, 80)
+    assert joined.count("shingles") == 1

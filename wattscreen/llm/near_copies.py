@@ -125,11 +125,16 @@ class _TokenGroupMatrix:
         wanted = materialise(visits.groupBy("group").agg(F.least(F.ceil(load), F.count("*")).alias("turns")))
 
         contents = members.select("doc_id", "copies", "group").join(wanted, "group", "left_semi")
-        groups = materialise(contents.join(self.shingles, "doc_id").groupBy("group").applyInArrow(store_group, GROUP))
-        copies = groups.join(wanted, "group").withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
         turn = (F.pmod(F.xxhash64("doc_id", "group"), "turns") + 1).alias("asked_turn")
-        asking = visits.join(wanted, "group").select("doc_id", "copies", F.col("group").alias("asked"), turn)
-        asking = asking.join(self.shingles, "doc_id").groupBy("asked", "asked_turn")
+        calls = F.collect_list(F.struct(F.col("group").alias("asked"), turn)).alias("calls")
+        callers = visits.join(wanted, "group").groupBy("doc_id", "copies").agg(calls)
+        # Most sets neither ask nor are asked, so the shingles of all go through one join for both roles.
+        involved = materialise(contents.join(callers, ["doc_id", "copies"], "full").join(self.shingles, "doc_id"))
+
+        held = involved.drop("calls").where("group IS NOT NULL")
+        groups = materialise(held.groupBy("group").applyInArrow(store_group, GROUP))
+        copies = groups.join(wanted, "group").withColumn("turn", F.explode(F.sequence(F.lit(1), "turns")))
+        asking = involved.select("doc_id", "copies", "shingles", F.inline("calls")).groupBy("asked", "asked_turn")
         threshold = self.threshold
 
         def open_group(group: pa.Table, queries: pa.Table) -> pa.Table:
