@@ -11,9 +11,13 @@ from tests.support import assert_same_rows, conformal_margin, plan_of, rows_of,
 from wattscreen import cli
 from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.bundle import Bundle
+from wattscreen.operators.features import forecast_features
+from wattscreen.operators.linking import link_england
 from wattscreen.plans import deployment, forecasting, risk, screening, stages, yearly
 from wattscreen.plans.statements import statement
+from wattscreen.plans.views import Views
 from wattscreen.sources.csv_files import CsvFolder
+from wattscreen.sources.raw import read_raw_tables
 from wattscreen.sources.warehouse import Warehouse
 
 MULTILINE = {"multiLine": "true"}
@@ -173,3 +177,11 @@ def test_the_command_line_stores_a_result_or_says_what_is_missing(spark, odd_dir
     assert warehouse.table("cleaning_audit").read().count() == 6
     assert cli.main(["screen", str(tmp_path / "nowhere"), warehouse.root.path]) == 1
     assert "onspd" in capsys.readouterr().err
+
+
+def test_the_feature_stage_shuffles_the_stored_panel_once(spark, odd_dir, warehouse, monkeypatch):
+    views, plans = Views(spark, odd_dir), []
+    warehouse.table(stages.ENGLAND_PANEL).publish(link_england(*views.panel_and_lookups()), "year")
+    monkeypatch.setattr(stages, "publish_features", lambda _, *given: plans.append(plan_of(forecast_features(*given))))
+    screening.preparation_stages(warehouse, read_raw_tables(spark, odd_dir))[-1].build()
+    assert [plan.count("Exchange") for plan in plans] == [1]
