@@ -50,9 +50,17 @@ def link_all_countries(
 
     Rows match only if they also agree in the columns ``within``. Finding the hot keys of both sides reads
     the inputs several times, so they should be stored.
+
+    Lookups that come once per group grow with the groups, and repeat each other so much that their files say little
+    about their size in memory. They are therefore merged, never broadcast.
     """
-    areas = salted_join(directory.select(*within, "postcode", "lsoa11cd"), deprivation, [*within, "lsoa11cd"], "left")
-    linked = salted_join(panel, areas, [*within, "postcode"], "left", lookup_repeats=True)
+
+    def planned(lookup: DataFrame) -> DataFrame:
+        return lookup.hint("merge") if within else lookup
+
+    entries = directory.select(*within, "postcode", "lsoa11cd")
+    areas = salted_join(entries, planned(deprivation), [*within, "lsoa11cd"], "left")
+    linked = salted_join(panel, planned(areas), [*within, "postcode"], "left", lookup_repeats=True)
     return linked.select(*within, *PANEL_COLUMNS, "lsoa11cd", *IMD_COLUMNS)
 
 
