@@ -107,3 +107,10 @@ def test_odd_tables(spark):
     assert placed(documents(spark, [])).count() == 0
     with pytest.raises(DataCheckError, match="3 pieces"):
         place_pieces(table(spark, "length long", [(None,), (0,), (11,), (10,)]), 10)
+
+
+def test_a_worker_remembers_words_in_under_64_megabytes():
+    tokenizer = WordTokenizer(plain_tokenizer().to_str())
+    ids, _ = tokenizer.encode([b"some words to remember"])
+    assert ids.dtype == "<u4"
+    assert sum(held.nbytes for held in vars(tokenizer).values() if isinstance(held, np.ndarray)) < 64e6

@@ -9,8 +9,9 @@ from tokenizers import AddedToken, Tokenizer
 from wattscreen.llm.arrays import bounds_of, ranges
 from wattscreen.llm.texts import TextBlock
 
-CACHE_BITS = 22
-CACHE_IDS = 1 << 24
+# Every Python worker of an executor, busy or idle, keeps a table of its own.
+CACHE_BITS = 21
+CACHE_IDS = 1 << 23
 WORDS_PER_CALL = 64
 _SPACING_SAMPLE = " One  two,\tthree\n\n4\x0bfive\x0c's\r\nsix "
 
@@ -34,7 +35,8 @@ class WordTokenizer:
             # New words are tokenized many at a time, which halves the cost, with this token between them.
             self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self._slots = np.zeros(1 << cache_bits, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
-        self._pool, self._used, self._cache_ids = np.empty(cache_ids, "<u4"), 0, cache_ids
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0))
+        self._pool, self._used, self._cache_ids = np.empty(cache_ids, id_type), 0, cache_ids
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's ids."""
@@ -51,7 +53,8 @@ class WordTokenizer:
         spans = zip(words.starts[missing[firsts]].tolist(), words.ends[missing[firsts]].tolist())
         learned = self._learn(hashes, [block.raw[start:end] for start, end in spans])
         self._slots[slots[missing[firsts]]], entries[missing] = learned, learned[which]
-        return self._pool[ranges(entries["start"], entries["size"])], bounds_of(entries["size"])[words.bounds]
+        ids = self._pool[ranges(entries["start"], entries["size"])].astype("<u4")
+        return ids, bounds_of(entries["size"])[words.bounds]
 
     def _learn(self, hashes: np.ndarray, words: list[bytes]) -> np.ndarray:
         lines = [b"\n".join([*some, b""]).decode(errors="replace") for some in batched(words, WORDS_PER_CALL)]
