@@ -176,7 +176,7 @@ def merge_tallies(parts: Sequence[tuple]) -> tuple:
     order = np.argsort(cells, kind="stable")
     is_new = np.diff(cells[order], prepend=-1) > 0
     cell = np.cumsum(is_new) - 1
-    rows, sums = np.bincount(cell, rows[order]), _add_up(cell, pick(sums, order))
+    rows, sums = np.bincount(cell, rows[order]).astype(float), _add_up(cell, pick(sums, order))
     return sum(node_rows), sum(node_sums), cells[order[is_new]], rows, sums
 
 
