@@ -76,7 +76,8 @@ def _classes(sets: DataFrame, threshold: Fraction, count_links: bool, group_shin
     classes = classes.selectExpr(
         "fingerprint", "coalesce(component_id, doc_id) AS component_id", "copies - 1 + coalesce(degree, 0) AS n_links"
     )
-    linked = linkable.join(classes, "fingerprint").selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
+    linked = linkable.select("doc_id", "size", "fingerprint").join(classes, "fingerprint")
+    linked = linked.selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
     return linked.union(sets.where("fingerprint IS NULL").selectExpr("doc_id", "size", "doc_id AS component_id", "0L"))
 
 
