@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
@@ -18,6 +19,7 @@ from wattscreen.models.trees import blocks, boosting, forest, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
 from wattscreen.models.trees.splits import ExactSums, Layout
+from wattscreen.models.trees.tables import Tables, carried, widened
 from wattscreen.models.trees.training_set import TrainingSet
 
 INPUTS = ModelInputs("y", "size", "year", numeric=("size", "steps", "noise", "year"), categorical=("kind",))
@@ -301,3 +303,23 @@ def test_codes_travel_in_the_narrowest_type_that_tells_them_apart(spark, frame,
 def test_more_rows_give_a_random_forest_no_more_nodes_to_tally_in_every_block():
     assert SELECTED_FOREST.largest_subtree(40_000_000) == 10 * SELECTED_FOREST.largest_subtree(4_000_000)
     assert SELECTED_FOREST.largest_subtree(10**12) == 2_000_000
+
+
+def test_a_boosted_stump_takes_one_pass_on_its_share_of_the_cores(spark, train, monkeypatch):
+    tasks, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: tasks.append(rdd.getNumPartitions()) or collect(rdd))
+    monkeypatch.setattr(boosting, "MIN_TASK_ROWS", 10)
+    method = BoostedTrees(0.3, 6, 2, 30).with_core_share(2 / spark.sparkContext.defaultParallelism)
+    assert len(method.fit(train, INPUTS).nodes) == 6 * 3
+    assert tasks == [2] * (6 + 2)
+
+
+def test_the_table_of_new_residuals_follows_exactly_from_those_of_the_leaves():
+    draw, leaf_rows, values = np.random.default_rng(0), [40_000, 0, 7, 9993], np.array([0.1, 5.0, -9e5, 1 / 3])
+    tables = Tables(Layout(1, (3,)), (2, 3), ExactSums.of(10**12, 1e6))
+    codes, units = draw.integers(0, 2, (2, 50_000), np.uint8), tables.units(draw.uniform(-1e6, 1e6, 50_000))
+    derived = carried(tables.less(widened(tables.of_rows(codes, units, leaf_rows)), values))
+    left = units - np.repeat(tables.units(values), leaf_rows)
+    assert np.array_equal(derived, carried(widened(tables.of_rows(codes, left, [50_000]))))
+    count, highest, middle, lowest = derived[:, 0, 1].tolist()
+    assert (count, (highest << 48) + (middle << 24) + lowest) == (codes[0].sum(), sum(left[codes[0] == 1].tolist()))
