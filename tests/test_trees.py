@@ -10,15 +10,16 @@ from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
-from tests.support import table
+from tests.support import plan_of, rows_of, table
 from wattscreen.errors import NotEnoughDataError
-from wattscreen.models.base import RAW_PREDICTION
+from wattscreen.models.base import RAW_PREDICTION, Model
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.methods import BOOSTED_TREES, EXTRA_TREES, SELECTED_FOREST
-from wattscreen.models.trees import blocks, boosting, forest, nodes
+from wattscreen.models.trees import blocks, boosting, forest, nodes, training_set
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
 from wattscreen.models.trees.splits import ExactSums, Layout
+from wattscreen.models.trees.subtrees import BinnedSubtree
 from wattscreen.models.trees.tables import Tables, carried, widened
 from wattscreen.models.trees.training_set import TrainingSet
 
@@ -323,3 +324,15 @@ def test_the_table_of_new_residuals_follows_exactly_from_those_of_the_leaves():
     assert np.array_equal(derived, carried(widened(tables.of_rows(codes, left, [50_000]))))
     count, highest, middle, lowest = derived[:, 0, 1].tolist()
     assert (count, (highest << 48) + (middle << 24) + lowest) == (codes[0].sum(), sum(left[codes[0] == 1].tolist()))
+
+
+def test_a_subtree_adds_up_only_the_smaller_of_two_siblings(rows_added):
+    draw, layout, sums = np.random.default_rng(0), Layout(4, ()), ExactSums.of(10**7, 1.0)
+    codes, targets = draw.integers(0, 255, (4, 40_000), np.uint8), draw.random(40_000)
+    rule = GrowthRule(SELECTED_FOREST.settings._replace(max_depth=6), layout, sums)
+    subtree = BinnedSubtree(rule, Tables(layout, [255] * 4, sums), codes, targets, np.arange(40_000))
+    (tree,) = nodes.by_tree(subtree.grow(nodes.roots([0])))
+    reached = rows_at_nodes(tree, codes)
+    assert len(tree) > 20 and tree["rows"].tolist() == [reached[node].sum() for node in tree["id"]]
+    assert tree["value"] == pytest.approx([targets[reached[node]].mean() for node in tree["id"]], rel=1e-12)
+    assert sum(rows_added) <= 2 * len(codes) * (40_000 + tree["rows"][1:].reshape(-1, 2).min(axis=1).sum())
