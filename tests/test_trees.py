@@ -336,3 +336,13 @@ def test_a_subtree_adds_up_only_the_smaller_of_two_siblings(rows_added):
     assert len(tree) > 20 and tree["rows"].tolist() == [reached[node].sum() for node in tree["id"]]
     assert tree["value"] == pytest.approx([targets[reached[node]].mean() for node in tree["id"]], rel=1e-12)
     assert sum(rows_added) <= 2 * len(codes) * (40_000 + tree["rows"][1:].reshape(-1, 2).min(axis=1).sum())
+
+
+def test_trees_forecast_all_variants_of_a_row_at_once_and_exactly_as_one_by_one(spark, train):
+    own, donors = planted(400, seed=2), planted(400, seed=3).replace({"kind": {"c": "new"}})
+    paired = spark.createDataFrame(own.join(donors[list(INPUTS.names)].add_prefix("donor_")))
+    groups = {"size": ["size"], "both": ["kind", "steps"], "noise": ["noise"], "year": ["year"]}
+    model = replace(SELECTED_FOREST, trees=4).fit(train, INPUTS)
+    at_once, columns = model.predict_swapped(paired, groups), ("postcode", "shuffled", RAW_PREDICTION)
+    assert rows_of(at_once, *columns) == rows_of(Model.predict_swapped(model, paired, groups), *columns)
+    assert plan_of(at_once).index("Generate") < plan_of(at_once).index("ArrowEvalPython")
