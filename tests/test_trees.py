@@ -15,7 +15,7 @@ from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.base import RAW_PREDICTION, Model
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.methods import BOOSTED_TREES, EXTRA_TREES, SELECTED_FOREST
-from wattscreen.models.trees import blocks, boosting, forest, nodes, training_set
+from wattscreen.models.trees import blocks, boosting, forest, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
 from wattscreen.models.trees.splits import ExactSums, Layout
@@ -346,3 +346,20 @@ def test_trees_forecast_all_variants_of_a_row_at_once_and_exactly_as_one_by_one(
     at_once, columns = model.predict_swapped(paired, groups), ("postcode", "shuffled", RAW_PREDICTION)
     assert rows_of(at_once, *columns) == rows_of(Model.predict_swapped(model, paired, groups), *columns)
     assert plan_of(at_once).index("Generate") < plan_of(at_once).index("ArrowEvalPython")
+
+
+def test_rows_are_encoded_before_they_are_shuffled_and_blocks_do_not_depend_on_their_order(train, monkeypatch):
+    training = TrainingSet.prepare(train.union(train.withColumn("y", -train["y"])), INPUTS, 0, 255)
+    plan, usual = plan_of(training.blocks().packed), training.blocks().as_rdd().collect()
+    assert "Sort" not in plan and plan.index("Exchange") < plan.rindex("MapInArrow")
+    monkeypatch.setattr(blocks, "ROWS_PER_RUN", 100)
+    other = replace(training, design=training.design.repartition(3)).blocks().as_rdd().collect()
+    assert sum(len(targets) for _, targets, _ in usual) == 6000
+    np.testing.assert_equal(other, usual)
+
+
+@pytest.mark.parametrize("ends", [0, 1, 2, 254, 255, 256, 1000])
+def test_bins_are_found_as_by_a_binary_search(ends):
+    upper_ends = np.arange(ends, dtype=np.float32)
+    values = np.append(np.arange(-1, ends + 1, 0.5), [-np.inf, np.inf, np.nan]).astype(np.float32)
+    assert np.array_equal(blocks.bin_finder(upper_ends)(values), np.searchsorted(upper_ends, values))
