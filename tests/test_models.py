@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
 from wattscreen.errors import DataCheckError, NotEnoughDataError
-from wattscreen.models import encoding, importance, methods, ridge
+from wattscreen.models import encoding, folds, importance, methods, ridge
 from wattscreen.models.backtest import backtest
 from wattscreen.models.base import ColumnModel
 from wattscreen.models.folds import rolling_folds
-from wattscreen.models.inputs import FORECAST_INPUTS, INPUT_GROUPS
+from wattscreen.models.inputs import FORECAST_INPUTS, INPUT_GROUPS, ModelInputs
 from wattscreen.plans import forecasting
 from wattscreen.plans.statements import with_definitions
 from wattscreen.plans.views import Views
@@ -128,3 +128,23 @@ def test_only_the_inputs_that_a_model_uses_matter(latest):
 def test_groups_must_cover_the_inputs_exactly(change):
     with pytest.raises(ValueError):
         importance.require_exact_cover({**INPUT_GROUPS, **change}, FORECAST_INPUTS)
+
+
+def test_clipping_bounds_are_exact_and_searched_for_in_the_tails_alone(spark, monkeypatch):
+    rows = spark.range(9001, numPartitions=3).selectExpr(
+        "int(2020 + ceil(id / 3000)) AS year",
+        "1D AS y",
+        "tan(id) * (1 + id div 3000) AS wide",
+        "if(id % 7 = 0, double('NaN'), round(tan(3 * id) / 4)) AS tied",
+    )
+    searched, summarise = [], folds.summarise
+    monkeypatch.setattr(folds, "summarise", lambda df, by, **k: searched.append(df.count()) or summarise(df, by, **k))
+    inputs, values = ModelInputs("y", "y", "year", numeric=("wide",), clipped=("wide", "tied")), rows.toPandas()
+    first, *later = rolling_folds(rows, inputs, [2021, 2022, 2023])
+    assert (first.train_rows, first.test_rows, first.bounds) == (1, 3000, {"wide": (0, 0), "tied": (None, None)})
+    for fold in later:
+        train = values[values["year"] < fold.test_year]
+        assert (fold.train_rows, fold.test_rows) == (len(train), 3000)
+        for name in inputs.clipped:
+            assert fold.bounds[name] == pytest.approx(np.nanquantile(train[name], [0.01, 0.99]), rel=1e-12)
+    assert sum(searched) < 1000
