@@ -126,7 +126,8 @@ def _clip_bounds(train: DataFrame, years: Sequence[int], grades: Grades) -> dict
         for year, counts in by_year.items():
             if counts:
                 low, high = _tail_ends(counts)
-                in_a_tail.append((F.col("test_year") == year) & ((F.col(name) <= low) | (F.col(name) >= high)))
+                is_outer = ((F.col(name) <= low) | (F.col(name) >= high)) & ~F.isnan(name)
+                in_a_tail.append((F.col("test_year") == year) & is_outer)
         sizes = " ".join(f"WHEN {year} THEN {sum(counts.values())}L" for year, counts in by_year.items())
         wanted |= _tail_quantiles(name, f"CASE test_year {sizes} END")
     figures = summarise(train.where(any_of(in_a_tail)), ["test_year"], **wanted).take(len(years)) if in_a_tail else ()
