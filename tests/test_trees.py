@@ -363,3 +363,19 @@ def test_bins_are_found_as_by_a_binary_search(ends):
     upper_ends = np.arange(ends, dtype=np.float32)
     values = np.append(np.arange(-1, ends + 1, 0.5), [-np.inf, np.inf, np.nan]).astype(np.float32)
     assert np.array_equal(blocks.bin_finder(upper_ends)(values), np.searchsorted(upper_ends, values))
+
+
+@pytest.fixture(scope="module")
+def long_tailed(spark, frame):
+    """Rows of which only a tenth differ in their targets, so that all splits but the first lie among those."""
+    return as_table(spark, frame.assign(y=(frame["steps"] == 4) * (1e4 + 100 * frame["noise"])))
+
+
+def test_boosting_finishes_a_tree_from_its_few_open_rows_without_more_passes(long_tailed, monkeypatch):
+    jobs, collect, method = [], RDD.collect, BoostedTrees(0.3, 5, 8, 2, early_stopping=EarlyStopping())
+    monkeypatch.setattr(RDD, "collect", lambda rdd: jobs.append(rdd) or collect(rdd))
+    model, fewer = method.fit(long_tailed, INPUTS), len(jobs)
+    monkeypatch.setattr(boosting, "OPEN_SHARE", 0)
+    from_all_rows = method.fit(long_tailed, INPUTS)
+    assert same_nodes(model, from_all_rows) and model.trace == from_all_rows.trace
+    assert fewer < 0.75 * (len(jobs) - fewer)
