@@ -18,6 +18,7 @@ from wattscreen.models.methods import BOOSTED_TREES, EXTRA_TREES, SELECTED_FORES
 from wattscreen.models.trees import blocks, boosting, forest, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
+from wattscreen.models.trees.random_subtrees import RandomSubtree
 from wattscreen.models.trees.splits import ExactSums, Layout
 from wattscreen.models.trees.subtrees import BinnedSubtree
 from wattscreen.models.trees.tables import Tables, carried, widened
@@ -379,3 +380,27 @@ def test_boosting_finishes_a_tree_from_its_few_open_rows_without_more_passes(lon
     from_all_rows = method.fit(long_tailed, INPUTS)
     assert same_nodes(model, from_all_rows) and model.trace == from_all_rows.trace
     assert fewer < 0.75 * (len(jobs) - fewer)
+
+
+@pytest.mark.parametrize("training_rows", [10**4, 10**12])
+@pytest.mark.parametrize("layout", [Layout(19, (3, 300)), Layout(8, ()), Layout(1, (2,))], ids=str)
+def test_a_random_subtree_equals_growth_level_by_level_and_adds_a_row_up_once_for_eight_inputs(
+    rows_added, layout, training_rows
+):
+    draw, count, sums = np.random.default_rng(0), 6000, ExactSums.of(training_rows, 1e3)
+    slots = [draw.integers(0, size, count) for size in layout.category_sizes]
+    inputs = np.array([*draw.normal(size=(layout.numeric, count)).round(1), *slots], np.float32)
+    block = inputs, inputs[0] + inputs[-1] % 2 + draw.random(count), np.arange(count)
+    rule, pending = GrowthRule(EXTRA_TREES.settings, layout, sums), nodes.roots([0])
+    [(_, rows)] = rule.rows_of_batches(block, [pending], [pending])
+    (tree,) = nodes.by_tree(RandomSubtree(rule, rows).grow(pending))
+    passes = (math.ceil(layout.numeric / 8) + len(slots)) * len(sums.steps)
+    assert sum(rows_added) <= passes * tree["rows"][rule.can_split(tree)].sum()
+    settled = pending[:0]
+    while len(pending):
+        [(_, rows)] = rule.rows_of_batches(block, nodes.by_tree(np.concatenate([settled, pending])), [pending])
+        thresholds = rule.draw_thresholds(pending, rule.ranges(rows, len(pending)))
+        parents, children = rule.split(pending, rule.tally(rows, pending, thresholds), thresholds)
+        settled = np.concatenate([settled, parents, children[~rule.can_split(children)]])
+        pending = children[rule.can_split(children)]
+    assert len(tree) > 10 and np.array_equal(tree, *nodes.by_tree(settled))

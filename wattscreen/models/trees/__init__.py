@@ -4,8 +4,8 @@ MLlib has no extremely randomised trees, and its boosting has no leaf limit, lea
 Random forests use the same machinery, which makes them independent of how the rows are partitioned.
 
 ``blocks`` holds the training rows as a cached DataFrame and aggregates over it, ``forest``, ``boosting`` and
-``best_first`` decide which passes to run, ``splits``, ``tables``, ``subtrees`` and ``nodes`` are the NumPy
-steps inside each task, and ``ensemble`` applies the result.
+``best_first`` decide which passes to run, ``splits``, ``tables``, ``subtrees``, ``random_subtrees`` and ``nodes``
+are the NumPy steps inside each task, and ``ensemble`` applies the result.
 """
 
 import sys
