@@ -404,3 +404,19 @@ def test_a_random_subtree_equals_growth_level_by_level_and_adds_a_row_up_once_fo
         settled = np.concatenate([settled, parents, children[~rule.can_split(children)]])
         pending = children[rule.can_split(children)]
     assert len(tree) > 10 and np.array_equal(tree, *nodes.by_tree(settled))
+
+
+def test_open_rows_too_many_to_fetch_are_set_apart_for_the_later_passes_of_a_tree(spark, long_tailed, monkeypatch):
+    read, measure, method = [], boosting._Residuals.measure, BoostedTrees(0.3, 5, 6, 2)
+
+    def count_rows_read(residuals, *request):
+        tables = measure(residuals, *request)
+        read.append(sum(len(sides[0][1]) for sides in residuals._rows_in_use()[0].collect()))
+        return tables
+
+    usual, cached = method.fit(long_tailed, INPUTS), set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(boosting, "MAX_FETCHED_ROWS", 20)
+    monkeypatch.setattr(boosting._Residuals, "measure", count_rows_read)
+    assert same_nodes(usual, method.fit(long_tailed, INPUTS))
+    assert sum(read) < 0.6 * 3000 * len(read)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
