@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattscreen.functions.arithmetic import varies
-from wattscreen.operators.grouping import aggregate, for_sketching
+from wattscreen.operators.grouping import aggregate, for_sketching, stack
 from wattscreen.operators.joins import attach
 from wattscreen.operators.quantiles import sketch_grid
 from wattscreen.runtime.scratch import materialise
@@ -50,6 +50,28 @@ def with_row_number(df: DataFrame, order: Sequence[Column], name: str, by: Seque
     return counted.select(*df.columns, F.expr("rows_before + sort_id - first_id + 1").alias(name), "ranked_rows")
 
 
+def with_top_share(
+    df: DataFrame, value: str, tie_breaks: Sequence[Column], top_percent: float, name: str, by: Sequence[str] = ()
+) -> DataFrame:
+    """Mark that share, rounded up, of each group's rows with the highest values; nulls come last.
+
+    The counts alone decide every slice but the one in which the list ends, so only its rows are sorted.
+    """
+
+    def is_listed(place: str) -> Column:
+        return F.expr(f"100 * (rows_above + {place} - 1) < {top_percent} * group_rows")
+
+    falling = -F.coalesce(F.nanvl(F.col(value).cast("double"), F.lit(math.inf)), F.lit(-math.inf))
+    sliced = _sliced_by_value(df.withColumn("falling", falling), "falling", _slices(df))
+    names = {"rows_before": "rows_above", "ranked_rows": "group_rows"}
+    counted = _with_slice_counts(sliced, by).withColumnsRenamed(names)
+    is_cut = is_listed("1") != is_listed("slice_rows")
+    undecided = counted.where(is_cut).select(*df.columns, "rows_above", "group_rows")
+    numbered = with_row_number(undecided, [F.desc(value), *tie_breaks], "slice_place", by)
+    placed = stack([counted.where(~is_cut).withColumn("slice_place", F.lit(1)), numbered])
+    return placed.select(*df.columns, is_listed("slice_place").alias(name))
+
+
 def with_average_rank(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the exact ascending ``rank``, equal values sharing their mean, and the group's ``ranked_rows``.
 

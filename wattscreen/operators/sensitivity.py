@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wattscreen.functions.arithmetic import add_up, clamp, correlation, percent
 from wattscreen.operators.grouping import aggregate, with_empty_groups
 from wattscreen.operators.quantiles import median, quantile, summarise
-from wattscreen.operators.ranking import with_average_rank, with_row_number
+from wattscreen.operators.ranking import with_average_rank, with_top_share
 from wattscreen.operators.risk import BANDS, COMPONENTS, Weights, risk_band
 
 TOP_PERCENT = 5
@@ -98,8 +98,7 @@ def rank_correlation(scores: DataFrame, scenarios: Sequence[str] = tuple(SCENARI
 
 def with_top_list(scores: DataFrame, name: str, top_percent: int = TOP_PERCENT) -> DataFrame:
     """Mark that share, rounded up, of each scenario's highest scores; ties go to the smaller postcode."""
-    numbered = with_row_number(scores, [F.desc("scenario_score"), F.asc("postcode")], "position", ["scenario"])
-    return numbered.select(*scores.columns, F.expr(f"100 * (position - 1) < {top_percent} * ranked_rows").alias(name))
+    return with_top_share(scores, "scenario_score", [F.asc("postcode")], top_percent, name, ["scenario"])
 
 
 def top_list_stability(scores: DataFrame, baseline: str = EQUAL_WEIGHTS, top_percent: int = TOP_PERCENT) -> DataFrame:
