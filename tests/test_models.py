@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 from wattscreen.errors import DataCheckError, NotEnoughDataError
 from wattscreen.models import encoding, folds, importance, methods, ridge
 from wattscreen.models.backtest import backtest
@@ -148,3 +148,12 @@ def test_clipping_bounds_are_exact_and_searched_for_in_the_tails_alone(spark, mo
         for name in inputs.clipped:
             assert fold.bounds[name] == pytest.approx(np.nanquantile(train[name], [0.01, 0.99]), rel=1e-12)
     assert sum(searched) < 1000
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e18])
+def test_error_rises_need_neither_decimals_nor_a_shuffle_of_the_pairs(latest, scale):
+    rows = latest.withColumn("target_total_kwh", F.col("target_total_kwh") * scale)
+    rises = importance.error_rises(ColumnModel("lag1_total_kwh"), rows, FORECAST_INPUTS, INPUT_GROUPS, 1, floored=False)
+    assert "decimal" not in plan_of(rises) and "hashpartitioning(postcode" not in plan_of(rises)
+    mae = rows.selectExpr("avg(abs(target_total_kwh - lag1_total_kwh))").first()[0]
+    assert rises.first().base_mae == pytest.approx(mae, rel=1e-12)
