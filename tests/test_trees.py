@@ -420,3 +420,14 @@ def test_open_rows_too_many_to_fetch_are_set_apart_for_the_later_passes_of_a_tre
     assert same_nodes(usual, method.fit(long_tailed, INPUTS))
     assert sum(read) < 0.6 * 3000 * len(read)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_trees_are_laid_out_once_and_not_for_every_batch_of_forecasts(train, frame, monkeypatch):
+    model, inputs, wanted = replace(SELECTED_FOREST, trees=3).fit(train, INPUTS), matrix(frame), np.zeros(len(frame))
+    for tree in nodes.by_tree(model.nodes):
+        reached = rows_at_nodes(tree, inputs)
+        for leaf in tree[nodes.is_leaf(tree)]:
+            wanted[reached[leaf["id"]]] += leaf["value"]
+    broadcast = model._broadcast_trees.value
+    monkeypatch.setattr(nodes, "is_leaf", lambda _: pytest.fail("A batch went through all nodes again"))
+    assert np.array_equal(nodes.add_leaf_values(broadcast, inputs), wanted)

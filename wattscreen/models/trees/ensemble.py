@@ -13,7 +13,7 @@ from wattscreen.functions.arithmetic import total
 from wattscreen.models.base import RAW_PREDICTION, Groups, Model
 from wattscreen.models.encoding import Categories
 from wattscreen.models.inputs import ModelInputs
-from wattscreen.models.trees.nodes import NODE, add_leaf_values, add_swapped_leaf_values, by_tree
+from wattscreen.models.trees.nodes import NODE, add_leaf_values, add_swapped_leaf_values, by_tree, routes_of
 from wattscreen.models.trees.training_set import input_columns
 
 # Models are broadcast. Their size depends on the settings alone, and is checked against this (360 MB).
@@ -73,7 +73,7 @@ class TreeEnsemble(Model):
 
     @cached_property
     def _broadcast_trees(self):
-        return SparkSession.active().sparkContext.broadcast(by_tree(self.nodes))
+        return SparkSession.active().sparkContext.broadcast([routes_of(tree) for tree in by_tree(self.nodes)])
 
 
 def tree_table(spark: SparkSession, nodes: np.ndarray) -> DataFrame:

@@ -5,7 +5,7 @@ children of ``i``), so parts of a tree that were grown in different tasks fit to
 goes right where ``low < input <= high``, which expresses a threshold as well as a single category.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -13,7 +13,11 @@ NODE = np.dtype([("id", "i8"), ("column", "i4"), ("low", "f4"), ("high", "f4"),
 _TREE_SHIFT = 32
 MAX_DEPTH = _TREE_SHIFT - 1
 _POSITION_MASK = (1 << _TREE_SHIFT) - 1
-_SMALL_TREE_NODES = 63
+# Trees of so few nodes, and the top levels of larger ones, are routed split by split.
+_SMALL_TREE_NODES, _TOP_LEVELS = 63, 3
+
+# A tree ready for routing: its depth, then each node's left child (a leaf's own index), column, low, high and value.
+Routes = tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 def leaves(ids: np.ndarray) -> np.ndarray:
@@ -73,34 +77,38 @@ def pick(values: np.ndarray, indices: np.ndarray) -> np.ndarray:
     return values.take(indices, axis=-1, mode="clip")
 
 
-def right_turns(nodes: np.ndarray, inputs: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function that says, given the node that each row of ``inputs`` (columns by rows) is at, which go right."""
-    count = inputs.shape[1]
-    cells, row, column_start = inputs.ravel(), np.arange(count), nodes["column"] * np.intp(count)
-    low, high = nodes["low"].copy(), nodes["high"].copy()
-
-    def goes_right(at: np.ndarray) -> np.ndarray:
-        values = pick(cells, pick(column_start, at) + row)
-        return (values > pick(low, at)) & (values <= pick(high, at))
-
-    return goes_right
+def routes_of(tree: np.ndarray) -> Routes:
+    """One tree's sorted nodes as separate arrays. For a deep tree, this costs as much as routing thousands of rows."""
+    below = np.where(is_leaf(tree), np.arange(len(tree)), 2 * np.cumsum(~is_leaf(tree)) - 1)
+    fields = (tree[name].copy() for name in ("low", "high", "value"))
+    return int(depth(tree["id"][-1])), below, tree["column"].astype(np.intp), *fields
 
 
 def route(tree: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """For each row, the index of the leaf that it reaches in one tree's sorted nodes."""
-    below = np.where(is_leaf(tree), np.arange(len(tree)), 2 * np.cumsum(~is_leaf(tree)) - 1)
-    if len(tree) <= _SMALL_TREE_NODES:
-        return _route_split_by_split(tree, below, inputs)
-    at, goes_right = np.zeros(inputs.shape[1], np.intp), right_turns(tree, inputs)
-    for _ in range(depth(tree["id"][-1])):
-        at = pick(below, at) + goes_right(at)
-    return at
-
-
-def _route_split_by_split(tree: np.ndarray, below: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    return next(_leaves_reached([routes_of(tree)], inputs))
+
+
+def _leaves_reached(trees: Sequence[Routes], inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """``route`` for tree after tree. Large trees look up one input of each row at a time, so they get them by row."""
+    cells = None
+    for levels, below, column, low, high, _ in trees:
+        if len(below) <= _SMALL_TREE_NODES:
+            yield _route_split_by_split(inputs, below, column, low, high)
+            continue
+        if cells is None:
+            cells, row_start = inputs.T.ravel(), np.arange(0, inputs.size, len(inputs))
+        at = _route_split_by_split(inputs, *(field[: 2**_TOP_LEVELS - 1] for field in (below, column, low, high)))
+        for _ in range(_TOP_LEVELS, levels):
+            values = pick(cells, pick(column, at) + row_start)
+            at = pick(below, at) + ((values > pick(low, at)) & (values <= pick(high, at)))
+        yield at
+
+
+def _route_split_by_split(inputs: np.ndarray, below: np.ndarray, *tests: np.ndarray) -> np.ndarray:
     """With few splits, testing whole columns beats looking up each row's own split."""
     at = np.zeros(inputs.shape[1], np.uint8)
-    for index, (column, low, high) in enumerate(tree[["column", "low", "high"]].tolist()):
+    for index, (column, low, high) in enumerate(zip(*(field.tolist() for field in tests))):
         if low < np.inf:
             steps = _is_right(inputs[column], low, high).view(np.uint8)
             steps += int(below[index]) - index
@@ -150,14 +158,13 @@ def _is_right(values: np.ndarray, low: float, high: float) -> np.ndarray:
     return values == int(high) if high < np.inf else values > values.dtype.type(low)
 
 
-def add_leaf_values(trees: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
+def add_leaf_values(trees: Sequence[Routes], inputs: np.ndarray) -> np.ndarray:
     """For each row, the sum over the trees of the value of its leaf."""
-    return sum((pick(tree["value"], route(tree, inputs)) for tree in trees), np.zeros(inputs.shape[1]))
+    reached = zip(trees, _leaves_reached(trees, inputs))
+    return sum((pick(leaf_values, at) for (*_, leaf_values), at in reached), np.zeros(inputs.shape[1]))
 
 
-def add_swapped_leaf_values(
-    trees: Sequence[np.ndarray], both: np.ndarray, group_of: np.ndarray, groups: int
-) -> np.ndarray:
+def add_swapped_leaf_values(trees: Sequence[Routes], both: np.ndarray, group_of: np.ndarray, groups: int) -> np.ndarray:
     """``add_leaf_values`` for each group, with the columns of that group from the second of ``both`` inputs.
 
     A variant follows its row down to the first split at which the other value turns the other way. Most never meet
@@ -166,22 +173,22 @@ def add_swapped_leaf_values(
     count = both.shape[2]
     totals, values = np.zeros((groups, count)), np.empty((groups, count))
     for tree in trees:
-        at, strays, strays_at = _route_variants(tree, both, group_of[tree["column"]] * count, values.size)
-        leaf_values = tree["value"].copy()
+        _, _, column, _, _, leaf_values = tree
+        at, strays, strays_at = _route_variants(tree, both, pick(group_of * count, column), values.size)
         values[:] = pick(leaf_values, at)
         values.ravel()[strays] = pick(leaf_values, strays_at)
         totals += values
     return totals
 
 
-def _route_variants(tree: np.ndarray, both: np.ndarray, group_start: np.ndarray, variants: int) -> tuple:
+def _route_variants(tree: Routes, both: np.ndarray, group_start: np.ndarray, variants: int) -> tuple:
     """Each row's leaf; and the variants that leave their row's way, each as ``group_start`` plus row, with theirs."""
-    below = np.where(is_leaf(tree), np.arange(len(tree)), 2 * np.cumsum(~is_leaf(tree)) - 1)
+    levels, below, column, low, high, _ = tree
     count, (own, other), cells = both.shape[2], both.reshape(2, -1), both.ravel()
-    column_start, low, high = tree["column"] * np.intp(count), tree["low"].copy(), tree["high"].copy()
+    column_start = column * count
     row, at, follows = np.arange(count), np.zeros(count, np.intp), np.ones(variants, bool)
     strays, found = np.empty((3, variants), np.intp), 0
-    for _ in range(depth(tree["id"][-1])):
+    for _ in range(levels):
         group, of_row, node = strays[:, :found]
         values = pick(cells, pick(column_start, node) + of_row + (pick(group_start, node) == group) * len(own))
         np.add(pick(below, node), (values > pick(low, node)) & (values <= pick(high, node)), out=node)
