@@ -13,7 +13,7 @@ from wattscreen.models.backtest import backtest
 from wattscreen.models.base import ColumnModel
 from wattscreen.models.folds import rolling_folds
 from wattscreen.models.inputs import FORECAST_INPUTS, INPUT_GROUPS, ModelInputs
-from wattscreen.plans import forecasting
+from wattscreen.plans import deployment, forecasting, intervals
 from wattscreen.plans.statements import with_definitions
 from wattscreen.plans.views import Views
 from wattscreen.runtime.scratch import materialise
@@ -157,3 +157,14 @@ def test_error_rises_need_neither_decimals_nor_a_shuffle_of_the_pairs(latest, sc
     assert "decimal" not in plan_of(rises) and "hashpartitioning(postcode" not in plan_of(rises)
     mae = rows.selectExpr("avg(abs(target_total_kwh - lag1_total_kwh))").first()[0]
     assert rises.first().base_mae == pytest.approx(mae, rel=1e-12)
+
+
+def test_a_bundle_gets_the_same_rules_without_storing_geography(features, warehouse, monkeypatch):
+    stored = []
+    monkeypatch.setattr(methods, "SELECTED_FOREST", replace(methods.SELECTED_FOREST, trees=2))
+    monkeypatch.setattr(intervals, "materialise", lambda rows: stored.extend(rows.columns) or materialise(rows))
+    fitted = forecasting.publish_forest_backtest(warehouse, features, [2023, 2024])
+    bundle = deployment.publish_bundle(warehouse, features, fitted)
+    assert stored and not {"outward", "sector", "lsoa11cd", "local_authority_name"} & set(stored)
+    rules = intervals.calibrate_stored_backtest(warehouse, features).fit_rules()
+    assert replace(bundle.rules, weights=rules.weights) == rules
