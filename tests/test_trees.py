@@ -15,7 +15,7 @@ from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.base import RAW_PREDICTION, Model
 from wattscreen.models.inputs import ModelInputs
 from wattscreen.models.methods import BOOSTED_TREES, EXTRA_TREES, SELECTED_FOREST
-from wattscreen.models.trees import blocks, boosting, forest, nodes
+from wattscreen.models.trees import blocks, boosting, forest, growth, nodes
 from wattscreen.models.trees.boosting import BoostedTrees, EarlyStopping
 from wattscreen.models.trees.growth import GrowthRule, TreeSettings
 from wattscreen.models.trees.random_subtrees import RandomSubtree
@@ -431,3 +431,13 @@ def test_trees_are_laid_out_once_and_not_for_every_batch_of_forecasts(train, fra
     broadcast = model._broadcast_trees.value
     monkeypatch.setattr(nodes, "is_leaf", lambda _: pytest.fail("A batch went through all nodes again"))
     assert np.array_equal(nodes.add_leaf_values(broadcast, inputs), wanted)
+
+
+@pytest.mark.parametrize("share", [0.01, 0.3, 1.0, 9.0])
+def test_rows_are_drawn_from_their_bits_exactly_as_from_uniform_numbers(monkeypatch, share):
+    rule = GrowthRule(SELECTED_FOREST.settings._replace(draw_share=share), Layout(1, ()), ExactSums.of(1, 1.0))
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    chances = np.cumsum([math.exp(-share) * share**count / math.factorial(count) for count in range(12)])
+    counts = (nodes.uniform(hashes, 7)[:, None] > chances).sum(axis=1)
+    monkeypatch.setattr(growth, "uniform", lambda *_: pytest.fail("Every row's bits were turned into a number"))
+    assert np.array_equal(np.bincount(rule.drawn_rows(hashes, 7), minlength=len(hashes)), counts)
