@@ -1,6 +1,7 @@
 """The tree ensembles against brute force, on rows with a planted signal."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -441,3 +442,25 @@ def test_rows_are_drawn_from_their_bits_exactly_as_from_uniform_numbers(monkeypa
     counts = (nodes.uniform(hashes, 7)[:, None] > chances).sum(axis=1)
     monkeypatch.setattr(growth, "uniform", lambda *_: pytest.fail("Every row's bits were turned into a number"))
     assert np.array_equal(np.bincount(rule.drawn_rows(hashes, 7), minlength=len(hashes)), counts)
+
+
+def test_growing_a_subtree_makes_no_further_copy_of_its_rows():
+    draw, layout, sums, rows = np.random.default_rng(0), Layout(21, ()), ExactSums.of(10**7, 1.0), 400_000
+    codes, targets = draw.integers(0, 255, (21, rows), np.uint8), draw.random(rows)
+    rule = GrowthRule(SELECTED_FOREST.settings._replace(max_depth=2), layout, sums)
+    subtree = BinnedSubtree(rule, Tables(layout, [255] * 21, sums), codes, targets, np.arange(rows))
+    tracemalloc.start()
+    try:
+        subtree.grow(nodes.roots([0]))
+        assert tracemalloc.get_traced_memory()[1] < 32 * rows
+    finally:
+        tracemalloc.stop()
+
+
+def test_pieces_are_given_up_while_they_are_joined(monkeypatch):
+    block, left = (np.arange(60, dtype=np.uint8).reshape(2, 30), np.arange(30.0), np.arange(30)), []
+    pieces = list(zip(*(np.split(field, [10, 10, 20], axis=-1) for field in block)))
+    monkeypatch.setattr(blocks, "ROWS_PER_RUN", 10)
+    monkeypatch.setattr(blocks, "_return_free_memory", lambda: left.append(len(pieces)))
+    np.testing.assert_equal(blocks.joined(pieces), block)
+    assert left == [3, 2, 0]
