@@ -3,6 +3,7 @@
 import math
 import tracemalloc
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ from wattscreen.models.trees.splits import ExactSums, Layout
 from wattscreen.models.trees.subtrees import BinnedSubtree
 from wattscreen.models.trees.tables import Tables, carried, widened
 from wattscreen.models.trees.training_set import TrainingSet
+from wattscreen.runtime import scratch
+from wattscreen.runtime.files import Location
 
 INPUTS = ModelInputs("y", "size", "year", numeric=("size", "steps", "noise", "year"), categorical=("kind",))
 SCHEMA = "postcode string, year int, size double, steps double, noise double, kind string, y double"
@@ -464,3 +467,31 @@ def test_pieces_are_given_up_while_they_are_joined(monkeypatch):
     monkeypatch.setattr(blocks, "_return_free_memory", lambda: left.append(len(pieces)))
     np.testing.assert_equal(blocks.joined(pieces), block)
     assert left == [3, 2, 0]
+
+
+def test_boosting_passes_map_their_rows_instead_of_receiving_them_and_leave_no_files(
+    spark, train, monkeypatch, tmp_path
+):
+    cached_bytes, file_bytes, measure = [], [], boosting._Residuals.measure
+
+    def weigh(residuals, *request):
+        tables, cached = measure(residuals, *request), residuals._cached[-1].id()
+        stored = spark.sparkContext._jsc.sc().getRDDStorageInfo()
+        cached_bytes.extend(info.memSize() + info.diskSize() for info in stored if info.id() == cached)
+        file_bytes.append(sum(file.stat().st_size for file in filter(Path.is_file, tmp_path.rglob("*"))))
+        return tables
+
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"file:{tmp_path}/shared folder")
+    monkeypatch.setattr(boosting._Residuals, "measure", weigh)
+    BoostedTrees(0.3, 9, 2, 30).fit(train, INPUTS)
+    assert 0 < max(cached_bytes) < 3000
+    assert set(file_bytes) == {3000 * (len(INPUTS.names) + 8 + notes) for notes in range(boosting.TREES_PER_CACHE)}
+    assert not any((tmp_path / "shared folder").iterdir())
+
+
+def test_boosting_gives_the_same_model_where_the_shared_folder_is_not_mounted(train, monkeypatch):
+    method = BoostedTrees(0.3, 5, 4, 30, early_stopping=EarlyStopping())
+    usual = method.fit(train, INPUTS)
+    monkeypatch.setattr(Location, "mounted_path", lambda _: None)
+    remote = method.fit(train, INPUTS)
+    assert same_nodes(usual, remote) and usual.trace == remote.trace
