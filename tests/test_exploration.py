@@ -2,11 +2,12 @@
 
 import hashlib
 import math
+import re
 
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, data_dir, rows_of, run_sql, table
+from tests.support import assert_same_rows, data_dir, plan_of, rows_of, run_sql, table
 from wattscreen.functions.text import stable_hash
 from wattscreen.operators import profiling, quality, reconciliation, sampling
 from wattscreen.plans import exploration, intervals, residuals
@@ -30,6 +31,18 @@ def test_unfit_model_inputs_are_counted(spark):
     ]
 
 
+def test_stored_model_inputs_give_the_same_faults_and_shuffle_only_their_keys(spark):
+    rows = table(
+        spark,
+        "postcode string, target_year int, target_total_kwh double, baseline_prediction_kwh double, x double",
+        [("A", 1, 1, 1, 1), ("A", 2, 0, 1, math.inf), ("A", 2, 1, None, 1), (None, 2, 1, 1, 1), ("B", None, 1, 1, 1)],
+    )
+    usual, stored = quality.model_input_faults(rows, ["x"]), quality.model_input_faults(rows, ["x"], stored=True)
+    per_postcode = re.findall(r"Aggregate\(keys=\[[^]]*postcode[^]]*\], functions=\[(.)", plan_of(stored))
+    assert set(per_postcode) == {"]"}
+    assert stored.schema == usual.schema and rows_of(stored) == rows_of(usual)
+
+
 def test_a_round_trip_counts_lost_and_altered_rows(spark):
     written = table(spark, "name string", [("a",), ("a",), (None,), ("b",)])
     assert rows_of(

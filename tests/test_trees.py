@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
@@ -495,3 +496,16 @@ def test_boosting_gives_the_same_model_where_the_shared_folder_is_not_mounted(tr
     monkeypatch.setattr(Location, "mounted_path", lambda _: None)
     remote = method.fit(train, INPUTS)
     assert same_nodes(usual, remote) and usual.trace == remote.trace
+
+
+def test_a_task_hands_on_each_rounded_value_once_with_the_count_that_grouping_gives(spark, monkeypatch):
+    odd = [None, math.nan, math.inf, -math.inf, 1e308, 0.0, -0.0, 5e-324]
+    values = [*np.random.default_rng(0).normal(0, 1e3, 500).tolist(), *odd] * 3
+    batches = pa.table({"x": values, "same": [2.0] * len(values)}).to_batches(70)
+    monkeypatch.setattr(blocks, "ROWS_PER_RUN", 100)
+    counted = spark.createDataFrame(pa.Table.from_batches(blocks.count_rounded(batches)))
+    scaled = f"(x * {2 ** (53 - blocks.EDGE_DIGITS) + 1}D)"
+    rounded = table(spark, "x double", zip(values)).selectExpr("0 AS input", f"{scaled} - ({scaled} - x) AS rounded")
+    constant = table(spark, "input int, rounded double, count bigint", [(1, 2.0, len(values))])
+    wanted = rounded.groupBy("input", "rounded").count().union(constant)
+    assert counted.exceptAll(wanted).isEmpty() and wanted.exceptAll(counted).isEmpty()

@@ -8,6 +8,7 @@ of a lost executor are simply rebuilt.
 import ctypes
 import math
 import pickle
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ MERGE_FAN_IN = 16
 PARTITIONS_PER_TASK = 16
 # The rows that a task takes from Spark before it works on them.
 ROWS_PER_RUN = 1 << 17
+# Bin edges are chosen among values rounded to this many binary digits, which bounds the candidates.
+EDGE_DIGITS = 12
 PACKED = "key bigint, source bigint, payload binary"
 
 # A block is (inputs as columns by rows, targets, row hashes).
@@ -89,6 +92,29 @@ def _in_runs(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Record
         yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
+def count_rounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each column of a task's rows has each value, rounded to ``EDGE_DIGITS`` binary digits, or none."""
+    known, nulls = {}, Counter()
+    for run in _in_runs(batches, ROWS_PER_RUN):
+        for index, column in enumerate(run.columns):
+            values = column.drop_null().to_numpy()
+            nulls[index] += column.null_count
+            # Veltkamp's splitting rounds with a product and two differences.
+            with np.errstate(over="ignore", invalid="ignore"):
+                scaled = values * (2.0 ** (53 - EDGE_DIGITS) + 1)
+                rounded, counts = np.unique(scaled - (scaled - values), return_counts=True)
+            if index in known:
+                rounded, at = np.unique(np.append(known[index][0], rounded), return_inverse=True)
+                counts = np.bincount(at, np.append(known[index][1], counts)).astype(np.int64)
+            known[index] = rounded, counts
+    for index, (rounded, counts) in known.items():
+        rounded = pa.concat_arrays([pa.array(rounded), pa.nulls(1, pa.float64())])
+        counts = np.append(counts, nulls[index])
+        columns = {"input": np.full(len(counts), index, np.int32), "rounded": rounded, "count": counts}
+        yield pa.record_batch(columns).filter(counts > 0)
+    _return_free_memory()
+
+
 def bin_finder(upper_ends: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     """``np.searchsorted`` among these ends. Halving for all values at once spares it a wrong guess at every step."""
     steps = len(upper_ends).bit_length()

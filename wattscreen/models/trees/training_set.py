@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 from wattscreen.errors import NotEnoughDataError
 from wattscreen.models.encoding import Categories
 from wattscreen.models.inputs import ModelInputs
-from wattscreen.models.trees.blocks import MIN_PARTITION_ROWS, Blocks
+from wattscreen.models.trees.blocks import EDGE_DIGITS, MIN_PARTITION_ROWS, Blocks, count_rounded
 from wattscreen.models.trees.nodes import is_leaf
 from wattscreen.models.trees.splits import ExactSums, Layout
 from wattscreen.operators.grouping import aggregate
 from wattscreen.runtime.session import run_together
 
-# Bin edges are chosen among values rounded to this many binary digits, which bounds the candidates.
-EDGE_DIGITS = 12
-
 
 def input_columns(inputs: ModelInputs, categories: Categories) -> list[str]:
     """SQL for the columns of the input matrix, over rows that have their category slots."""
@@ -83,14 +80,10 @@ def _bin_edges(train: DataFrame, names: Sequence[str], bins: int) -> dict[int, n
 
     They come from exact counts of rounded values: a sketch would differ from run to run.
     """
-    # Veltkamp's splitting rounds to EDGE_DIGITS binary digits with a product and two differences.
-    scaled = F.col("value") * (2.0 ** (53 - EDGE_DIGITS) + 1)
-    counts = (
-        train.selectExpr(f"posexplode(array({', '.join(f'double({name})' for name in names)})) AS (input, value)")
-        .groupBy("input", (scaled - (scaled - F.col("value"))).alias("rounded"))
-        .count()
-        .withColumn("edge", F.expr(f"float(rounded + abs(rounded) / {2**EDGE_DIGITS})"))
-    )
+    values = train.selectExpr(*(f"double({name}) AS input_{index}" for index, name in enumerate(names)))
+    of_runs = values.mapInArrow(count_rounded, "input int, rounded double, count bigint")
+    counts = aggregate(of_runs, ["input", "rounded"], count=F.sum("count"))
+    counts = counts.withColumn("edge", F.expr(f"float(rounded + abs(rounded) / {2**EDGE_DIGITS})"))
     column = Window.partitionBy("input")
     rows_before = F.sum("count").over(column.orderBy("edge")) - F.col("count")
     middle = (rows_before + F.col("count") / 2) / F.sum("count").over(column)

@@ -19,7 +19,7 @@ from wattscreen.functions.arithmetic import (
 from wattscreen.functions.geography import ENGLAND_LOOKUP
 from wattscreen.functions.postcodes import SUBTOTAL_LABEL, names_a_postcode
 from wattscreen.operators.cleaning import standardise_consumption
-from wattscreen.operators.grouping import aggregate, copies_of, one_row_per_key, with_empty_groups
+from wattscreen.operators.grouping import aggregate, copies_of, one_row_per_key, stack, with_empty_groups
 from wattscreen.operators.quantiles import median, quantile, summarise
 from wattscreen.schema import KWH_MEASURES, MEASURES
 
@@ -153,8 +153,12 @@ def deprivation_profile(deprivation: DataFrame) -> DataFrame:
     )
 
 
-def model_input_faults(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Per target year, the faults that would spoil training on these inputs."""
+def model_input_faults(features: DataFrame, inputs: Sequence[str], stored: bool = False) -> DataFrame:
+    """Per target year, the faults that would spoil training on these inputs.
+
+    Beside a distinct count, Spark holds and shuffles every other count once per row. Features that are ``stored`` are
+    cheap to read twice, so their repeats are counted from the keys alone.
+    """
     checked = ["postcode", "target_total_kwh", "baseline_prediction_kwh", *inputs]
     doubles = [name for name, data_type in features.dtypes if name in checked and data_type == "double"]
     faults = {
@@ -164,5 +168,11 @@ def model_input_faults(features: DataFrame, inputs: Sequence[str]) -> DataFrame:
         "non_positive_targets": F.count_if(F.col("target_total_kwh") <= 0),
         "duplicate_rows": F.count("*") - F.count_distinct("postcode"),
     }
-    counts = aggregate(features, ["target_year"], row_count=F.count("*"), **faults)
+    figures = {"row_count": F.count("*"), **faults}
+    if stored:
+        rows = aggregate(features, ["target_year"], **(figures | {"duplicate_rows": F.count("*")}))
+        less_firsts = aggregate(features, ["target_year"], duplicate_rows=-F.count_distinct("postcode"))
+        counts = aggregate(stack([rows, less_firsts]), ["target_year"], **{name: total(name) for name in figures})
+    else:
+        counts = aggregate(features, ["target_year"], **figures)
     return counts.withColumn("passed", all_of(F.col(name) == 0 for name in faults))

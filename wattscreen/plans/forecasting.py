@@ -29,7 +29,8 @@ def validated_folds(warehouse: Warehouse, features: DataFrame, test_years: Seque
     """The folds, after reporting the rows that null inputs keep out of them; any other fault is an error."""
 
     def validate() -> None:
-        faults = warehouse.report("model_input_faults").publish(model_input_faults(features, FORECAST_INPUTS.names))
+        counts = model_input_faults(features, FORECAST_INPUTS.names, stored=True)
+        faults = warehouse.report("model_input_faults").publish(counts)
         unfit = F.expr("non_finite_cells + non_positive_targets + duplicate_rows > 0")
         require_none(faults, unfit, "The features are not fit to train on")
 
